@@ -1,0 +1,128 @@
+"""Smaller stand-ins for a training set: a subset, a few centres per class, or a decision tree."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from nearvote.functions.hashing import DEFAULT_SEED
+from nearvote.functions.vectors import to_lists, to_matrix
+from nearvote.operators.joins import Lookup
+from nearvote.operators.ordering import first_rows
+from nearvote.operators.search import EUCLIDEAN, NEAREST, Distance, nearest
+from nearvote.operators.voting import LABELS, PREDICTION
+from nearvote.roles import Roles
+from nearvote.settings import Limits
+from nearvote.workspace import materialize
+
+# A shard is summed up by this many times the final number of centres.
+SUMMARY_FACTOR = 10
+CLUSTERING_ROWS = 20_000
+LLOYD_STEPS = 20
+
+
+def condense(training: DataFrame, roles: Roles, distance: Distance = EUCLIDEAN, choices: int = 16) -> DataFrame:
+    """Each row's id and label, and whether it is `kept` in a subset that gives all rows the same 1-NN label.
+
+    A row is safe once any row is kept that it ranks ahead of its nearest row of another class; it is always
+    such a row itself. Each row picks, among up to `choices` of them, the one that the most rows could use.
+    This needs one search, where adding misclassified rows until none is left needs one per addition.
+    """
+    distinct = materialize(first_rows(training, [roles.point()], [roles.id]))
+    found = nearest(distinct, distinct, roles, choices, distance, keep=[roles.id])
+    first_foreign = F.array_position(F.transform(LABELS, lambda label: label != F.get(LABELS, 0)), True)
+    n_safe = F.when(first_foreign > 0, first_foreign - 1).otherwise(choices)
+    options = materialize(found.select(roles.id, F.explode(F.slice(f"{NEAREST}.id", 1, n_safe)).alias("_guard")))
+
+    # The second pass favours the rows picked most in the first, which lets rarely picked ones go.
+    picks = options
+    for _ in range(2):
+        demand = picks.groupBy("_guard").agg(F.count("*").alias("_demand"))
+        best = F.max(F.struct("_demand", "_guard"))["_guard"]
+        picks = options.join(demand, "_guard").groupBy(roles.id).agg(best.alias("_guard"))
+    kept = picks.select(F.col("_guard").alias(roles.id), F.lit(True).alias("kept")).distinct()
+    return training.select(roles.id, roles.label).join(kept, roles.id, "left").fillna(False, ["kept"])
+
+
+def class_prototypes(training: DataFrame, roles: Roles, per_class: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Up to `per_class` k-means centres for each label: `prototype_no`, `center` and `n_members`.
+
+    A large class is clustered shard by shard, and the weighted centres are clustered again until one
+    shard is left (Guha, Meyerson, Mishra, Motwani and O'Callaghan, 2003).
+    """
+    label, summary = roles.label, SUMMARY_FACTOR * per_class
+    shard_rows = max(4 * summary, min(CLUSTERING_ROWS, Limits.of(training.sparkSession).shard_rows))
+    points = materialize(training.groupBy(label, roles.point().alias("center")).agg(F.count("*").alias("weight")))
+    while True:
+        sizes = Lookup.of(points.groupBy(label).agg(F.count("*").alias("size")), largest=F.max("size"))
+        is_last = (sizes.stats["largest"] or 0) <= shard_rows
+        shard = F.pmod(F.xxhash64("center"), F.ceil(F.col("size") / shard_rows))
+        points = _cluster(sizes.join(points, [label]).withColumn("shard", shard), label, per_class if is_last else summary, seed)
+        if is_last:
+            break
+
+    members = training.select(roles.id, label, roles.point().alias("center"))
+    assigned = nearest(points, members, Roles("prototype_no", "center"), 1, by=[label], query_id=roles.id, keep=[label])
+    counts = assigned.groupBy(label, F.get(f"{NEAREST}.id", 0).alias("prototype_no")).agg(F.count("*").alias("n_members"))
+    return points.drop("weight").join(counts, [label, "prototype_no"], "left").fillna(0, ["n_members"])
+
+
+def _cluster(points: DataFrame, label: str, n_centers: int, seed: int) -> DataFrame:
+    def cluster_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("place")
+        centers, weights = _k_means(to_matrix(shard["center"]), shard["weight"].to_numpy(), min(n_centers, len(shard)), seed)
+        numbers = np.arange(1, len(weights) + 1, dtype=np.int32)
+        return pa.table(
+            {label: shard[label][: len(weights)], "prototype_no": numbers, "center": to_lists(centers), "weight": weights}
+        )
+
+    schema = StructType([points.schema[label], *StructType.fromDDL("prototype_no int, center array<double>, weight long")])
+    shards = points.withColumn("place", F.xxhash64("center", "weight")).groupBy(label, "shard")
+    return materialize(shards.applyInArrow(cluster_shard, schema))
+
+
+def _k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted k-means from a k-means++ start. Returns the centres as columns and their weights, heaviest first."""
+    random, picks, gaps = np.random.default_rng(seed), [], np.inf
+    odds = weights.astype(float)
+    for _ in range(k):
+        picks.append(random.choice(len(odds), p=odds / odds.sum()) if odds.any() else 0)
+        gaps = np.minimum(gaps, np.square(points - points[:, picks[-1:]]).sum(axis=0))
+        odds = weights * gaps
+    centers = points[:, picks]
+    for _ in range(LLOYD_STEPS):
+        owner = (np.square(centers).sum(axis=0) - 2 * points.T @ centers).argmin(axis=1)
+        mass = np.bincount(owner, weights, k)
+        sums = np.array([np.bincount(owner, weights * values, k) for values in points])
+        centers = np.where(mass > 0, sums / np.maximum(mass, 1), centers)
+    order = np.argsort(-mass, kind="stable")
+    return centers[:, order], mass[order].astype(np.int64)
+
+
+def tree_predictions(training: DataFrame, queries: DataFrame, roles: Roles, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The queries with the `prediction` of a decision tree, which needs no training rows once it is grown."""
+    label_type, n_rows = training.schema[roles.label].dataType, training.count()
+    if not n_rows:
+        return queries.limit(0).withColumn(PREDICTION, F.lit(None).cast(label_type))
+    classes = StringIndexer(inputCol=roles.label, outputCol="_class").fit(training)
+    tree = DecisionTreeClassifier(
+        featuresCol="_features",
+        labelCol="_class",
+        predictionCol="_guess",
+        probabilityCol="",
+        rawPredictionCol="",
+        maxDepth=7,
+        maxBins=64,
+        minInstancesPerNode=max(1, n_rows // 200, min(20, n_rows // 20)),
+        seed=seed,
+    )
+    assemble = VectorAssembler(inputCols=list(roles.features), outputCol="_features")
+    name = IndexToString(inputCol="_guess", outputCol=PREDICTION, labels=classes.labels)
+    model = Pipeline(stages=[assemble, tree, name]).fit(classes.transform(training))
+    return model.transform(queries).select(*queries.columns, F.col(PREDICTION).cast(label_type))

@@ -1,0 +1,48 @@
+"""Approximate neighbours at a chosen recall.
+
+The search passes over regions that could improve a query's distances only by a small factor (Arya,
+Mount, Netanyahu, Silverman and Wu, 1998). What a factor costs in recall depends on the data, so it is
+measured on a few hundred queries first.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from nearvote.functions.columns import each_of
+from nearvote.operators.search.index import NEAREST, NeighborIndex
+from nearvote.workspace import materialize
+
+TOLERANCES = (0.0, 0.15, 0.3, 0.5, 0.75, 1.0, 1.5, 2.5, 4.0)
+TRIAL_QUERIES = 600
+
+
+def search_approximately(
+    index: NeighborIndex, queries: DataFrame, keep: Sequence[str] | None = None, recall: float = 0.96
+) -> DataFrame:
+    """Like `index.search`, but only about `recall` of the neighbours are sure to be the true ones.
+
+    Distances are always true. An index of one cell is searched exactly, which costs less than the trial.
+    """
+    tolerance = tolerance_for(index, queries, recall) if index.cells.splits else 0.0
+    return index.search(queries, keep=keep, tolerance=tolerance)
+
+
+def tolerance_for(index: NeighborIndex, queries: DataFrame, recall: float) -> float:
+    """The largest of `TOLERANCES` that reaches `recall` on a repeatable sample of the queries."""
+    query = [*index.cells.by, index.roles.id]
+    sample = queries.orderBy(F.xxhash64(*query)).limit(TRIAL_QUERIES)
+    trials = materialize(sample.withColumn("tolerance", each_of(TOLERANCES)))
+    found = index.search(trials, keep=[*query, "tolerance"], tolerance=F.col("tolerance"))
+    true_radius = F.min(F.array_max(f"{NEAREST}.distance")).over(Window.partitionBy(*query))
+    hits = F.size(F.filter(NEAREST, lambda neighbor: neighbor["distance"] <= F.col("true_radius")))
+    good_enough = (
+        found.withColumn("true_radius", true_radius)
+        .groupBy("tolerance")
+        .agg((F.sum(hits) >= recall * F.sum(F.size(NEAREST))).alias("reached"))
+        .where("reached")
+    )
+    return max((row.tolerance for row in good_enough.collect()), default=0.0)

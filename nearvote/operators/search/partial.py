@@ -1,0 +1,36 @@
+"""Exact neighbours of queries that lack some features."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nearvote.operators.joins import repeat_for_each
+from nearvote.operators.search.distances import EUCLIDEAN, Minkowski
+from nearvote.operators.search.exact import nearest
+from nearvote.roles import Roles
+from nearvote.workspace import materialize
+
+
+def nearest_by_known_features(
+    training: DataFrame,
+    queries: DataFrame,
+    roles: Roles,
+    k: int,
+    distance: Minkowski = EUCLIDEAN,
+    *,
+    query_id: str,
+    keep: Sequence[str],
+) -> DataFrame:
+    """Like `nearest`, but a query's null features are left out of its distances.
+
+    Queries that lack the same features share a copy of the training rows in which those features are 0
+    on both sides. Only the patterns that occur get a copy.
+    """
+    known = F.array(*[F.col(name).isNotNull() for name in roles.features])
+    queries = materialize(queries.withColumn("_known", known))
+    masked = {name: F.when(F.col("_known")[i], F.col(name)).otherwise(0.0) for i, name in enumerate(roles.features)}
+    copies = repeat_for_each(training, queries.select("_known").distinct()).withColumns(masked)
+    return nearest(copies, queries.withColumns(masked), roles, k, distance, by=["_known"], query_id=query_id, keep=keep)
