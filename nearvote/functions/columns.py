@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once. Spark does not share repeated expressions inside lambdas."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def each_of(values: Iterable) -> Column:
     """One output row for each of a few constants."""
     return F.explode(F.lit(list(values)))

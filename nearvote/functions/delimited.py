@@ -6,27 +6,55 @@ expressions keep every field as written, so that a bad line can be reported for
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain runs and quoted runs up to the next comma. Nothing backtracks, so long lines take linear time.
-FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
+from nearvote.functions.columns import let
+
+# Stand-ins for a quote and for a comma between quotes. Every quote is replaced, so neither can occur by chance.
+QUOTE, QUOTED_COMMA = '"q', '"c'
+
+
+def _masked_fields(line: Column) -> Column:
+    """The fields of `line`, to be read with `_text_of`; null if a quote is left open.
+
+    Commas between quotes are masked, so that a plain split, several times faster than a pattern, does the rest.
+    """
+
+    def split_masked(runs: Column) -> Column:
+        def mask(run, index):
+            return F.when(index % 2 == 1, F.replace(run, F.lit(","), F.lit(QUOTED_COMMA))).otherwise(run)
 
+        return F.when(F.size(runs) % 2 == 1, F.split(F.array_join(F.transform(runs, mask), QUOTE), ","))
 
-def raw_fields(line: Column) -> Column:
-    """The fields of `line` with their quotes still on; null if a quote is left open."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return F.when(quotes.bitwiseAND(1) == 0, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1))
+    return let(F.split(line, '"'), split_masked)
 
 
-def unquote(field: Column) -> Column:
-    """A field enclosed in quotes loses them, and its doubled quotes become one."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _text_of(field: Column) -> Column:
+    """The text of one of `_masked_fields`'s fields. Enclosing quotes go, and doubled quotes within them become one."""
+
+    def unquote(written: Column) -> Column:
+        inner = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
+        return F.when(written.like('"%"'), inner).otherwise(written)
+
+    unmasked = F.replace(F.replace(field, F.lit(QUOTED_COMMA), F.lit(",")), F.lit(QUOTE), F.lit('"'))
+    return F.when(field.contains('"'), let(unmasked, unquote)).otherwise(field)
 
 
 def fields(line: Column) -> Column:
-    return F.transform(raw_fields(line), unquote)
+    """The texts of all fields; null if a quote is left open."""
+    return F.transform(_masked_fields(line), _text_of)
+
+
+def fields_at(line: Column, places: Sequence[int]) -> Column:
+    """The texts of the fields at the zero-based `places`, each null if missing; null if a quote is left open."""
+
+    def pick(split: Column) -> Column:
+        return F.when(split.isNotNull(), F.array(*[F.get(split, place) for place in places]))
+
+    return F.transform(let(_masked_fields(line), pick), _text_of)
 
 
 def strip(text: Column) -> Column:

@@ -26,10 +26,9 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 def is_complete(vector: Column, width: int) -> Column:
     """Whether `vector` holds exactly `width` finite values."""
-    # NaN sorts above infinity and null below everything, so the two ends tell it all.
-    ordered = F.sort_array(vector)
-    ends_finite = (F.get(ordered, 0) > -np.inf) & (F.get(ordered, width - 1) < np.inf)
-    return F.coalesce((F.size(vector) == width) & ends_finite, F.lit(False))
+    # Spark takes NaN for the largest value, and `array_contains` is null rather than false if an element is null.
+    all_finite = (F.array_max(vector) < np.inf) & ~F.array_contains(vector, F.lit(-np.inf).cast("float"))
+    return F.coalesce((F.size(vector) == width) & all_finite, F.lit(False))
 
 
 def is_zero(vector: Column) -> Column:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from nearvote.operators.joins import Lookup
 from nearvote.operators.search import EUCLIDEAN, NEAREST, Distance, nearest_others, ranked_neighbors
-from nearvote.operators.voting import standings
+from nearvote.operators.voting import winner
 from nearvote.roles import Roles
 from nearvote.settings import Limits
-from nearvote.workspace import materialize, measure
+from nearvote.workspace import materialize, measure, write_out
 
 # How many per-round results are unioned before they are written out as one.
 UNION_WIDTH = 32
@@ -71,12 +71,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("leader_a != leader_b")
             .select(F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b"))
         )
-        edges, size = measure(merged.distinct(), edges=F.count("*"))
+        edges, size = measure(merged.distinct(), write_out, edges=F.count("*"))
 
     components = edges.coalesce(1).mapInArrow(_small_components, edges.toDF("node", "component").schema)
     for leaders in reversed(merges):
         unfolded = leaders.join(components.toDF("leader", "component"), "leader", "left")
-        components = materialize(unfolded.select("node", F.coalesce("component", "leader").alias("component")))
+        components = write_out(unfolded.select("node", F.coalesce("component", "leader").alias("component")))
     return components
 
 
@@ -115,9 +115,10 @@ def spread_labels(rows: DataFrame, roles: Roles, k: int, distance: Distance = EU
             .groupBy(roles.id)
             .agg(F.sort_array(F.collect_list(F.struct("_rank", "_link", "_label"))).alias("_heard"))
         )
-        vote = F.array_max(standings(F.array_compact("_heard._label")))["label"]
+        vote = winner(F.array_compact("_heard._label"))["label"]
         state, seen = measure(
             heard.select(roles.id, F.col("_heard._link").alias("_links"), vote.alias(roles.label)),
+            write_out,
             labelled=F.count(roles.label),
         )
         waiting = state.where(F.col(roles.label).isNull())

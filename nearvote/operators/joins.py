@@ -69,9 +69,8 @@ def shard_hot_keys(
 
     shards = F.coalesce("_shards", F.lit(1))
     rows = rows.join(counts, "_key", "left").withColumn(SHARD, F.pmod(F.xxhash64(*salt), shards))
-    partners = partners.join(counts, "_key", "left").withColumn(SHARD, F.explode(F.sequence(F.lit(0), shards - 1)))
-    if all_listed:
-        partners = partners.where(F.col("_shards").isNotNull())
+    partners = partners.join(counts, "_key", "inner" if all_listed else "left")
+    partners = partners.withColumn(SHARD, F.explode(F.sequence(F.lit(0), shards - 1)))
     return rows.drop("_key", "_shards"), partners.drop("_key", "_shards"), total
 
 

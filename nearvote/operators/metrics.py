@@ -129,7 +129,8 @@ def vote_auc(found: DataFrame, label: str) -> DataFrame:
     totals = steps.groupBy(candidate.alias(label)).agg(
         F.sum("positives").alias("n_positive"), F.max("n_negative").alias("n_negative"), F.sum(wins).alias("wins")
     )
-    return totals.selectExpr(label, "n_positive", "n_negative", "try_divide(wins, double(n_positive) * n_negative) AS auc")
+    auc = F.expr("try_divide(wins, double(n_positive) * n_negative)")
+    return totals.where("n_positive > 0").select(label, "n_positive", "n_negative", auc.alias("auc"))
 
 
 def precision_recall_curves(rows: DataFrame, label: str, by: Sequence[str], prediction: str, confidence: str) -> DataFrame:

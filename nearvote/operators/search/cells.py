@@ -28,10 +28,12 @@ from nearvote.workspace import measure
 
 POINT = "_point"
 REACH = "_reach"
+MARGIN = "_margin"
 # A cell is named by its path from the root, such as "0.17.4".
 CELL = "_cell"
 ROOT = "0"
 
+ROW_OVERHEAD_BYTES = 48
 SAMPLE_PER_CELL = 64
 # The most cuts that a row passes in one split.
 MAX_STEPS = 24
@@ -72,29 +74,26 @@ class Cells:
     def extended(self, points: DataFrame, distance: Distance) -> tuple[Cells, DataFrame]:
         """Add points, splitting only the cells that they crowd. Also returns the added rows, with cells."""
         added, seen = measure(self.place(points), rows=F.count("*"), width=F.max(F.size(POINT)))
-        cells = replace(
-            self,
-            points=self.points.unionByName(added) if self.n_points else added,
-            n_points=self.n_points + seen["rows"],
-            axes=self.axes or distance.axes(seen["width"] or 0),
-        )
-        limits = Limits.of(points.sparkSession)
+        if self.n_points and not seen["rows"]:
+            return self, added
+        width = seen["width"] or 0
+        points = self.points.unionByName(added) if self.n_points else added
+        cells = replace(self, points=points, n_points=self.n_points + seen["rows"], axes=distance.axes(width))
+        most_rows = max(1, Limits.of(points.sparkSession).cell_bytes // (ROW_OVERHEAD_BYTES + 8 * width))
         if self.splits:
-            boxes = cells._merged(self.boxes.unionByName(cells._boxes_of(added)), self.keys)
-        elif cells.n_points > limits.cell_rows:
-            boxes = cells._boxes_of(cells.points)
-        else:
-            return cells, added
-        return cells._uncrowded(boxes, limits), added
+            cells = cells._uncrowded(cells._merged(self.boxes.unionByName(cells._boxes_of(added)), self.keys), most_rows)
+        elif cells.n_points > most_rows:
+            cells = cells._uncrowded(cells._boxes_of(points), most_rows)
+        return cells, added
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Add the `CELL` that each row's `POINT` falls in."""
+        """Add the `CELL` that each row's `POINT` falls in. A `MARGIN` column is lowered to its distance from the edge."""
         return self.descend(_at_root(rows))
 
     def descend(self, rows: DataFrame) -> DataFrame:
         """Move rows whose `CELL` has been split down into its parts."""
         for split in self.splits:
-            rows = self._through(split, rows, "left")
+            rows = self._through(split, rows)
         return rows
 
     def within_reach(self, rows: DataFrame, order: float) -> DataFrame:
@@ -129,22 +128,23 @@ class Cells:
             tables.append(Lookup.of(boxes if depth == self.depth else self._merged(boxes, [*self.keys, "_part"])))
         return tables
 
-    def _uncrowded(self, boxes: DataFrame, limits: Limits) -> Cells:
+    def _uncrowded(self, boxes: DataFrame, most_rows: int) -> Cells:
+        """Split until no cell has over `most_rows` points, or the crowded ones hold only equal points."""
         cells, n_cells = self, 0
-        crowded = F.col("_size") > limits.cell_rows
-        while True:
-            sizes = Lookup.of(boxes, crowded=F.count_if(crowded))
-            if not sizes.stats["crowded"] or sizes.stats["rows"] == n_cells:
-                return replace(cells, boxes=sizes.frame)
+        while (sizes := Lookup.of(boxes, largest=F.max("_size"))).stats["largest"] > most_rows:
+            if sizes.stats["rows"] == n_cells:
+                break
             n_cells = sizes.stats["rows"]
-            split = as_split(cells._choose_cuts(sizes.join(cells.points, self.keys).where(crowded), limits))
-            parts = self._boxes_of(self._through(split, cells.points, "inner"))
-            boxes = sizes.frame.join(split.frame, self.keys, "left_anti").unionByName(parts)
-            cells = replace(cells, points=self._through(split, cells.points, "left"), splits=(*cells.splits, split))
-
-    def _choose_cuts(self, crowded: DataFrame, limits: Limits) -> DataFrame:
-        """One split per crowded cell. Parts aim at half the limit, so sampling error rarely overfills one."""
-        part_rows = F.greatest(F.lit(limits.cell_rows / 2), F.col("_size") / limits.cell_fanout)
+            crowded = sizes.join(cells.points, self.keys).where(F.col("_size") > most_rows)
+            split = as_split(self._choose_cuts(crowded, most_rows))
+            cells = replace(cells, points=self._through(split, cells.points), splits=(*cells.splits, split))
+            boxes = self._boxes_of(cells.points)
+        return replace(cells, boxes=sizes.frame)
+
+    def _choose_cuts(self, crowded: DataFrame, most_rows: int) -> DataFrame:
+        """One split per crowded cell. Parts aim at half the limit or less, so sampling error rarely overfills one."""
+        limits = Limits.of(crowded.sparkSession)
+        part_rows = F.greatest(F.lit(min(most_rows / 2, limits.shard_rows)), F.col("_size") / limits.cell_fanout)
         rate = F.least(F.lit(1.0), SAMPLE_PER_CELL / part_rows)
         chance = F.pmod(F.xxhash64(*self.points.columns), F.lit(2**52)) / 2**52
         sample = crowded.where(chance < rate).select(*self.keys, POINT, (part_rows * rate).alias("_most"))
@@ -152,11 +152,14 @@ class Cells:
         schema = StructType([*sample.select(*keys).schema, *SPLIT_FIELDS])
         return sample.groupBy(*keys).applyInArrow(lambda table: _split_row(table, keys, axes), schema)
 
-    def _through(self, split: Lookup, rows: DataFrame, how: str) -> DataFrame:
-        walk = split.join(rows, self.keys, how).withColumn("_slot", F.lit(0))
-        step = F.expr(f"_next[_slot] + int({POINT}[_axis[_slot]] > _cut[_slot])")
+    def _through(self, split: Lookup, rows: DataFrame) -> DataFrame:
+        value, cut = f"get({POINT}, get(_axis, _slot))", "get(_cut, _slot)"
+        step = {"_slot": F.expr(f"get(_next, _slot) + int({value} > {cut})")}
+        if MARGIN in rows.columns:
+            step[MARGIN] = F.expr(f"least({MARGIN}, abs({value} - {cut}))")
+        walk = split.join(rows, self.keys, "left").withColumn("_slot", F.lit(0))
         for _ in range(split.stats["steps"] or 1):
-            walk = walk.withColumn("_slot", step)
+            walk = walk.withColumns(step)
         return walk.withColumn(CELL, F.concat_ws(".", CELL, "_slot")).select(*rows.columns)
 
     def _boxes_of(self, points: DataFrame) -> DataFrame:

@@ -25,14 +25,10 @@ ABSOLUTE_SLACK = 1e-150
 
 def norm(differences, order: float) -> np.ndarray:
     """The 1-, 2- or maximum norm, added up strictly in coordinate order so that ties repeat."""
-    total = 0.0
-    for difference in differences:
-        if order == 2:
-            total = total + difference * difference
-        elif order == 1:
-            total = total + np.abs(difference)
-        else:
-            total = np.maximum(total, np.abs(difference))
+    terms = map(np.square if order == 2 else np.abs, differences)
+    total = next(terms)
+    for term in terms:
+        (np.maximum if order == math.inf else np.add)(total, term, out=total)
     return np.sqrt(total) if order == 2 else total
 
 

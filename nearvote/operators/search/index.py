@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from nearvote.functions.columns import unique
 from nearvote.functions.vectors import to_matrix
 from nearvote.operators.ordering import first_rows
-from nearvote.operators.search.cells import CELL, POINT, REACH, Cells
+from nearvote.operators.search.cells import CELL, MARGIN, POINT, REACH, Cells
 from nearvote.operators.search.distances import EUCLIDEAN, Distance
 from nearvote.operators.search.tiles import Shortlists, find_nearest
 from nearvote.roles import Roles
@@ -86,18 +86,27 @@ class NeighborIndex:
             F.lit(math.inf).alias("_radius"),
             F.lit(tolerance).cast("double").alias("_tolerance"),
         )
-        probes = self.cells.place(probes)
         if not self.cells.splits:
-            return self._scan(probes, query_id, keep).select(*keep, NEAREST)
-
-        home = self._scan(probes, query_id, unique([*keep, *by, POINT, CELL, "_tolerance"]))
-        home = materialize(home.withColumn("_row", F.monotonically_increasing_id()))
-        travellers = home.select("_row", *by, POINT, REACH, "_radius", "_tolerance", F.col(CELL).alias("_home"))
-        visits = self.cells.within_reach(travellers, self.distance.order).where(F.col(CELL) != F.col("_home"))
-        found = self._scan(visits.drop("_home", REACH), "_row", ["_row"]).select("_row", F.explode(NEAREST).alias("_one"))
+            return self._scan(self.cells.place(probes), query_id, keep).select(*keep, NEAREST)
+
+        placed = self.cells.place(probes.withColumn(MARGIN, F.lit(math.inf)))
+        home = self._scan(placed, query_id, unique([*keep, *by, POINT, CELL, MARGIN, "_tolerance"]))
+        # Most queries cannot reach the edge of their cell. They are finished, and need their point no longer.
+        is_finished = F.col(REACH) < F.col(MARGIN)
+        home = materialize(home.withColumn(POINT, F.when(~is_finished, F.col(POINT))))
+        improved = self._improve(home.where(~is_finished))
+        return home.where(is_finished).select(*keep, NEAREST).unionByName(improved.select(*keep, NEAREST))
+
+    def _improve(self, unfinished: DataFrame) -> DataFrame:
+        """Merge into each query's `NEAREST` what the other cells within its reach have to offer."""
+        unfinished = materialize(unfinished.withColumn("_row", F.monotonically_increasing_id()))
+        probe = ["_row", *self.cells.by, POINT, "_radius", "_tolerance"]
+        reached = self.cells.within_reach(unfinished.select(*probe, REACH, F.col(CELL).alias("_home")), self.distance.order)
+        visits = reached.where(F.col(CELL) != F.col("_home")).select(*probe, CELL)
+        found = self._scan(visits, "_row", ["_row"]).select("_row", F.explode(NEAREST).alias("_one"))
         away = first_rows(found, ["_row"], ["_one"], self.k).groupBy("_row").agg(F.collect_list("_one").alias("_away"))
         merged = F.coalesce(best_of(F.concat(NEAREST, "_away"), self.k), NEAREST)
-        return home.join(away, "_row", "left").select(*keep, merged.alias(NEAREST))
+        return unfinished.join(away, "_row", "left").withColumn(NEAREST, merged)
 
     def _scan(self, probes: DataFrame, probe_id: str, keep: list[str]) -> DataFrame:
         """Search each probe's cell. Adds the neighbours found there, and the radius and reach they leave."""

@@ -15,6 +15,7 @@ from nearvote.operators.search.distances import Distance, Minkowski, norm, widen
 LEAF_POINTS = 256
 BLOCK_VALUES = 1 << 16
 PENDING_PAIRS = 1 << 20
+RINGS = (0.35, 1.0)
 
 
 @dataclass
@@ -54,7 +55,8 @@ def divide(positions: np.ndarray, most: int, least: int = 1, max_depth: float =
         for axis in np.argsort(-values.var(axis=1)):
             lower = _lower_half(values[axis])
             if least <= lower.sum() <= len(lower) - least:
-                box.axis, box.cut = int(axis), float(values[axis, lower].max())
+                below, above = values[axis, lower].max(), values[axis, ~lower].min()
+                box.axis, box.cut = int(axis), float(np.clip(below / 2 + above / 2, below, np.nextafter(above, below)))
                 box.halves = (enclose(box.members[lower]), enclose(box.members[~lower]))
                 open_boxes += [(half, depth + 1) for half in box.halves]
                 break
@@ -84,8 +86,10 @@ class Shortlists:
 
     def ranked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cut every list to its best `k`, ties to the earlier point, and return the pairs in rank order."""
+        if not self._unranked:
+            return self._pairs[0]
         query, point, length = map(np.concatenate, zip(*self._pairs))
-        order = np.lexsort((point, length, query))
+        order = _order_by(query, length, point)
         rank = np.arange(len(order)) - query[order].searchsorted(query[order])
         last, best = order[rank == self.k - 1], order[rank < self.k]
         self.radius[query[last]] = length[last]
@@ -103,22 +107,34 @@ def find_nearest(
     axes = distance.axes(len(points))
     root = divide(points[:axes], max(LEAF_POINTS, 4 * lists.k), least=lists.k)
     home = _search_home_boxes(root, points, queries, distance, lists)
-    reach = distance.reach(lists.radius, queries)
-    box_reach = reach / (1 + tolerance)
 
-    open_boxes = [(root, home.argsort())]
+    # Boxes are searched in widening rings. Each ring shrinks the reach, which leaves less for the next.
+    inner, all_rows = np.full(len(home), -1.0), home.argsort()
+    for share in RINGS:
+        reach = distance.reach(lists.radius, queries)
+        outer = reach * np.minimum(share, 1 / (1 + tolerance))
+        for box, rows, gaps in _leaves_within(root, queries[:axes], all_rows, outer, distance.order):
+            leaf = points.take(box.members, axis=1)
+            for block in _blocks(rows[(gaps > inner[rows]) & (home[rows] != box.members[0])], len(box.members)):
+                visitors = queries.take(block, axis=1)
+                row, column = _pairs(_in_reach(visitors[:axes], leaf[:axes], reach[block], distance.order))
+                length = distance.between(visitors.take(row, axis=1), leaf.take(column, axis=1))
+                lists.offer(block[row], box.members[column], length)
+        inner = np.maximum(inner, outer)
+        lists.ranked()
+
+
+def _leaves_within(root: Box, targets: np.ndarray, rows: np.ndarray, reach: np.ndarray, order: float) -> Iterator[tuple]:
+    """Each undivided box, with the targets that have it within their `reach` and their gaps to it."""
+    open_boxes = [(root, rows)]
     while open_boxes:
         box, rows = open_boxes.pop()
-        rows = rows[box.gap(queries[:axes].take(rows, axis=1), distance.order) <= box_reach[rows]]
-        if box.halves:
-            open_boxes += [(half, rows) for half in box.halves if len(rows)]
-            continue
-        leaf = points.take(box.members, axis=1)
-        for block in _blocks(rows[home[rows] != box.members[0]], len(box.members)):
-            visitors = queries.take(block, axis=1)
-            row, column = _pairs(_in_reach(visitors[:axes], leaf[:axes], reach[block], distance.order))
-            length = distance.between(visitors.take(row, axis=1), leaf.take(column, axis=1))
-            lists.offer(block[row], box.members[column], length)
+        gaps = box.gap(targets.take(rows, axis=1), order)
+        close = gaps <= reach[rows]
+        if not box.halves:
+            yield box, rows[close], gaps[close]
+        elif close.any():
+            open_boxes += [(half, rows[close]) for half in box.halves]
 
 
 def _search_home_boxes(root: Box, points, queries, distance: Distance, lists: Shortlists) -> np.ndarray:
@@ -157,6 +173,14 @@ def _in_reach(targets: np.ndarray, positions: np.ndarray, reach: np.ndarray, ord
     return ~(score > (reach * reach - target_squares + error)[:, None])
 
 
+def _order_by(query: np.ndarray, length: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The order of `np.lexsort((point, length, query))`, through plain sorts that are much faster."""
+    level = np.unique(length, return_inverse=True)[1]
+    best_first = (level * (point.max(initial=0) + 1) + point).argsort()
+    count = max(len(query), 1)
+    return best_first[np.sort(query[best_first] * count + np.arange(len(query))) % count]
+
+
 def _pairs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.flatnonzero(mask), mask.shape[1])
 

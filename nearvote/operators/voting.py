@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearvote.functions.columns import each_of
+from nearvote.functions.columns import each_of, evaluated_once, let
 from nearvote.functions.numbers import ratio
 from nearvote.operators.joins import Lookup
 from nearvote.operators.search import NEAREST
@@ -20,36 +20,45 @@ NEIGHBORS = "neighbors"
 LABELS = f"{NEAREST}.label"
 
 
-def standings(labels: Column) -> Column:
-    """As each of the ranked `labels` is counted: its `votes` so far, its `precedence` in a tie, and the `label`.
+def winner(labels: Column) -> Column:
+    """The commonest `label` in a ranked array and its `votes`; null if the array is empty."""
 
-    The largest of the first k entries is the winner among k neighbours.
-    """
+    def best(ranked: Column) -> Column:
+        return F.array_max(F.transform(F.array_distinct(ranked), lambda label, i: _standing(ranked, label, i)))
 
-    def standing(label, index):
-        votes = index + 1 - F.size(F.array_remove(F.slice(labels, 1, index + 1), label))
-        return F.struct(votes.alias("votes"), (-F.array_position(labels, label)).alias("precedence"), label.alias("label"))
+    return let(labels, best)
 
-    return F.transform(labels, standing)
+
+def count_of(labels: Column, label: Column) -> Column:
+    return F.size(labels) - F.size(F.array_remove(labels, label))
+
+
+def _standing(labels: Column, label: Column, first_seen: Column) -> Column:
+    return F.struct(count_of(labels, label).alias("votes"), (-first_seen).alias("precedence"), label.alias("label"))
 
 
 def majority_vote(found: DataFrame) -> DataFrame:
     """Add `PREDICTION` and its `votes`; both are null for a query without neighbours."""
-    voted = found.withColumn("_winner", F.array_max(standings(F.col(LABELS))))
+    voted = found.withColumn("_winner", evaluated_once(winner(F.col(LABELS))))
     return voted.select(*found.columns, F.col("_winner.label").alias(PREDICTION), "_winner.votes")
 
 
 def votes_by_count(found: DataFrame, counts: Sequence[int]) -> DataFrame:
     """Repeat each query for every `NEIGHBORS` in `counts`, with the `PREDICTION` of that many neighbours."""
-    rows = found.withColumn("_standings", standings(F.col(LABELS))).withColumn(NEIGHBORS, each_of(sorted(set(counts))))
-    winner = F.array_max(F.slice("_standings", 1, F.col(NEIGHBORS)))
-    return rows.withColumn(PREDICTION, winner["label"]).drop(NEAREST, "_standings")
+
+    # Each label's standing just after one of its votes is counted. The best of the first k is the winner among k.
+    def standings(ranked: Column) -> Column:
+        return F.transform(ranked, lambda label, i: _standing(F.slice(ranked, 1, i + 1), label, F.array_position(ranked, label)))
+
+    rows = found.withColumn("_standings", let(F.col(LABELS), standings)).withColumn(NEIGHBORS, each_of(sorted(set(counts))))
+    leader = F.array_max(F.slice("_standings", 1, F.col(NEIGHBORS)))
+    return rows.withColumn(PREDICTION, leader["label"]).drop(NEAREST, "_standings")
 
 
 def tallies(found: DataFrame, *keep: str) -> DataFrame:
     """One row per query and `label` among its neighbours, with `votes`, `share`, `best_rank` and `is_winner`."""
     labels, label = F.col(LABELS), F.col("label")
-    votes = F.size(labels) - F.size(F.array_remove(labels, label))
+    votes = count_of(labels, label)
     return (
         majority_vote(found)
         .withColumn("label", F.explode(F.array_distinct(labels)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nearvote.functions.numbers import all_finite
 from nearvote.functions.vectors import is_complete
@@ -10,7 +11,7 @@ from nearvote.operators.sampling import attach_labels
 from nearvote.roles import Roles
 from nearvote.sources.catalog import COMPANY, FUNDING_FEATURES, VECTOR, VECTOR_WIDTH, load, table_path
 from nearvote.sources.export import Export
-from nearvote.workspace import materialize
+from nearvote.workspace import materialize, spread
 
 
 def export_path(data_dir: str) -> str:
@@ -28,8 +29,9 @@ def companies_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_companies(spark: SparkSession, data_dir: str, *also: str, roles: Roles = COMPANY) -> DataFrame:
     """The companies with finite features and a status. They are read several times, so they are joined once."""
-    labelled = attach_labels(load(spark, data_dir, "companies"), load(spark, data_dir, "company_labels"), roles.id)
-    return materialize(roles.examples(labelled, *also))
+    # There are as many labels as companies, so neither side is one to broadcast.
+    labels = load(spark, data_dir, "company_labels").hint("merge")
+    return materialize(roles.examples(attach_labels(load(spark, data_dir, "companies"), labels, roles.id), *also))
 
 
 def distinct_requests(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
@@ -44,5 +46,5 @@ def scorable_requests(spark: SparkSession, data_dir: str, *also: str) -> DataFra
 
 def complete_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide vectors, labelled or not, that have all their values."""
-    vectors = load(spark, data_dir, "feature_vectors")
-    return vectors.where(is_complete(vectors[VECTOR.features], VECTOR_WIDTH))
+    vectors = spread(load(spark, data_dir, "feature_vectors")).where(is_complete(F.col("features"), VECTOR_WIDTH))
+    return materialize(vectors.withColumn("features", VECTOR.point()))

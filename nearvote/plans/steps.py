@@ -31,9 +31,9 @@ def row_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's total funding as written and as a number, which is null if it cannot be read."""
-    written = F.get(delimited.raw_fields(F.col("line")), INVESTMENTS.numbers["total_funding"])
-    lines = load(spark, data_dir, "investment_lines").select(*PLACE, written.alias("written"))
-    return lines.withColumn("amount", parse_money(delimited.unquote(F.col("written"))))
+    written = delimited.fields_at(F.col("line"), [INVESTMENTS.numbers["total_funding"]])
+    lines = load(spark, data_dir, "investment_lines").select(*PLACE, F.explode_outer(written).alias("written"))
+    return lines.withColumn("amount", parse_money(F.col("written")))
 
 
 def project_features(spark: SparkSession, data_dir: str) -> DataFrame:

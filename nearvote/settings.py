@@ -13,13 +13,13 @@ PREFIX = "spark.nearvote."
 class Limits:
     """Each field can be set on the session as `spark.nearvote.<field>`."""
 
-    cell_rows: int = 100_000
-    """A search cell with more training points than this is split."""
+    cell_bytes: int = 48 << 20
+    """A search cell whose training points take more room than this is split."""
 
     cell_fanout: int = 256
     """About the most parts that a cell is split into at once."""
 
-    shard_rows: int = 100_000
+    shard_rows: int = 65_536
     """About the most rows of one key that are handed to a task together."""
 
     slab_changes: int = 2048

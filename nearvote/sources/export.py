@@ -17,7 +17,7 @@ from nearvote.roles import Roles
 from nearvote.sources import files
 from nearvote.sources.catalog import SCHEMAS
 from nearvote.sources.tables import Output
-from nearvote.workspace import materialize
+from nearvote.workspace import materialize, spread
 
 RECORD_ID = "record_id"
 PLACE = ["file_name", "byte_offset"]
@@ -52,22 +52,24 @@ class Layout:
 
         Only malformed lines keep their `line`, so later steps do not carry the raw text.
         """
-        split = lines.withColumn("_fields", evaluated_once(delimited.raw_fields(F.col("line"))))
-        texts = split.withColumns(
-            {name: delimited.unquote(F.get("_fields", place)) for name, place in {**self.texts, **self.numbers}.items()}
-        )
-        typed = texts.withColumns(
-            {name: (parse_money if name in self.money else parse_decimal)(F.col(name)) for name in self.numbers}
-        )
-        is_long_enough = F.size("_fields") > max([*self.numbers.values(), *self.texts.values()])
-        failures = [F.when(F.col(name).isNull(), place) for name, place in self.numbers.items()]
-        checked = typed.withColumn("bad_field", F.when(is_long_enough, F.array_min(F.array(*failures))))
+        places = {**self.texts, **self.numbers}
+        split = lines.withColumn("_fields", evaluated_once(delimited.fields_at(F.col("line"), list(places.values()))))
+        texts = {name: F.get("_fields", index) for index, name in enumerate(places)}
+        numbers = {name: (parse_money if name in self.money else parse_decimal)(texts[name]) for name in self.numbers}
+        is_long_enough = texts[max(places, key=places.get)].isNotNull()
+        failures = [F.when(F.col(name).isNull(), places[name]) for name in sorted(self.numbers, key=places.get)]
         reason = (
             F.when(F.col("_fields").isNull(), "open_quote")
             .when(~is_long_enough, "too_few_fields")
             .when(F.col("bad_field").isNotNull(), "bad_number")
         )
-        return checked.withColumns({"reason": reason, "line": F.when(reason.isNotNull(), F.col("line"))}).drop("_fields")
+        return (
+            split.withColumns(texts | numbers)
+            .withColumn("bad_field", F.when(is_long_enough, F.coalesce(*failures)))
+            .withColumn("reason", reason)
+            .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+            .drop("_fields")
+        )
 
 
 # The positions of the fields that are read from a line of the investments export.
@@ -85,7 +87,7 @@ def read_lines(spark: SparkSession, path: str, prepare: Callable[[DataFrame], Da
     `prepare` is applied to the lines before they are sorted, so that what it drops is never shuffled.
     """
     if path.rstrip("/").endswith(".parquet"):
-        placed = prepare(spark.read.schema(SCHEMAS["investment_lines"]).parquet(path))
+        placed = prepare(spread(spark.read.schema(SCHEMAS["investment_lines"]).parquet(path)))
     else:
         placed = _place_text_lines(spark, path, prepare)
     return with_ordinals(materialize(placed), PLACE, RECORD_ID)

@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -38,8 +38,8 @@ def _temporary_folder() -> str:
 
 
 def fresh_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for jobs that were given no output folder."""
-    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -48,13 +48,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `frame`, and take whole-table aggregates in the same pass."""
+def write_out(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, through a Parquet table, for state that a loop joins with itself.
+
+    A checkpoint inherits its plan's size estimate. Each such join squares that number, until planning stalls on it.
+    """
+    folder = fresh_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def measure(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store `frame`, and take whole-table aggregates in the same pass."""
     observation = Observation()
-    frame = materialize(frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    frame = store(frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
     return frame, observation.get
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a table that is too small to be read by all cores, ahead of slow work on each row."""
+    is_narrow = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if is_narrow else scan
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few computed rows as a DataFrame. Going through Arrow spares the Python workers a list would start."""
     schema = StructType.fromDDL(columns)
