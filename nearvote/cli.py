@@ -14,7 +14,7 @@ from nearvote.experiment import Experiment, Settings
 from nearvote.plans.registry import JOBS
 from nearvote.session import build_session
 from nearvote.sources.curves import CurveFiles, read_curve_folder
-from nearvote.sources.export import Export, refuse_malformed
+from nearvote.sources.export import INVESTMENTS, Export, Layout, refuse_malformed
 from nearvote.sources.tables import Output
 
 SHOWN_ROWS = 40
@@ -34,13 +34,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _experiment(arguments: argparse.Namespace) -> DataFrame:
     """Evaluate the classifier on an export: a hold-out split, then a cross-validated sweep."""
     settings = Settings(**{field.name: getattr(arguments, field.name) for field in fields(Settings)})
-    return Experiment(build_session(), arguments.input, arguments.output, settings).run()
+    layout = _layout(arguments)
+    return Experiment(build_session(), arguments.input, arguments.output, settings, layout).run()
 
 
 def _load(arguments: argparse.Namespace) -> DataFrame:
     """Load an export into the tables features, labels and quarantine."""
-    spark = build_session()
-    export = Export.read(spark, arguments.input)
+    layout, spark = _layout(arguments), build_session()
+    export = Export.read(spark, arguments.input, layout)
     if arguments.strict:
         refuse_malformed(export.malformed())
     return export.store(Output(spark, arguments.output))
@@ -76,6 +77,15 @@ def _jobs(_: argparse.Namespace) -> None:
         print(" ".join([name, *options]), inspect.getdoc(job).splitlines()[0], sep="\n    ")
 
 
+def _layout(arguments: argparse.Namespace) -> Layout:
+    if (arguments.feature_fields is None) != (arguments.label_field is None):
+        raise ValueError("give both --feature-fields and --label-field, or neither")
+    if arguments.feature_fields is None:
+        return INVESTMENTS
+    numbers = {f"field_{place}": place for place in arguments.feature_fields}
+    return Layout(numbers, texts={"label": arguments.label_field}, label="label")
+
+
 def _option(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:
@@ -96,21 +106,24 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--output", required=True, help="the folder to write tables to")
         return added
 
-    export = "a text file, a folder of text files, or a table of lines whose path ends in .parquet"
-    strict = {"action": "store_true", "help": "stop at a malformed line"}
-    defaults = Settings()
-
-    option = command(_experiment, export).add_argument
-    option("--sample-fraction", type=float, default=defaults.sample_fraction, help="the share of records to use")
-    option("--train-share", type=float, default=defaults.train_share, help="the share that trains in the hold-out split")
-    option("--holdout-neighbors", type=int, default=defaults.holdout_neighbors, metavar="K")
-    option("--sweep-neighbors", type=int, nargs="+", default=defaults.sweep_neighbors, metavar="K")
-    option("--folds", type=int, default=defaults.folds)
-    option("--metrics", nargs="+", default=defaults.metrics, metavar="NAME", help="the metrics that get a chart file")
-    option("--seed", type=int, default=defaults.seed)
-    option("--strict", **strict)
-
-    command(_load, export).add_argument("--strict", **strict)
+    def export_command(action) -> argparse.ArgumentParser:
+        added = command(action, "a text file, a folder of text files, or a table of lines whose path ends in .parquet")
+        added.add_argument("--strict", action="store_true", help="stop at a malformed line")
+        other = added.add_argument_group("for files other than the investments export; fields count from 0")
+        other.add_argument("--feature-fields", type=int, nargs="+", metavar="N")
+        other.add_argument("--label-field", type=int, metavar="N")
+        return added
+
+    option = export_command(_experiment).add_argument
+    option("--sample-fraction", type=float, default=Settings.sample_fraction, help="the share of records to use")
+    option("--train-share", type=float, default=Settings.train_share, help="the hold-out split's training share")
+    option("--holdout-neighbors", type=int, default=Settings.holdout_neighbors, metavar="K")
+    option("--sweep-neighbors", type=int, nargs="+", default=Settings.sweep_neighbors, metavar="K")
+    option("--folds", type=int, default=Settings.folds)
+    option("--metrics", nargs="+", default=Settings.metrics, metavar="NAME", help="the metrics that get a chart file")
+    option("--seed", type=int, default=Settings.seed)
+
+    export_command(_load)
     command(_curves, "a folder of .txt score files, with a subfolder per experiment")
 
     option = command(_run, "the folder that holds the input tables").add_argument

@@ -7,9 +7,9 @@ up after its last finished stage; a run with other input or settings starts afre
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,31 +19,31 @@ from nearvote.functions.hashing import DEFAULT_SEED
 from nearvote.operators.metrics import CLASS_METRICS, METRICS, align_predictions, check_metrics, class_report
 from nearvote.operators.sampling import IS_TEST, check_fold_count, holdout, sample
 from nearvote.operators.search.index import check_neighbor_count
-from nearvote.operators.validation import cross_validate, holdout_predictions
+from nearvote.operators.validation import ONE_TO_TEN, cross_validate, holdout_predictions
 from nearvote.operators.voting import NEIGHBORS, PREDICTION
 from nearvote.sources import files
 from nearvote.sources.curves import write_curves
 from nearvote.sources.export import INVESTMENTS, RECORD_ID, Export, Layout, refuse_malformed
 from nearvote.sources.tables import Output
-
-ONE_TO_TEN = tuple(range(1, 11))
+from nearvote.workspace import side_by_side
 
 
 @dataclass(frozen=True)
 class Settings:
+    """`metrics` are those that get a chart file. With `strict`, a malformed line stops the run."""
+
     sample_fraction: float = 1.0
     train_share: float = 0.5
     holdout_neighbors: int = DEFAULT_NEIGHBORS
     sweep_neighbors: Sequence[int] = ONE_TO_TEN
     folds: int = 5
     metrics: Sequence[str] = CLASS_METRICS
-    """The metrics that get a chart file."""
     seed: int = DEFAULT_SEED
     strict: bool = False
-    """Whether a malformed line stops the run."""
 
     def __post_init__(self):
-        check_neighbor_count(min(self.holdout_neighbors, min(self.sweep_neighbors, default=0)))
+        check_neighbor_count(self.holdout_neighbors)
+        check_neighbor_count(min(self.sweep_neighbors, default=0))
         check_fold_count(self.folds)
         check_metrics(self.metrics)
         for name in ("sample_fraction", "train_share"):
@@ -51,8 +51,18 @@ class Settings:
                 raise ValueError(f"{name} must lie between 0 and 1, got {getattr(self, name)}")
 
 
+def _stage(build: Callable[[Experiment], DataFrame]) -> Callable[[Experiment], DataFrame]:
+    """Store a method's result in the table of its name, and reuse that table for as long as its tag is current."""
+
+    @wraps(build)
+    def stored(experiment: Experiment) -> DataFrame:
+        return experiment.output[build.__name__].resume(experiment.tag, lambda: build(experiment))
+
+    return stored
+
+
 class Experiment:
-    """Each stage runs when it is first asked for, and returns its table in `output`."""
+    """Each stage runs the stages it needs, and returns its table in `output`."""
 
     def __init__(
         self,
@@ -64,65 +74,46 @@ class Experiment:
     ):
         self.spark, self.source, self.settings, self.layout = spark, source, settings, layout
         self.output = Output(spark, output)
-        identity = repr((files.fingerprint(spark, source), settings, layout))
-        self._tag = hashlib.sha256(identity.encode()).hexdigest()[:12]
+        identity = repr((files.fingerprint(spark, source) if output else None, settings, layout))
+        self.tag = hashlib.sha256(identity.encode()).hexdigest()[:12]
 
-    @cached_property
+    @_stage
     def records(self) -> DataFrame:
-        """The sampled, well-formed lines. The others are in the table `quarantine`."""
-
-        def build():
-            export = Export.read(self.spark, self.source, self.layout)
-            malformed = self.output["quarantine"].replace(export.malformed(), self._tag)
-            if self.settings.strict:
-                refuse_malformed(malformed)
-            return sample(export.records(), RECORD_ID, self.settings.sample_fraction, self.settings.seed)
-
-        return self.output["records"].resume(self._tag, build)
-
-    @cached_property
+        """The sampled, well-formed lines. The malformed ones go to the table `quarantine`."""
+        export = Export.read(self.spark, self.source, self.layout)
+        malformed = self.output["quarantine"].replace(export.malformed(), self.tag)
+        if self.settings.strict:
+            refuse_malformed(malformed)
+        return sample(export.records(), RECORD_ID, self.settings.sample_fraction, self.settings.seed)
+
+    @_stage
     def holdout_predictions(self) -> DataFrame:
         """The held-out records with their scaled features and a prediction."""
+        k, share, seed = self.settings.holdout_neighbors, self.settings.train_share, self.settings.seed
+        return holdout_predictions(self.records(), self.layout.roles, k, share, seed=seed).drop("votes")
 
-        def build():
-            k, share = self.settings.holdout_neighbors, self.settings.train_share
-            return holdout_predictions(self.records, self.layout.roles, k, share, seed=self.settings.seed).drop("votes")
-
-        return self.output["holdout_predictions"].resume(self._tag, build)
-
-    @cached_property
+    @_stage
     def holdout_report(self) -> DataFrame:
-        """Scores per class of the stored predictions, after checking them against the held-out labels."""
-
-        def build():
-            trial = holdout(self.records, RECORD_ID, self.settings.train_share, self.settings.seed)
-            had_training = not trial.where(~F.col(IS_TEST)).isEmpty()
-            truth = trial.where(F.col(IS_TEST) & F.lit(had_training)).select(RECORD_ID, self.layout.label)
-            pairs = align_predictions(self.holdout_predictions.select(RECORD_ID, PREDICTION), truth, RECORD_ID)
-            return class_report(pairs, self.layout.label)
-
-        return self.output["holdout_report"].resume(self._tag, build)
-
-    @cached_property
+        """Scores per class of the stored predictions, which must match the held-out labels one to one."""
+        trial = holdout(self.records(), RECORD_ID, self.settings.train_share, self.settings.seed)
+        had_training = not trial.where(~F.col(IS_TEST)).isEmpty()
+        truth = trial.where(F.col(IS_TEST) & F.lit(had_training)).select(RECORD_ID, self.layout.label)
+        pairs = align_predictions(self.holdout_predictions().select(RECORD_ID, PREDICTION), truth, RECORD_ID)
+        return class_report(pairs, self.layout.label)
+
+    @_stage
     def sweep(self) -> DataFrame:
         """Cross-validated scores per neighbour count and class."""
-
-        def build():
-            counts, folds = self.settings.sweep_neighbors, self.settings.folds
-            return cross_validate(self.records, self.layout.roles, counts, folds, METRICS, seed=self.settings.seed)
-
-        return self.output["sweep"].resume(self._tag, build)
+        counts, folds, seed = self.settings.sweep_neighbors, self.settings.folds, self.settings.seed
+        return cross_validate(self.records(), self.layout.roles, counts, folds, METRICS, seed=seed)
 
     def run(self) -> DataFrame:
         """Run every stage, write the chart files, and return the scores of the hold-out split and the sweep."""
-        label = self.layout.label
-        held_out = self.holdout_report.select(
-            F.lit("holdout").alias("stage"),
-            F.lit(self.settings.holdout_neighbors).alias(NEIGHBORS),
-            label,
-            F.lit(1).alias("n_sets"),
-            *METRICS,
-        )
-        swept = self.sweep.select(F.lit("sweep").alias("stage"), NEIGHBORS, label, F.col("n_folds").alias("n_sets"), *METRICS)
-        write_curves(self.sweep, label, self.settings.metrics, self.output.path)
-        return held_out.unionByName(swept)
+        self.records()
+        report, sweep = side_by_side(self.spark, self.holdout_report, self.sweep)
+        write_curves(sweep, self.layout.label, self.settings.metrics, self.output.path)
+
+        columns = ["stage", NEIGHBORS, self.layout.label, "n_sets", *METRICS]
+        held_out = {"stage": F.lit("holdout"), NEIGHBORS: F.lit(self.settings.holdout_neighbors), "n_sets": F.lit(1)}
+        swept = {"stage": F.lit("sweep"), "n_sets": F.col("n_folds")}
+        return report.withColumns(held_out).select(columns).union(sweep.withColumns(swept).select(columns))

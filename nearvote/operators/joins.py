@@ -10,6 +10,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import MapType, StructType
 
 from nearvote.operators.ordering import with_ordinals
@@ -98,7 +99,9 @@ def apply_to_tiles(
     tile = [*keys, SHARD]
     # Renaming gives each side columns of its own, even where both come from the same table.
     left, right = (side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in (rows, partners))
-    return left.cogroup(right).applyInArrow(function, schema)
+    # Spark hands timestamps over in the session's time zone, but takes them back only in UTC.
+    arrow_schema = to_arrow_schema(schema)
+    return left.cogroup(right).applyInArrow(lambda shard, partner: function(shard, partner).cast(arrow_schema), schema)
 
 
 def repeat_for_each(rows: DataFrame, variants: DataFrame) -> DataFrame:

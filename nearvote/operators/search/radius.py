@@ -1,4 +1,4 @@
-"""Counts of the training rows within a fixed distance, without ever listing the pairs."""
+"""A vote of all training rows within a fixed distance, without ever listing the pairs."""
 
 from __future__ import annotations
 
@@ -9,34 +9,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from nearvote.functions.vectors import to_matrix
+from nearvote.operators.joins import Lookup
 from nearvote.operators.search.cells import POINT, REACH, Cells
 from nearvote.operators.search.distances import EUCLIDEAN, Minkowski
 from nearvote.operators.search.tiles import weight_within
 from nearvote.roles import Roles
+from nearvote.workspace import materialize
 
 
-def votes_within(
+def vote_within(
     training: DataFrame, queries: DataFrame, roles: Roles, radius: float, distance: Minkowski = EUCLIDEAN
 ) -> DataFrame:
-    """One row per query id and label that has `votes`: training rows at most `radius` away."""
-    id_column, label = roles.id, roles.label
+    """The queries with `n_neighbors` at most `radius` away, their commonest label as `prediction`, and its `votes`.
+
+    Tied labels go to the lowest. Rows with equal features are handled once, on both sides.
+    """
+    queries = queries.withColumn(POINT, roles.point())
+    weighted = training.groupBy(roles.point().alias(POINT), F.col(roles.label).alias("label")).count()
+    tallies = _tallies(Cells.of(weighted, (), distance), materialize(queries.select(POINT).distinct()), radius, distance)
+    verdicts = tallies.groupBy(POINT).agg(
+        F.sum("votes").alias("n_neighbors"),
+        F.min_by("label", F.struct(-F.col("votes"), "label")).alias("prediction"),
+        F.max("votes").alias("votes"),
+    )
+    return Lookup.of(verdicts).join(queries, [POINT], "left").drop(POINT).fillna(0, ["n_neighbors", "votes"])
+
+
+def _tallies(cells: Cells, targets: DataFrame, radius: float, distance: Minkowski) -> DataFrame:
+    """Per target point and `label`, the `votes` from all cells."""
 
     def count_tile(visitors: pa.Table, points: pa.Table) -> pa.Table:
-        classes = points[label].combine_chunks().dictionary_encode()
+        classes = points["label"].combine_chunks().dictionary_encode()
         found = [np.empty((3, 0), np.int64)]
         if len(visitors) and len(points):
-            targets, positions = to_matrix(visitors[POINT]), to_matrix(points[POINT])
-            codes, weights = classes.indices.to_numpy(), points["_weight"].to_numpy()
+            queries, positions = to_matrix(visitors[POINT]), to_matrix(points[POINT])
+            codes, weights = classes.indices.to_numpy(), points["count"].to_numpy()
             for code in range(len(classes.dictionary)):
-                totals = weight_within(positions[:, codes == code], weights[codes == code], targets, radius, distance)
+                totals = weight_within(positions[:, codes == code], weights[codes == code], queries, radius, distance)
                 rows = np.flatnonzero(totals)
                 found.append(np.stack([rows, np.full(len(rows), code), totals[rows]]))
         row, code, votes = np.concatenate(found, axis=1)
-        return pa.table({id_column: visitors[id_column].take(row), label: classes.dictionary.take(code), "votes": votes})
-
-    weighted = training.groupBy(roles.point().alias(POINT), label).agg(F.count("*").alias("_weight"))
-    cells = Cells.of(weighted, (), distance)
-    probes = queries.select(id_column, roles.point().alias(POINT), F.lit(distance.reach(radius, None)).alias(REACH))
-    schema = StructType([queries.schema[id_column], training.schema[label], StructField("votes", LongType())])
-    partial = cells.scan(cells.within_reach(probes, distance.order), id_column, count_tile, schema)
-    return partial.groupBy(id_column, label).agg(F.sum("votes").alias("votes"))
+        return pa.table({POINT: visitors[POINT].take(row), "label": classes.dictionary.take(code), "votes": votes})
+
+    probes = targets.withColumn(REACH, F.lit(distance.reach(radius, None)))
+    schema = StructType([targets.schema[POINT], cells.points.schema["label"], StructField("votes", LongType())])
+    partial = cells.scan(cells.within_reach(probes, distance.order), POINT, count_tile, schema)
+    return partial.groupBy(POINT, "label").agg(F.sum("votes").alias("votes"))

@@ -195,7 +195,7 @@ def weight_within(
 ) -> np.ndarray:
     """The total weight of the points within `radius` of each query. Enclosed boxes count as a whole."""
     totals = np.zeros(queries.shape[1], weights.dtype)
-    open_boxes = [(divide(points, LEAF_POINTS // 4), np.arange(len(totals)))]
+    open_boxes = [(divide(points, LEAF_POINTS), np.arange(len(totals)))]
     while open_boxes:
         box, rows = open_boxes.pop()
         targets = queries.take(rows, axis=1)

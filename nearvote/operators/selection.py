@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,13 +25,13 @@ WEIGHT_STEP = 4.0
 
 def holdout_scores(trial: DataFrame, roles: Roles, k: int, variants: Sequence[Weights]) -> list[Score]:
     """Score each weighting on one scaled hold-out trial. All of them share a search."""
-    found = search_trials(_weighted(trial, roles, variants), roles, k, [VARIANT], scale=False)
+    found = search_trials(*_weighted(trial, roles, variants), k, [VARIANT], scale=False)
     return _scores(found, roles, len(variants))
 
 
 def leave_one_out_scores(rows: DataFrame, roles: Roles, k: int, variants: Sequence[Weights]) -> list[Score]:
     """Score each weighting by predicting every scaled row from the others."""
-    found = nearest_others(_weighted(rows, roles, variants), roles, k, by=[VARIANT], keep=[roles.label])
+    found = nearest_others(*_weighted(rows, roles, variants), k, by=[VARIANT], keep=[roles.label])
     return _scores(found, roles, len(variants))
 
 
@@ -72,12 +73,17 @@ def learn_weights(training: DataFrame, roles: Roles, k: int, refinements: int =
     return weights
 
 
-def _weighted(rows: DataFrame, roles: Roles, variants: Sequence[Weights]) -> DataFrame:
-    products = {
-        name: F.expr(f"{quoted(name)} * array({', '.join(f'{float(w)!r}D' for w in factors)})[{VARIANT}]")
-        for name, factors in zip(roles.features, zip(*variants), strict=True)
-    }
-    return rows.withColumn(VARIANT, each_of(range(len(variants)))).withColumns(products)
+def _weighted(rows: DataFrame, roles: Roles, variants: Sequence[Weights]) -> tuple[DataFrame, Roles]:
+    """The rows once per variant, with the features that it uses weighted and packed into one short array."""
+    terms = [
+        [f"{quoted(name)} * {float(weight)!r}D" for name, weight in zip(roles.features, weights, strict=True) if weight]
+        for weights in variants
+    ]
+    width = max(map(len, terms))
+    cases = [f"WHEN {n} THEN array({', '.join(used + ['0D'] * (width - len(used)))})" for n, used in enumerate(terms)]
+    copies = rows.withColumn(VARIANT, each_of(range(len(variants))))
+    packed = copies.withColumn("_weighted", F.expr(f"CASE {VARIANT} {' '.join(cases)} END"))
+    return packed, replace(roles, features="_weighted")
 
 
 def _scores(found: DataFrame, roles: Roles, n_variants: int) -> list[Score]:

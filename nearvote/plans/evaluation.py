@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearvote.classifier import DEFAULT_NEIGHBORS
-from nearvote.experiment import ONE_TO_TEN
 from nearvote.functions.columns import each_of
 from nearvote.functions.hashing import is_drawn
 from nearvote.operators import selection
@@ -19,7 +18,7 @@ from nearvote.operators.reduction import tree_predictions
 from nearvote.operators.sampling import FOLD, IS_TEST, hash_folds, holdout
 from nearvote.operators.scaling import GroupScaler, fit_scaler
 from nearvote.operators.search import CHEBYSHEV, EUCLIDEAN, MANHATTAN, NEAREST, NeighborIndex, answered, nearest_others
-from nearvote.operators.validation import cross_validate, scale_trials, search_trials
+from nearvote.operators.validation import ONE_TO_TEN, cross_validate, scale_trials, search_trials
 from nearvote.operators.voting import NEIGHBORS, PREDICTION, majority_vote, votes_by_count
 from nearvote.plans.inputs import training_companies
 from nearvote.sources.catalog import COMPANY, FUNDING_FEATURES, WIDE_COMPANY

@@ -7,11 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearvote.experiment import ONE_TO_TEN, Experiment
+from nearvote.experiment import Experiment
 from nearvote.functions.columns import each_of
 from nearvote.operators.metrics import class_scores, stacked
 from nearvote.operators.sampling import FOLD, range_folds
-from nearvote.operators.validation import fold_means, search_trials
+from nearvote.operators.validation import ONE_TO_TEN, fold_means, search_trials
 from nearvote.operators.voting import NEIGHBORS, votes_by_count
 from nearvote.plans.inputs import export_path
 from nearvote.sources.export import INVESTMENTS, RECORD_ID, Export, read_fields, refuse_malformed
@@ -40,12 +40,12 @@ def investments_validation(
 
 def investments_holdout_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the status of each record in one half of the export from the other half."""
-    return Experiment(spark, export_path(data_dir), output).holdout_predictions
+    return Experiment(spark, export_path(data_dir), output).holdout_predictions()
 
 
 def investments_holdout_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Accuracy, and precision, recall and F1 per status, on the held-out half of the export."""
-    return Experiment(spark, export_path(data_dir), output).holdout_report
+    return Experiment(spark, export_path(data_dir), output).holdout_report()
 
 
 def investments_full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def investments_full_run(spark: SparkSession, data_dir: str, output: str | None
 def investments_range_fold_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sweep under legacy rules: folds by line range, scaling for recall only, and undefined F1 left as NaN."""
     experiment = Experiment(spark, export_path(data_dir), output)
-    trials = range_folds(experiment.records, RECORD_ID).withColumn("scaled", each_of([True, False]))
+    trials = range_folds(experiment.records(), RECORD_ID).withColumn("scaled", each_of([True, False]))
     found = search_trials(trials, INVESTMENTS.roles, max(ONE_TO_TEN), ["scaled", FOLD], scale=F.col("scaled"))
     scores = class_scores(votes_by_count(found, ONE_TO_TEN), "status", ["scaled", FOLD, NEIGHBORS], f1_undefined=math.nan)
     values = stacked(fold_means(scores, "status", ["scaled", NEIGHBORS]), ["scaled", NEIGHBORS, "status", "n_folds"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from nearvote.operators.scaling import MinMaxScaler, extreme_rows
 from nearvote.plans.inputs import companies_with_status, distinct_requests, scorable_requests, training_companies
 from nearvote.sources.catalog import ALL_FUNDING_FEATURES, COMPANY, FUNDING_FEATURES, load
 from nearvote.sources.tables import Output
-from nearvote.workspace import measure
+from nearvote.workspace import measure, side_by_side
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -31,7 +33,8 @@ def train_test_split(spark: SparkSession, data_dir: str, output: str | None = No
         load(spark, data_dir, "companies"), load(spark, data_dir, "company_labels"), "company_id", train_share
     )
     tables = Output(spark, output)
-    stored = sampling.Split(*[tables[name].replace(rows) for name, rows in split._asdict().items()])
+    writes = [partial(tables[name].replace, rows) for name, rows in split._asdict().items()]
+    stored = sampling.Split(*side_by_side(spark, *writes))
 
     def sides(train: DataFrame, test: DataFrame, flag: str) -> DataFrame:
         both = train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearvote.classifier import DEFAULT_NEIGHBORS, classify
-from nearvote.experiment import ONE_TO_TEN
 from nearvote.functions.numbers import all_finite
 from nearvote.operators.metrics import CLASS_METRICS
 from nearvote.operators.search import EUCLIDEAN, NEAREST, Distance
 from nearvote.operators.search.distances import norm, widened
-from nearvote.operators.search.radius import votes_within
-from nearvote.operators.validation import cross_validate, metric_curves
+from nearvote.operators.search.radius import vote_within
+from nearvote.operators.validation import ONE_TO_TEN, cross_validate, metric_curves
 from nearvote.operators.voting import NEIGHBORS, PREDICTION
 from nearvote.sources.catalog import MEASURES, SPECIMEN, load
 from nearvote.sources.curves import CurveFiles, read_curve_folder, write_curves
@@ -58,16 +57,7 @@ def custom_distance(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBO
 def radius_vote(spark: SparkSession, data_dir: str, radius: float = 0.55) -> DataFrame:
     """Name each unnamed specimen by all named ones within a fixed distance, and abstain if there are none."""
     named, unnamed = _named_and_unnamed(spark, data_dir)
-    verdicts = (
-        votes_within(named, unnamed, SPECIMEN, radius)
-        .groupBy("specimen_id")
-        .agg(
-            F.sum("votes").alias("n_neighbors"),
-            F.min(F.struct(-F.col("votes"), "species"))["species"].alias(PREDICTION),
-            F.max("votes").alias("votes"),
-        )
-    )
-    return unnamed.select("specimen_id").join(verdicts, "specimen_id", "left").fillna(0)
+    return vote_within(named, unnamed, SPECIMEN, radius).drop(*MEASURES)
 
 
 def specimen_metric_curves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearvote.classifier import DEFAULT_NEIGHBORS
-from nearvote.experiment import ONE_TO_TEN
 from nearvote.functions import delimited
 from nearvote.functions.numbers import all_finite, euclidean, parse_money, ratio
 from nearvote.operators import metrics, sampling, scaling, validation
@@ -188,7 +187,7 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBOR
 
 def sweep_k(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Cross-validate 1 to 10 neighbours on the labelled companies, all from one search."""
-    return validation.cross_validate(training_companies(spark, data_dir), COMPANY, ONE_TO_TEN, folds)
+    return validation.cross_validate(training_companies(spark, data_dir), COMPANY, validation.ONE_TO_TEN, folds)
 
 
 def metric_curves(spark: SparkSession, data_dir: str) -> DataFrame:

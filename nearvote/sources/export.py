@@ -17,7 +17,7 @@ from nearvote.roles import Roles
 from nearvote.sources import files
 from nearvote.sources.catalog import SCHEMAS
 from nearvote.sources.tables import Output
-from nearvote.workspace import materialize, spread
+from nearvote.workspace import materialize, side_by_side, spread
 
 RECORD_ID = "record_id"
 PLACE = ["file_name", "byte_offset"]
@@ -136,9 +136,13 @@ class Export:
     def store(self, output: Output) -> DataFrame:
         """Replace the tables `features`, `labels` and `quarantine`, and return the records as stored."""
         records, label = self.records(), self.layout.label
-        output["quarantine"].replace(self.malformed())
-        features = output["features"].replace(records.drop(label))
-        return features.join(output["labels"].replace(records.select(RECORD_ID, label)), RECORD_ID)
+        features, labels, _ = side_by_side(
+            output.spark,
+            lambda: output["features"].replace(records.drop(label)),
+            lambda: output["labels"].replace(records.select(RECORD_ID, label)),
+            lambda: output["quarantine"].replace(self.malformed()),
+        )
+        return features.join(labels, RECORD_ID)
 
 
 def refuse_malformed(malformed: DataFrame) -> None:

@@ -30,8 +30,9 @@ class Commit(NamedTuple):
 
 
 class Table:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, **write_options):
         self.spark, self.path = spark, path
+        self._write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, **write_options}
         self._schema = None
 
     def commits(self) -> list[Commit]:
@@ -72,7 +73,7 @@ class Table:
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         number = max((commit.number for commit in self.commits()), default=0) + 1
         folder = f"{self.path}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{tag}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        rows.write.options(**self._write_options).parquet(folder)
         self._schema = rows.schema
         return self.read([Commit(number, kind, tag, folder)])
 
@@ -116,6 +117,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark, self.path = spark, str(path or fresh_folder(spark))
+        self._tables: dict[str, Table] = {}
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
+        return self._tables.setdefault(name, Table(self.spark, f"{self.path}/{name}"))

@@ -20,7 +20,7 @@ from nearvote.sources.export import INVESTMENTS, PLACE, Layout
 from nearvote.sources.stores import CompanyStore
 from nearvote.sources.tables import KeyedTable, Output
 from nearvote.streaming.job import StreamJob
-from nearvote.streaming.ledger import MICROS, Ledger
+from nearvote.streaming.ledger import Ledger
 from nearvote.workspace import materialize
 
 
@@ -49,7 +49,7 @@ class RequestScoring(StreamJob):
         self._requests = Ledger(output["requests"], ["request_id"], "requested_at")
 
     def process(self, batch, tag):
-        requests = self._requests.admit(batch, tag).events.drop(MICROS)
+        requests = self._requests.admit(batch, tag).new
         self.output["quarantine"].append(requests.where(~all_finite(FUNDING_FEATURES)), tag)
         queries = requests.where(all_finite(FUNDING_FEATURES)).select("request_id", "requested_at", *FUNDING_FEATURES)
         closest = F.get(f"{NEAREST}.distance", 0).alias("nearest_distance")
@@ -92,7 +92,7 @@ class DailyAccuracy(StreamJob):
         self._daily = KeyedTable(output["daily"], self.KEYS, ["n_pairs"])
 
     def process(self, batch, tag):
-        guesses = self._guesses.admit(_guesses(batch), tag).events
+        guesses = self._guesses.admit(_guesses(batch), tag).new
         counts = (
             guesses.join(self._labels, "company_id")
             .groupBy("run_id", utc_date("logged_at").alias("day"))
@@ -130,10 +130,10 @@ class OutcomeMatch(StreamJob):
     def process(self, batch, tag):
         guesses = self._guesses.admit(_guesses(batch), tag)
         reports = self._reports.admit(batch.where("status IS NOT NULL").drop("run_id", "guess", "logged_at"), tag)
-        old_guesses = self._guesses.earlier(tag, reports, like=guesses.events, before=self._within)
-        old_reports = self._reports.earlier(tag, guesses, like=reports.events, after=self._within)
-        matches = self._match(guesses.events, reports.events.unionByName(old_reports))
-        self._matches.append(matches.unionByName(self._match(old_guesses, reports.events)), tag)
+        old_guesses = guesses.earlier_near(reports, before=self._within)
+        old_reports = reports.earlier_near(guesses, after=self._within)
+        matches = self._match(guesses.new, reports.new.unionByName(old_reports))
+        self._matches.append(matches.unionByName(self._match(old_guesses, reports.new)), tag)
 
     def result(self):
         return self._matches.read()

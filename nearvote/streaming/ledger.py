@@ -10,19 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearvote.sources.tables import Table
-from nearvote.workspace import measure
 
 # Event time as a plain number, which Parquet's statistics can prune by, unlike Spark's default timestamps.
 MICROS = "_micros"
+MICROSECOND = timedelta(microseconds=1)
 
 
-class Arrivals(NamedTuple):
-    """A batch's new events, and the first and last event time of the batch in microseconds."""
+class Admission(NamedTuple):
+    """A batch's `new` events, the `history` of earlier batches, and the batch's first and last event time."""
 
-    events: DataFrame
+    new: DataFrame
+    history: DataFrame
     first: int
     last: int
 
+    def earlier_near(self, other: Admission, before: timedelta = timedelta(), after: timedelta = timedelta()) -> DataFrame:
+        """The events in `history` from `before` the first of the `other` batch until `after` its last."""
+        is_near = F.col(MICROS).between(other.first - before // MICROSECOND, other.last + after // MICROSECOND)
+        return self.history.where(is_near).drop(MICROS)
+
 
 class Ledger:
     """Every distinct event so far. Rows with equal `keys` must be copies, and so have the same `time`."""
@@ -30,21 +36,13 @@ class Ledger:
     def __init__(self, table: Table, keys: Sequence[str], time: str):
         self._table, self._keys, self._time = table, list(keys), time
 
-    def admit(self, batch: DataFrame, tag: str) -> Arrivals:
-        """Record and return the batch's events that no earlier batch had. A repeated batch gets the same answer."""
-        timed = batch.distinct().withColumn(MICROS, F.unix_micros(self._time))
-        events, span = measure(timed, first=F.min(MICROS), last=F.max(MICROS))
-        arrivals = Arrivals(events, span["first"] or 0, span["last"] or 0)
-        fresh = events.join(self.earlier(tag, arrivals, like=events), self._keys, "left_anti").select(*events.columns)
-        return arrivals._replace(events=self._table.append(fresh.sortWithinPartitions(MICROS), tag))
-
-    def earlier(
-        self, tag: str, near: Arrivals, like: DataFrame, before: timedelta = timedelta(), after: timedelta = timedelta()
-    ) -> DataFrame:
-        """Events of batches before `tag`, from `before` the span of `near` until `after` it, with the columns of `like`."""
+    def admit(self, batch: DataFrame, tag: str) -> Admission:
+        """Record the batch's events that no earlier batch had. A repeated batch gets the same answer."""
+        events = batch.withColumn(MICROS, F.unix_micros(self._time))
+        ((first, last),) = events.agg(F.min(MICROS), F.max(MICROS)).collect()
         commits = self._table.current(before=tag)
-        if not commits:
-            return like.limit(0)
-        microsecond = timedelta(microseconds=1)
-        span = F.col(MICROS).between(near.first - before // microsecond, near.last + after // microsecond)
-        return self._table.read(commits).where(span)
+        history = self._table.read(commits) if commits else events.limit(0)
+        possible_copies = history.where(F.col(MICROS).between(first, last))
+        new = events.dropDuplicates(self._keys).join(possible_copies, self._keys, "left_anti")
+        stored = self._table.append(new.sortWithinPartitions(MICROS), tag)
+        return Admission(stored.drop(MICROS), history, first or 0, last or 0)

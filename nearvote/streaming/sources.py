@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nearvote.sources.catalog import SCHEMAS, load, table_path
-from nearvote.sources.tables import Output
+from nearvote.sources.tables import Output, Table
 
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,7 +24,8 @@ def replay(data_dir: str, table: str, output: Output, batches: int = 2) -> DataF
     spark, folder = output.spark, table_path(data_dir, table)
     rows = load(spark, data_dir, table)
     if len(rows.inputFiles()) < batches:
-        landing = output[f"landing/{table}"]
-        rows = landing.resume("all", lambda: rows.repartition(batches * spark.sparkContext.defaultParallelism))
+        rows_per_file = max(1, rows.count() // (batches * spark.sparkContext.defaultParallelism))
+        landing = Table(spark, f"{output.path}/landing/{table}", maxRecordsPerFile=rows_per_file)
+        rows = landing.resume("all", lambda: rows)
         folder = landing.current()[0].folder
-    return watch(spark, folder, table, max(1, len(rows.inputFiles()) // batches))
+    return watch(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))

@@ -7,9 +7,11 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,6 +75,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.hint("rebalance") if is_narrow else scan
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps at the same time, so that each fills the cores that the others leave idle."""
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few computed rows as a DataFrame. Going through Arrow spares the Python workers a list would start."""
     schema = StructType.fromDDL(columns)

@@ -20,7 +20,7 @@ from nearvote.operators.search import (
     nearest,
     nearest_others,
 )
-from nearvote.operators.search.radius import votes_within
+from nearvote.operators.search.radius import vote_within
 from nearvote.operators.search.temporal import nearest_as_of
 from nearvote.roles import Roles
 from nearvote.sources.indexes import StoredIndex
@@ -132,6 +132,14 @@ def test_text_ids_break_ties_by_code_point(spark):
     assert [one.id for one in nearest(rows, query, Roles("name", ["x"]), 3).first().nearest] == ["B", "b", "é"]
 
 
+def test_query_columns_pass_through_unchanged_in_any_time_zone(spark):
+    elsewhere = spark.newSession()
+    elsewhere.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    extras = ["timestamp_micros(id) AS time", "double('NaN') IS NULL AS flag", "array(part) AS list", "1.50 AS exact"]
+    rows = skewed(elsewhere, 5, 8).selectExpr("*", *extras)
+    assert sorted(nearest(rows, rows, ROLES, 1).drop("nearest").collect()) == sorted(rows.collect())
+
+
 def test_bad_arguments_and_missing_features_are_refused(spark):
     rows = skewed(spark, 5, 8)
     with pytest.raises(ValueError, match="at least 1"):
@@ -143,9 +151,12 @@ def test_bad_arguments_and_missing_features_are_refused(spark):
 def test_votes_within_a_radius_count_every_copy(spark, limits, scalable_plans):
     limits(cell_bytes=60 * ROW_BYTES, shard_rows=40)
     training, queries = skewed(spark, 400, 9), skewed(spark, 100, 10)
-    rows = training.collect()
-    expected = Counter((query.id, row.label) for query in queries.collect() for row in rows if euclidean(query, row) <= 3)
-    assert {(key, label): votes for key, label, votes in votes_within(training, queries, ROLES, 3.0).collect()} == expected
+    rows, expected = training.collect(), []
+    for query in queries.collect():
+        votes = Counter(sorted(row.label for row in rows if euclidean(query, row) <= 3))
+        expected.append((query.id, votes.total(), *(votes.most_common(1) or [(None, 0)])[0]))
+    voted = vote_within(training, queries, ROLES, 3.0).select("id", "n_neighbors", "prediction", "votes")
+    assert sorted(voted.collect()) == sorted(expected)
 
 
 @pytest.mark.parametrize("slab", [1, 7, 1000])

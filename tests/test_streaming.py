@@ -5,10 +5,12 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nearvote.classifier import Classifier
+from nearvote.plans.inputs import training_companies
 from nearvote.plans.registry import JOBS
-from nearvote.sources.catalog import SCHEMAS
+from nearvote.sources.catalog import COMPANY, SCHEMAS, load
 from nearvote.sources.tables import Output, Table
-from nearvote.streaming.jobs import OutcomeMatch
+from nearvote.streaming.jobs import DailyAccuracy, OutcomeMatch, RequestScoring
 from nearvote.streaming.sources import watch
 from nearvote.workspace import small_table
 from tests.brute_force import read
@@ -44,6 +46,27 @@ def test_a_stop_after_any_commit_of_a_batch_loses_and_repeats_nothing(spark, sma
         assert result.count() + Output(spark, str(tmp_path))["quarantine"].read().count() == delivered[name]
 
 
+def _deliver_half_then_all(job, data_dir, table, folder):
+    rows = load(job.output.spark, data_dir, table)
+    for delivery in (rows.where("hash(*) > 0"), rows):
+        delivery.write.mode("append").parquet(folder)
+        result = job.catch_up(watch(job.output.spark, folder, table))
+    return result
+
+
+def test_requests_that_are_delivered_again_are_not_answered_again(spark, small_data, tmp_path):
+    model = Classifier.fit(training_companies(spark, small_data), COMPANY)
+    job = RequestScoring(Output(spark, str(tmp_path / "out")), model)
+    result = _deliver_half_then_all(job, small_data, "scoring_requests", str(tmp_path / "in"))
+    assert_matches_sql(result, STATEMENTS["stream_request_scoring"], small_data)
+
+
+def test_late_guesses_count_for_their_day_and_repeats_do_not(spark, small_data, tmp_path):
+    job = DailyAccuracy(Output(spark, str(tmp_path / "out")), load(spark, small_data, "company_labels"))
+    result = _deliver_half_then_all(job, small_data, "logged_predictions", str(tmp_path / "in"))
+    assert_matches_sql(result, STATEMENTS["stream_daily_accuracy"], small_data)
+
+
 def test_matches_at_the_edges_of_the_week_whichever_side_comes_first(spark, tmp_path):
     start, week, tick = datetime(2025, 1, 1, tzinfo=UTC), timedelta(hours=168), timedelta(microseconds=1)
     delays = [timedelta(), tick, week, week + tick]

@@ -54,6 +54,13 @@ def test_experiment_command(spark, text_export, tmp_path, capsys):
     assert [path.name for path in (tmp_path / "out").glob("*.txt")] == ["f1.txt"]
 
 
+def test_load_command_with_another_layout(spark, tmp_path):
+    (tmp_path / "flowers.csv").write_text("5.1,3.5,short\n6.0,2.2,tall\n")
+    paths = ["--input", str(tmp_path / "flowers.csv"), "--output", str(tmp_path / "out")]
+    cli.main(["load", *paths, *"--feature-fields 0 1 --label-field 2 --strict".split()])
+    assert sorted(Output(spark, str(tmp_path / "out"))["features"].read().collect()) == [(0, 5.1, 3.5), (1, 6.0, 2.2)]
+
+
 def test_run_command(spark, small_data, tmp_path):
     cli.main(["run", "stratified_folds", "--input", small_data, "--output", str(tmp_path), "--set", "folds=3"])
     assert {row.fold for row in Output(spark, str(tmp_path))["result"].read().collect()} == {0, 1, 2}
@@ -66,6 +73,7 @@ def test_run_command(spark, small_data, tmp_path):
         ("experiment --metrics loss", "unknown metric"),
         ("experiment --folds 1", "two folds"),
         ("experiment --train-share 2", "between 0 and 1"),
+        ("load --label-field 4", "both"),
         ("run nothing", "no job"),
         ("run accuracy --set depth=1", "no option"),
     ],
