@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from nearvote.functions.vectors import to_matrix
 from nearvote.operators.ordering import first_rows
 from nearvote.operators.search.cells import CELL, MARGIN, POINT, REACH, Cells
 from nearvote.operators.search.distances import EUCLIDEAN, Distance
-from nearvote.operators.search.tiles import Shortlists, find_nearest
+from nearvote.operators.search.tiles import TileSearch
 from nearvote.roles import Roles
 from nearvote.workspace import materialize
 
@@ -110,34 +111,15 @@ class NeighborIndex:
 
     def _scan(self, probes: DataFrame, probe_id: str, keep: list[str]) -> DataFrame:
         """Search each probe's cell. Adds the neighbours found there, and the radius and reach they leave."""
-        k, distance = self.k, self.distance
-        payload = [field for field in self.cells.points.schema if field.name in ("_id", "_label")]
-        names = [field.name.lstrip("_") for field in payload]
-
-        def search_tile(queries: pa.Table, points: pa.Table) -> pa.Table:
-            points = points.sort_by("_id")
-            lists, reach = Shortlists(k, queries["_radius"].to_numpy()), np.full(len(queries), np.inf)
-            if len(queries) and len(points):
-                targets, tolerance = _coordinates(queries), queries["_tolerance"].to_numpy()
-                with np.errstate(all="ignore"):
-                    find_nearest(_coordinates(points), targets, distance, tolerance, lists)
-            query, point, length = lists.ranked()
-            if len(query):
-                reach = distance.reach(lists.radius, targets) / (1 + tolerance)
-            details = [points[f"_{name}"].take(point).combine_chunks() for name in names]
-            neighbors = pa.StructArray.from_arrays([pa.array(length), *details], ["distance", *names])
-            starts = query.searchsorted(np.arange(len(queries) + 1)).astype(np.int32)
-            added = {NEAREST: pa.ListArray.from_arrays(starts, neighbors), "_radius": lists.radius, REACH: reach}
-            return pa.table({**{name: queries[name] for name in keep}, **added})
-
-        neighbor = [StructField(name, field.dataType) for name, field in zip(names, payload)]
-        added_fields = [
-            StructField(NEAREST, ArrayType(StructType([StructField("distance", DoubleType()), *neighbor]))),
+        stored = self.cells.points.schema
+        details = [StructField(name, stored[f"_{name}"].dataType) for name in ("id", "label") if f"_{name}" in stored.names]
+        added = [
+            StructField(NEAREST, ArrayType(StructType([StructField("distance", DoubleType()), *details]))),
             StructField("_radius", DoubleType()),
             StructField(REACH, DoubleType()),
         ]
-        schema = StructType([probes.schema[name] for name in keep] + added_fields)
-        return self.cells.scan(probes, probe_id, search_tile, schema)
+        search_tile = partial(_search_tile, k=self.k, distance=self.distance, keep=keep)
+        return self.cells.scan(probes, probe_id, search_tile, StructType([probes.schema[name] for name in keep] + added))
 
 
 def _candidates(training: DataFrame, roles: Roles, k: int, distance: Distance, by: Sequence[str]) -> DataFrame:
@@ -151,6 +133,24 @@ def _candidates(training: DataFrame, roles: Roles, k: int, distance: Distance, b
     return points.withColumn(POINT, distance.encode(F.col(POINT)))
 
 
+def _search_tile(probes: pa.Table, points: pa.Table, k: int, distance: Distance, keep: list[str]) -> pa.Table:
+    points = points.sort_by("_id")
+    query, point, length = np.empty(0, int), np.empty(0, int), np.empty(0)
+    radius = reach = np.full(len(probes), np.inf)
+    if len(probes) and len(points):
+        targets, tolerance = _coordinates(probes), probes["_tolerance"].to_numpy()
+        search = TileSearch(_coordinates(points), targets, probes["_radius"].to_numpy(), k, distance)
+        with np.errstate(all="ignore"):
+            query, point, length = search.run(tolerance)
+            radius, reach = search.radius, distance.reach(search.radius, targets) / (1 + tolerance)
+
+    details = {name[1:]: points[name].take(point) for name in ("_id", "_label") if name in points.column_names}
+    neighbors = pa.table({"distance": length, **details})
+    entries = pa.StructArray.from_arrays([values.combine_chunks() for values in neighbors], neighbors.column_names)
+    lists = pa.ListArray.from_arrays(query.searchsorted(np.arange(len(probes) + 1)).astype(np.int32), entries)
+    return pa.table({**{name: probes[name] for name in keep}, NEAREST: lists, "_radius": radius, REACH: reach})
+
+
 def _coordinates(rows: pa.Table) -> np.ndarray:
     matrix = to_matrix(rows[POINT])
     if np.isnan(matrix).any():

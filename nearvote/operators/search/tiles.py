@@ -13,8 +13,10 @@ import numpy as np
 from nearvote.operators.search.distances import Distance, Minkowski, norm, widened
 
 LEAF_POINTS = 256
+# Arithmetic is done in blocks of about this many values, which stay in the processor's cache.
 BLOCK_VALUES = 1 << 16
 PENDING_PAIRS = 1 << 20
+# Boxes are searched in widening rings, given as shares of the reach. Each ring shrinks the reach for the next.
 RINGS = (0.35, 1.0)
 
 
@@ -31,34 +33,33 @@ class Box:
 
     def gap(self, positions: np.ndarray, order: float) -> np.ndarray:
         """How far each position is from the nearest spot of the box."""
-        return np.linalg.norm(positions - positions.clip(self.low, self.high), order, axis=0)
+        return norm(positions - positions.clip(self.low, self.high), order)
 
     def span(self, positions: np.ndarray, order: float) -> np.ndarray:
         """How far each position is from the farthest corner of the box."""
-        return np.linalg.norm(np.maximum(positions - self.low, self.high - positions), order, axis=0)
+        return norm(np.maximum(positions - self.low, self.high - positions), order)
 
 
 def divide(positions: np.ndarray, most: int, least: int = 1, max_depth: float = np.inf) -> Box:
     """Halve the points again and again, down to boxes of at most `most` and at least `least`."""
 
-    def enclose(members):
+    def enclose(members, depth):
         values = positions.take(members, axis=1)
-        return Box(members, values.min(axis=1, keepdims=True), values.max(axis=1, keepdims=True))
+        box = Box(members, values.min(axis=1, keepdims=True), values.max(axis=1, keepdims=True))
+        if len(members) > most and depth < max_depth:
+            open_boxes.append((box, values, depth))
+        return box
 
-    root = enclose(np.arange(positions.shape[1]))
-    open_boxes = [(root, 0)]
+    open_boxes = []
+    root = enclose(np.arange(positions.shape[1]), 0)
     while open_boxes:
-        box, depth = open_boxes.pop()
-        if len(box.members) <= most or depth >= max_depth:
-            continue
-        values = positions.take(box.members, axis=1)
+        box, values, depth = open_boxes.pop()
         for axis in np.argsort(-values.var(axis=1)):
             lower = _lower_half(values[axis])
             if least <= lower.sum() <= len(lower) - least:
-                below, above = values[axis, lower].max(), values[axis, ~lower].min()
+                below, above = values[axis][lower].max(), values[axis][~lower].min()
                 box.axis, box.cut = int(axis), float(np.clip(below / 2 + above / 2, below, np.nextafter(above, below)))
-                box.halves = (enclose(box.members[lower]), enclose(box.members[~lower]))
-                open_boxes += [(half, depth + 1) for half in box.halves]
+                box.halves = (enclose(box.members[lower], depth + 1), enclose(box.members[~lower], depth + 1))
                 break
     return root
 
@@ -66,127 +67,118 @@ def divide(positions: np.ndarray, most: int, least: int = 1, max_depth: float =
 def _lower_half(values: np.ndarray) -> np.ndarray:
     """The most even division that keeps equal values together, so that halves never overlap."""
     median = np.partition(values, len(values) // 2)[len(values) // 2]
-    return min(values < median, values <= median, key=lambda side: abs(2 * side.sum() - len(values)))
+    return min(values < median, values <= median, key=lambda side: abs(2 * np.count_nonzero(side) - len(values)))
 
 
-class Shortlists:
-    """The best (query, point, distance) pairs so far, and the radius a new pair must not exceed."""
+class TileSearch:
+    """Each query's `k` nearest points within its `radius`, which shrinks to the k-th distance as they are found."""
 
-    def __init__(self, k: int, radius: np.ndarray):
-        self.k, self.radius = k, radius.copy()
-        self._pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    def __init__(self, points: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int, distance: Distance):
+        self.points, self.queries, self.radius, self.k, self.distance = points, queries, radius.copy(), k, distance
+        self._axes = distance.axes(len(points))
+        self._found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         self._unranked = 0
 
-    def offer(self, query: np.ndarray, point: np.ndarray, length: np.ndarray) -> None:
-        close = length <= self.radius[query]
-        self._pairs.append((query[close], point[close], length[close]))
-        self._unranked += close.sum()
+    def run(self, tolerance: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs as (query, point, distance), by query and rank. Ties go to the earlier point.
+
+        A query with a `tolerance` passes over boxes beyond 1 / (1 + tolerance) of its reach.
+        """
+        # Boxes rule out less the more axes there are, so fewer and larger ones serve better.
+        leaf_points = LEAF_POINTS * np.clip(self._axes**2 // 32, 1, 16)
+        root = divide(self.points[: self._axes], max(leaf_points, 4 * self.k), least=self.k)
+        home = np.full(len(self.radius), -1)
+        for box, rows in self._home_boxes(root, np.flatnonzero(np.isinf(self.radius))):
+            home[rows] = box.members[0]
+            self._search_box(box, rows, sets_radius=len(box.members) >= self.k)
+
+        inner = np.full(len(home), -1.0)
+        for share in RINGS:
+            outer = self.distance.reach(self.radius, self.queries) * np.minimum(share, 1 / (1 + tolerance))
+            for box, rows, gaps in self._boxes_within(root, outer):
+                self._search_box(box, rows[(gaps > inner[rows]) & (home[rows] != box.members[0])])
+            inner = np.maximum(inner, outer)
+            self._rank()
+        return self._found[0]
+
+    def _home_boxes(self, root: Box, rows: np.ndarray) -> Iterator[tuple[Box, np.ndarray]]:
+        """Each undivided box, with those of the queries in `rows` that fall in it."""
+        open_boxes = [(root, rows)]
+        while open_boxes:
+            box, rows = open_boxes.pop()
+            if not box.halves:
+                yield box, rows
+            elif len(rows):
+                lower = self.queries[box.axis, rows] <= box.cut
+                open_boxes += zip(box.halves, (rows[lower], rows[~lower]))
+
+    def _boxes_within(self, root: Box, reach: np.ndarray) -> Iterator[tuple[Box, np.ndarray, np.ndarray]]:
+        """Each undivided box, with the queries that have it within `reach` and their gaps to it."""
+        open_boxes = [(root, np.arange(len(reach)), self.queries[: self._axes])]
+        while open_boxes:
+            box, rows, targets = open_boxes.pop()
+            gaps = box.gap(targets, self.distance.order)
+            close = np.flatnonzero(gaps <= reach[rows])
+            if not box.halves:
+                yield box, rows[close], gaps[close]
+            elif len(close):
+                rows, targets = rows[close], targets.take(close, axis=1)
+                open_boxes += [(half, rows, targets) for half in box.halves]
+
+    def _search_box(self, box: Box, rows: np.ndarray, sets_radius: bool = False) -> None:
+        """Screen the box's points by position, and measure only those that a query can reach."""
+        leaf, order = self.points.take(box.members, axis=1), self.distance.order
+        for block in _blocks(rows, len(box.members)):
+            visitors = self.queries.take(block, axis=1)
+            floors = _floors(visitors[: self._axes], leaf[: self._axes], order)
+            if sets_radius:
+                n_tried = min(3 * self.k + 4, len(box.members))
+                tried = floors.argpartition(n_tried - 1, axis=1)[:, :n_tried]
+                lengths = np.sort(self.distance.between(visitors[:, :, None], leaf.take(tried, axis=1)), axis=1)
+                self.radius[block] = np.fmin(lengths[:, self.k - 1], np.inf)
+            reach = self.distance.reach(self.radius[block], visitors)[:, None]
+            for pairs in _blocks(np.flatnonzero(~(floors > (reach * reach if order == 2 else reach))), len(leaf)):
+                row, column = np.divmod(pairs, len(box.members))
+                length = self.distance.between(visitors.take(row, axis=1), leaf.take(column, axis=1))
+                self._offer(block[row], box.members[column], length)
+
+    def _offer(self, query: np.ndarray, point: np.ndarray, length: np.ndarray) -> None:
+        close = np.flatnonzero(length <= self.radius[query])
+        self._found.append((query[close], point[close], length[close]))
+        self._unranked += len(close)
         if self._unranked > PENDING_PAIRS:
-            self.ranked()
-
-    def ranked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut every list to its best `k`, ties to the earlier point, and return the pairs in rank order."""
-        if not self._unranked:
-            return self._pairs[0]
-        query, point, length = map(np.concatenate, zip(*self._pairs))
-        order = _order_by(query, length, point)
-        rank = np.arange(len(order)) - query[order].searchsorted(query[order])
+            self._rank()
+
+    def _rank(self) -> None:
+        """Keep each query's best `k` pairs. Sorting packed integers gives `np.lexsort`'s order much faster."""
+        query, point, length = map(np.concatenate, zip(*self._found))
+        places, count = np.arange(len(query)), max(len(query), 1)
+        best_first = (np.unique(length, return_inverse=True)[1] * self.points.shape[1] + point).argsort()
+        order = best_first[np.sort(query[best_first] * count + places) % count]
+        rank = places - query[order].searchsorted(query[order])
         last, best = order[rank == self.k - 1], order[rank < self.k]
         self.radius[query[last]] = length[last]
-        self._pairs, self._unranked = [(query[best], point[best], length[best])], 0
-        return self._pairs[0]
+        self._found, self._unranked = [(query[best], point[best], length[best])], 0
 
 
-def find_nearest(
-    points: np.ndarray, queries: np.ndarray, distance: Distance, tolerance: np.ndarray, lists: Shortlists
-) -> None:
-    """Offer `lists` every point that could improve them.
+def _floors(targets: np.ndarray, positions: np.ndarray, order: float) -> np.ndarray:
+    """For every (target, position), a number that is not above their distance, or its square if `order` is 2.
 
-    A query with a `tolerance` passes over boxes beyond 1 / (1 + tolerance) of its reach.
-    """
-    axes = distance.axes(len(points))
-    root = divide(points[:axes], max(LEAF_POINTS, 4 * lists.k), least=lists.k)
-    home = _search_home_boxes(root, points, queries, distance, lists)
-
-    # Boxes are searched in widening rings. Each ring shrinks the reach, which leaves less for the next.
-    inner, all_rows = np.full(len(home), -1.0), home.argsort()
-    for share in RINGS:
-        reach = distance.reach(lists.radius, queries)
-        outer = reach * np.minimum(share, 1 / (1 + tolerance))
-        for box, rows, gaps in _leaves_within(root, queries[:axes], all_rows, outer, distance.order):
-            leaf = points.take(box.members, axis=1)
-            for block in _blocks(rows[(gaps > inner[rows]) & (home[rows] != box.members[0])], len(box.members)):
-                visitors = queries.take(block, axis=1)
-                row, column = _pairs(_in_reach(visitors[:axes], leaf[:axes], reach[block], distance.order))
-                length = distance.between(visitors.take(row, axis=1), leaf.take(column, axis=1))
-                lists.offer(block[row], box.members[column], length)
-        inner = np.maximum(inner, outer)
-        lists.ranked()
-
-
-def _leaves_within(root: Box, targets: np.ndarray, rows: np.ndarray, reach: np.ndarray, order: float) -> Iterator[tuple]:
-    """Each undivided box, with the targets that have it within their `reach` and their gaps to it."""
-    open_boxes = [(root, rows)]
-    while open_boxes:
-        box, rows = open_boxes.pop()
-        gaps = box.gap(targets.take(rows, axis=1), order)
-        close = gaps <= reach[rows]
-        if not box.halves:
-            yield box, rows[close], gaps[close]
-        elif close.any():
-            open_boxes += [(half, rows[close]) for half in box.halves]
-
-
-def _search_home_boxes(root: Box, points, queries, distance: Distance, lists: Shortlists) -> np.ndarray:
-    """Give each query without a radius one, from the box it falls in. Returns that box's first member."""
-    home = np.full(queries.shape[1], -1)
-    open_boxes = [(root, np.flatnonzero(np.isinf(lists.radius)))]
-    while open_boxes:
-        box, rows = open_boxes.pop()
-        if box.halves:
-            lower = queries[box.axis, rows] <= box.cut
-            open_boxes += [pair for pair in zip(box.halves, (rows[lower], rows[~lower])) if len(pair[1])]
-            continue
-        home[rows] = box.members[0]
-        leaf = points.take(box.members, axis=1)
-        for block in _blocks(rows, len(box.members)):
-            length = distance.between(queries[:, block, None], leaf[:, None, :])
-            if len(box.members) >= lists.k:
-                lists.radius[block] = np.fmin(np.partition(length, lists.k - 1, axis=1)[:, lists.k - 1], np.inf)
-            row, column = _pairs(length <= lists.radius[block, None])
-            lists.offer(block[row], box.members[column], length[row, column])
-    return home
-
-
-def _in_reach(targets: np.ndarray, positions: np.ndarray, reach: np.ndarray, order: float) -> np.ndarray:
-    """Which (target, position) pairs may be within reach. Errs only towards yes.
-
-    Euclidean pairs are screened by one matrix product, with an allowance for its rounding error.
+    Squares come from one matrix product, less an allowance for its rounding error.
     """
     if order != 2:
-        return norm((t[:, None] - p for t, p in zip(targets, positions)), order) <= reach[:, None]
+        return norm((t[:, None] - p for t, p in zip(targets, positions)), order)
     targets, positions = targets - positions[:, :1], positions - positions[:, :1]
-    target_squares, squares = (targets * targets).sum(axis=0), (positions * positions).sum(axis=0)
-    score = targets.T @ (-2 * positions)
-    score += squares
-    error = 8 * (len(targets) + 8) * np.finfo(float).eps * (target_squares + squares.max())
-    return ~(score > (reach * reach - target_squares + error)[:, None])
-
-
-def _order_by(query: np.ndarray, length: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """The order of `np.lexsort((point, length, query))`, through plain sorts that are much faster."""
-    level = np.unique(length, return_inverse=True)[1]
-    best_first = (level * (point.max(initial=0) + 1) + point).argsort()
-    count = max(len(query), 1)
-    return best_first[np.sort(query[best_first] * count + np.arange(len(query))) % count]
-
-
-def _pairs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+    shrink = 1 - 8 * (len(targets) + 8) * np.finfo(float).eps
+    left = np.vstack([-2 * targets, shrink * np.square(targets).sum(axis=0), np.ones(targets.shape[1])])
+    right = np.vstack([positions, np.ones(positions.shape[1]), shrink * np.square(positions).sum(axis=0)])
+    if not left[-2].max() + right[-1].max() < np.finfo(float).max / 4:
+        return np.zeros((targets.shape[1], positions.shape[1]))
+    return left.T @ right
 
 
 def _blocks(rows: np.ndarray, values_per_row: int) -> Iterator[np.ndarray]:
-    step = max(1, BLOCK_VALUES // values_per_row)
+    step = max(LEAF_POINTS, BLOCK_VALUES // values_per_row)
     return (rows[start : start + step] for start in range(0, len(rows), step))
 
 
@@ -205,7 +197,8 @@ def weight_within(
         if box.halves:
             open_boxes += [(half, rows) for half in box.halves if len(rows)]
             continue
+        leaf = points.take(box.members, axis=1)[:, None, :]
         for block in _blocks(rows, len(box.members)):
-            close = distance.between(queries[:, block, None], points[:, None, box.members]) <= radius
+            close = distance.between(queries.take(block, axis=1)[:, :, None], leaf) <= radius
             totals[block] += close @ weights[box.members]
     return totals

@@ -44,7 +44,9 @@ def scorable_requests(spark: SparkSession, data_dir: str, *also: str) -> DataFra
     return materialize(distinct_requests(spark, data_dir, *also).where(all_finite(FUNDING_FEATURES)))
 
 
-def complete_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide vectors, labelled or not, that have all their values."""
-    vectors = spread(load(spark, data_dir, "feature_vectors")).where(is_complete(F.col("features"), VECTOR_WIDTH))
-    return materialize(vectors.withColumn("features", VECTOR.point()))
+def complete_vectors(
+    spark: SparkSession, data_dir: str, table: str = "feature_vectors", roles: Roles = VECTOR, width: int = VECTOR_WIDTH
+) -> DataFrame:
+    """The table's vectors, labelled or not, that have all their values."""
+    vectors = spread(load(spark, data_dir, table)).where(is_complete(F.col(roles.features), width))
+    return materialize(vectors.withColumn(roles.features, roles.point()))

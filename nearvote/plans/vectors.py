@@ -102,10 +102,8 @@ def projected_vector_classification(
 
 def embedding_cosine_classification(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """Predict one half of the embeddings from the other by cosine distance."""
-    embedding = F.col("embedding")
-    rows = load(spark, data_dir, "embeddings").where(
-        F.col("label").isNotNull() & vectors.is_complete(embedding, EMBEDDING_WIDTH) & ~vectors.is_zero(embedding)
-    )
+    complete = complete_vectors(spark, data_dir, "embeddings", EMBEDDING, EMBEDDING_WIDTH)
+    rows = EMBEDDING.examples(complete).where(~vectors.is_zero(F.col("embedding")))
     found = search_trials(holdout(rows, "vec_id"), EMBEDDING, k, scale=False, distance=COSINE, keep=["vec_id"])
     return majority_vote(answered(found)).drop(NEAREST)
 

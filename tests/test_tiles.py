@@ -40,9 +40,7 @@ def _inputs(seed, shape, width, count, distance):
 
 
 def _search(points, queries, k, distance, tolerance=0.0):
-    lists = tiles.Shortlists(k, np.full(queries.shape[1], np.inf))
-    tiles.find_nearest(points, queries, distance, np.full(queries.shape[1], tolerance), lists)
-    _, point, length = lists.ranked()
+    _, point, length = tiles.TileSearch(points, queries, np.full(queries.shape[1], np.inf), k, distance).run(tolerance)
     return point.reshape(queries.shape[1], -1), length.reshape(queries.shape[1], -1)
 
 
