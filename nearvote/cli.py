@@ -73,7 +73,7 @@ def _jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs with their options."""
     for name, job in JOBS.items():
         parameters = inspect.signature(job).parameters.values()
-        options = [f"{option.name}={option.default}" for option in parameters if isinstance(option.default, int | float)]
+        options = [f"{one.name}={one.default}" for one in parameters if isinstance(one.default, int | float)]
         print(" ".join([name, *options]), inspect.getdoc(job).splitlines()[0], sep="\n    ")
 
 

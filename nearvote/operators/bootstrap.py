@@ -24,7 +24,8 @@ def with_f1_interval(
 
     def interval(total: int, hits: int, misses: int) -> np.ndarray:
         shares = np.array([hits, misses, total - hits - misses]) / total
-        drawn_hits, drawn_misses, _ = np.random.default_rng([seed, total, hits, misses]).multinomial(total, shares, resamples).T
+        random = np.random.default_rng([seed, total, hits, misses])
+        drawn_hits, drawn_misses, _ = random.multinomial(total, shares, resamples).T
         f1 = 2 * drawn_hits / np.maximum(2 * drawn_hits + drawn_misses, 1)
         return np.quantile(f1, quantiles, method="inverted_cdf")
 

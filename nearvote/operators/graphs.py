@@ -61,7 +61,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, size = measure(edges.toDF("a", "b"), edges=F.count("*"))
     merges = []
     while size["edges"] > limit:
-        lowest_end = F.least(*[F.struct(F.xxhash64(end, F.lit(len(merges))).alias("lot"), F.col(end).alias("id")) for end in "ab"])
+        lots = [F.struct(F.xxhash64(end, F.lit(len(merges))).alias("lot"), F.col(end).alias("id")) for end in "ab"]
+        lowest_end = F.least(*lots)
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest_end.alias("lowest"))
         leaders = materialize(ends.groupBy("node").agg(F.min_by("lowest.id", "lowest.lot").alias("leader")))
         merges.append(leaders)

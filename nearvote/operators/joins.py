@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import MapType, StructType
@@ -36,9 +36,13 @@ class Lookup:
         size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*frame.columns)))), F.lit(0))
         return cls(*measure(frame, rows=F.count("*"), bytes=size, **aggregates))
 
+    @property
+    def is_small(self) -> bool:
+        return self.stats["bytes"] <= Limits.of(self.frame.sparkSession).broadcast_bytes
+
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the table to `rows`: by broadcast if it is small enough, else with hot keys salted."""
-        if self.stats["bytes"] <= Limits.of(rows.sparkSession).broadcast_bytes:
+        if self.is_small:
             return rows.join(F.broadcast(self.frame), list(keys), how)
         salt = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
         rows, table, _ = shard_hot_keys(rows, self.frame, keys, salt)
@@ -51,7 +55,7 @@ def shard_hot_keys(
     """Spread each key's `rows` over shards of bounded size, and copy its `partners` to each of them.
 
     Returns both sides with a `SHARD` column, and the number of rows. A row's shard follows from its
-    `salt` columns, so a retried task sends it to the same place.
+    `salt` columns, so a retried task sends it to the same place. `rows` is read twice, first to count.
     """
     spark = rows.sparkSession
     limits = Limits.of(spark)
@@ -86,16 +90,10 @@ def apply_to_tiles(
 ) -> DataFrame:
     """Call `function` on each shard of a key's `rows`, together with all of that key's `partners`.
 
-    The caller bounds the partners per key. The task count is set here because adaptive execution
-    sizes tasks by their bytes, and a tile takes far longer than its bytes suggest.
+    The caller bounds the partners per key.
     """
-    spark = rows.sparkSession
     rows, partners, n_rows = shard_hot_keys(rows, partners, keys, salt)
-    work = n_rows + n_partners
-    tasks = max(
-        math.ceil(work / Limits.of(spark).shard_rows),
-        min(work // SMALLEST_SHARD + 1, 3 * spark.sparkContext.defaultParallelism),
-    )
+    tasks = _task_count(rows.sparkSession, n_rows + n_partners)
     tile = [*keys, SHARD]
     # Renaming gives each side columns of its own, even where both come from the same table.
     left, right = (side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in (rows, partners))
@@ -104,6 +102,15 @@ def apply_to_tiles(
     return left.cogroup(right).applyInArrow(lambda shard, partner: function(shard, partner).cast(arrow_schema), schema)
 
 
+def _task_count(spark: SparkSession, n_rows: int) -> int:
+    """Adaptive execution would size tasks by their bytes, but a tile takes far longer than its bytes suggest."""
+    cores = spark.sparkContext.defaultParallelism
+    to_fill_the_cores = min(n_rows // SMALLEST_SHARD + 1, 3 * cores)
+    one_per_tile = math.ceil(n_rows / Limits.of(spark).shard_rows)
+    most = max(16 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(to_fill_the_cores, one_per_tile), most)
+
+
 def repeat_for_each(rows: DataFrame, variants: DataFrame) -> DataFrame:
     """Each row once per row of `variants`, for results that are defined per row and variant.
 

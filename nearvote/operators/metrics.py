@@ -37,7 +37,8 @@ def check_metrics(names: Sequence[str]) -> None:
 
 def align_predictions(predictions: DataFrame, truth: DataFrame, id_column: str) -> DataFrame:
     """Pair each prediction with its true label. Raises unless every id occurs exactly once on each side."""
-    ids = predictions.select(id_column, F.lit(1).alias("side")).unionByName(truth.select(id_column, F.lit(-1).alias("side")))
+    predicted = predictions.select(id_column, F.lit(1).alias("side"))
+    ids = predicted.unionByName(truth.select(id_column, F.lit(-1).alias("side")))
     unmatched = ids.groupBy(id_column).agg(((F.count("*") != 2) | (F.sum("side") != 0)).alias("odd")).where("odd")
     refuse_unmatched(unmatched, id_column)
     return predictions.join(truth, id_column)
@@ -47,7 +48,7 @@ def refuse_unmatched(unmatched: DataFrame, id_column: str) -> None:
     """Raise, naming the lowest id, if there are any `unmatched` rows."""
     ((count, lowest),) = unmatched.agg(F.count("*"), F.min(id_column)).collect()
     if count:
-        raise UnmatchedIdError(f"{count} rows do not pair one prediction with one true label, such as {id_column} {lowest}")
+        raise UnmatchedIdError(f"predictions and true labels fail to pair up {count} times, as at {id_column} {lowest}")
 
 
 def confusion_counts(rows: DataFrame, label: str, by: Sequence[str] = (), prediction: str = PREDICTION) -> DataFrame:
@@ -122,7 +123,8 @@ def vote_auc(found: DataFrame, label: str) -> DataFrame:
     )
     # Negatives without a vote are not in the histogram; they are all those that do not score higher than 0.
     whole = Window.partitionBy("_class")
-    above = F.coalesce(F.sum("negatives").over(whole.orderBy("score").rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
+    higher = whole.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    above = F.coalesce(F.sum("negatives").over(higher), F.lit(0))
     steps = histogram.withColumns({"n_negative": total["tested"] - F.sum("positives").over(whole), "above": above})
     level = F.when(F.col("score") > 0, F.col("negatives")).otherwise(F.col("n_negative") - F.col("above"))
     wins = F.col("positives") * (F.col("n_negative") - F.col("above") - level / 2)
@@ -133,7 +135,9 @@ def vote_auc(found: DataFrame, label: str) -> DataFrame:
     return totals.where("n_positive > 0").select(label, "n_positive", "n_negative", auc.alias("auc"))
 
 
-def precision_recall_curves(rows: DataFrame, label: str, by: Sequence[str], prediction: str, confidence: str) -> DataFrame:
+def precision_recall_curves(
+    rows: DataFrame, label: str, by: Sequence[str], prediction: str, confidence: str
+) -> DataFrame:
     """Per group, true label and distinct confidence as `threshold`: the scores of trusting guesses from there up."""
     cells = materialize(rows.groupBy(*by, label, prediction, confidence).agg(F.count("*").alias("n")))
     support = Lookup.of(cells.groupBy(*by, label).agg(F.sum("n").alias("support")))
@@ -143,7 +147,8 @@ def precision_recall_curves(rows: DataFrame, label: str, by: Sequence[str], pred
         .groupBy(*by, label, "threshold")
         .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
     )
-    curve = running_totals(support.join(steps, [*by, label]), [*by, label], [F.desc("threshold")], predicted="n", tp="hits")
+    supported = support.join(steps, [*by, label])
+    curve = running_totals(supported, [*by, label], [F.desc("threshold")], predicted="n", tp="hits")
     scores = [ratio("tp", "predicted").alias("precision"), ratio("tp", "support").alias("recall")]
     return curve.select(*by, label, "threshold", "predicted", "tp", *scores)
 

@@ -34,7 +34,8 @@ def with_ordinals(frame: DataFrame, order: Sequence[str | Column], name: str) ->
 def with_rank(frame: DataFrame, score: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher `score`, so that ties share a rank."""
     frame = materialize(frame)
-    levels = running_totals(frame.groupBy(score).agg(F.count("*").alias("_ties")), [], [F.desc(score)], _through="_ties")
+    ties = frame.groupBy(score).agg(F.count("*").alias("_ties"))
+    levels = running_totals(ties, [], [F.desc(score)], _through="_ties")
     ranks = levels.select(score, (F.col("_through") - F.col("_ties") + 1).alias(name))
     return frame.join(ranks, score).select(*frame.columns, name)
 

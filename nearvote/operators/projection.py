@@ -38,7 +38,8 @@ class PrincipalAxes:
             yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
 
         sums = np.zeros((width + 1, width + 1))
-        for place, value in points.mapInArrow(sum_products, "place long, value double").groupBy("place").agg(F.sum("value")).collect():
+        partial_sums = points.mapInArrow(sum_products, "place long, value double")
+        for place, value in partial_sums.groupBy("place").agg(F.sum("value")).collect():
             sums.flat[place] = value
         moments = sums / max(sums[0, 0], 1)
         variances, directions = np.linalg.eigh(moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]))

@@ -63,26 +63,28 @@ def class_prototypes(training: DataFrame, roles: Roles, per_class: int, seed: in
         sizes = Lookup.of(points.groupBy(label).agg(F.count("*").alias("size")), largest=F.max("size"))
         is_last = (sizes.stats["largest"] or 0) <= shard_rows
         shard = F.pmod(F.xxhash64("center"), F.ceil(F.col("size") / shard_rows))
-        points = _cluster(sizes.join(points, [label]).withColumn("shard", shard), label, per_class if is_last else summary, seed)
+        sharded = sizes.join(points, [label]).withColumn("shard", shard)
+        points = _cluster(sharded, label, per_class if is_last else summary, seed)
         if is_last:
             break
 
     members = training.select(roles.id, label, roles.point().alias("center"))
     assigned = nearest(points, members, Roles("prototype_no", "center"), 1, by=[label], query_id=roles.id, keep=[label])
-    counts = assigned.groupBy(label, F.get(f"{NEAREST}.id", 0).alias("prototype_no")).agg(F.count("*").alias("n_members"))
+    owner = F.get(f"{NEAREST}.id", 0).alias("prototype_no")
+    counts = assigned.groupBy(label, owner).agg(F.count("*").alias("n_members"))
     return points.drop("weight").join(counts, [label, "prototype_no"], "left").fillna(0, ["n_members"])
 
 
 def _cluster(points: DataFrame, label: str, n_centers: int, seed: int) -> DataFrame:
     def cluster_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("place")
-        centers, weights = _k_means(to_matrix(shard["center"]), shard["weight"].to_numpy(), min(n_centers, len(shard)), seed)
-        numbers = np.arange(1, len(weights) + 1, dtype=np.int32)
-        return pa.table(
-            {label: shard[label][: len(weights)], "prototype_no": numbers, "center": to_lists(centers), "weight": weights}
-        )
+        k = min(n_centers, len(shard))
+        centers, weights = _k_means(to_matrix(shard["center"]), shard["weight"].to_numpy(), k, seed)
+        numbers, labels = np.arange(1, k + 1, dtype=np.int32), shard[label][:k]
+        return pa.table({label: labels, "prototype_no": numbers, "center": to_lists(centers), "weight": weights})
 
-    schema = StructType([points.schema[label], *StructType.fromDDL("prototype_no int, center array<double>, weight long")])
+    described = StructType.fromDDL("prototype_no int, center array<double>, weight long")
+    schema = StructType([points.schema[label], *described])
     shards = points.withColumn("place", F.xxhash64("center", "weight")).groupBy(label, "shard")
     return materialize(shards.applyInArrow(cluster_shard, schema))
 

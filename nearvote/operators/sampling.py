@@ -99,7 +99,9 @@ def range_folds(rows: DataFrame, id_column: str, folds: int = 5) -> DataFrame:
     return trials.withColumn(IS_TEST, F.col(id_column).between(start, start + width))
 
 
-def stratified_folds(rows: DataFrame, id_column: str, label: str, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def stratified_folds(
+    rows: DataFrame, id_column: str, label: str, folds: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add a `FOLD` to each row by dealing the shuffled rows out in turn, one class after another."""
     check_fold_count(folds)
     shuffled = rows.withColumn("_draw", draw("fold", id_column, seed))

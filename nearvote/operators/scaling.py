@@ -94,7 +94,8 @@ class GroupScaler:
     def transform(self, frame: DataFrame, count_as: str | None = None) -> DataFrame:
         """Rows of a group without training rows stay as they are. `count_as` adds the group's training rows."""
         scaled = {
-            name: F.coalesce(_scaled(name, quoted(f"min_{name}"), quoted(f"max_{name}")), name) for name in self.features
+            name: F.coalesce(_scaled(name, quoted(f"min_{name}"), quoted(f"max_{name}")), name)
+            for name in self.features
         }
         count = [F.coalesce("n_rows", F.lit(0)).alias(count_as)] if count_as else []
         return self.bounds.join(frame, self.by, "left").withColumns(scaled).select(*frame.columns, *count)
@@ -106,4 +107,5 @@ def fit_scaler(training: DataFrame, features: Sequence[str], by: Sequence[str] =
 
 
 def _scaled(name: str, low: str, high: str) -> Column:
-    return F.expr(f"if({high} = {low} AND {quoted(name)} IS NOT NULL, 0D, try_divide({quoted(name)} - {low}, {high} - {low}))")
+    value = quoted(name)
+    return F.expr(f"if({high} = {low} AND {value} IS NOT NULL, 0D, try_divide({value} - {low}, {high} - {low}))")

@@ -24,14 +24,17 @@ from nearvote.operators.joins import Lookup, apply_to_tiles
 from nearvote.operators.search.distances import Distance
 from nearvote.operators.search.tiles import divide
 from nearvote.settings import Limits
-from nearvote.workspace import measure
+from nearvote.workspace import materialize, measure
 
 POINT = "_point"
-REACH = "_reach"
-MARGIN = "_margin"
+# How far from its point a query has to look, and how far it can look without leaving its cell.
+REACH, MARGIN = "_reach", "_margin"
 # A cell is named by its path from the root, such as "0.17.4".
-CELL = "_cell"
-ROOT = "0"
+CELL, ROOT = "_cell", "0"
+# Stored points keep the cell that their files are sorted by, which may have been split since.
+FILED_UNDER = "_filed_under"
+# The most visited cells that are listed in a filter, to skip the other cells' files.
+MOST_LISTED_CELLS = 5000
 
 ROW_OVERHEAD_BYTES = 48
 SAMPLE_PER_CELL = 64
@@ -77,17 +80,18 @@ class Cells:
         if self.n_points and not seen["rows"]:
             return self, added
         width = seen["width"] or 0
-        points = self.points.unionByName(added) if self.n_points else added
+        points = self.points.drop(FILED_UNDER).unionByName(added) if self.n_points else added
         cells = replace(self, points=points, n_points=self.n_points + seen["rows"], axes=distance.axes(width))
         most_rows = max(1, Limits.of(points.sparkSession).cell_bytes // (ROW_OVERHEAD_BYTES + 8 * width))
         if self.splits:
-            cells = cells._uncrowded(cells._merged(self.boxes.unionByName(cells._boxes_of(added)), self.keys), most_rows)
+            boxes = cells._merged(self.boxes.unionByName(cells._boxes_of(added)), self.keys)
+            cells = cells._uncrowded(boxes, most_rows)
         elif cells.n_points > most_rows:
             cells = cells._uncrowded(cells._boxes_of(points), most_rows)
         return cells, added
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Add the `CELL` that each row's `POINT` falls in. A `MARGIN` column is lowered to its distance from the edge."""
+        """Add the `CELL` that each `POINT` falls in. A `MARGIN` column is lowered to its distance from the edge."""
         return self.descend(_at_root(rows))
 
     def descend(self, rows: DataFrame) -> DataFrame:
@@ -98,25 +102,28 @@ class Cells:
 
     def within_reach(self, rows: DataFrame, order: float) -> DataFrame:
         """Repeat each row for every `CELL` whose box lies within `REACH` of its `POINT`."""
-        columns = [name for name in rows.columns if name != CELL]
-        at = [f"_at_{axis}" for axis in range(self.axes if self.splits else 0)]
-        gaps = [f"greatest(_low_{axis} - {name}, {name} - _high_{axis}, 0D)" for axis, name in enumerate(at)]
-        if order == 2:
-            gap = f"sqrt({' + '.join(f'{side} * {side}' for side in gaps)})"
-        else:
-            gap = " + ".join(gaps) if order == 1 else f"greatest(0D, {', '.join(gaps)})"
-
-        rows = _at_root(rows).selectExpr("*", *[f"{POINT}[{axis}] AS {name}" for axis, name in enumerate(at)])
+        at = [f"_at_{axis}" for axis in range(self.axes)]
+        visits = _at_root(rows).selectExpr("*", *[f"{POINT}[{axis}] AS {name}" for axis, name in enumerate(at)])
         for parts in self._parts:
-            reached = parts.join(rows, self.keys).where(f"{gap} <= {REACH}")
-            rows = reached.select(*columns, *at, F.col("_part").alias(CELL))
-        return rows.select(*columns, CELL)
+            reached = parts.join(visits, self.keys).where(f"{_gap_to_box(self.axes, order)} <= {REACH}")
+            visits = reached.select(*rows.columns, *at, F.col("_part").alias(CELL))
+        return visits.select(*rows.columns, CELL)
 
     def scan(
         self, rows: DataFrame, row_id: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:
         """Call `function(rows, points)` for every cell, on bounded shards of the rows that visit it."""
-        return apply_to_tiles(rows, self.points, self.n_points, self.keys, [row_id], function, schema)
+        return apply_to_tiles(rows, self._points_for(rows), self.n_points, self.keys, [row_id], function, schema)
+
+    def _points_for(self, rows: DataFrame) -> DataFrame:
+        """The points, with a filter that spares a small search from reading all of a stored index."""
+        if FILED_UNDER not in self.points.columns:
+            return self.points
+        paths = [cell.split(".") for (cell,) in rows.select(CELL).distinct().take(MOST_LISTED_CELLS + 1)]
+        if len(paths) > MOST_LISTED_CELLS:
+            return self.points
+        ancestry = {".".join(path[: depth + 1]) for path in paths for depth in range(len(path))}
+        return self.points.where(F.col(FILED_UNDER).isin(sorted(ancestry)))
 
     @cached_property
     def _parts(self) -> list[Lookup]:
@@ -137,7 +144,10 @@ class Cells:
             n_cells = sizes.stats["rows"]
             crowded = sizes.join(cells.points, self.keys).where(F.col("_size") > most_rows)
             split = as_split(self._choose_cuts(crowded, most_rows))
-            cells = replace(cells, points=self._through(split, cells.points), splits=(*cells.splits, split))
+            # Placing the points again costs next to nothing, unless it takes a shuffle.
+            placed = self._through(split, cells.points)
+            placed = placed if split.is_small else materialize(placed)
+            cells = replace(cells, points=placed, splits=(*cells.splits, split))
             boxes = self._boxes_of(cells.points)
         return replace(cells, boxes=sizes.frame)
 
@@ -153,10 +163,12 @@ class Cells:
         return sample.groupBy(*keys).applyInArrow(lambda table: _split_row(table, keys, axes), schema)
 
     def _through(self, split: Lookup, rows: DataFrame) -> DataFrame:
+        """Walk each row down its cell's cuts, if the cell has any, and add the final slot to its path."""
         value, cut = f"get({POINT}, get(_axis, _slot))", "get(_cut, _slot)"
         step = {"_slot": F.expr(f"get(_next, _slot) + int({value} > {cut})")}
         if MARGIN in rows.columns:
-            step[MARGIN] = F.expr(f"least({MARGIN}, abs({value} - {cut}))")
+            # A cut along a coordinate that is no part of the position keeps nothing at a distance.
+            step[MARGIN] = F.expr(f"least({MARGIN}, if(get(_axis, _slot) >= {self.axes}, 0, abs({value} - {cut})))")
         walk = split.join(rows, self.keys, "left").withColumn("_slot", F.lit(0))
         for _ in range(split.stats["steps"] or 1):
             walk = walk.withColumns(step)
@@ -168,10 +180,12 @@ class Cells:
 
     def _merged(self, boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
         ends = [(how, f"_{end}_{axis}") for axis in range(self.axes) for how, end in (("min", "low"), ("max", "high"))]
-        return boxes.groupBy(*keys).agg(*[F.expr(f"{how}({name}) AS {name}") for how, name in [("sum", "_size"), *ends]])
+        aggregates = [F.expr(f"{how}({name}) AS {name}") for how, name in [("sum", "_size"), *ends]]
+        return boxes.groupBy(*keys).agg(*aggregates)
 
 
 def as_split(cuts: DataFrame) -> Lookup:
+    """Rows of `SPLIT_FIELDS`, with the most `steps` that any takes and the `depth` of the deepest parts."""
     depth = F.coalesce(F.max(F.size(F.split(CELL, r"\."))), F.lit(0))
     return Lookup.of(cuts, steps=F.max("_steps"), depth=depth)
 
@@ -180,11 +194,19 @@ def _at_root(rows: DataFrame) -> DataFrame:
     return rows.withColumn(CELL, evaluated_once(F.lit(ROOT)))
 
 
+def _gap_to_box(axes: int, order: float) -> str:
+    sides = [f"greatest(_low_{axis} - _at_{axis}, _at_{axis} - _high_{axis}, 0D)" for axis in range(axes)]
+    if order == 2:
+        return f"sqrt({' + '.join(f'{side} * {side}' for side in sides)})"
+    return " + ".join(sides) if order == 1 else f"greatest(0D, {', '.join(sides)})"
+
+
 def _split_row(sample: pa.Table, keys: list[str], axes: int) -> pa.Table:
     """Cut one cell's sample into parts, and lay the cuts out as `SPLIT_FIELDS`."""
     points, most = to_matrix(sample[POINT]), max(1, round(sample["_most"][0].as_py()))
     root = divide(points[:axes], most, max(1, most // 8), MAX_STEPS)
     if not root.halves:
+        # Different points can share a position, such as parallel vectors under cosine distance.
         root = divide(points, most, 1, MAX_STEPS)
 
     # A final slot leads back to itself, since no value is above its cut of NaN.

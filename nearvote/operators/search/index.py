@@ -102,7 +102,8 @@ class NeighborIndex:
         """Merge into each query's `NEAREST` what the other cells within its reach have to offer."""
         unfinished = materialize(unfinished.withColumn("_row", F.monotonically_increasing_id()))
         probe = ["_row", *self.cells.by, POINT, "_radius", "_tolerance"]
-        reached = self.cells.within_reach(unfinished.select(*probe, REACH, F.col(CELL).alias("_home")), self.distance.order)
+        leaving = unfinished.select(*probe, REACH, F.col(CELL).alias("_home"))
+        reached = self.cells.within_reach(leaving, self.distance.order)
         visits = reached.where(F.col(CELL) != F.col("_home")).select(*probe, CELL)
         found = self._scan(visits, "_row", ["_row"]).select("_row", F.explode(NEAREST).alias("_one"))
         away = first_rows(found, ["_row"], ["_one"], self.k).groupBy("_row").agg(F.collect_list("_one").alias("_away"))
@@ -112,14 +113,15 @@ class NeighborIndex:
     def _scan(self, probes: DataFrame, probe_id: str, keep: list[str]) -> DataFrame:
         """Search each probe's cell. Adds the neighbours found there, and the radius and reach they leave."""
         stored = self.cells.points.schema
-        details = [StructField(name, stored[f"_{name}"].dataType) for name in ("id", "label") if f"_{name}" in stored.names]
+        details = [StructField(name[1:], stored[name].dataType) for name in ("_id", "_label") if name in stored.names]
         added = [
             StructField(NEAREST, ArrayType(StructType([StructField("distance", DoubleType()), *details]))),
             StructField("_radius", DoubleType()),
             StructField(REACH, DoubleType()),
         ]
         search_tile = partial(_search_tile, k=self.k, distance=self.distance, keep=keep)
-        return self.cells.scan(probes, probe_id, search_tile, StructType([probes.schema[name] for name in keep] + added))
+        schema = StructType([probes.schema[name] for name in keep] + added)
+        return self.cells.scan(probes, probe_id, search_tile, schema)
 
 
 def _candidates(training: DataFrame, roles: Roles, k: int, distance: Distance, by: Sequence[str]) -> DataFrame:

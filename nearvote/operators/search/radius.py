@@ -26,7 +26,8 @@ def vote_within(
     """
     queries = queries.withColumn(POINT, roles.point())
     weighted = training.groupBy(roles.point().alias(POINT), F.col(roles.label).alias("label")).count()
-    tallies = _tallies(Cells.of(weighted, (), distance), materialize(queries.select(POINT).distinct()), radius, distance)
+    targets = materialize(queries.select(POINT).distinct())
+    tallies = _tallies(Cells.of(weighted, (), distance), targets, radius, distance)
     verdicts = tallies.groupBy(POINT).agg(
         F.sum("votes").alias("n_neighbors"),
         F.min_by("label", F.struct(-F.col("votes"), "label")).alias("prediction"),

@@ -24,7 +24,6 @@ from nearvote.roles import Roles
 from nearvote.workspace import materialize
 
 ONE_TO_TEN = tuple(range(1, 11))
-FOLD_SCHEMES = ("hash", "id_range")
 
 
 def scale_trials(trials: DataFrame, roles: Roles, by: Sequence[str] = (), scale: bool | Column = True) -> DataFrame:
@@ -80,9 +79,12 @@ def fold_scores(
 ) -> DataFrame:
     """`class_scores` per fold and neighbour count. Folds without training rows are skipped."""
     check_neighbor_count(min(counts, default=0))
-    if fold_scheme not in FOLD_SCHEMES:
-        raise ValueError(f"unknown fold scheme {fold_scheme!r}; choose from {', '.join(FOLD_SCHEMES)}")
-    trials = hash_folds(examples, roles.id, folds, seed) if fold_scheme == "hash" else range_folds(examples, roles.id, folds)
+    if fold_scheme == "hash":
+        trials = hash_folds(examples, roles.id, folds, seed)
+    elif fold_scheme == "id_range":
+        trials = range_folds(examples, roles.id, folds)
+    else:
+        raise ValueError(f"unknown fold scheme {fold_scheme!r}; choose 'hash' or 'id_range'")
     found = search_trials(trials, roles, max(counts), [FOLD], scale=scale, distance=distance)
     return class_scores(votes_by_count(found, counts), roles.label, [FOLD, NEIGHBORS], f1_undefined=f1_undefined)
 

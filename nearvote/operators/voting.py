@@ -48,9 +48,13 @@ def votes_by_count(found: DataFrame, counts: Sequence[int]) -> DataFrame:
 
     # Each label's standing just after one of its votes is counted. The best of the first k is the winner among k.
     def standings(ranked: Column) -> Column:
-        return F.transform(ranked, lambda label, i: _standing(F.slice(ranked, 1, i + 1), label, F.array_position(ranked, label)))
+        def after_vote(label, index):
+            return _standing(F.slice(ranked, 1, index + 1), label, F.array_position(ranked, label))
 
-    rows = found.withColumn("_standings", let(F.col(LABELS), standings)).withColumn(NEIGHBORS, each_of(sorted(set(counts))))
+        return F.transform(ranked, after_vote)
+
+    rows = found.withColumn("_standings", let(F.col(LABELS), standings))
+    rows = rows.withColumn(NEIGHBORS, each_of(sorted(set(counts))))
     leader = F.array_max(F.slice("_standings", 1, F.col(NEIGHBORS)))
     return rows.withColumn(PREDICTION, leader["label"]).drop(NEAREST, "_standings")
 

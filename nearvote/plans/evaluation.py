@@ -34,12 +34,16 @@ def _halves(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout(training_companies(spark, data_dir), "company_id")
 
 
-def cross_validation_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS, folds: int = 5) -> DataFrame:
+def cross_validation_report(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS, folds: int = 5
+) -> DataFrame:
     """Each status's precision, recall and F1, averaged over folds that each refit the scaler."""
     return cross_validate(training_companies(spark, data_dir), COMPANY, [k], folds).drop(NEIGHBORS)
 
 
-def out_of_fold_predictions(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS, folds: int = 5) -> DataFrame:
+def out_of_fold_predictions(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS, folds: int = 5
+) -> DataFrame:
     """Predict every labelled company from the folds it is not in, to inspect errors row by row."""
     trials = hash_folds(training_companies(spark, data_dir), "company_id", folds)
     voted = majority_vote(search_trials(trials, COMPANY, k, [FOLD], keep=["company_id"]))
@@ -150,7 +154,8 @@ def yearly_backtest(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBO
     _, *years = sorted(row[0] for row in dated.select(own_year).distinct().collect()) or [None]
     copies = dated.withColumn("year", F.explode(F.lit(years).cast("array<int>"))).where(own_year <= F.col("year"))
     trials = copies.withColumn(IS_TEST, own_year == F.col("year"))
-    scaled = GroupScaler.fit(trials.where(~F.col(IS_TEST)), FUNDING_FEATURES, ["year"]).transform(trials, count_as="n_train")
+    scaler = GroupScaler.fit(trials.where(~F.col(IS_TEST)), FUNDING_FEATURES, ["year"])
+    scaled = scaler.transform(trials, count_as="n_train")
     found = search_trials(scaled, COMPANY, k, ["year"], scale=False, keep=["n_train"])
     return accuracy(majority_vote(found), "status", ["year", "n_train"])
 

@@ -61,7 +61,8 @@ BEST_K_HOLDOUT = statement(
     *_SWEEP,
     _accuracies("[-1, 0, 1, 2, 3, 4]", "range(1, 11)"),
     f"""pooled AS (
-        SELECT k, {ratio("sum(n_correct)", "sum(n_tested)")} AS cv_accuracy FROM accuracies WHERE trial >= 0 GROUP BY k)""",
+        SELECT k, {ratio("sum(n_correct)", "sum(n_tested)")} AS cv_accuracy
+        FROM accuracies WHERE trial >= 0 GROUP BY k)""",
     """SELECT k AS neighbors, cv_accuracy, row_number() OVER (ORDER BY cv_accuracy DESC, k) = 1 AS is_best,
         if(is_best, accuracy, NULL) AS test_accuracy
     FROM pooled JOIN accuracies USING (k) WHERE trial = -1""",
@@ -145,7 +146,8 @@ HOLDOUT_ROC_AUC = statement(
         FROM near, (SELECT DISTINCT status FROM queries) GROUP BY ALL)""",
     """areas AS (
         SELECT status, avg((sign(p.score - n.score) + 1) / 2) AS auc
-        FROM (FROM scored WHERE is_positive) p JOIN (FROM scored WHERE NOT is_positive) n USING (status) GROUP BY ALL)""",
+        FROM (FROM scored WHERE is_positive) p JOIN (FROM scored WHERE NOT is_positive) n USING (status)
+        GROUP BY ALL)""",
     """SELECT status, count(*) FILTER (is_positive) AS n_positive, count(*) FILTER (NOT is_positive) AS n_negative, auc
     FROM scored LEFT JOIN areas USING (status) GROUP BY ALL""",
 )

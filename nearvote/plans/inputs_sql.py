@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from nearvote.sources.catalog import FUNDING_FEATURES
 
 SIX = ", ".join(FUNDING_FEATURES)
+METRIC_AND_VALUE = "unnest(['precision', 'recall', 'f1']) AS metric, unnest([precision, recall, f1]) AS value"
 NUMBER = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 
 
@@ -53,7 +54,8 @@ def euclidean(features: Sequence[str] = FUNDING_FEATURES) -> str:
 
 def long_form(table: str, features: Sequence[str]) -> str:
     """A subquery with each row of `table` once per `feature`, and that feature's `value`."""
-    return f"({' UNION ALL '.join(f'SELECT *, {name!r} AS feature, {name} AS value FROM {table}' for name in features)})"
+    selects = [f"SELECT *, '{name}' AS feature, {name} AS value FROM {table}" for name in features]
+    return f"({' UNION ALL '.join(selects)})"
 
 
 def scaled(features: Sequence[str] = FUNDING_FEATURES, when: str = "true") -> str:
@@ -133,7 +135,8 @@ def labelled_companies(features: Sequence[str] = FUNDING_FEATURES, also: str = "
 COMPANIES = labelled_companies()
 ALL_TRAIN = "training AS (SELECT *, 0 AS trial FROM examples)"
 REQUESTS = f"""
-    queries AS (SELECT DISTINCT *, 0 AS trial, request_id AS id, NULL AS label FROM scoring_requests WHERE {finite()})"""
+    queries AS (
+        SELECT DISTINCT *, 0 AS trial, request_id AS id, NULL AS label FROM scoring_requests WHERE {finite()})"""
 
 # A comma separates fields if an even number of quotes comes before it.
 EXPORT_FIELDS = f"""
@@ -152,7 +155,8 @@ EXPORT_FIELDS = f"""
     written_fields AS (
         SELECT record_id, field_no, string_agg(piece, ',' ORDER BY place) AS written
         FROM (
-            SELECT *, count(*) FILTER (quotes_before % 2 = 0) OVER (PARTITION BY record_id ORDER BY place) - 1 AS field_no
+            SELECT *,
+                count(*) FILTER (quotes_before % 2 = 0) OVER (PARTITION BY record_id ORDER BY place) - 1 AS field_no
             FROM pieces)
         GROUP BY ALL),
     fields AS (

@@ -58,7 +58,8 @@ def investments_range_fold_sweep(spark: SparkSession, data_dir: str, output: str
     experiment = Experiment(spark, export_path(data_dir), output)
     trials = range_folds(experiment.records(), RECORD_ID).withColumn("scaled", each_of([True, False]))
     found = search_trials(trials, INVESTMENTS.roles, max(ONE_TO_TEN), ["scaled", FOLD], scale=F.col("scaled"))
-    scores = class_scores(votes_by_count(found, ONE_TO_TEN), "status", ["scaled", FOLD, NEIGHBORS], f1_undefined=math.nan)
+    swept = votes_by_count(found, ONE_TO_TEN)
+    scores = class_scores(swept, "status", ["scaled", FOLD, NEIGHBORS], f1_undefined=math.nan)
     values = stacked(fold_means(scores, "status", ["scaled", NEIGHBORS]), ["scaled", NEIGHBORS, "status", "n_folds"])
     wanted = values.where("scaled = (metric = 'recall')").select("metric", NEIGHBORS, "status", "n_folds", "value")
     return experiment.output["range_fold_sweep"].replace(wanted)

@@ -19,15 +19,20 @@ from nearvote.workspace import measure, side_by_side
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
-def bernoulli_sample(spark: SparkSession, data_dir: str, output: str | None = None, fraction: float = 0.01) -> DataFrame:
+def bernoulli_sample(
+    spark: SparkSession, data_dir: str, output: str | None = None, fraction: float = 0.01
+) -> DataFrame:
     """Store a repeatable sample of the companies and their labels as two tables, and return them joined."""
     companies = load(spark, data_dir, "companies").select("company_id", "name", *FUNDING_FEATURES)
-    features, labels = sampling.sample_with_labels(companies, load(spark, data_dir, "company_labels"), "company_id", fraction)
+    statuses = load(spark, data_dir, "company_labels")
+    features, labels = sampling.sample_with_labels(companies, statuses, "company_id", fraction)
     tables = Output(spark, output)
     return tables["features"].replace(features).join(tables["labels"].replace(labels), "company_id", "left")
 
 
-def train_test_split(spark: SparkSession, data_dir: str, output: str | None = None, train_share: float = 0.5) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, output: str | None = None, train_share: float = 0.5
+) -> DataFrame:
     """Store training and test features and labels as four tables, and tell for each id where it went."""
     split = sampling.train_test_split(
         load(spark, data_dir, "companies"), load(spark, data_dir, "company_labels"), "company_id", train_share
@@ -90,7 +95,8 @@ def class_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each month's requests with the training rows, to tell when the classifier is out of date."""
     training = COMPANY.examples(companies_with_status(spark, data_dir))
-    requests = scorable_requests(spark, data_dir, "requested_at").withColumn("month", F.trunc(utc_date("requested_at"), "month"))
+    month = F.trunc(utc_date("requested_at"), "month")
+    requests = scorable_requests(spark, data_dir, "requested_at").withColumn("month", month)
     return profiles.drift(training, requests, FUNDING_FEATURES, "month").withColumnRenamed("n_rows", "n_requests")
 
 

@@ -62,7 +62,8 @@ MINMAX_SCALED_REQUESTS = statement(
 CLASS_FEATURE_PROFILE = statement(
     "labelled AS (FROM companies JOIN company_labels USING (company_id) WHERE status IS NOT NULL)",
     f"cells AS (SELECT *, if(isfinite(value), value, NULL) AS x FROM {long_form('labelled', ALL_FUNDING_FEATURES)})",
-    """SELECT status, feature, count(x) AS n_finite, count(*) - count(x) AS n_missing, count(*) FILTER (x = 0) AS n_zero,
+    """SELECT status, feature, count(x) AS n_finite, count(*) - count(x) AS n_missing,
+        count(*) FILTER (x = 0) AS n_zero,
         min(x) AS min_value, max(x) AS max_value, avg(x) AS mean, median(x) AS median
     FROM cells GROUP BY ALL""",
 )
@@ -80,7 +81,8 @@ REQUEST_FEATURE_DRIFT = statement(
     """gaps AS (
         SELECT *, abs(sum(is_asked) OVER upto / sum(is_asked) OVER whole
             - sum(1 - is_asked) OVER upto / sum(1 - is_asked) OVER whole) AS gap
-        FROM pooled WINDOW whole AS (PARTITION BY month, feature), upto AS (PARTITION BY month, feature ORDER BY value))""",
+        FROM pooled
+        WINDOW whole AS (PARTITION BY month, feature), upto AS (PARTITION BY month, feature ORDER BY value))""",
     """SELECT month, feature, count(*) FILTER (is_asked = 1) AS n_requests,
         count(*) FILTER (is_asked = 1 AND value < low) AS n_below,
         count(*) FILTER (is_asked = 1 AND value > high) AS n_above, max(gap) AS max_gap

@@ -152,4 +152,5 @@ def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each run's F1 per status, since rare classes make single scores unreliable."""
-    return with_f1_interval(run_class_report(spark, data_dir), ["run_id"]).select("run_id", "status", "f1", "low", "high")
+    intervals = with_f1_interval(run_class_report(spark, data_dir), ["run_id"])
+    return intervals.select("run_id", "status", "f1", "low", "high")

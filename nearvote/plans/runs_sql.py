@@ -12,7 +12,8 @@ PREDICTION_ALIGNMENT = """
 
 CONFUSION_MATRIX = statement(
     PAIRS,
-    """SELECT run_id, status, guess, count(*) AS n_pairs, count(*) / sum(count(*)) OVER (PARTITION BY run_id, status) AS share
+    """SELECT run_id, status, guess, count(*) AS n_pairs,
+        count(*) / sum(count(*)) OVER (PARTITION BY run_id, status) AS share
     FROM pairs GROUP BY run_id, status, guess""",
 )
 
@@ -37,7 +38,8 @@ RUN_LEADERBOARD = statement(
 
 RUN_FOLD_MEANS = statement(
     PAIRS,
-    "voted AS (SELECT run_id AS trial, fold AS k, status AS label, guess AS prediction FROM pairs WHERE fold IS NOT NULL)",
+    """voted AS (
+        SELECT run_id AS trial, fold AS k, status AS label, guess AS prediction FROM pairs WHERE fold IS NOT NULL)""",
     SCORES,
     """metrics AS (
         SELECT trial, label, unnest(['precision', 'recall', 'f1']) AS metric, unnest([precision, recall, f1]) AS value
@@ -63,7 +65,8 @@ MARKET_SLICE_ACCURACY = statement(
     "placed AS (SELECT run_id, market, is_right FROM pairs LEFT JOIN companies USING (company_id))",
     """levels AS (
         SELECT 'run_market' AS level, * FROM placed UNION ALL SELECT 'run', run_id, NULL, is_right FROM placed
-        UNION ALL SELECT 'market', NULL, market, is_right FROM placed UNION ALL SELECT 'all', NULL, NULL, is_right FROM placed)""",
+        UNION ALL SELECT 'market', NULL, market, is_right FROM placed
+        UNION ALL SELECT 'all', NULL, NULL, is_right FROM placed)""",
     """SELECT level, run_id, market, count(*) AS n_pairs, count(*) FILTER (is_right) AS n_correct,
         avg(is_right::INT) AS accuracy
     FROM levels GROUP BY ALL""",
@@ -84,6 +87,7 @@ ENSEMBLE_VOTE = statement(
     """tallies AS (
         SELECT company_id, guess, count(DISTINCT run_id) AS n, min(run_id) AS first_run
         FROM logged_predictions WHERE guess IS NOT NULL GROUP BY ALL)""",
-    """SELECT company_id, first(guess ORDER BY n DESC, first_run) AS prediction, max(n) AS votes, sum(n)::BIGINT AS n_votes
+    """SELECT company_id, first(guess ORDER BY n DESC, first_run) AS prediction,
+        max(n) AS votes, sum(n)::BIGINT AS n_votes
     FROM tallies GROUP BY ALL""",
 )

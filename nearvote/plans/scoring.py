@@ -42,13 +42,15 @@ def request_batch_scoring(
     requests = materialize(distinct_requests(spark, data_dir, "name"))
     rejected = tables["quarantine"].replace(requests.where(~all_finite(FUNDING_FEATURES)))
     answers = model.predict(requests.where(all_finite(FUNDING_FEATURES)), "request_id").drop(NEAREST)
-    return tables["predictions"].replace(answers.unionByName(rejected.select("request_id", "name"), allowMissingColumns=True))
+    unanswered = rejected.select("request_id", "name")
+    return tables["predictions"].replace(answers.unionByName(unanswered, allowMissingColumns=True))
 
 
 def nearest_neighbors(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """The nearest labelled companies of every request, as the evidence behind its prediction."""
     ranked = ranked_neighbors(_request_neighbors(training_companies(spark, data_dir), data_dir, k), "request_id")
-    return ranked.selectExpr("request_id", "rank", "neighbor.id AS company_id", "neighbor.label AS status", "neighbor.distance")
+    company = ["neighbor.id AS company_id", "neighbor.label AS status", "neighbor.distance"]
+    return ranked.selectExpr("request_id", "rank", *company)
 
 
 def vote_shares(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
@@ -108,7 +110,8 @@ def nearest_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's closest company of every status, to show how near it is to another outcome."""
     training = training_companies(spark, data_dir)
     scaler = fit_scaler(training, FUNDING_FEATURES)
-    questions = repeat_for_each(scaler.transform(scorable_requests(spark, data_dir)), training.select("status").distinct())
+    requests = scaler.transform(scorable_requests(spark, data_dir))
+    questions = repeat_for_each(requests, training.select("status").distinct())
     keep = ["request_id", "status"]
     found = nearest(scaler.transform(training), questions, COMPANY, 1, by=["status"], query_id="request_id", keep=keep)
     return ranked_neighbors(found, *keep).selectExpr(*keep, "neighbor.id AS company_id", "neighbor.distance")
@@ -138,7 +141,8 @@ def funding_regression(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIG
     companies = load(spark, data_dir, "companies").where(all_finite(FUNDING_FEATURES))
     requests = materialize(distinct_requests(spark, data_dir).where(all_finite(features)))
     found = answered(Classifier.fit(companies, roles, k).neighbors(requests, "request_id"))
-    return found.select("request_id", finite_or_null(F.col(target)).alias("reported"), voting.mean_label().alias("estimate"))
+    reported = finite_or_null(F.col(target))
+    return found.select("request_id", reported.alias("reported"), voting.mean_label().alias("estimate"))
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +150,9 @@ def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     training = training_companies(spark, data_dir)
     scaler = fit_scaler(training, FUNDING_FEATURES)
     profiles = scaler.transform(load(spark, data_dir, "watchlist").where(all_finite(FUNDING_FEATURES)))
-    pairs = repeat_for_each(scaler.transform(training), profiles.select("watch_id", F.struct(*FUNDING_FEATURES).alias("profile")))
-    distance = euclidean([F.col(f"profile.{name}") for name in FUNDING_FEATURES], [F.col(name) for name in FUNDING_FEATURES])
+    packed = profiles.select("watch_id", F.struct(*FUNDING_FEATURES).alias("profile"))
+    pairs = repeat_for_each(scaler.transform(training), packed)
+    distance = euclidean([pairs.profile[name] for name in FUNDING_FEATURES], [pairs[name] for name in FUNDING_FEATURES])
     return pairs.select("watch_id", "company_id", "status", distance.alias("distance"))
 
 

@@ -40,7 +40,8 @@ VOTE_SHARES = statement(
 DISTANCE_WEIGHTED_VOTE = statement(
     *_SEARCH,
     """weighted AS (
-        SELECT *, if(min(distance) OVER (PARTITION BY id) = 0, (distance = 0)::DOUBLE, 1 / distance) AS weight FROM near)""",
+        SELECT *, if(min(distance) OVER (PARTITION BY id) = 0, (distance = 0)::DOUBLE, 1 / distance) AS weight
+        FROM near)""",
     """sums AS (
         SELECT id, neighbor_label, list_reduce(list(weight ORDER BY rank), lambda a, b: a + b) AS score,
             min(rank) AS best_rank
@@ -96,7 +97,8 @@ PER_MARKET_CLASSIFICATION = statement(
     scaled(),
     neighbors(),
     votes(),
-    """SELECT request_id, market, (SELECT count(*) FROM examples e WHERE e.market = queries.market) AS n_train, prediction
+    """SELECT request_id, market,
+        (SELECT count(*) FROM examples e WHERE e.market = queries.market) AS n_train, prediction
     FROM queries LEFT JOIN voted USING (id)""",
 )
 

@@ -72,7 +72,8 @@ def curve_scan(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Run the sweep and return what its chart files hold, for every species."""
     folder = Output(spark, output).path
     specimen_metric_curves(spark, data_dir, folder)
-    return CurveFiles.parse(read_curve_folder(spark, folder)).series().select("file_name", NEIGHBORS, "class_name", "value")
+    series = CurveFiles.parse(read_curve_folder(spark, folder)).series()
+    return series.select("file_name", NEIGHBORS, "class_name", "value")
 
 
 def curve_files_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from nearvote.plans.inputs_sql import (
     ALL_TRAIN,
     FOLD_MEANS,
     FOLDS,
+    METRIC_AND_VALUE,
     SCORES,
     UNSCALED,
     euclidean,
@@ -20,7 +21,8 @@ from nearvote.sources.catalog import MEASURES
 _NAMED = f"""examples AS (
     SELECT *, specimen_id AS id, species AS label FROM specimens WHERE species IS NOT NULL AND {finite(MEASURES)})"""
 _UNNAMED = f"""queries AS (
-    SELECT *, 0 AS trial, specimen_id AS id, NULL AS label FROM specimens WHERE species IS NULL AND {finite(MEASURES)})"""
+    SELECT *, 0 AS trial, specimen_id AS id, NULL AS label
+    FROM specimens WHERE species IS NULL AND {finite(MEASURES)})"""
 
 
 def _classified(distance: str) -> str:
@@ -40,7 +42,7 @@ def series(classes: tuple[str, ...]) -> str:
     """The final SELECT that turns `means` into a row per metric and neighbour count, and a column per class."""
     columns = ", ".join(f"max(value) FILTER (label = '{name}') AS {name}" for name in classes)
     return f"""SELECT metric, k AS neighbors, {columns}
-    FROM (SELECT *, unnest(['precision', 'recall', 'f1']) AS metric, unnest([precision, recall, f1]) AS value FROM means)
+    FROM (SELECT *, {METRIC_AND_VALUE} FROM means)
     GROUP BY ALL"""
 
 
@@ -82,8 +84,10 @@ CURVE_FILES_LOAD = statement(
         SELECT *, first(cells) OVER file AS header, cells[list_position(header, 'neighbors')] AS k FROM lines
         WINDOW file AS (PARTITION BY experiment_id, file_name ORDER BY place) QUALIFY row_number() OVER file > 1)""",
     """kept AS (
-        SELECT *, try_cast(k AS INT) AS neighbors FROM body WHERE len(cells) = len(header) AND regexp_full_match(k, '[0-9]{1,9}')
+        SELECT *, try_cast(k AS INT) AS neighbors
+        FROM body WHERE len(cells) = len(header) AND regexp_full_match(k, '[0-9]{1,9}')
         QUALIFY place = max(place) OVER (PARTITION BY experiment_id, file_name, neighbors))""",
-    f"""SELECT experiment_id, file_name, neighbors, class_name, {number("cells[list_position(header, class_name)]")} AS value
+    f"""SELECT experiment_id, file_name, neighbors, class_name,
+        {number("cells[list_position(header, class_name)]")} AS value
     FROM (SELECT *, unnest(list_distinct(header)) AS class_name FROM kept) WHERE class_name != 'neighbors'""",
 )

@@ -142,7 +142,8 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the held-out companies predicted to have a status, the share that have it."""
-    return metrics.class_scores(majority_vote(spark, data_dir), "status").select("status", "predicted", "tp", "precision")
+    scores = metrics.class_scores(majority_vote(spark, data_dir), "status")
+    return scores.select("status", "predicted", "tp", "precision")
 
 
 def recall_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +177,8 @@ def stack_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status's scores as plain means over the folds that test it, in long form."""
-    return metrics.stacked(validation.cross_validate(training_companies(spark, data_dir), COMPANY), ["status", "n_folds"])
+    means = validation.cross_validate(training_companies(spark, data_dir), COMPANY)
+    return metrics.stacked(means, ["status", "n_folds"])
 
 
 def cross_validate(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS, folds: int = 5) -> DataFrame:

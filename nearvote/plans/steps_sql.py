@@ -7,6 +7,7 @@ from nearvote.plans.inputs_sql import (
     FOLD_MEANS,
     FOLDS,
     HALVES,
+    METRIC_AND_VALUE,
     SCORES,
     SIX,
     euclidean,
@@ -73,7 +74,8 @@ MINMAX_TRANSFORM = statement(
     COMPANIES,
     HALVES,
     scaled(),
-    f"SELECT company_id, {SIX}, status, false AS is_test FROM t UNION ALL SELECT company_id, {SIX}, status, true FROM q",
+    f"""SELECT company_id, {SIX}, status, false AS is_test FROM t
+    UNION ALL SELECT company_id, {SIX}, status, true FROM q""",
 )
 
 EUCLIDEAN_DISTANCE = f"""
@@ -92,7 +94,9 @@ MAJORITY_VOTE = statement(*_HOLDOUT, "SELECT id AS company_id, label AS status,
 
 ALIGN_PREDICTIONS = statement(*_HOLDOUT, "SELECT id AS company_id, prediction, label AS status FROM voted")
 
-CONFUSION_COUNTS = statement(*_HOLDOUT, "SELECT label AS status, prediction, count(*) AS n_pairs FROM voted GROUP BY ALL")
+CONFUSION_COUNTS = statement(
+    *_HOLDOUT, "SELECT label AS status, prediction, count(*) AS n_pairs FROM voted GROUP BY ALL"
+)
 
 ACCURACY = statement(
     *_HOLDOUT,
@@ -111,14 +115,17 @@ HOLDOUT_REPORT = statement(
     *_HOLDOUT, "SELECT label AS status, support, predicted, tp, precision, recall, f1, accuracy FROM scores"
 )
 
-RESULT_SINK = statement(*_HOLDOUT, f"SELECT company_id, {SIX}, status, name, prediction, votes FROM q JOIN voted USING (id)")
+RESULT_SINK = statement(
+    *_HOLDOUT, f"SELECT company_id, {SIX}, status, name, prediction, votes FROM q JOIN voted USING (id)"
+)
 
 _FIVE_FOLDS = (FOLDS, scaled(), neighbors(), votes(), SCORES, FOLD_MEANS)
-_LONG = "unnest(['precision', 'recall', 'f1']) AS metric, unnest([precision, recall, f1]) AS value"
 
-STACK_RESULTS = statement(COMPANIES, *_FIVE_FOLDS, f"SELECT trial AS fold, label AS status, {_LONG} FROM scores")
+STACK_RESULTS = statement(
+    COMPANIES, *_FIVE_FOLDS, f"SELECT trial AS fold, label AS status, {METRIC_AND_VALUE} FROM scores"
+)
 
-FOLD_MEAN = statement(COMPANIES, *_FIVE_FOLDS, f"SELECT label AS status, n_folds, {_LONG} FROM means")
+FOLD_MEAN = statement(COMPANIES, *_FIVE_FOLDS, f"SELECT label AS status, n_folds, {METRIC_AND_VALUE} FROM means")
 
 CROSS_VALIDATE = statement(
     EXPORT,
@@ -130,6 +137,8 @@ CROSS_VALIDATE = statement(
 
 _SWEEP = (COMPANIES, FOLDS, scaled(), neighbors(10), votes(1, 10), SCORES, FOLD_MEANS)
 
-SWEEP_K = statement(*_SWEEP, "SELECT k AS neighbors, label AS status, n_folds, support, precision, recall, f1 FROM means")
+SWEEP_K = statement(
+    *_SWEEP, "SELECT k AS neighbors, label AS status, n_folds, support, precision, recall, f1 FROM means"
+)
 
 METRIC_CURVES = statement(*_SWEEP, series(("operating", "acquired", "closed", "ipo")))

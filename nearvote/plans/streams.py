@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nearvote.classifier import Classifier
 from nearvote.plans.inputs import companies_with_status, training_companies
 from nearvote.sources.catalog import COMPANY, load
+from nearvote.sources.indexes import StoredIndex
 from nearvote.sources.tables import Output
 from nearvote.streaming.jobs import DailyAccuracy, LineIngest, OutcomeMatch, RequestScoring, ScalerBounds
 from nearvote.streaming.sources import replay
@@ -23,14 +24,18 @@ def stream_line_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_request_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify requests as they arrive against a fixed training set, answering each exactly once."""
-    tables, model = Output(spark, output), Classifier.fit(training_companies(spark, data_dir), COMPANY)
-    return RequestScoring(tables, model).catch_up(replay(data_dir, "scoring_requests", tables))
+    tables = Output(spark, output)
+    model = f"{tables.path}/model"
+    if not StoredIndex.exists(spark, model):
+        Classifier.fit(training_companies(spark, data_dir), COMPANY).save(model)
+    return RequestScoring(tables, Classifier.load(spark, model)).catch_up(replay(data_dir, "scoring_requests", tables))
 
 
 def stream_scaler_bounds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the training set and the scaler's bounds current under inserts, changes and deletes."""
     tables = Output(spark, output)
-    return ScalerBounds(tables, companies_with_status(spark, data_dir)).catch_up(replay(data_dir, "company_updates", tables))
+    job = ScalerBounds(tables, companies_with_status(spark, data_dir))
+    return job.catch_up(replay(data_dir, "company_updates", tables))
 
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,5 +47,5 @@ def stream_daily_accuracy(spark: SparkSession, data_dir: str, output: str | None
 def stream_outcome_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match streaming guesses with the statuses reported for their companies in the following week."""
     tables = Output(spark, output)
-    events = OutcomeMatch.events(replay(data_dir, "logged_predictions", tables), replay(data_dir, "company_updates", tables))
-    return OutcomeMatch(tables).catch_up(events)
+    predictions, updates = (replay(data_dir, name, tables) for name in ("logged_predictions", "company_updates"))
+    return OutcomeMatch(tables).catch_up(OutcomeMatch.events(predictions, updates))

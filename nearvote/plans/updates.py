@@ -41,7 +41,8 @@ def prediction_refresh(
     return (
         old.selectExpr("request_id", "prediction AS old_prediction", "neighbor_ids AS old_ids")
         .join(store.read(), "request_id")
-        .selectExpr("request_id", "old_prediction", "prediction AS new_prediction", "old_ids != neighbor_ids AS neighbors_changed")
+        .withColumn("neighbors_changed", F.col("old_ids") != F.col("neighbor_ids"))
+        .selectExpr("request_id", "old_prediction", "prediction AS new_prediction", "neighbors_changed")
     )
 
 

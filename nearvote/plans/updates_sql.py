@@ -31,12 +31,13 @@ POINT_IN_TIME_SCORING = statement(
         FROM old_records
         UNION SELECT company_id, {SIX}, status, update_id, epoch_us(updated_at), is_delete FROM company_updates)""",
     """versions AS (
-        SELECT *, lead(since) OVER (PARTITION BY company_id ORDER BY since NULLS FIRST, update_id) AS until FROM history)""",
+        SELECT *, lead(since) OVER (PARTITION BY company_id ORDER BY since NULLS FIRST, update_id) AS until
+        FROM history)""",
     f"""training AS (
         SELECT *, 0 AS trial, company_id AS id, status AS label FROM versions
         WHERE NOT is_delete AND status IS NOT NULL AND {finite()})""",
     UNSCALED,
-    neighbors(allowed="coalesce(since <= epoch_us(requested_at), true) AND coalesce(epoch_us(requested_at) < until, true)"),
+    neighbors(allowed="coalesce(since <= epoch_us(requested_at) AND epoch_us(requested_at) < until, true)"),
     votes(),
     """SELECT request_id, prediction, neighbor_id AS nearest_id
     FROM queries LEFT JOIN voted USING (id) LEFT JOIN (FROM near WHERE rank = 1) USING (id)""",

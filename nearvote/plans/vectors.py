@@ -20,7 +20,7 @@ from nearvote.operators.search.exact import without_self
 from nearvote.operators.validation import search_trials
 from nearvote.operators.voting import PREDICTION, majority_vote
 from nearvote.plans.inputs import complete_vectors
-from nearvote.sources.catalog import EMBEDDING, EMBEDDING_WIDTH, VECTOR, VECTOR_WIDTH, load
+from nearvote.sources.catalog import EMBEDDING, EMBEDDING_WIDTH, VECTOR, VECTOR_WIDTH
 from nearvote.sources.indexes import StoredIndex
 from nearvote.sources.tables import Output
 
@@ -40,7 +40,8 @@ def _index_and_queries(spark: SparkSession, data_dir: str, k: int) -> tuple[Neig
 
 
 def _as_links(found: DataFrame) -> DataFrame:
-    return ranked_neighbors(found, "vector_id").selectExpr("vector_id", "rank", "neighbor.id AS neighbor_id", "neighbor.distance")
+    ranked = ranked_neighbors(found, "vector_id")
+    return ranked.selectExpr("vector_id", "rank", "neighbor.id AS neighbor_id", "neighbor.distance")
 
 
 def vector_classification(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
@@ -96,8 +97,9 @@ def projected_vector_classification(
     labelled, unlabelled = _labelled_and_unlabelled(spark, data_dir)
     axes = PrincipalAxes.fit(labelled, VECTOR, VECTOR_WIDTH)
     projected = vectors.project(VECTOR.point(), axes.directions[:directions])
-    voted = classify(labelled.withColumn("features", projected), unlabelled.withColumn("features", projected), VECTOR, k)
-    return voted.select("vector_id", PREDICTION, F.lit(axes.kept_variance(directions)).cast("double").alias("kept_variance"))
+    training, queries = (rows.withColumn("features", projected) for rows in (labelled, unlabelled))
+    kept_variance = F.lit(axes.kept_variance(directions)).cast("double")
+    return classify(training, queries, VECTOR, k).select("vector_id", PREDICTION, kept_variance.alias("kept_variance"))
 
 
 def embedding_cosine_classification(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:

@@ -12,7 +12,9 @@ def _added(term: str, width: int) -> str:
 
 
 _SEARCH = (
-    f"used AS (SELECT vector_id AS id, label, features::DOUBLE[] AS x FROM feature_vectors WHERE {_complete('features', 32)})",
+    f"""used AS (
+        SELECT vector_id AS id, label, features::DOUBLE[] AS x
+        FROM feature_vectors WHERE {_complete("features", 32)})""",
     "examples AS (FROM used WHERE label IS NOT NULL)",
     ALL_TRAIN,
     "queries AS (SELECT *, 0 AS trial FROM used WHERE label IS NULL)",

@@ -64,22 +64,25 @@ class CurveFiles:
         numbered = F.transform(
             F.split("content", "\n"), lambda text, index: F.struct((index + 1).alias("line_number"), text.alias("line"))
         )
-        filled = contents.select(*file, F.filter(numbered, lambda one: delimited.strip(one["line"]) != "").alias("lines"))
+        not_blank = F.filter(numbered, lambda one: delimited.strip(one["line"]) != "")
+        filled = contents.select(*file, not_blank.alias("lines"))
         headed = filled.withColumn("header", delimited.plain_cells(F.get("lines.line", 0)))
         # A file that cannot be read keeps one row, without a line, to be reported by.
         body = F.when(F.array_contains("header", NEIGHBORS), F.slice("lines", 2, F.size("lines")))
-        lines = headed.select(*file, "header", F.inline_outer(body)).withColumn("cells", delimited.plain_cells(F.col("line")))
+        lines = headed.select(*file, "header", F.inline_outer(body))
+        lines = lines.withColumn("cells", delimited.plain_cells(F.col("line")))
 
         is_even = F.size("cells") == F.size("header")
         count = F.get("cells", F.array_position("header", NEIGHBORS).cast("int") - 1)
         lines = lines.withColumn(NEIGHBORS, F.when(is_even & count.rlike(r"\A[0-9]{1,9}\z"), count.try_cast("int")))
+        same_count = Window.partitionBy(*file, NEIGHBORS).orderBy("line_number")
         reason = (
             F.when(F.col("header").isNull(), "empty_file")
             .when(~F.array_contains("header", NEIGHBORS), "no_header")
             .when(F.col("line").isNull(), "no_lines")
             .when(~is_even, "ragged_line")
             .when(F.col(NEIGHBORS).isNull(), "bad_neighbors")
-            .when(F.lead("line_number").over(Window.partitionBy(*file, NEIGHBORS).orderBy("line_number")).isNotNull(), "superseded")
+            .when(F.lead("line_number").over(same_count).isNotNull(), "superseded")
         )
         return cls(materialize(lines.withColumn("reason", reason)), file)
 

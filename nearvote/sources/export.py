@@ -81,7 +81,9 @@ INVESTMENTS = Layout(
 )
 
 
-def read_lines(spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """Every line with its `file_name`, `byte_offset` and `RECORD_ID`, its position in that order from 0.
 
     `prepare` is applied to the lines before they are sorted, so that what it drops is never shuffled.
@@ -127,7 +129,7 @@ class Export:
         return self.lines.where("reason IS NULL").select(RECORD_ID, *self.layout.columns)
 
     def malformed(self) -> DataFrame:
-        """The lines that cannot be loaded, with their `line_number` in their file and the first `reason` that applies."""
+        """The lines that cannot be loaded, with their `line_number` in their file and the `reason`."""
         starts = Lookup.of(self.lines.groupBy("file_name").agg(F.min(RECORD_ID).alias("_first")))
         line_number = (F.col(RECORD_ID) - F.col("_first") + 1).alias("line_number")
         rejected = starts.join(self.lines.where("reason IS NOT NULL"), ["file_name"])

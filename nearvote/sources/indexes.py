@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearvote.operators.search import NeighborIndex
-from nearvote.operators.search.cells import CELL, Cells, as_split
+from nearvote.operators.search.cells import CELL, FILED_UNDER, Cells, as_split
 from nearvote.operators.search.distances import Cosine, Minkowski, RotatedEuclidean
 from nearvote.roles import Roles
 from nearvote.sources.tables import Table
+from nearvote.workspace import small_table
 
 STORABLE_DISTANCES = {kind.__name__: kind for kind in (Minkowski, Cosine, RotatedEuclidean)}
 
@@ -68,8 +69,8 @@ class StoredIndex:
             depths = range(1, manifest["depth"] + 1)
             splits = tuple(as_split(cuts.where(F.size(F.split(CELL, r"\.")) == depth)) for depth in depths)
             cells = replace(cells, boxes=spark.read.parquet(f"{path}/{manifest['boxes']}"), splits=splits)
-            if manifest["extensions"]:
-                cells = replace(cells, points=cells.descend(points))
+            filed = points.withColumn(FILED_UNDER, F.col(CELL))
+            cells = replace(cells, points=cells.descend(filed) if manifest["extensions"] else filed)
         distance = STORABLE_DISTANCES[manifest["distance"]["kind"]](**manifest["distance"]["settings"])
         return cls(path, NeighborIndex(Roles(**manifest["roles"]), manifest["k"], distance, cells), manifest)
 
@@ -88,6 +89,8 @@ def _manifests(spark: SparkSession, path: str) -> Table:
 
 def _commit(path: str, manifest: dict[str, Any], cells: Cells, new_points: DataFrame) -> None:
     spark, folder = new_points.sparkSession, f"data/{uuid.uuid4().hex}"
+    if cells.depth:
+        new_points = new_points.repartitionByRange(CELL, *cells.by).sortWithinPartitions(CELL)
     new_points.write.parquet(f"{path}/{folder}/points")
     manifest = {
         **manifest,
@@ -102,4 +105,4 @@ def _commit(path: str, manifest: dict[str, Any], cells: Cells, new_points: DataF
         for name, table in (("splits", cuts), ("boxes", cells.boxes)):
             table.write.parquet(f"{path}/{folder}/{name}")
             manifest[name] = f"{folder}/{name}"
-    _manifests(spark, path).replace(spark.range(1, numPartitions=1).select(F.lit(json.dumps(manifest)).alias("manifest")))
+    _manifests(spark, path).replace(small_table(spark, [(json.dumps(manifest),)], "manifest string"))

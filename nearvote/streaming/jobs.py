@@ -33,7 +33,8 @@ class LineIngest(StreamJob):
 
     def process(self, batch, tag):
         parsed = materialize(self._layout.parse(batch))
-        self.output["quarantine"].append(parsed.where("reason IS NOT NULL").select(*PLACE, "reason", "bad_field", "line"), tag)
+        malformed = parsed.where("reason IS NOT NULL").select(*PLACE, "reason", "bad_field", "line")
+        self.output["quarantine"].append(malformed, tag)
         self._records.append(parsed.where("reason IS NULL").select(*PLACE, *self._layout.columns), tag)
 
     def result(self):
@@ -124,12 +125,12 @@ class OutcomeMatch(StreamJob):
     @staticmethod
     def events(predictions: DataFrame, updates: DataFrame) -> DataFrame:
         """The two streams as the one that this job takes."""
-        reports = updates.where("NOT is_delete AND status IS NOT NULL").select("update_id", "company_id", "status", "updated_at")
+        reports = _reports(updates.where("NOT is_delete"))
         return _guesses(predictions).unionByName(reports, allowMissingColumns=True)
 
     def process(self, batch, tag):
         guesses = self._guesses.admit(_guesses(batch), tag)
-        reports = self._reports.admit(batch.where("status IS NOT NULL").drop("run_id", "guess", "logged_at"), tag)
+        reports = self._reports.admit(_reports(batch), tag)
         old_guesses = guesses.earlier_near(reports, before=self._within)
         old_reports = reports.earlier_near(guesses, after=self._within)
         matches = self._match(guesses.new, reports.new.unionByName(old_reports))
@@ -145,3 +146,7 @@ class OutcomeMatch(StreamJob):
 
 def _guesses(log: DataFrame) -> DataFrame:
     return log.where("guess IS NOT NULL").select("run_id", "company_id", "guess", "logged_at")
+
+
+def _reports(updates: DataFrame) -> DataFrame:
+    return updates.where("status IS NOT NULL").select("update_id", "company_id", "status", "updated_at")

@@ -24,7 +24,9 @@ class Admission(NamedTuple):
     first: int
     last: int
 
-    def earlier_near(self, other: Admission, before: timedelta = timedelta(), after: timedelta = timedelta()) -> DataFrame:
+    def earlier_near(
+        self, other: Admission, before: timedelta = timedelta(), after: timedelta = timedelta()
+    ) -> DataFrame:
         """The events in `history` from `before` the first of the `other` batch until `after` its last."""
         is_near = F.col(MICROS).between(other.first - before // MICROSECOND, other.last + after // MICROSECOND)
         return self.history.where(is_near).drop(MICROS)

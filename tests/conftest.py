@@ -7,12 +7,18 @@ import pytest
 from nearvote.session import build_session
 from nearvote.settings import PREFIX
 
-UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\((specified|\S+ (ASC|DESC))"
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.sql.ui.retainedExecutions": "2000",
+}
+WINDOW_WITHOUT_KEY = r"windowspecdefinition\((specified|\S+ (ASC|DESC))"
+UNSCALABLE = f"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|{WINDOW_WITHOUT_KEY}"
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -42,9 +48,9 @@ def limits(spark):
         spark.conf.unset(key)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def scalable_plans(spark):
-    """Fail the test if any query that it ran paired all rows, ran Python row by row, or windowed in one task."""
+    """Fail if any query of a test module paired all rows, ran Python row by row, or had a window without a key."""
     history = spark._jsparkSession.sharedState().statusStore()
 
     def newest_first():

@@ -62,7 +62,8 @@ def test_scaling_is_unclipped_and_a_constant_feature_becomes_zero(spark):
 
 
 def test_class_report(spark):
-    pairs = small_table(spark, [tuple(pair) for pair in "aa aa ab bb ba ca cd".split()], "label string, prediction string")
+    rows = [tuple(pair) for pair in "aa aa ab bb ba ca cd".split()]
+    pairs = small_table(spark, rows, "label string, prediction string")
     assert sorted(metrics.class_report(pairs, "label").collect()) == [
         ("a", 3, 4, 2, 1 / 2, 2 / 3, 4 / 7, 3 / 7),
         ("b", 2, 2, 1, 1 / 2, 1 / 2, 1 / 2, 3 / 7),
@@ -99,7 +100,8 @@ def test_draws_depend_on_the_id_alone(spark):
 
 
 def test_every_row_lands_in_exactly_one_part_of_a_split(spark):
-    parts = [{row.id for row in part.collect()} for part in sampling.train_test_split(spark.range(80), spark.range(20, 100), "id")]
+    split = sampling.train_test_split(spark.range(80), spark.range(20, 100), "id")
+    parts = [{row.id for row in part.collect()} for part in split]
     train_features, train_labels, test_features, test_labels = parts
     assert sorted([*train_features, *test_features]) == list(range(80))
     assert sorted([*train_labels, *test_labels]) == list(range(20, 100))
@@ -115,14 +117,14 @@ def test_range_folds_include_both_ends(spark, ids, tested):
 
 
 def test_medians_of_odd_even_repeated_and_missing_values(spark):
-    groups = {"odd": [3.0, 1.0, 9.0], "even": [1.0, 2.0, 4.0, 9.0], "ties": [0.0, 0.0, 0.0, 5.0], "none": [None, math.nan]}
+    groups = {"odd": [3, 1, 9], "even": [1, 2, 4, 9], "ties": [0, 0, 0, 5], "none": [None, math.nan]}
     rows = small_table(spark, [(name, x) for name, values in groups.items() for x in values], "name string, x double")
     medians = {row.name: row.median for row in profiles.describe(rows, ["x"], ["name"]).collect()}
     assert medians == {"odd": 3.0, "even": 3.0, "ties": 0.0, "none": None}
 
 
 def test_only_vectors_with_all_their_values_are_complete(spark):
-    vectors = [[0.0, 0.0], None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
+    vectors = [[0, 0], None, [], [1], [1, 2, 3], [1, None], [math.nan, 1], [1, math.inf], [-math.inf, 1]]
     flags = small_table(spark, [(vector,) for vector in vectors], "v array<float>").select(is_complete(F.col("v"), 2))
     assert [row[0] for row in flags.collect()] == [True] + [False] * 8
 
@@ -131,12 +133,14 @@ def test_dates_are_utc_in_any_session_time_zone(spark):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     moments = elsewhere.sql("SELECT timestamp_micros(col1) AS time FROM VALUES (-1L), (0L), (86399999999L)")
-    assert [str(row[0]) for row in moments.select(utc_date("time")).collect()] == ["1969-12-31", "1970-01-01", "1970-01-01"]
+    dates = [str(row[0]) for row in moments.select(utc_date("time")).collect()]
+    assert dates == ["1969-12-31", "1970-01-01", "1970-01-01"]
 
 
 def test_a_class_larger_than_a_shard_is_clustered_in_stages(spark, limits):
     limits(shard_rows=100)
-    rows = spark.range(900).selectExpr("id", "array(id % 2 * 100 + id / 1000) AS point", "if(id = 0, 'lone', 'many') AS label")
+    columns = ["id", "array(id % 2 * 100 + id / 1000) AS point", "if(id = 0, 'lone', 'many') AS label"]
+    rows = spark.range(900).selectExpr(*columns)
     centers = class_prototypes(rows, Roles("id", "point", "label"), 2).collect()
     summary = sorted((row.label, round(row.center[0]), row.n_members) for row in centers)
     assert summary == [("lone", 0, 1), ("many", 0, 449), ("many", 100, 450)]

@@ -1,11 +1,24 @@
 """Every job whose result can be stated in SQL returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from nearvote.plans.registry import JOBS
-from tests.comparison import STATEMENTS, assert_matches_sql
+from nearvote.workspace import shared_folder
+from tests.comparison import STATEMENTS, assert_same_table, run_sql
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, medium_data, scalable_plans):
+    """The selected jobs' results. They run a few at a time, as one small job leaves most cores idle."""
+    shared_folder(spark)
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, medium_data).toArrow(), JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, medium_data, scalable_plans, name):
-    assert_matches_sql(JOBS[name](spark, medium_data), STATEMENTS[name], medium_data)
+def test_job_matches_its_statement(results, medium_data, name):
+    assert_same_table(results[name].result(), run_sql(STATEMENTS[name], medium_data))

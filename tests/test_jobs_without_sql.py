@@ -42,7 +42,8 @@ def test_approximate_quantiles_are_within_their_rank_error(spark, medium_data):
 
 def test_bootstrap_intervals_agree_with_resampling_the_pairs(spark, small_data):
     rows = runs.bootstrap_f1_intervals(spark, small_data).collect()
-    exact = {(row["run_id"], row["status"]): row["f1"] for row in run_sql(STATEMENTS["run_class_report"], small_data).to_pylist()}
+    report = run_sql(STATEMENTS["run_class_report"], small_data).to_pylist()
+    exact = {(row["run_id"], row["status"]): row["f1"] for row in report}
     assert {(row.run_id, row.status): row.f1 for row in rows} == pytest.approx(exact)
     pairs = defaultdict(list)
     for cell in run_sql(STATEMENTS["confusion_matrix"], small_data).to_pylist():
@@ -68,7 +69,8 @@ def test_forward_selection_matches_brute_force(spark, medium_data):
     points, n_tested = brute.scaled(points, points[brute.trains(ids)]), (~brute.trains(ids)).sum()
     chosen, expected, best = [], [], 0
     while len(chosen) < 9:
-        scores = {i: _holdout_correct(ids, points[:, sorted([*chosen, i])], statuses) for i in range(9) if i not in chosen}
+        untried = [i for i in range(9) if i not in chosen]
+        scores = {i: _holdout_correct(ids, points[:, sorted([*chosen, i])], statuses) for i in untried}
         added = max(scores, key=scores.get)
         if scores[added] <= best:
             break
@@ -90,7 +92,8 @@ def test_learned_weights_do_at_least_as_well_as_the_simple_choices(spark, medium
         return sum(brute.vote(statuses[train][places]) == own for places, own in zip(lists, statuses[train]))
 
     assert left_out_correct(weights) >= max(map(left_out_correct, [np.ones(6) / 6, *(1 - np.eye(6)) / 5]))
-    assert {row.test_accuracy for row in rows.values()} == {_holdout_correct(ids, points * weights, statuses) / (~train).sum()}
+    held_out_accuracy = _holdout_correct(ids, points * weights, statuses) / (~train).sum()
+    assert {row.test_accuracy for row in rows.values()} == {held_out_accuracy}
 
 
 def test_baseline_is_about_as_accurate_as_the_vote(spark, medium_data):
@@ -125,7 +128,8 @@ def test_label_spreading_matches_brute_force(spark, medium_data):
     lists = brute.others(points, ids, 5)
     known = {place: (label, 0) for place, label in enumerate(labels) if label >= 0}
     for round_no in range(1, len(ids)):
-        heard = {own: [known[p][0] for p in places if p in known] for own, places in enumerate(lists) if own not in known}
+        waiting = [own for own in range(len(ids)) if own not in known]
+        heard = {own: [known[place][0] for place in lists[own] if place in known] for own in waiting}
         known |= {own: (brute.vote(votes), round_no) for own, votes in heard.items() if votes}
     expected = [(key, *known.get(place, (None, None))) for place, key in enumerate(ids)]
     assert sorted(map(tuple, vectors.label_spreading(spark, medium_data).collect())) == sorted(expected)
@@ -176,7 +180,8 @@ def test_projected_classification_matches_brute_force(spark, medium_data):
     points = points @ directions[:8].T
     exact = brute.predictions(points[known], ids[known], labels[known], points[~known])
     assert len(rows) == len(exact) and np.mean(exact == [rows[key].prediction for key in ids[~known]]) >= 0.99
-    assert [*{row.kept_variance for row in rows.values()}] == [pytest.approx((spread[:8] ** 2).sum() / (spread**2).sum())]
+    (kept_variance,) = {row.kept_variance for row in rows.values()}
+    assert kept_variance == pytest.approx((spread[:8] ** 2).sum() / (spread**2).sum())
 
 
 def test_condensed_classifier_is_small_and_classifies_alike(spark, medium_data):

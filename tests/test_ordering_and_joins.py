@@ -40,7 +40,8 @@ def test_running_totals_equal_a_single_window(rows, by):
 
 
 def test_ranks_equal_a_single_window(rows):
-    assert same(with_rank(rows, "value", "rank"), rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("value")))))
+    expected = rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("value"))))
+    assert same(with_rank(rows, "value", "rank"), expected)
 
 
 def test_successors_equal_a_single_window(rows, limits):

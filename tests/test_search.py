@@ -26,6 +26,8 @@ from nearvote.roles import Roles
 from nearvote.sources.indexes import StoredIndex
 from nearvote.workspace import small_table
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 ROLES = Roles("id", ["x", "y", "z"], "label")
 COLUMNS = "id long, x double, y double, z double, label string, part string"
 ROW_BYTES = 72
@@ -74,7 +76,7 @@ def assert_exact(found, training, queries, k, distance=euclidean, allowed=lambda
         (query.id, sorted((distance(query, row), row.id, row.label) for row in training if allowed(query, row))[:k])
         for query in queries.collect()
     ]
-    assert sorted((row.id, [tuple(neighbor) for neighbor in row.nearest]) for row in found.collect()) == sorted(expected)
+    assert sorted((row.id, row.nearest) for row in found.collect()) == sorted(expected)
 
 
 @pytest.mark.parametrize(
@@ -84,18 +86,18 @@ def assert_exact(found, training, queries, k, distance=euclidean, allowed=lambda
         (CHEBYSHEV, chebyshev),
         (COSINE, cosine),
         (RotatedEuclidean(((0.6, 0.8, 0.0), (0.0, 0.0, 1.0))), euclidean),
-        (WithCategory(MANHATTAN, "part", 0.7), lambda a, b: manhattan(a, b) + (0 if a.part and a.part == b.part else 0.7)),
+        (WithCategory(MANHATTAN, "part", 0.7), lambda a, b: manhattan(a, b) + 0.7 * (not a.part or a.part != b.part)),
         (LastDigits(), lambda a, b: abs(a.x % 3 - b.x % 3)),
     ],
     ids=["euclidean", "chebyshev", "cosine", "rotated", "with category", "custom"],
 )
-def test_every_distance_is_exact_across_cells(spark, limits, scalable_plans, distance, expected):
+def test_every_distance_is_exact_across_cells(spark, limits, distance, expected):
     limits(cell_bytes=80 * ROW_BYTES, shard_rows=40)
     training, queries = skewed(spark, 400, 1), skewed(spark, 150, 2)
     assert_exact(nearest(training, queries, ROLES, 4, distance), training, queries, 4, expected)
 
 
-def test_groups_are_exact_over_several_levels_without_broadcast_tables(spark, limits, scalable_plans):
+def test_groups_are_exact_over_several_levels_without_broadcast_tables(spark, limits):
     limits(cell_bytes=40 * ROW_BYTES, cell_fanout=3, shard_rows=60, broadcast_bytes=100)
     training, queries = skewed(spark, 500, 3), skewed(spark, 200, 4)
     index = NeighborIndex.build(training, ROLES, 3, by=["part"])
@@ -104,6 +106,14 @@ def test_groups_are_exact_over_several_levels_without_broadcast_tables(spark, li
     assert_exact(index.search(queries), training, queries, 3, allowed=lambda a, b: a.part and a.part == b.part)
 
 
+def test_parallel_vectors_are_parted_into_cells_and_still_found(spark, limits):
+    limits(cell_bytes=40 * ROW_BYTES)
+    rows = small_table(spark, [(key, 200.0 - key, 0.0, 0.0, "a", None) for key in range(120)], COLUMNS)
+    index = NeighborIndex.build(rows, ROLES, 2, COSINE)
+    assert index.cells.boxes.count() > 3
+    assert_exact(index.search(rows), rows, rows, 2, cosine)
+
+
 def test_more_neighbors_than_a_cell_holds(spark, limits):
     limits(cell_bytes=10 * ROW_BYTES)
     training, queries = skewed(spark, 60, 5), skewed(spark, 20, 6)
@@ -148,7 +158,7 @@ def test_bad_arguments_and_missing_features_are_refused(spark):
         nearest(rows, rows.withColumn("x", F.lit(None).cast("double")), ROLES, 1).collect()
 
 
-def test_votes_within_a_radius_count_every_copy(spark, limits, scalable_plans):
+def test_votes_within_a_radius_count_every_copy(spark, limits):
     limits(cell_bytes=60 * ROW_BYTES, shard_rows=40)
     training, queries = skewed(spark, 400, 9), skewed(spark, 100, 10)
     rows, expected = training.collect(), []
@@ -171,12 +181,14 @@ def test_point_in_time_search_equals_replaying_the_changes(spark, limits, slab):
         "pmod(hash(id, 1), 30) AS time",
     )
     queries = skewed(spark, 60, 13).selectExpr("id", *ROLES.features, "id % 34 - 2 AS asked")
-    found = nearest_as_of(initial, changes, queries, ROLES, 4, change_order=["time", "number"], query_id="id", query_time="asked")
+    timing = {"change_order": ["time", "number"], "query_id": "id", "query_time": "asked"}
+    found = nearest_as_of(initial, changes, queries, ROLES, 4, **timing)
 
     start, history, expected = initial.collect(), changes.orderBy("time", "number").collect(), {}
     for query in queries.collect():
         records = {row.id: row for row in [*start, *(change for change in history if change.time <= query.asked)]}
-        expected[query.id] = sorted((euclidean(query, row), row.id, row.label) for row in records.values() if row.label)[:4]
+        alive = [row for row in records.values() if row.label]
+        expected[query.id] = sorted((euclidean(query, row), row.id, row.label) for row in alive)[:4]
     assert {row.id: [tuple(one) for one in row.nearest] for row in found.collect()} == expected
 
 
@@ -191,4 +203,6 @@ def test_a_stored_index_is_extended_without_rewriting_it(spark, limits, tmp_path
     assert extended.index.cells.depth > opened.index.cells.depth > 0
     assert extended.extend(second, "second") is extended
     assert before == {path: path.stat().st_mtime_ns for path in before}
-    assert_exact(extended.index.search(queries), first.union(second), queries, 3)
+    for asked in (queries, queries.where("id = 1")):
+        found = extended.index.search(asked)
+        assert_exact(found, first.union(second), asked, 3)

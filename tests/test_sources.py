@@ -17,7 +17,8 @@ LAYOUT = Layout(numbers={"amount": 1, "size": 2}, texts={"name": 0, "kind": 3},
 
 
 def evaluate(spark, function, texts):
-    return dict(small_table(spark, [(text,) for text in texts], "text string").select("text", function(F.col("text"))).collect())
+    rows = small_table(spark, [(text,) for text in texts], "text string")
+    return dict(rows.select("text", function(F.col("text"))).collect())
 
 
 def test_fields(spark):

@@ -58,7 +58,8 @@ def test_nearest_points_equal_brute_force(seed, shape, width, count, k, distance
 def test_weight_within_a_radius_equals_brute_force(seed, shape, width, count, k, distance):
     points, queries, lengths = _inputs(seed, shape, width, count, distance)
     weights, radius = np.arange(count) % k + 1, np.sort(lengths, axis=None)[lengths.size // 2]
-    assert np.array_equal(tiles.weight_within(points, weights, queries, radius, distance), (lengths <= radius) @ weights)
+    totals = tiles.weight_within(points, weights, queries, radius, distance)
+    assert np.array_equal(totals, (lengths <= radius) @ weights)
 
 
 @pytest.mark.parametrize("tolerance", [0.5, 4.0])

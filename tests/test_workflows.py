@@ -28,7 +28,7 @@ def stop(*_, **__):
     raise InterruptedError
 
 
-def test_a_stopped_experiment_resumes_and_changed_input_starts_afresh(spark, small_data, text_export, tmp_path, monkeypatch):
+def test_an_experiment_resumes_unless_its_input_changed(spark, small_data, text_export, tmp_path, monkeypatch):
     def start():
         return experiment.Experiment(spark, str(text_export), str(tmp_path / "out"))
 
@@ -41,9 +41,9 @@ def test_a_stopped_experiment_resumes_and_changed_input_starts_afresh(spark, sma
         header, *lines = (tmp_path / "out" / f"{metric}.txt").read_text().splitlines()
         assert header.startswith("neighbors,") and "operating" in header and len(lines) == 10
 
-    before = start().records.count()
+    before = start().records().count()
     (text_export / "new.csv").write_text(",".join(["1"] * 34))
-    assert start().records.count() == before + 1
+    assert start().records().count() == before + 1
 
 
 def test_experiment_command(spark, text_export, tmp_path, capsys):
