@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import ast
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
@@ -17,12 +18,14 @@ from nearvote.sources.curves import CurveFiles, read_curve_folder
 from nearvote.sources.export import INVESTMENTS, Export, Layout, refuse_malformed
 from nearvote.sources.tables import Output
 
-SHOWN_ROWS = 40
+SHOWN_ROWS = 100
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("nearvote").setLevel(logging.INFO)
     try:
         result = arguments.action(arguments)
     except ValueError as error:
@@ -35,7 +38,8 @@ def _experiment(arguments: argparse.Namespace) -> DataFrame:
     """Evaluate the classifier on an export: a hold-out split, then a cross-validated sweep."""
     settings = Settings(**{field.name: getattr(arguments, field.name) for field in fields(Settings)})
     layout = _layout(arguments)
-    return Experiment(build_session(), arguments.input, arguments.output, settings, layout).run()
+    scores = Experiment(build_session(), arguments.input, arguments.output, settings, layout).run()
+    return scores.orderBy("stage", "neighbors", layout.label)
 
 
 def _load(arguments: argparse.Namespace) -> DataFrame:

@@ -23,13 +23,11 @@ def _masked_fields(line: Column) -> Column:
     Commas between quotes are masked, so that a plain split, several times faster than a pattern, does the rest.
     """
 
-    def split_masked(runs: Column) -> Column:
-        def mask(run, index):
-            return F.when(index % 2 == 1, F.replace(run, F.lit(","), F.lit(QUOTED_COMMA))).otherwise(run)
+    def mask(run, index):
+        return F.when(index % 2 == 1, F.replace(run, F.lit(","), F.lit(QUOTED_COMMA))).otherwise(run)
 
-        return F.when(F.size(runs) % 2 == 1, F.split(F.array_join(F.transform(runs, mask), QUOTE), ","))
-
-    return let(F.split(line, '"'), split_masked)
+    runs = F.split(line, '"')
+    return F.when(F.size(runs) % 2 == 1, F.split(F.array_join(F.transform(runs, mask), QUOTE), ","))
 
 
 def _text_of(field: Column) -> Column:

@@ -31,6 +31,12 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def mean_score(column: str) -> Column:
+    """The mean of scores from 0 to 1, or NaN if one is. Decimals add exactly, so row order cannot change it."""
+    mean = F.sum(F.col(column).try_cast("decimal(28, 26)")).cast("double") / F.count(column)
+    return F.when(F.isnan(F.max(column)), math.nan).otherwise(mean)
+
+
 def euclidean(left: Sequence[Column], right: Sequence[Column]) -> Column:
     """The distance between two lists of columns, with the squares added in order."""
     differences = [a - b for a, b in zip(left, right, strict=True)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,8 @@ def with_f1_interval(
 
     @F.pandas_udf("low double, high double")
     def intervals(total: pd.Series, hits: pd.Series, misses: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(interval, total, hits, misses)), columns=["low", "high"])
+        # Small groups repeat the same few counts.
+        return pd.DataFrame(list(map(cache(interval), total, hits, misses)), columns=["low", "high"])
 
     # The rows are few but slow, so they are spread over the cores by hand.
     spread = scores.repartition(scores.sparkSession.sparkContext.defaultParallelism, *by)

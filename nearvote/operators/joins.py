@@ -18,6 +18,8 @@ from nearvote.settings import Limits
 from nearvote.workspace import measure
 
 SHARD = "_shard"
+# A prime below which a key's first shard is numbered, so that all shard numbers fit an int.
+SHARD_NUMBERS = 1_000_000_007
 # Below this many rows, a shard costs more to start than to run.
 SMALLEST_SHARD = 2000
 # What one key costs in the broadcast table of shard counts.
@@ -57,26 +59,30 @@ def shard_hot_keys(
     Returns both sides with a `SHARD` column, and the number of rows. A row's shard follows from its
     `salt` columns, so a retried task sends it to the same place. `rows` is read twice, first to count.
     """
-    spark = rows.sparkSession
-    limits = Limits.of(spark)
+    limits, cores = Limits.of(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
     rows, partners = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, partners))
-    loads, seen = measure(
-        rows.groupBy("_key").agg(F.count("*").alias("_load")), keys=F.count("*"), rows=F.sum("_load")
-    )
+    loads = rows.groupBy("_key").count().withColumn("number", F.monotonically_increasing_id())
+    loads, seen = measure(loads, keys=F.count("*"), rows=F.sum("count"))
     total = seen["rows"] or 0
-    shard_rows = min(limits.shard_rows, max(SMALLEST_SHARD, total // spark.sparkContext.defaultParallelism + 1))
+
+    def shards_for(load: Column) -> Column:
+        """As many as the size limit demands, or one for each core's worth of rows."""
+        return F.greatest(F.ceil(load / limits.shard_rows), F.floor(load / max(SMALLEST_SHARD, total // cores)))
 
     # Fewer than n keys can each hold over 1/n of the rows, which bounds the broadcast. The rest stay whole.
     most_keys = max(1, limits.broadcast_bytes // LOAD_BYTES)
     all_listed = seen["keys"] <= most_keys
-    listed = loads if all_listed else loads.where(F.col("_load") > total / most_keys)
-    counts = F.broadcast(listed.select("_key", F.ceil(F.col("_load") / shard_rows).alias("_shards")))
+    listed = loads if all_listed else loads.where(F.col("count") > total / most_keys)
+    # Each key's shard numbers start about where the previous key's end, so they deal out evenly over tasks.
+    start = F.col("number") % SHARD_NUMBERS * shards_for(F.lit(total / max(seen["keys"], 1)))
+    plan = F.broadcast(listed.select("_key", start.alias("_start"), shards_for(F.col("count")).alias("_shards")))
 
-    shards = F.coalesce("_shards", F.lit(1))
-    rows = rows.join(counts, "_key", "left").withColumn(SHARD, F.pmod(F.xxhash64(*salt), shards))
-    partners = partners.join(counts, "_key", "inner" if all_listed else "left")
-    partners = partners.withColumn(SHARD, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return rows.drop("_key", "_shards"), partners.drop("_key", "_shards"), total
+    first = F.pmod(F.coalesce("_start", "_key"), F.lit(SHARD_NUMBERS)).cast("int")
+    count = F.coalesce("_shards", F.lit(1)).cast("int")
+    rows = rows.join(plan, "_key", "left").withColumn(SHARD, first + F.pmod(F.xxhash64(*salt), count).cast("int"))
+    partners = partners.join(plan, "_key", "inner" if all_listed else "left")
+    partners = partners.withColumn(SHARD, F.explode(F.sequence(first, first + count - 1)))
+    return rows.drop(*plan.columns), partners.drop(*plan.columns), total
 
 
 def apply_to_tiles(
@@ -94,9 +100,9 @@ def apply_to_tiles(
     """
     rows, partners, n_rows = shard_hot_keys(rows, partners, keys, salt)
     tasks = _task_count(rows.sparkSession, n_rows + n_partners)
-    tile = [*keys, SHARD]
     # Renaming gives each side columns of its own, even where both come from the same table.
-    left, right = (side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in (rows, partners))
+    sides = [side.toDF(*side.columns) for side in (rows, partners)]
+    left, right = (side.repartitionById(tasks, SHARD).groupBy(SHARD, *keys) for side in sides)
     # Spark hands timestamps over in the session's time zone, but takes them back only in UTC.
     arrow_schema = to_arrow_schema(schema)
     return left.cogroup(right).applyInArrow(lambda shard, partner: function(shard, partner).cast(arrow_schema), schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nearvote.functions.numbers import ratio
 from nearvote.operators.joins import Lookup
 from nearvote.operators.ordering import running_totals
-from nearvote.operators.voting import LABELS, PREDICTION
+from nearvote.operators.voting import LABELS, PREDICTION, count_of
 from nearvote.workspace import materialize, measure
 
 CLASS_METRICS = ("precision", "recall", "f1")
@@ -115,7 +115,7 @@ def vote_auc(found: DataFrame, label: str) -> DataFrame:
     labels, candidate = F.col(LABELS), F.col("_class")
     scored = found.withColumn("_class", F.explode(F.array_union(labels, F.array(label))))
     histogram, total = measure(
-        scored.groupBy("_class", (F.size(labels) - F.size(F.array_remove(labels, candidate))).alias("score")).agg(
+        scored.groupBy("_class", count_of(labels, candidate).alias("score")).agg(
             F.count_if(candidate == F.col(label)).alias("positives"),
             F.count_if(candidate != F.col(label)).alias("negatives"),
         ),

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nearvote.functions.vectors import to_matrix
+from nearvote.operators.matrices import sum_over_batches
 from nearvote.operators.search import RotatedEuclidean
 from nearvote.roles import Roles
 
@@ -24,23 +23,17 @@ class PrincipalAxes:
 
     @classmethod
     def fit(cls, rows: DataFrame, roles: Roles, width: int) -> PrincipalAxes:
-        """One pass over the rows. Each task contributes one small matrix of sums, and Spark adds them up."""
+        """Find the axes of the mean-centred rows in one pass."""
         points = rows.select(roles.point().alias("point"))
         # Measuring from one of the rows keeps the sums small, and makes equal rows give exactly no variance.
         first = points.first()
         origin = np.array(first.point if first else [0.0] * width)[:, None]
 
-        def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((width + 1, width + 1))
-            for batch in batches:
-                values = np.vstack([np.ones(len(batch)), to_matrix(batch["point"]) - origin])
-                sums += values @ values.T
-            yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
-
-        sums = np.zeros((width + 1, width + 1))
-        partial_sums = points.mapInArrow(sum_products, "place long, value double")
-        for place, value in partial_sums.groupBy("place").agg(F.sum("value")).collect():
-            sums.flat[place] = value
+        def products(batch: pa.RecordBatch) -> np.ndarray:
+            values = np.vstack([np.ones(len(batch)), to_matrix(batch["point"]) - origin])
+            return values @ values.T
+
+        sums = sum_over_batches(points, products, (width + 1, width + 1))
         moments = sums / max(sums[0, 0], 1)
         variances, directions = np.linalg.eigh(moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]))
         return cls(directions.T[::-1], variances[::-1].clip(min=0))

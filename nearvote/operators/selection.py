@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -16,6 +17,8 @@ from nearvote.operators.validation import search_trials
 from nearvote.operators.voting import majority_vote
 from nearvote.roles import Roles
 
+log = logging.getLogger(__name__)
+
 Weights = Sequence[float]
 """One factor per feature. A factor of 0 leaves the feature out of the distance, exactly."""
 
@@ -44,6 +47,7 @@ def select_features(trial: DataFrame, roles: Roles, k: int) -> list[tuple[str, S
         name, score = max(zip(untried, holdout_scores(trial, roles, k, variants)), key=lambda pair: pair[1].n_correct)
         if score.n_correct <= best.n_correct:
             break
+        log.info("added %s, for an accuracy of %.4f", name, score.accuracy)
         chosen[name] = best = score
     return list(chosen.items())
 

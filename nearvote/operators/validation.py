@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nearvote.functions.columns import unique
 from nearvote.functions.hashing import DEFAULT_SEED
-from nearvote.functions.numbers import ratio
+from nearvote.functions.numbers import mean_score, ratio
 from nearvote.operators.metrics import CLASS_METRICS, check_metrics, class_scores, stacked
 from nearvote.operators.sampling import FOLD, IS_TEST, hash_folds, holdout, range_folds
 from nearvote.operators.scaling import fit_scaler
@@ -94,13 +94,13 @@ def fold_means(scores: DataFrame, label: str, by: Sequence[str], metrics: Sequen
 
     `accuracy` is not a class's own. It is the mean over all folds, repeated for every class.
     """
-    means = [F.avg(name).alias(name) for name in metrics if name != "accuracy"]
+    means = [mean_score(name).alias(name) for name in metrics if name != "accuracy"]
     counts = [F.count("*").cast("int").alias("n_folds"), F.sum("support").alias("support")]
     if "accuracy" not in metrics:
         return scores.groupBy(*by, label).agg(*counts, *means)
     scores = materialize(scores)
     by_fold = scores.groupBy(*by, FOLD).agg(ratio(F.sum("tp"), F.sum("support")).alias("accuracy"))
-    overall = by_fold.groupBy(*by).agg(F.avg("accuracy").alias("accuracy"))
+    overall = by_fold.groupBy(*by).agg(mean_score("accuracy").alias("accuracy"))
     return scores.groupBy(*by, label).agg(*counts, *means).join(overall, list(by))
 
 

@@ -24,7 +24,8 @@ def winner(labels: Column) -> Column:
     """The commonest `label` in a ranked array and its `votes`; null if the array is empty."""
 
     def best(ranked: Column) -> Column:
-        return F.array_max(F.transform(F.array_distinct(ranked), lambda label, i: _standing(ranked, label, i)))
+        candidates = F.array_distinct(ranked)
+        return F.array_max(F.transform(candidates, lambda label, i: _standing(count_of(ranked, label), i, label)))
 
     return let(labels, best)
 
@@ -33,8 +34,9 @@ def count_of(labels: Column, label: Column) -> Column:
     return F.size(labels) - F.size(F.array_remove(labels, label))
 
 
-def _standing(labels: Column, label: Column, first_seen: Column) -> Column:
-    return F.struct(count_of(labels, label).alias("votes"), (-first_seen).alias("precedence"), label.alias("label"))
+def _standing(votes: Column, first_seen: Column, label: Column) -> Column:
+    """A struct that is larger the better the label does: more votes, then seen earlier."""
+    return F.struct(votes.alias("votes"), (-first_seen).alias("precedence"), label.alias("label"))
 
 
 def majority_vote(found: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def votes_by_count(found: DataFrame, counts: Sequence[int]) -> DataFrame:
     # Each label's standing just after one of its votes is counted. The best of the first k is the winner among k.
     def standings(ranked: Column) -> Column:
         def after_vote(label, index):
-            return _standing(F.slice(ranked, 1, index + 1), label, F.array_position(ranked, label))
+            so_far = F.filter(ranked, lambda other, place: (place <= index) & (other == label))
+            return _standing(F.size(so_far), F.array_position(ranked, label), label)
 
         return F.transform(ranked, after_vote)
 
@@ -88,11 +91,11 @@ def distance_weighted_vote(found: DataFrame) -> DataFrame:
 
     def standing(ballot, index):
         score = _added_in_order(F.filter("_ballots", lambda other: other["label"] == ballot["label"])["weight"])
-        return F.struct(score.alias("score"), (-index).alias("precedence"), ballot["label"].alias("label"))
+        return _standing(score, index, ballot["label"])
 
     voted = found.withColumn("_ballots", F.transform(NEAREST, weigh))
     voted = voted.withColumn("_winner", F.array_max(F.transform("_ballots", standing)))
-    share = ratio("_winner.score", _added_in_order(F.col("_ballots.weight")))
+    share = ratio("_winner.votes", _added_in_order(F.col("_ballots.weight")))
     return voted.select(*found.columns, F.col("_winner.label").alias(PREDICTION), share.alias("share"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import product
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from nearvote.classifier import DEFAULT_NEIGHBORS
 from nearvote.functions.columns import each_of
 from nearvote.functions.hashing import is_drawn
+from nearvote.functions.numbers import mean_score
 from nearvote.operators import selection
-from nearvote.operators.metrics import accuracy, accuracy_by_setting, class_scores, vote_auc
-from nearvote.operators.reduction import tree_predictions
+from nearvote.operators.baseline import forest_predictions
+from nearvote.operators.metrics import CLASS_METRICS, accuracy, accuracy_by_setting, class_scores, vote_auc
 from nearvote.operators.sampling import FOLD, IS_TEST, hash_folds, holdout
 from nearvote.operators.scaling import GroupScaler, fit_scaler
 from nearvote.operators.search import CHEBYSHEV, EUCLIDEAN, MANHATTAN, NEAREST, NeighborIndex, answered, nearest_others
@@ -35,10 +37,14 @@ def _halves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validation_report(
-    spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS, folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    k: int = DEFAULT_NEIGHBORS,
+    folds: int = 5,
+    metrics: Sequence[str] = CLASS_METRICS,
 ) -> DataFrame:
     """Each status's precision, recall and F1, averaged over folds that each refit the scaler."""
-    return cross_validate(training_companies(spark, data_dir), COMPANY, [k], folds).drop(NEIGHBORS)
+    return cross_validate(training_companies(spark, data_dir), COMPANY, [k], folds, metrics).drop(NEIGHBORS)
 
 
 def out_of_fold_predictions(
@@ -79,7 +85,7 @@ def repeated_holdout(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHB
         .groupBy("status")
         .agg(
             F.count("*").cast("int").alias("n_repeats"),
-            F.avg("f1").alias("mean_f1"),
+            mean_score("f1").alias("mean_f1"),
             F.min("f1").alias("min_f1"),
             F.max("f1").alias("max_f1"),
         )
@@ -141,9 +147,9 @@ def learned_distance_weights(spark: SparkSession, data_dir: str, k: int = DEFAUL
 
 
 def learned_baseline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the held-out half with a decision tree, to tell whether the neighbour vote is worth its cost."""
+    """Predict the held-out half with a small forest, to tell whether the neighbour vote is worth its cost."""
     halves = _halves(spark, data_dir)
-    predictions = tree_predictions(halves.where(~F.col(IS_TEST)), halves.where(IS_TEST), COMPANY)
+    predictions = forest_predictions(halves.where(~F.col(IS_TEST)), halves.where(IS_TEST), COMPANY)
     return predictions.select("company_id", "status", PREDICTION)
 
 

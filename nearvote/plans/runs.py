@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nearvote.functions.numbers import ratio
+from nearvote.functions.numbers import mean_score, ratio
 from nearvote.operators import metrics
 from nearvote.operators.bootstrap import with_f1_interval
 from nearvote.operators.ordering import with_rank
@@ -74,7 +74,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("tp").alias("n_correct"),
             ratio(F.sum("tp"), F.sum("support")).alias("accuracy"),
             ratio(F.max("support"), F.sum("support")).alias("majority_share"),
-            F.avg("f1").alias("macro_f1"),
+            mean_score("f1").alias("macro_f1"),
         )
     )
     runs = load(spark, data_dir, "logged_predictions").select("run_id").distinct()
@@ -90,7 +90,7 @@ def run_fold_means(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("run_id", "status", "metric")
         .agg(
             F.count("*").cast("int").alias("n_folds"),
-            F.avg("value").alias("mean_value"),
+            mean_score("value").alias("mean_value"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )

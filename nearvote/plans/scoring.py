@@ -11,7 +11,8 @@ from nearvote.operators import voting
 from nearvote.operators.joins import repeat_for_each
 from nearvote.operators.ordering import with_ordinals
 from nearvote.operators.scaling import GroupScaler, fit_scaler
-from nearvote.operators.search import MANHATTAN, NEAREST, WithCategory, answered, nearest, ranked_neighbors
+from nearvote.operators.search import MANHATTAN, NEAREST, Distance, WithCategory, answered, nearest, ranked_neighbors
+from nearvote.operators.search.index import check_neighbor_count
 from nearvote.operators.search.partial import nearest_by_known_features
 from nearvote.operators.voting import PREDICTION, majority_vote
 from nearvote.plans.inputs import companies_with_status, distinct_requests, scorable_requests, training_companies
@@ -73,6 +74,7 @@ def class_balanced_vote(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEI
 
 def classify_unlabelled_companies(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """Predict a status for each company that lacks one, from its unscaled features."""
+    check_neighbor_count(k)
     finite = companies_with_status(spark, data_dir).where(all_finite(FUNDING_FEATURES))
     queries = materialize(finite.where("status IS NULL").select("company_id", "name", *FUNDING_FEATURES))
     return classify(COMPANY.examples(finite), queries, COMPANY, k).drop(NEAREST, "votes")
@@ -83,11 +85,12 @@ def mixed_distance_classification(
     data_dir: str,
     k: int = DEFAULT_NEIGHBORS,
     roles: Roles = WIDE_COMPANY,
-    distance: WithCategory = MARKET_DISTANCE,
+    distance: Distance | WithCategory = MARKET_DISTANCE,
 ) -> DataFrame:
     """Classify unlabelled companies by nine scaled amounts and a penalty for being in another market."""
     finite = companies_with_status(spark, data_dir).where(all_finite(roles.features))
-    companies = materialize(finite.select(*roles.columns, distance.column))
+    category = [distance.column] if isinstance(distance, WithCategory) else []
+    companies = materialize(finite.select(*roles.columns, *category))
     is_labelled = F.col(roles.label).isNotNull()
     scaled = fit_scaler(companies.where(is_labelled), roles.features).transform(companies)
     first = F.get(NEAREST, 0)

@@ -18,7 +18,7 @@ from nearvote.operators.voting import NEIGHBORS, PREDICTION
 from nearvote.sources.catalog import MEASURES, SPECIMEN, load
 from nearvote.sources.curves import CurveFiles, read_curve_folder, write_curves
 from nearvote.sources.tables import Output
-from nearvote.workspace import materialize
+from nearvote.workspace import materialize, spread
 
 CHARTED_SPECIES = ("velmora", "tarnissa", "quillosa", "ombrelia")
 
@@ -36,7 +36,7 @@ class SepalPlusPetal(Distance):
 
 
 def _named_and_unnamed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    specimens = load(spark, data_dir, "specimens").where(all_finite(MEASURES))
+    specimens = materialize(spread(load(spark, data_dir, "specimens")).where(all_finite(MEASURES)))
     return specimens.where("species IS NOT NULL"), specimens.where("species IS NULL").drop("species")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from nearvote.classifier import DEFAULT_NEIGHBORS, classify
 from nearvote.functions import vectors
 from nearvote.functions.hashing import is_drawn
-from nearvote.operators import reduction
+from nearvote.operators import prototypes
+from nearvote.operators.condensing import condense
 from nearvote.operators.graphs import spread_labels
 from nearvote.operators.projection import PrincipalAxes
 from nearvote.operators.sampling import IS_TEST, holdout
@@ -119,10 +120,10 @@ def label_spreading(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBO
 def condensed_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark a subset of the labelled vectors that still gives every one of them the same nearest label."""
     labelled, _ = _labelled_and_unlabelled(spark, data_dir)
-    return reduction.condense(labelled, VECTOR, _euclidean_for(labelled))
+    return condense(labelled, VECTOR, _euclidean_for(labelled))
 
 
 def class_prototypes(spark: SparkSession, data_dir: str, per_class: int = 10) -> DataFrame:
     """Learn a few centres per class from the training half, so that classifying needs only a small table."""
     labelled, _ = _labelled_and_unlabelled(spark, data_dir)
-    return reduction.class_prototypes(holdout(labelled, "vector_id").where(~F.col(IS_TEST)), VECTOR, per_class)
+    return prototypes.class_prototypes(holdout(labelled, "vector_id").where(~F.col(IS_TEST)), VECTOR, per_class)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearvote.functions import delimited
@@ -86,13 +86,12 @@ def read_lines(
 ) -> DataFrame:
     """Every line with its `file_name`, `byte_offset` and `RECORD_ID`, its position in that order from 0.
 
-    `prepare` is applied to the lines before they are sorted, so that what it drops is never shuffled.
+    `prepare` is applied to the lines before they are numbered, so that what it drops is never stored or shuffled.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        placed = prepare(spread(spark.read.schema(SCHEMAS["investment_lines"]).parquet(path)))
-    else:
-        placed = _place_text_lines(spark, path, prepare)
-    return with_ordinals(materialize(placed), PLACE, RECORD_ID)
+    if not path.rstrip("/").endswith(".parquet"):
+        return _read_text_lines(spark, path, prepare)
+    lines = spread(spark.read.schema(SCHEMAS["investment_lines"]).parquet(path))
+    return with_ordinals(materialize(prepare(lines)), PLACE, RECORD_ID)
 
 
 def read_fields(spark: SparkSession, path: str) -> DataFrame:
@@ -101,17 +100,32 @@ def read_fields(spark: SparkSession, path: str) -> DataFrame:
     return records.select(RECORD_ID, *PLACE, F.array_size("fields").alias("n_fields"), "fields")
 
 
-def _place_text_lines(spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Spark reads a large file in blocks and gives no offsets, so they are added up from the lines' lengths."""
-    lines = spark.read.text(path, lineSep="\n").select(
+def _read_text_lines(spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Spark reads a large file in blocks, each in order. Where a block starts follows from the sizes of those before.
+
+    Numbering needs no shuffle of the lines. Offsets do, but Spark computes them only if they are used.
+    """
+    scan = spark.read.text(path, lineSep="\n").select(
         files.decoded(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_place_in_block"),
+        F.monotonically_increasing_id().alias("_row"),
         (F.octet_length("value") + 1).alias("_bytes"),
         F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line"),
     )
-    ended = running_totals(materialize(prepare(lines)), ["file_name"], ["_block", "_place_in_block"], _end="_bytes")
-    return ended.withColumn("byte_offset", F.expr("_end - _bytes")).drop("_block", "_place_in_block", "_bytes", "_end")
+    lines, block = materialize(prepare(scan)), ["file_name", "_path", "_block"]
+    sizes = lines.groupBy(*block).agg(*map(F.expr, ["count(*) AS n", "sum(_bytes) AS size", "min(_row) AS row"]))
+    earlier_blocks = Window.partitionBy("_path").orderBy("_block")
+    starts = running_totals(materialize(sizes), [], block, through="n").select(
+        *block,
+        F.expr("through - n - row AS _id_shift"),
+        (F.sum("size").over(earlier_blocks) - F.col("size")).alias("_block_offset"),
+    )
+    earlier_lines = Window.partitionBy(*block).orderBy("_row")
+    offset = F.col("_block_offset") + F.sum("_bytes").over(earlier_lines) - F.col("_bytes")
+    kept = [name for name in lines.columns if not name.startswith("_")]
+    placed = Lookup.of(starts).join(lines, block)
+    return placed.select(*kept, offset.alias("byte_offset"), F.expr("_row + _id_shift").alias(RECORD_ID))
 
 
 @dataclass(frozen=True)

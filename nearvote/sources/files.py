@@ -26,15 +26,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
 def fingerprint(spark: SparkSession, path: str) -> int:
     """A number that changes with the names, sizes or times of the files at `path`. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

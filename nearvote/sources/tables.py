@@ -7,6 +7,7 @@ full commit and of the appended commits after it. One job at a time may write to
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from itertools import takewhile
@@ -19,6 +20,8 @@ from nearvote.operators.ordering import first_rows
 from nearvote.sources import files
 from nearvote.workspace import fresh_folder
 
+log = logging.getLogger(__name__)
+
 FULL, APPENDED = "full", "more"
 
 
@@ -74,6 +77,7 @@ class Table:
         number = max((commit.number for commit in self.commits()), default=0) + 1
         folder = f"{self.path}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{tag}"
         rows.write.options(**self._write_options).parquet(folder)
+        log.info("committed %s", folder)
         self._schema = rows.schema
         return self.read([Commit(number, kind, tag, folder)])
 
@@ -116,7 +120,7 @@ class Output:
     """The folder a job writes its tables to. Without a path, a new one in the shared folder is used."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark, self.path = spark, str(path or fresh_folder(spark))
+        self.spark, self.path = spark, str(path or fresh_folder(spark)).rstrip("/")
         self._tables: dict[str, Table] = {}
 
     def __getitem__(self, name: str) -> Table:

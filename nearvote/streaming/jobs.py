@@ -32,10 +32,13 @@ class LineIngest(StreamJob):
         self._layout, self._records = layout, output["records"]
 
     def process(self, batch, tag):
-        parsed = materialize(self._layout.parse(batch))
-        malformed = parsed.where("reason IS NOT NULL").select(*PLACE, "reason", "bad_field", "line")
-        self.output["quarantine"].append(malformed, tag)
-        self._records.append(parsed.where("reason IS NULL").select(*PLACE, *self._layout.columns), tag)
+        parsed = self._layout.parse(batch).persist()
+        try:
+            malformed = parsed.where("reason IS NOT NULL").select(*PLACE, "reason", "bad_field", "line")
+            self.output["quarantine"].append(malformed, tag)
+            self._records.append(parsed.where("reason IS NULL").select(*PLACE, *self._layout.columns), tag)
+        finally:
+            parsed.unpersist()
 
     def result(self):
         return self._records.read()

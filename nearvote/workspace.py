@@ -70,8 +70,8 @@ def measure(
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a table that is too small to be read by all cores, ahead of slow work on each row."""
-    is_narrow = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    """Share out a table of too few files to keep all cores busy, ahead of slow work on each row."""
+    is_narrow = len(scan.inputFiles()) < scan.sparkSession.sparkContext.defaultParallelism
     return scan.hint("rebalance") if is_narrow else scan
 
 

@@ -10,12 +10,13 @@ from nearvote.functions.columns import utc_date
 from nearvote.functions.hashing import draw
 from nearvote.functions.vectors import is_complete
 from nearvote.operators import metrics, profiles, sampling, voting
-from nearvote.operators.reduction import class_prototypes
+from nearvote.operators.baseline import forest_predictions
+from nearvote.operators.prototypes import class_prototypes
 from nearvote.operators.scaling import MinMaxScaler
 from nearvote.operators.search import nearest
 from nearvote.operators.validation import cross_validate
 from nearvote.roles import Roles
-from nearvote.workspace import small_table
+from nearvote.workspace import measure, small_table
 
 LINE = Roles("id", ["x"], "label")
 
@@ -51,6 +52,13 @@ def test_a_saved_classifier_predicts_the_same(spark, training, tmp_path):
     assert sorted(loaded.predict(queries).collect()) == sorted(model.predict(queries).collect())
 
 
+@pytest.mark.parametrize("classes", [1, 2])
+def test_the_baseline_handles_few_classes_in_a_session_that_has_measured(spark, classes):
+    rows = spark.range(40).selectExpr("id", f"double(id % {classes}) AS x", f"id % {classes} AS label")
+    rows, _ = measure(rows, count=F.count("*"))
+    assert forest_predictions(rows, rows, LINE).where("label = prediction").count() == 40
+
+
 def test_scaling_is_unclipped_and_a_constant_feature_becomes_zero(spark):
     columns = "x double, `odd name` double"
     scaler = MinMaxScaler.fit(small_table(spark, [(10.0, 7.0), (20.0, 7.0), (30.0, 7.0)], columns), ["x", "odd name"])

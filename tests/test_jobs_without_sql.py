@@ -9,29 +9,47 @@ from nearvote.plans import evaluation, peers, preparation, runs, vectors
 from nearvote.sources.catalog import ALL_FUNDING_FEATURES, FUNDING_FEATURES
 from tests import brute_force as brute
 from tests.comparison import STATEMENTS, run_sql
+from tests.odd_tables import write_odd_tables
 
 pytestmark = pytest.mark.usefixtures("scalable_plans")
 
 
+@pytest.fixture(scope="module")
+def odd_data(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(spark, folder)
+    return folder
+
+
+@pytest.fixture(params=["odd_data", "medium_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["odd_data", "small_data"])
+def log_data(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def several_cells(limits):
     limits(cell_bytes=120_000)
 
 
-def test_stratified_folds_are_even_and_repeatable(spark, medium_data):
-    rows = preparation.stratified_folds(spark, medium_data).collect()
-    ids, _, statuses = brute.companies(medium_data, FUNDING_FEATURES)
+def test_stratified_folds_are_even_and_repeatable(spark, data):
+    rows = preparation.stratified_folds(spark, data).collect()
+    ids, _, statuses = brute.companies(data, FUNDING_FEATURES)
     assert sorted((row.company_id, row.status) for row in rows) == sorted(zip(ids, statuses))
     sizes = Counter((row.status, row.fold) for row in rows)
     assert {fold for _, fold in sizes} == set(range(5))
     assert all(np.ptp([sizes[status, fold] for fold in range(5)]) <= 1 for status in set(statuses))
-    assert set(preparation.stratified_folds(spark, medium_data).collect()) == set(rows)
+    assert set(preparation.stratified_folds(spark, data).collect()) == set(rows)
 
 
-def test_approximate_quantiles_are_within_their_rank_error(spark, medium_data):
-    rows = preparation.approx_feature_quantiles(spark, medium_data).collect()
+def test_approximate_quantiles_are_within_their_rank_error(spark, data):
+    rows = preparation.approx_feature_quantiles(spark, data).collect()
     assert len(rows) == 9 * 7
-    companies = brute.read(medium_data, "companies")
+    companies = brute.read(data, "companies")
     for row in rows:
         values = np.array([company[row.feature] for company in companies], float)
         values = np.sort(values[np.isfinite(values)])
@@ -40,13 +58,13 @@ def test_approximate_quantiles_are_within_their_rank_error(spark, medium_data):
         assert np.abs(places - row.percent / 100 * len(values)).min() <= 0.001 * len(values) + 1
 
 
-def test_bootstrap_intervals_agree_with_resampling_the_pairs(spark, small_data):
-    rows = runs.bootstrap_f1_intervals(spark, small_data).collect()
-    report = run_sql(STATEMENTS["run_class_report"], small_data).to_pylist()
+def test_bootstrap_intervals_agree_with_resampling_the_pairs(spark, log_data):
+    rows = runs.bootstrap_f1_intervals(spark, log_data).collect()
+    report = run_sql(STATEMENTS["run_class_report"], log_data).to_pylist()
     exact = {(row["run_id"], row["status"]): row["f1"] for row in report}
     assert {(row.run_id, row.status): row.f1 for row in rows} == pytest.approx(exact)
     pairs = defaultdict(list)
-    for cell in run_sql(STATEMENTS["confusion_matrix"], small_data).to_pylist():
+    for cell in run_sql(STATEMENTS["confusion_matrix"], log_data).to_pylist():
         pairs[cell["run_id"]] += [(cell["status"], cell["guess"])] * cell["n_pairs"]
     random, good = np.random.default_rng(0), 0
     for row in sorted(rows):
@@ -64,8 +82,8 @@ def _holdout_correct(ids, points, labels):
     return (brute.predictions(points[train], ids[train], labels[train], points[~train]) == labels[~train]).sum()
 
 
-def test_forward_selection_matches_brute_force(spark, medium_data):
-    ids, points, statuses = brute.companies(medium_data, ALL_FUNDING_FEATURES)
+def test_forward_selection_matches_brute_force(spark, data):
+    ids, points, statuses = brute.companies(data, ALL_FUNDING_FEATURES)
     points, n_tested = brute.scaled(points, points[brute.trains(ids)]), (~brute.trains(ids)).sum()
     chosen, expected, best = [], [], 0
     while len(chosen) < 9:
@@ -76,14 +94,14 @@ def test_forward_selection_matches_brute_force(spark, medium_data):
             break
         chosen, best = [*chosen, added], scores[added]
         expected.append((len(chosen), ALL_FUNDING_FEATURES[added], best, best / n_tested))
-    assert sorted(map(tuple, evaluation.forward_feature_selection(spark, medium_data).collect())) == expected
+    assert sorted(map(tuple, evaluation.forward_feature_selection(spark, data).collect())) == expected
 
 
-def test_learned_weights_do_at_least_as_well_as_the_simple_choices(spark, medium_data):
-    rows = {row.feature: row for row in evaluation.learned_distance_weights(spark, medium_data).collect()}
+def test_learned_weights_do_at_least_as_well_as_the_simple_choices(spark, data):
+    rows = {row.feature: row for row in evaluation.learned_distance_weights(spark, data).collect()}
     weights = np.array([rows[name].weight for name in FUNDING_FEATURES])
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
-    ids, points, statuses = brute.companies(medium_data, FUNDING_FEATURES)
+    ids, points, statuses = brute.companies(data, FUNDING_FEATURES)
     train = brute.trains(ids)
     points = brute.scaled(points, points[train])
 
@@ -96,9 +114,9 @@ def test_learned_weights_do_at_least_as_well_as_the_simple_choices(spark, medium
     assert {row.test_accuracy for row in rows.values()} == {held_out_accuracy}
 
 
-def test_baseline_is_about_as_accurate_as_the_vote(spark, medium_data):
-    rows = evaluation.learned_baseline_classifier(spark, medium_data).collect()
-    ids, points, statuses = brute.companies(medium_data, FUNDING_FEATURES)
+def test_baseline_is_about_as_accurate_as_the_vote(spark, data):
+    rows = evaluation.learned_baseline_classifier(spark, data).collect()
+    ids, points, statuses = brute.companies(data, FUNDING_FEATURES)
     train = brute.trains(ids)
     assert sorted((row.company_id, row.status) for row in rows) == sorted(zip(ids[~train], statuses[~train]))
     assert {row.prediction for row in rows} <= set(statuses[train])
@@ -106,8 +124,8 @@ def test_baseline_is_about_as_accurate_as_the_vote(spark, medium_data):
     assert sum(row.status == row.prediction for row in rows) >= by_vote - 0.04 * len(rows)
 
 
-def test_mutual_clusters_match_brute_force(spark, medium_data):
-    ids, points, _ = brute.companies(medium_data, FUNDING_FEATURES, labelled=False)
+def test_mutual_clusters_match_brute_force(spark, data):
+    ids, points, _ = brute.companies(data, FUNDING_FEATURES, labelled=False)
     members = defaultdict(list)
     for key, point in zip(ids, brute.scaled(points, points)):
         members[tuple(point)].append(key)
@@ -120,11 +138,11 @@ def test_mutual_clusters_match_brute_force(spark, medium_data):
                 clusters[a] |= absorbed
                 clusters = [clusters[a] if cluster is absorbed else cluster for cluster in clusters]
     expected = [(key, min(cluster), len(cluster)) for keys, cluster in zip(members.values(), clusters) for key in keys]
-    assert sorted(map(tuple, peers.mutual_neighbor_clusters(spark, medium_data).collect())) == sorted(expected)
+    assert sorted(map(tuple, peers.mutual_neighbor_clusters(spark, data).collect())) == sorted(expected)
 
 
-def test_label_spreading_matches_brute_force(spark, medium_data):
-    ids, points, labels = brute.vectors(medium_data)
+def test_label_spreading_matches_brute_force(spark, data):
+    ids, points, labels = brute.vectors(data)
     lists = brute.others(points, ids, 5)
     known = {place: (label, 0) for place, label in enumerate(labels) if label >= 0}
     for round_no in range(1, len(ids)):
@@ -132,7 +150,7 @@ def test_label_spreading_matches_brute_force(spark, medium_data):
         heard = {own: [known[place][0] for place in lists[own] if place in known] for own in waiting}
         known |= {own: (brute.vote(votes), round_no) for own, votes in heard.items() if votes}
     expected = [(key, *known.get(place, (None, None))) for place, key in enumerate(ids)]
-    assert sorted(map(tuple, vectors.label_spreading(spark, medium_data).collect())) == sorted(expected)
+    assert sorted(map(tuple, vectors.label_spreading(spark, data).collect())) == sorted(expected)
 
 
 def _recall(lists, data_dir, k, among_labelled):
@@ -152,29 +170,29 @@ def _recall(lists, data_dir, k, among_labelled):
 @pytest.mark.parametrize(
     "job, k, among_labelled", [(vectors.approx_vector_neighbors, 10, True), (vectors.approx_neighbor_graph, 5, False)]
 )
-def test_approximate_links_reach_their_recall(spark, medium_data, several_cells, job, k, among_labelled):
-    point = dict(zip(*brute.vectors(medium_data)[:2]))
+def test_approximate_links_reach_their_recall(spark, data, several_cells, job, k, among_labelled):
+    point = dict(zip(*brute.vectors(data)[:2]))
     lists = defaultdict(list)
-    for row in sorted(job(spark, medium_data).collect()):
+    for row in sorted(job(spark, data).collect()):
         lists[row.vector_id].append(row.neighbor_id)
         assert row.rank == len(lists[row.vector_id])
         assert row.distance == brute.euclidean(point[row.vector_id], [point[row.neighbor_id]])[0]
-    assert _recall(lists, medium_data, k, among_labelled) >= 0.93
+    assert _recall(lists, data, k, among_labelled) >= 0.93
 
 
-def test_approximate_classification_mostly_agrees_with_the_exact_one(spark, medium_data, several_cells):
-    rows = {row.vector_id: row for row in vectors.approx_vector_classification(spark, medium_data).collect()}
-    assert _recall({key: row.neighbor_ids for key, row in rows.items()}, medium_data, 5, True) >= 0.95
-    ids, points, labels = brute.vectors(medium_data)
+def test_approximate_classification_mostly_agrees_with_the_exact_one(spark, data, several_cells):
+    rows = {row.vector_id: row for row in vectors.approx_vector_classification(spark, data).collect()}
+    assert _recall({key: row.neighbor_ids for key, row in rows.items()}, data, 5, True) >= 0.95
+    ids, points, labels = brute.vectors(data)
     label, known = dict(zip(ids, labels)), labels >= 0
     assert all(row.prediction == brute.vote(map(label.get, row.neighbor_ids)) for row in rows.values())
     exact = brute.predictions(points[known], ids[known], labels[known], points[~known])
     assert np.mean(exact == [rows[key].prediction for key in ids[~known]]) >= 0.95
 
 
-def test_projected_classification_matches_brute_force(spark, medium_data):
-    rows = {row.vector_id: row for row in vectors.projected_vector_classification(spark, medium_data).collect()}
-    ids, points, labels = brute.vectors(medium_data)
+def test_projected_classification_matches_brute_force(spark, data):
+    rows = {row.vector_id: row for row in vectors.projected_vector_classification(spark, data).collect()}
+    ids, points, labels = brute.vectors(data)
     known = labels >= 0
     _, spread, directions = np.linalg.svd(points[known] - points[known].mean(axis=0), full_matrices=False)
     points = points @ directions[:8].T
@@ -184,9 +202,9 @@ def test_projected_classification_matches_brute_force(spark, medium_data):
     assert kept_variance == pytest.approx((spread[:8] ** 2).sum() / (spread**2).sum())
 
 
-def test_condensed_classifier_is_small_and_classifies_alike(spark, medium_data):
-    rows = {row.vector_id: row for row in vectors.condensed_classifier(spark, medium_data).collect()}
-    ids, points, labels = brute.vectors(medium_data)
+def test_condensed_classifier_is_small_and_classifies_alike(spark, data):
+    rows = {row.vector_id: row for row in vectors.condensed_classifier(spark, data).collect()}
+    ids, points, labels = brute.vectors(data)
     ids, points, labels = ids[labels >= 0], points[labels >= 0], labels[labels >= 0]
     assert {key: row.label for key, row in rows.items()} == dict(zip(ids, labels))
     kept = np.array([rows[key].kept for key in ids])
@@ -195,9 +213,9 @@ def test_condensed_classifier_is_small_and_classifies_alike(spark, medium_data):
     assert (brute.predictions(points[kept], ids[kept], labels[kept], points, k=1) == by_all).all()
 
 
-def test_prototypes_count_their_members_and_classify_well(spark, medium_data):
-    rows = sorted(vectors.class_prototypes(spark, medium_data).collect())
-    ids, points, labels = brute.vectors(medium_data)
+def test_prototypes_count_their_members_and_classify_well(spark, data):
+    rows = sorted(vectors.class_prototypes(spark, data).collect())
+    ids, points, labels = brute.vectors(data)
     train, test = (labels >= 0) & brute.trains(ids), (labels >= 0) & ~brute.trains(ids)
     assert {row.label for row in rows} == set(labels[train])
     for label in set(labels[train]):
