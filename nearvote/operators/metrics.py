@@ -1,4 +1,4 @@
-"""Scores of predictions against true labels. All of them derive from one small table of confusion counts."""
+"""Scores of predictions against true labels. Each starts by reducing the rows to a table of counts."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def refuse_unmatched(unmatched: DataFrame, id_column: str) -> None:
     """Raise, naming the lowest id, if there are any `unmatched` rows."""
     ((count, lowest),) = unmatched.agg(F.count("*"), F.min(id_column)).collect()
     if count:
-        raise UnmatchedIdError(f"predictions and true labels fail to pair up {count} times, as at {id_column} {lowest}")
+        raise UnmatchedIdError(f"{count} predictions or labels do not pair up; the first has {id_column} {lowest}")
 
 
 def confusion_counts(rows: DataFrame, label: str, by: Sequence[str] = (), prediction: str = PREDICTION) -> DataFrame:
@@ -126,8 +126,8 @@ def vote_auc(found: DataFrame, label: str) -> DataFrame:
     higher = whole.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     above = F.coalesce(F.sum("negatives").over(higher), F.lit(0))
     steps = histogram.withColumns({"n_negative": total["tested"] - F.sum("positives").over(whole), "above": above})
-    level = F.when(F.col("score") > 0, F.col("negatives")).otherwise(F.col("n_negative") - F.col("above"))
-    wins = F.col("positives") * (F.col("n_negative") - F.col("above") - level / 2)
+    tied = F.when(F.col("score") > 0, F.col("negatives")).otherwise(F.col("n_negative") - F.col("above"))
+    wins = F.col("positives") * (F.col("n_negative") - F.col("above") - tied / 2)
     totals = steps.groupBy(candidate.alias(label)).agg(
         F.sum("positives").alias("n_positive"), F.max("n_negative").alias("n_negative"), F.sum(wins).alias("wins")
     )

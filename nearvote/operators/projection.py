@@ -43,7 +43,11 @@ class PrincipalAxes:
         total = self.variances.sum()
         return float(self.variances[:n_directions].sum() / total) if total else None
 
-    def euclidean(self, variance_share: float = 0.98) -> RotatedEuclidean:
-        """Exact Euclidean distance, searched along the fewest directions that hold `variance_share`."""
-        needed = self.variances.cumsum().searchsorted(variance_share * self.variances.sum()) + 1
+    def euclidean(self, variance_share: float = 0.95, levelled: int = 8) -> RotatedEuclidean:
+        """Exact Euclidean distance, searched along the fewest directions that hold `variance_share`.
+
+        The `levelled` largest variances count alike, or one wild vector would make its direction seem enough.
+        """
+        variances = self.variances.clip(max=self.variances[:levelled][-1] or np.inf)
+        needed = variances.cumsum().searchsorted(variance_share * variances.sum()) + 1
         return RotatedEuclidean(tuple(map(tuple, self.directions[:needed].tolist())))

@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -136,12 +137,14 @@ def _candidates(training: DataFrame, roles: Roles, k: int, distance: Distance, b
 
 
 def _search_tile(probes: pa.Table, points: pa.Table, k: int, distance: Distance, keep: list[str]) -> pa.Table:
+    # With the points in id order, a tie that goes to the earlier point goes to the lower id.
     points = points.sort_by("_id")
     query, point, length = np.empty(0, int), np.empty(0, int), np.empty(0)
     radius = reach = np.full(len(probes), np.inf)
     if len(probes) and len(points):
-        targets, tolerance = _coordinates(probes), probes["_tolerance"].to_numpy()
-        search = TileSearch(_coordinates(points), targets, probes["_radius"].to_numpy(), k, distance)
+        width = len(points[POINT][0].as_py() or [])
+        targets, tolerance = _coordinates(probes, width), probes["_tolerance"].to_numpy()
+        search = TileSearch(_coordinates(points, width), targets, probes["_radius"].to_numpy(), k, distance)
         with np.errstate(all="ignore"):
             query, point, length = search.run(tolerance)
             radius, reach = search.radius, distance.reach(search.radius, targets) / (1 + tolerance)
@@ -153,7 +156,9 @@ def _search_tile(probes: pa.Table, points: pa.Table, k: int, distance: Distance,
     return pa.table({**{name: probes[name] for name in keep}, NEAREST: lists, "_radius": radius, REACH: reach})
 
 
-def _coordinates(rows: pa.Table) -> np.ndarray:
+def _coordinates(rows: pa.Table, width: int) -> np.ndarray:
+    if (pc.list_value_length(rows[POINT]).to_numpy() != width).any():
+        raise ValueError("feature arrays differ in length; filter such rows out before searching")
     matrix = to_matrix(rows[POINT])
     if np.isnan(matrix).any():
         raise ValueError("a feature is null or NaN; filter such rows out before searching")

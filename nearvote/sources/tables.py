@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearvote.operators.ordering import first_rows
 from nearvote.sources import files
@@ -36,10 +37,14 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, **write_options):
         self.spark, self.path = spark, path
         self._write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, **write_options}
-        self._schema = None
+        # Once this object has written it is the table's one writer, and need not look at the folder again.
+        self._schema: StructType | None = None
+        self._commits: list[Commit] | None = None
 
     def commits(self) -> list[Commit]:
         """All finished commits, oldest first. Folders are named `<number>-<kind>-<attempt>-<tag>`."""
+        if self._commits is not None:
+            return self._commits
         commits = []
         for marker in files.glob(self.spark, f"{self.path}/[0-9]*-*-*-*/_SUCCESS"):
             folder = marker.rsplit("/", 1)[0]
@@ -74,12 +79,13 @@ class Table:
         return self.read(current) if current and current[-1].tag == tag else self.replace(build(), tag)
 
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        folder = f"{self.path}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{tag}"
-        rows.write.options(**self._write_options).parquet(folder)
-        log.info("committed %s", folder)
-        self._schema = rows.schema
-        return self.read([Commit(number, kind, tag, folder)])
+        earlier, self._commits = self.commits(), None
+        number = earlier[-1].number + 1 if earlier else 1
+        commit = Commit(number, kind, tag, f"{self.path}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{tag}")
+        rows.write.options(**self._write_options).parquet(commit.folder)
+        log.info("committed %s", commit.folder)
+        self._schema, self._commits = rows.schema, [*earlier, commit]
+        return self.read([commit])
 
 
 class KeyedTable:

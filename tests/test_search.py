@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from nearvote.operators.projection import PrincipalAxes
 from nearvote.operators.search import (
     CHEBYSHEV,
     COSINE,
@@ -114,6 +115,14 @@ def test_parallel_vectors_are_parted_into_cells_and_still_found(spark, limits):
     assert_exact(index.search(rows), rows, rows, 2, cosine)
 
 
+def test_one_wild_vector_does_not_hide_the_other_directions(spark):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(300, 10)) @ np.linalg.qr(random.normal(size=(32, 10)))[0].T
+    vectors[7] = random.normal(size=32) * 1e5
+    rows = small_table(spark, list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    assert len(PrincipalAxes.fit(rows, Roles("id", "vector"), 32).euclidean().directions) in (10, 11)
+
+
 def test_more_neighbors_than_a_cell_holds(spark, limits):
     limits(cell_bytes=10 * ROW_BYTES)
     training, queries = skewed(spark, 60, 5), skewed(spark, 20, 6)
@@ -156,6 +165,9 @@ def test_bad_arguments_and_missing_features_are_refused(spark):
         nearest(rows, rows, ROLES, 0)
     with pytest.raises(PythonException, match="null or NaN"):
         nearest(rows, rows.withColumn("x", F.lit(None).cast("double")), ROLES, 1).collect()
+    short, long = (rows.select("id", F.array(*names).alias("vector")) for names in ("xy", "xyz"))
+    with pytest.raises(PythonException, match="differ in length"):
+        nearest(short, long, Roles("id", "vector"), 1).collect()
 
 
 def test_votes_within_a_radius_count_every_copy(spark, limits):
