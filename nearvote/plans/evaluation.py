@@ -157,7 +157,8 @@ def yearly_backtest(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBO
     """Predict each year's newly funded companies from those funded in earlier years only."""
     dated = training_companies(spark, data_dir, "first_funded").where("first_funded IS NOT NULL")
     own_year = F.year("first_funded")
-    _, *years = sorted(row[0] for row in dated.select(own_year).distinct().collect()) or [None]
+    # The earliest year has nothing to learn from.
+    years = sorted(year for (year,) in dated.select(own_year).distinct().collect())[1:]
     copies = dated.withColumn("year", F.explode(F.lit(years).cast("array<int>"))).where(own_year <= F.col("year"))
     trials = copies.withColumn(IS_TEST, own_year == F.col("year"))
     scaler = GroupScaler.fit(trials.where(~F.col(IS_TEST)), FUNDING_FEATURES, ["year"])

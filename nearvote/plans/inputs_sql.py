@@ -20,7 +20,7 @@ NUMBER = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 
 def statement(*parts: str) -> str:
     """Common table expressions, then the final SELECT."""
-    return "WITH RECURSIVE\n" + ",\n".join(part.strip() for part in parts[:-1]) + "\n" + parts[-1].strip()
+    return "WITH\n" + ",\n".join(part.strip() for part in parts[:-1]) + "\n" + parts[-1].strip()
 
 
 def finite(features: Sequence[str] = FUNDING_FEATURES) -> str:

@@ -34,6 +34,8 @@ class Commit(NamedTuple):
 
 
 class Table:
+    """The table in the folder `path`. A commit's tag names the work it holds, so that a repeat can be told."""
+
     def __init__(self, spark: SparkSession, path: str, **write_options):
         self.spark, self.path = spark, path
         self._write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, **write_options}

@@ -7,12 +7,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nearvote.sources import files
 from nearvote.sources.tables import Output
 
 
 class StreamJob(ABC):
-    """After a stop, Spark runs the unfinished batch again with the same rows and id. Every table that a
-    batch writes to commits under that id and ignores a repeat, which makes the results exactly-once."""
+    """A job that writes each batch's results exactly once.
+
+    After a stop, Spark runs the unfinished batch again with the same rows and id. Every table that a
+    batch writes to commits under that id, and ignores a repeat.
+    """
 
     def __init__(self, output: Output):
         self.output = output
@@ -27,7 +31,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval such as `every="1 minute"`, stop when the input is used up."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self.output.path}/checkpoint")
+        spark, checkpoint = self.output.spark, f"{self.output.path}/checkpoint"
+        # A new checkpoint would count from 0 again, and its batches would be taken for repeats.
+        if not files.glob(spark, f"{checkpoint}/metadata") and files.glob(spark, f"{self.output.path}/*/*-batch0"):
+            raise ValueError(f"{self.output.path} holds a stream's tables without its checkpoint; use a new folder")
+        writer = stream.writeStream.option("checkpointLocation", checkpoint)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.foreachBatch(lambda batch, number: self.process(batch, f"batch{number}")).start()
 

@@ -10,7 +10,7 @@ from nearvote.plans.inputs import training_companies
 from nearvote.plans.registry import JOBS
 from nearvote.sources.catalog import COMPANY, SCHEMAS, load
 from nearvote.sources.tables import Output, Table
-from nearvote.streaming.jobs import DailyAccuracy, OutcomeMatch, RequestScoring
+from nearvote.streaming.jobs import DailyAccuracy, LineIngest, OutcomeMatch, RequestScoring
 from nearvote.streaming.sources import watch
 from nearvote.workspace import small_table
 from tests.brute_force import read
@@ -46,6 +46,13 @@ def test_a_stop_after_any_commit_of_a_batch_loses_and_repeats_nothing(spark, sma
         assert result.count() + Output(spark, str(tmp_path))["quarantine"].read().count() == delivered[name]
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
+    output = Output(spark, str(tmp_path / "out"))
+    output["records"].append(spark.range(1), "batch0")
+    with pytest.raises(ValueError, match="without its checkpoint"):
+        LineIngest(output).start(watch(spark, str(tmp_path), "investment_lines"))
+
+
 def _deliver_half_then_all(job, data_dir, table, folder):
     rows = load(job.output.spark, data_dir, table)
     for delivery in (rows.where("hash(*) > 0"), rows):
