@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,10 @@ INERTIA = 10
 def class_prototypes(training: DataFrame, roles: Roles, per_class: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Up to `per_class` centres for each label: `prototype_no`, `center`, and the `n_members` nearest to it."""
     rows = training.select(roles.id, F.col(roles.label).alias("label"), roles.point().alias("center"))
-    points = materialize(rows.groupBy("label", "center").agg(F.count("*").alias("weight")))
+    # Copies with mixed labels weigh in only for their commonest label, or every class would put a centre on them.
+    is_commonest = F.row_number().over(Window.partitionBy("center").orderBy(F.desc("count"), "label")) == 1
+    weight = F.when(is_commonest, F.col("count")).otherwise(1).alias("weight")
+    points = materialize(rows.groupBy("label", "center").count().select("label", "center", weight))
     centers = _sharpened(_clustered(points, per_class, seed).drop("weight"), points)
 
     as_neighbors = Roles("prototype_no", "center")

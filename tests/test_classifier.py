@@ -152,3 +152,10 @@ def test_a_class_larger_than_a_shard_is_clustered_in_stages(spark, limits):
     centers = class_prototypes(rows, Roles("id", "point", "label"), 2).collect()
     summary = sorted((row.label, round(row.center[0]), row.n_members) for row in centers)
     assert summary == [("lone", 0, 1), ("many", 0, 449), ("many", 100, 450)]
+
+
+def test_copies_with_mixed_labels_get_a_center_of_their_commonest_label(spark):
+    apart = spark.range(400).selectExpr("id", "array(10 + id * 1D) AS point", "if(id < 200, 'few', 'most') AS label")
+    copies = spark.range(400, 2400).selectExpr("id", "array(0D) AS point", "if(id % 3 = 0, 'few', 'most') AS label")
+    centers = class_prototypes(apart.union(copies), Roles("id", "point", "label"), 2).collect()
+    assert [row.label for row in centers if abs(row.center[0]) < 20] == ["most"]
