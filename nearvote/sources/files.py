@@ -6,19 +6,20 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and the path as it knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file under exactly this name, which Spark's writers cannot do."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
         stream.write(text.encode())

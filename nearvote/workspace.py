@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nearvote.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -55,11 +57,29 @@ def write_out(frame: DataFrame) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate. Each such join squares that number, until planning stalls on it.
     """
-    folder = fresh_folder(frame.sparkSession)
+    return _write(frame, fresh_folder(frame.sparkSession))
+
+
+def _write(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+class LoopState:
+    """A `write_out` for a table that a loop keeps rewriting. Each call removes the copy that the last call made."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def __call__(self, frame: DataFrame) -> DataFrame:
+        finished, self._folder = self._folder, fresh_folder(frame.sparkSession)
+        stored = _write(frame, self._folder)
+        if finished:
+            system, location = locate(frame.sparkSession, finished)
+            system.delete(location, True)
+        return stored
+
+
 def measure(
     frame: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
