@@ -38,12 +38,12 @@ class Training:
     max_positives: int = 10_000
     max_unlabelled: int = 30_000
     max_features: int = 1024
-    min_evidence: float = 8.0
+    min_evidence: float = 10.0
     """The least log-likelihood ratio statistic at which a feature counts as commoner in toxic texts."""
 
     steps: int = 400
-    learning_rate: float = 0.3
-    weight_decay: float = 1e-6
+    learning_rate: float = 0.2
+    weight_decay: float = 1e-5
 
 
 class Entries(NamedTuple):
@@ -59,8 +59,9 @@ class Entries(NamedTuple):
         margins = np.bincount(self.rows, self.values * weights[self.columns], self.n_rows) + weights[-1]
         return 0.5 + 0.5 * np.tanh(margins / 2)
 
-    def mean_gradient(self, slopes: np.ndarray, n_features: int) -> np.ndarray:
-        """The gradient of a mean loss, given its slope at each row's margin."""
+    def mean_gradient(self, probabilities: np.ndarray, n_features: int) -> np.ndarray:
+        """The gradient of the mean of the rows' `probabilities`."""
+        slopes = probabilities * (1 - probabilities)
         by_feature = np.bincount(self.columns, self.values * slopes[self.rows], n_features)
         return np.append(by_feature, slopes.sum()) / self.n_rows
 
@@ -86,7 +87,7 @@ class ToxicityModel:
         sizes = [corpus.count() for corpus in corpora]
         if not all(sizes):
             return cls(np.empty(0, np.int64), np.array([_log_odds(prior)]))
-        features = _telling_features(corpora, sizes, prior, training)
+        features = _telling_features(corpora, sizes, training)
         samples = [_sample(*corpus, features) for corpus in zip(corpora, sizes, bounds)]
         return cls(features, minimize_risk(*samples, prior, len(features), training))
 
@@ -102,14 +103,18 @@ class ToxicityModel:
 
 
 def minimize_risk(toxic: Entries, mixed: Entries, prior: float, n_features: int, training: Training) -> np.ndarray:
-    """Adam on the non-negative risk with logistic loss. Features only ever count towards toxicity."""
+    """Adam on the non-negative risk. Features only ever count towards toxicity.
+
+    The loss is the sigmoid one: a text's score if it is clean, and one minus that if it is toxic.
+    """
     weights = np.append(np.zeros(n_features), _log_odds(prior))
     momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, training.steps + 1):
         on_toxic, on_mixed = toxic.probabilities(weights), mixed.probabilities(weights)
-        clean_risk = _loss_as_clean(on_mixed) - prior * _loss_as_clean(on_toxic)
-        gradient = mixed.mean_gradient(on_mixed, n_features) - prior * toxic.mean_gradient(on_toxic, n_features)
-        gradient = gradient + prior * toxic.mean_gradient(on_toxic - 1, n_features) if clean_risk >= 0 else -gradient
+        toxic_share = prior * toxic.mean_gradient(on_toxic, n_features)
+        of_clean_risk = mixed.mean_gradient(on_mixed, n_features) - toxic_share
+        clean_risk = on_mixed.mean() - prior * on_toxic.mean()
+        gradient = of_clean_risk - toxic_share if clean_risk >= 0 else -of_clean_risk
         gradient[:-1] += training.weight_decay * weights[:-1]
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
@@ -119,10 +124,6 @@ def minimize_risk(toxic: Entries, mixed: Entries, prior: float, n_features: int,
     return weights
 
 
-def _loss_as_clean(probabilities: np.ndarray) -> float:
-    return -np.log(np.maximum(1 - probabilities, 1e-16)).mean()
-
-
 def _log_odds(share: float) -> float:
     return float(np.log(max(share, 1e-9) / max(1 - share, 1e-9)))
 
@@ -161,7 +162,7 @@ def _texts_per_feature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield pa.record_batch({"feature": seen, "texts": counts[seen]})
 
 
-def _telling_features(corpora: tuple[DataFrame, ...], sizes: list[int], prior: float, training: Training) -> np.ndarray:
+def _telling_features(corpora: tuple[DataFrame, ...], sizes: list[int], training: Training) -> np.ndarray:
     """The features that are most surely commoner in toxic texts than in unlabelled ones."""
     toxic, mixed = (
         texts_of(corpus).mapInArrow(_texts_per_feature, "feature bigint, texts bigint").groupBy("feature").sum("texts")
