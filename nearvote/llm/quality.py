@@ -20,6 +20,7 @@ SYMBOL = r"[#*$%&|<>]"
 SENTENCE_END = r"[.…。！？।؟]|(?<![!?])[!?](?![!?])"
 MENU_SEPARATOR = r" [|»›>·•/] "
 REPEAT_WINDOW = 3
+START_BITS = 32
 
 # Labels of links and buttons, which mark a line only when they are all of it.
 MENU_LABELS = (
@@ -92,6 +93,7 @@ def clean_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         ).alias("lines"),
     )
     words, lines = F.col("words"), F.col("lines")
+    rows = rows.withColumn("windows", evaluated_once(F.sort_array(let(words, _hashed_windows))))
     worded = F.filter(lines["text"], lambda line: line.rlike(WORD_CHARACTER))
     failed = F.filter(lines, lambda line: line["failure"].isNotNull())
     counts = {
@@ -99,7 +101,7 @@ def clean_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         "word_chars": _total_length(words),
         "n_symbols": F.col("n_symbols"),
         "n_dup_lines": let(worded, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": let(words, _repeated_words),
+        "n_repeat_words": let(words, lambda found: _repeated_words(found, let(F.col("windows"), _suspects))),
         **{f"n_{rule}_lines": _failures(lines, rule) for rule in ("navigation", "boilerplate", "punctuation")},
     }
     measures = F.struct(
@@ -122,20 +124,40 @@ def _failures(lines: Column, rule: str) -> Column:
     return F.size(F.filter(lines, lambda line: line["failure"] == rule))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting brings equal windows together."""
+def _window(words: Column, start: Column) -> Column:
+    return F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+
+
+def _hashed_windows(words: Column) -> Column:
+    """Each window as one integer, its hash above its start. These sort many times faster than the windows."""
+    starts = indexes(F.size(words) - REPEAT_WINDOW + 1)
+    return F.transform(starts, lambda start: F.shiftleft(F.crc32(_window(words, start)), START_BITS) + start)
+
+
+def _suspects(windows: Column) -> Column:
+    """The starts of those sorted `_hashed_windows` that share their hash with a neighbour."""
+    pairs = F.zip_with(
+        windows,
+        F.slice(windows, 2, F.size(windows)),
+        lambda a, b: F.when(F.shiftright(a.bitwiseXOR(b), START_BITS) == 0, F.array(a, b)),
+    )
+    suspects = F.array_distinct(F.flatten(F.array_compact(pairs)))
+    return F.transform(suspects, lambda window: window.bitwiseAND(2**START_BITS - 1).cast("int"))
+
+
+def _repeated_words(words: Column, starts: Column) -> Column:
+    """How many words lie in those windows at `starts` that equal another. Sorting brings equal windows together."""
 
     def window_at(start: Column) -> Column:
-        text = F.concat_ws(" ", *[F.get(words, start + step) for step in range(REPEAT_WINDOW)])
-        return F.struct(F.hash(text).alias("hash"), text.alias("text"), start.alias("start"))
+        return F.struct(_window(words, start).alias("text"), start.alias("start"))
 
     def covered(windows: Column) -> Column:
         def is_repeated(window: Column, place: Column) -> Column:
             before, after = (F.get(windows, place + step)["text"] for step in (-1, 1))
             return (window["text"] == before) | (window["text"] == after)
 
-        starts = F.filter(windows, is_repeated)["start"]
-        places = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1)))
+        repeated = F.filter(windows, is_repeated)["start"]
+        places = F.flatten(F.transform(repeated, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1)))
         return F.size(F.array_distinct(places))
 
-    return let(F.sort_array(F.transform(indexes(F.size(words) - REPEAT_WINDOW + 1), window_at)), covered)
+    return let(F.sort_array(F.transform(starts, window_at)), covered)
