@@ -18,15 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearvote.functions.columns import evaluated_once, let
-from nearvote.llm.arrays import character_slice, characters, indexes
+from nearvote.llm.arrays import indexes
 from nearvote.llm.corpus import WORD_CHARACTER, boxed, document_key
 from nearvote.llm.shuffles import lookup, screen, store
 from nearvote.llm.union_find import find_roots
 
+# Shingles are cut from this encoding, in constant time each. A character beyond U+FFFF counts as two.
+ENCODING, CHARACTER_BYTES = "UTF-16LE", 2
 # Shingles that share one lookup in the aggregation's hash table.
-SHINGLES_PER_ROW = 4
+SHINGLES_PER_ROW = 8
 # About the most lines on either side of a tile, when a bucket's remaining pairs are listed.
 TILE_LINES = 128
+# The 64-bit words of a line's parity bitmap.
+PARITY_WORDS = 16
 # A line's number holds its rarity above this bit, clear of Spark's row numbers.
 RARITY_SHIFT = 56
 
@@ -35,7 +39,7 @@ RARITY_SHIFT = 56
 class MinHash:
     """When two lines count as alike, and how such pairs are looked for."""
 
-    shingle_chars: int = 8
+    shingle_chars: int = 10
     threshold: float = 0.8
     bands: int = 8
     rows_per_band: int = 4
@@ -49,16 +53,19 @@ class MinHash:
         """The chance that two lines of this similarity share a bucket."""
         return 1 - (1 - similarity**self.rows_per_band) ** self.bands
 
-    def shingle_count(self, line: Column) -> Column:
-        """A line shorter than a shingle is its own only shingle."""
-        return F.greatest(F.length(line) - self.shingle_chars + 1, F.lit(1))
+    def last_start(self, encoded: Column) -> Column:
+        """The byte, counted from 1, where a line's last shingle starts. A shorter line is its own only shingle."""
+        return F.greatest(F.length(encoded) - self.shingle_chars * CHARACTER_BYTES + 1, F.lit(1))
 
     def shingle(self, encoded: Column, start: Column) -> Column:
-        return F.xxhash64(character_slice(encoded, start, self.shingle_chars))
+        return F.xxhash64(F.substring(encoded, start, self.shingle_chars * CHARACTER_BYTES))
 
-    def shingle_set(self, line: Column) -> Column:
-        starts = indexes(self.shingle_count(line))
-        return F.array_distinct(let(characters(line), lambda text: F.transform(starts, lambda i: self.shingle(text, i))))
+    def shingles(self, line: str) -> Column:
+        def all_of(encoded: Column) -> Column:
+            starts = F.sequence(F.lit(1), self.last_start(encoded), F.lit(CHARACTER_BYTES))
+            return F.transform(starts, lambda start: self.shingle(encoded, start))
+
+        return let(F.encode(line, ENCODING), all_of)
 
     def buckets(self, shingles: list[str]) -> Column:
         """An aggregate over a line's `shingles` columns: one hash for each band of its signature.
@@ -106,7 +113,7 @@ def _kept_places(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
     to_pivots = members.where("line != pivot").select("line", F.col("pivot").alias("other"))
     roots = find_roots(_verified(to_pivots, texts, minhash))
-    links = _verified(_unsettled_pairs(members, roots), texts, minhash)
+    links = _verified(_unsettled_pairs(members, roots, texts, minhash), texts, minhash)
     roots = find_roots(links.union(roots)).withColumnRenamed("node", "line")
 
     components = lines.join(roots, "line", "left").groupBy(F.coalesce("root", "line"))
@@ -124,14 +131,13 @@ def _signed_lines(occurrences: DataFrame, minhash: MinHash) -> DataFrame:
     )
     # The second grouping includes the first one's keys, so shingles are made and reduced without a shuffle.
     identity = ["high", "low", "copies", "id", "version", "line_no"]
-    encoded = distinct.select("*", "earliest.*").select(
-        *identity, characters(F.col("text")).alias("encoded"), (minhash.shingle_count(F.col("text")) - 1).alias("last")
-    )
+    encoded = distinct.select("*", "earliest.*").select(*identity, F.encode("text", ENCODING).alias("encoded"))
+    encoded = encoded.withColumn("last", minhash.last_start(F.col("encoded")))
     shingles = {
-        f"shingle_{step}": minhash.shingle(F.col("encoded"), F.least(F.col("start") + step, "last"))
+        f"shingle_{step}": minhash.shingle(F.col("encoded"), F.least(F.col("start") + step * CHARACTER_BYTES, "last"))
         for step in range(SHINGLES_PER_ROW)
     }
-    starts = F.explode(F.sequence(F.lit(0), "last", F.lit(SHINGLES_PER_ROW)))
+    starts = F.explode(F.sequence(F.lit(1), "last", F.lit(SHINGLES_PER_ROW * CHARACTER_BYTES)))
     shingled = encoded.withColumn("start", starts).withColumns(shingles)
     signed = shingled.groupBy(*identity).agg(minhash.buckets(list(shingles)).alias("buckets"))
     rarity = 63 - F.floor(F.log2("copies"))
@@ -165,18 +171,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame
     pairs = lookup(pairs, texts, "line", ["other"]).join(
         lookup(pairs, texts.toDF("other", "other_text"), "other", ["line"]), ["line", "other"]
     )
-
-    def jaccard(a: Column, b: Column) -> Column:
-        return let(F.size(F.array_union(a, b)), lambda union: (F.size(a) + F.size(b) - union) / union)
-
-    own, other = (minhash.shingle_set(F.col(name)) for name in ("text", "other_text"))
-    similarity = evaluated_once(let(own, lambda a: let(other, lambda b: jaccard(a, b))))
+    pairs = pairs.select("line", "other", minhash.shingles("text").alias("a"), minhash.shingles("other_text").alias("b"))
+    similarity = evaluated_once(F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b")))
     scored = pairs.select("line", "other", similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= minhash.threshold).drop("similarity")
 
 
-def _unsettled_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of a `line` and an `other` that share a bucket, but neither a component nor a comparison so far.
+def _unsettled_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Pairs of a `line` and an `other` that share a bucket but no component yet, and may be alike.
 
     Each has a stray at one end: a line outside the bucket's largest component. Strays and lines are cut
     into slices, and each pair of slices is a tile with a join key of its own.
@@ -195,13 +197,32 @@ def _unsettled_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
         .where("stray_slices > 0")
     )
     unsettled = store(lookup(rooted, mixed, "bucket", ["line"]))
+    unsettled = unsettled.join(store(_parities(texts.join(unsettled, "line", "left_semi"), minhash)), "line")
 
     def tiled(rows: DataFrame, own: str, opposite: str) -> DataFrame:
         sliced = rows.withColumn(own, F.pmod(F.xxhash64("line"), own))
         return sliced.withColumn(opposite, F.explode(indexes(F.col(opposite))))
 
     strays = tiled(unsettled.where("root != largest"), "stray_slices", "line_slices").drop("largest")
-    others = tiled(unsettled, "line_slices", "stray_slices").withColumnsRenamed({"line": "other", "root": "other_root"})
-    pairs = strays.join(others, ["bucket", "stray_slices", "line_slices"])
-    pairs = pairs.where("other_root = largest OR other_root < root")
-    return pairs.select(F.greatest("line", "other").alias("line"), F.least("line", "other").alias("other"))
+    renamed = {"line": "other", "root": "other_root", "size": "other_size", "parity": "other_parity"}
+    others = tiled(unsettled, "line_slices", "stray_slices").withColumnsRenamed(renamed)
+    flipped = F.expr(" + ".join(f"bit_count(parity[{word}] ^ other_parity[{word}])" for word in range(PARITY_WORDS)))
+    unshared, total = F.greatest(flipped, F.expr("abs(size - other_size)")), F.expr("size + other_size")
+    return (
+        strays.join(others, ["bucket", "stray_slices", "line_slices"])
+        .where("other_root = largest OR other_root < root")
+        .where((total - unshared) / (total + unshared) >= minhash.threshold)
+        .select(F.greatest("line", "other").alias("line"), F.least("line", "other").alias("other"))
+    )
+
+
+def _parities(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each `line` with the `size` of its shingle set, and a `parity` bitmap in which each shingle flips one bit.
+
+    Two bitmaps differ in no more bits than the sets do in shingles, which rules out most pairs without
+    their texts and never a similar one (Sandes, Teodoro and Melo, 2020).
+    """
+    shingles = texts.select("line", F.explode(F.array_distinct(minhash.shingles("text"))).alias("shingle"))
+    flips = shingles.selectExpr("line", f"pmod(shingle >> 6, {PARITY_WORDS}) AS word", "1L << int(shingle & 63) AS bit")
+    words = [F.expr(f"bit_xor(if(word = {word}, bit, 0))") for word in range(PARITY_WORDS)]
+    return flips.groupBy("line").agg(F.count("*").alias("size"), F.array(*words).alias("parity"))
