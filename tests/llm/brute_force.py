@@ -84,11 +84,16 @@ def shingles(line, size):
     return {line[start : start + size] for start in range(max(len(line) - size + 1, 1))}
 
 
+def jaccard(a, b):
+    shared = len(a & b)
+    return shared / (len(a) + len(b) - shared)
+
+
 def without_similar_lines(texts, size, threshold):
     """Each of `texts`, which are in order, with only the first line of each component of similar lines."""
     places = {(row, i): line for row, text in enumerate(texts) for i, line in enumerate(text.split("\n"))}
     sets = {place: shingles(line, size) for place, line in places.items() if words(line)}
-    similar = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold]
+    similar = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= threshold]
     roots = lowest_reachable(places, similar)
     kept = [place for place in places if roots[place] == place]
     return ["\n".join(places[place] for place in kept if place[0] == row) for row in range(len(texts))]
