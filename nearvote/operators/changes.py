@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearvote.operators.joins import SHARD, shard_hot_keys
 from nearvote.operators.ordering import first_rows
 
 
@@ -24,6 +25,7 @@ def join_following(
     """Pairs with the same `key` where the later event follows by more than nothing and at most `within`.
 
     Time is part of the join key, so a busy key's events meet only those of their own and the next period.
+    Where one key and period still has many earlier events, they are salted over several tasks.
     """
     span = within // timedelta(microseconds=1)
     start, end = F.unix_micros(earlier_time), F.unix_micros(later_time)
@@ -32,5 +34,6 @@ def join_following(
         return micros - F.pmod(micros, F.lit(span))
 
     reaching_back = later.withColumn("_period", F.explode(F.array(period(end), period(end) - span)))
-    pairs = earlier.withColumn("_period", period(start)).join(reaching_back, [key, "_period"])
-    return pairs.where((end - start).between(1, span)).drop("_period")
+    keys = [key, "_period"]
+    left, right, _ = shard_hot_keys(earlier.withColumn("_period", period(start)), reaching_back, keys, earlier.columns)
+    return left.join(right, [*keys, SHARD]).where((end - start).between(1, span)).drop("_period", SHARD)

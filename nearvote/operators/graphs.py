@@ -16,7 +16,7 @@ from nearvote.operators.search import EUCLIDEAN, NEAREST, Distance, nearest_othe
 from nearvote.operators.voting import winner
 from nearvote.roles import Roles
 from nearvote.settings import Limits
-from nearvote.workspace import materialize, measure, write_out
+from nearvote.workspace import LoopState, materialize, measure, write_out
 
 # How many per-round results are unioned before they are written out as one.
 UNION_WIDTH = 32
@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     limit = Limits.of(edges.sparkSession).shard_rows
     edges, size = measure(edges.toDF("a", "b"), edges=F.count("*"))
-    merges = []
+    merges, keep_edges, keep_components = [], LoopState(), LoopState()
     while size["edges"] > limit:
         lots = [F.struct(F.xxhash64(end, F.lit(len(merges))).alias("lot"), F.col(end).alias("id")) for end in "ab"]
         lowest_end = F.least(*lots)
@@ -72,12 +72,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("leader_a != leader_b")
             .select(F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b"))
         )
-        edges, size = measure(merged.distinct(), write_out, edges=F.count("*"))
+        edges, size = measure(merged.distinct(), keep_edges, edges=F.count("*"))
 
     components = edges.coalesce(1).mapInArrow(_small_components, edges.toDF("node", "component").schema)
     for leaders in reversed(merges):
         unfolded = leaders.join(components.toDF("leader", "component"), "leader", "left")
-        components = write_out(unfolded.select("node", F.coalesce("component", "leader").alias("component")))
+        components = keep_components(unfolded.select("node", F.coalesce("component", "leader").alias("component")))
     return components
 
 
@@ -103,26 +103,20 @@ def spread_labels(rows: DataFrame, roles: Roles, k: int, distance: Distance = EU
     """
     unlabelled = rows.where(F.col(roles.label).isNull())
     found = nearest_others(rows, Roles(roles.id, roles.features), k, distance, queries=unlabelled)
-    waiting = found.select(roles.id, F.col(f"{NEAREST}.id").alias("_links"))
-    newest = rows.where(F.col(roles.label).isNotNull()).select(roles.id, roles.label)
-    settled = []
-    for round_no in count():
-        settled.append(newest.withColumn("round_no", F.lit(round_no)))
-        if len(settled) == UNION_WIDTH:
-            settled = [materialize(reduce(DataFrame.unionByName, settled).hint("rebalance"))]
-        heard = (
-            waiting.select(roles.id, F.posexplode_outer("_links").alias("_rank", "_link"))
-            .join(newest.toDF("_link", "_label"), "_link", "left")
-            .groupBy(roles.id)
-            .agg(F.sort_array(F.collect_list(F.struct("_rank", "_link", "_label"))).alias("_heard"))
-        )
-        vote = winner(F.array_compact("_heard._label"))["label"]
-        state, seen = measure(
-            heard.select(roles.id, F.col("_heard._link").alias("_links"), vote.alias(roles.label)),
-            write_out,
-            labelled=F.count(roles.label),
-        )
-        waiting = state.where(F.col(roles.label).isNull())
-        newest = state.where(F.col(roles.label).isNotNull()).select(roles.id, roles.label)
-        if not seen["labelled"]:
-            return reduce(DataFrame.unionByName, settled).unionByName(waiting.drop("_links"), allowMissingColumns=True)
+    links = write_out(found.select(roles.id, F.posexplode(f"{NEAREST}.id").alias("_rank", "_link")))
+    given = rows.where(F.col(roles.label).isNotNull()).select(roles.id, roles.label, F.lit(0).alias("round_no"))
+    newest, spread = Lookup.of(given.withColumnRenamed(roles.id, "_link")), []
+    for round_no in count(1):
+        ballots = F.sort_array(F.collect_list(F.struct("_rank", roles.label))).alias("_ballots")
+        heard = newest.join(links, ["_link"])
+        if spread:
+            heard = heard.join(reduce(DataFrame.unionByName, spread), roles.id, "left_anti")
+        vote = winner(F.col("_ballots")[roles.label])["label"].alias(roles.label)
+        fresh = heard.groupBy(F.col(roles.id).alias("_link")).agg(ballots).select("_link", vote)
+        newest = Lookup.of(fresh, write_out)
+        spread.append(newest.frame.toDF(roles.id, roles.label).withColumn("round_no", F.lit(round_no)))
+        if len(spread) == UNION_WIDTH:
+            spread = [write_out(reduce(DataFrame.unionByName, spread).hint("rebalance"))]
+        if not newest.stats["rows"]:
+            reached = reduce(DataFrame.unionByName, spread)
+            return given.unionByName(unlabelled.select(roles.id).join(reached, roles.id, "left"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import MapType, StructType
 
 from nearvote.operators.ordering import with_ordinals
 from nearvote.settings import Limits
-from nearvote.workspace import measure
+from nearvote.workspace import materialize, measure
 
 SHARD = "_shard"
 # A prime below which a key's first shard is numbered, so that all shard numbers fit an int.
@@ -34,9 +34,11 @@ class Lookup:
     stats: dict[str, Any]
 
     @classmethod
-    def of(cls, frame: DataFrame, **aggregates: Column) -> Lookup:
+    def of(
+        cls, frame: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: Column
+    ) -> Lookup:
         size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*frame.columns)))), F.lit(0))
-        return cls(*measure(frame, rows=F.count("*"), bytes=size, **aggregates))
+        return cls(*measure(frame, store, rows=F.count("*"), bytes=size, **aggregates))
 
     @property
     def is_small(self) -> bool:
@@ -118,9 +120,10 @@ def _task_count(spark: SparkSession, n_rows: int) -> int:
 
 
 def repeat_for_each(rows: DataFrame, variants: DataFrame) -> DataFrame:
-    """Each row once per row of `variants`, for results that are defined per row and variant.
+    """A cross join: each row once per row of `variants`, for results that are defined per row and variant.
 
-    The variants are numbered and joined on their number, so they need not fit in memory.
+    Its size is the product of both sides, so use it only where one of them does not grow with the data. The
+    variants are numbered and joined on their number, so the plan shows an equi-join and they need not fit in memory.
     """
     numbered = Lookup.of(with_ordinals(variants, variants.columns, "_variant"))
     numbers = F.sequence(F.lit(0).cast("long"), F.lit(max(numbered.stats["rows"] - 1, 0)))

@@ -2,31 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearvote.functions.hashing import DEFAULT_SEED
 from nearvote.functions.vectors import to_lists, to_matrix
 from nearvote.operators.joins import Lookup
-from nearvote.operators.matrices import sum_over_batches
 from nearvote.operators.search import NEAREST, nearest
 from nearvote.roles import Roles
-from nearvote.settings import Limits
-from nearvote.workspace import materialize
+from nearvote.workspace import LoopState, materialize, measure
 
-CLUSTERING_ROWS = 20_000
 # A shard is summed up by this many times the final number of centres.
 SUMMARY_FACTOR = 10
 LLOYD_STEPS = 20
 
-# Sharpening gives every task all centres, so with more than this many they stay as clustered.
-MOST_SHARPENED_CENTERS = 1000
 SHARPENING_PASSES = 3
 SHARPENING_RATE = 0.6
 # How fast a row's influence falls with its distance from the class border.
@@ -35,14 +27,22 @@ BORDER_FOCUS = 5
 INERTIA = 10
 
 
-def class_prototypes(training: DataFrame, roles: Roles, per_class: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Up to `per_class` centres for each label: `prototype_no`, `center`, and the `n_members` nearest to it."""
+def class_prototypes(
+    training: DataFrame, roles: Roles, per_class: int, seed: int = DEFAULT_SEED, shard_rows: int = 20_000
+) -> DataFrame:
+    """Up to `per_class` centres for each label: `prototype_no`, `center`, and the `n_members` nearest to it.
+
+    A class is clustered `shard_rows` distinct rows at a time. Like the seed, that number shapes the centres.
+    """
     rows = training.select(roles.id, F.col(roles.label).alias("label"), roles.point().alias("center"))
     # Copies with mixed labels weigh in only for their commonest label, or every class would put a centre on them.
     is_commonest = F.row_number().over(Window.partitionBy("center").orderBy(F.desc("count"), "label")) == 1
     weight = F.when(is_commonest, F.col("count")).otherwise(1).alias("weight")
-    points = materialize(rows.groupBy("label", "center").count().select("label", "center", weight))
-    centers = _sharpened(_clustered(points, per_class, seed).drop("weight"), points)
+    distinct = rows.groupBy("label", "center").count().select("label", "center", weight)
+    points, seen = measure(distinct, width=F.max(F.size("center")))
+    centers, keep = _clustered(points, per_class, seed, shard_rows).drop("weight"), LoopState()
+    for _ in range(SHARPENING_PASSES):
+        centers = keep(_sharpened(centers, points, per_class, seen["width"] or 1))
 
     as_neighbors = Roles("prototype_no", "center")
     assigned = nearest(centers, rows, as_neighbors, 1, by=["label"], query_id=roles.id, keep=["label"])
@@ -52,28 +52,30 @@ def class_prototypes(training: DataFrame, roles: Roles, per_class: int, seed: in
     return counted.withColumnRenamed("label", roles.label)
 
 
-def _clustered(points: DataFrame, per_class: int, seed: int) -> DataFrame:
+def _clustered(points: DataFrame, per_class: int, seed: int, shard_rows: int) -> DataFrame:
     """The k-means centres of each class.
 
-    A large class is clustered shard by shard, and the weighted centres are clustered again until one
-    shard is left (Guha, Meyerson, Mishra, Motwani and O'Callaghan, 2003).
+    Every class is summed up shard by shard in weighted centres, and so are these until they fit one shard,
+    which is then clustered (Guha, Meyerson, Mishra, Motwani and O'Callaghan, 2003).
     """
     summary = SUMMARY_FACTOR * per_class
-    shard_rows = max(4 * summary, min(CLUSTERING_ROWS, Limits.of(points.sparkSession).shard_rows))
+    shard_rows = max(4 * summary, shard_rows)
     described = StructType.fromDDL("prototype_no int, center array<double>, weight long")
     schema = StructType([points.schema["label"], *described])
-    is_last = False
-    while not is_last:
-        sizes = Lookup.of(points.groupBy("label").agg(F.count("*").alias("size")), largest=F.max("size"))
-        is_last = (sizes.stats["largest"] or 0) <= shard_rows
-        shards = (
-            sizes.join(points, ["label"])
-            .withColumn("lot", F.xxhash64(*points.columns))
-            .withColumn("shard", F.pmod("lot", F.ceil(F.col("size") / shard_rows)))
-            .groupBy("label", "shard")
-        )
-        points = materialize(shards.applyInArrow(_shard_clusterer(per_class if is_last else summary, seed), schema))
-    return points
+
+    def class_sizes(rows: DataFrame) -> Lookup:
+        return Lookup.of(rows.groupBy("label").agg(F.count("*").alias("size")), largest=F.max("size"))
+
+    def in_shards(sized: DataFrame, n_centers: int) -> DataFrame:
+        dealt = sized.withColumn("lot", F.xxhash64("center", "weight"))
+        shards = dealt.withColumn("shard", F.pmod("lot", F.ceil(F.col("size") / shard_rows))).groupBy("label", "shard")
+        return shards.applyInArrow(_shard_clusterer(n_centers, seed), schema)
+
+    summed = materialize(in_shards(class_sizes(points).join(points, ["label"]), summary))
+    while ((sizes := class_sizes(summed)).stats["largest"] or 0) > shard_rows:
+        sized, fits = sizes.join(summed, ["label"]), F.col("size") <= shard_rows
+        summed = materialize(in_shards(sized.where(~fits), summary).unionByName(sized.where(fits).drop("size")))
+    return materialize(in_shards(sizes.join(summed, ["label"]), per_class))
 
 
 def _shard_clusterer(n_centers: int, seed: int):
@@ -104,34 +106,30 @@ def _k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tupl
     return centers[:, order], mass[order].astype(np.int64)
 
 
-def _sharpened(centers: DataFrame, points: DataFrame) -> DataFrame:
-    """Move the centres so that the nearest one is more often of the right class.
+def _sharpened(centers: DataFrame, points: DataFrame, per_class: int, width: int) -> DataFrame:
+    """Move the centres once, so that the nearest one is more often of the right class.
 
     Rows near a class border pull the nearest centre of their own class and push the nearest of any other
     (generalized learning vector quantization; Sato and Yamada, 1995).
     """
-    table = centers.limit(MOST_SHARPENED_CENTERS + 1).toArrow()
-    classes = table["label"].combine_chunks().dictionary_encode()
-    if len(table) > MOST_SHARPENED_CENTERS or len(classes.dictionary) < 2:
-        return centers
-    positions = to_matrix(table["center"])
-    for _ in range(SHARPENING_PASSES):
-        forces = partial(_forces, positions=positions, classes=classes)
-        totals = sum_over_batches(points, forces, (len(positions) + 1, len(table)))
-        positions = positions + SHARPENING_RATE * totals[1:] / (totals[0] + INERTIA)
-    moved = table.set_column(table.column_names.index("center"), "center", to_lists(positions))
-    return centers.sparkSession.createDataFrame(moved, centers.schema)
-
-
-def _forces(batch: pa.RecordBatch, positions: np.ndarray, classes: pa.DictionaryArray) -> np.ndarray:
-    """Per centre, the total influence of the batch's rows on it, and below that their net pull."""
-    points, rows = to_matrix(batch["center"]), np.arange(len(batch))
-    squares = np.square(points).sum(axis=0)[:, None] - 2 * points.T @ positions + np.square(positions).sum(axis=0)
-    squares = squares.clip(min=np.finfo(float).tiny)
-    is_own = pc.index_in(batch["label"], classes.dictionary).to_numpy()[:, None] == classes.indices.to_numpy()
-    friend, rival = np.where(is_own, squares, np.inf).argmin(axis=1), np.where(is_own, np.inf, squares).argmin(axis=1)
-    error = (squares[rows, friend] - squares[rows, rival]) / (squares[rows, friend] + squares[rows, rival])
-    influence = batch["weight"].to_numpy() / np.cosh(BORDER_FOCUS * error) ** 2
-    pull = np.zeros_like(squares)
-    pull[rows, friend], pull[rows, rival] = influence * (1 - error), -influence * (1 + error)
-    return np.vstack([np.abs(pull).sum(axis=0), points @ pull - pull.sum(axis=0) * positions])
+    numbered, roles = centers.withColumn("id", F.xxhash64("label", "prototype_no")), Roles("id", "center", "label")
+    friends = nearest(numbered, points.withColumn("id", F.xxhash64("center")), roles, 1, by=["label"])
+    friends = materialize(friends.withColumn("friend", F.get(NEAREST, 0)).drop(NEAREST))
+    rival = F.get(F.filter(NEAREST, lambda center: center["label"] != F.col("label")), 0)
+    contested = nearest(numbered, friends, roles, per_class + 1).withColumn("rival", rival).where("rival IS NOT NULL")
+
+    near, far = F.col("friend.distance") ** 2, F.col("rival.distance") ** 2
+    error = F.coalesce(F.try_divide(near - far, near + far), F.lit(0.0))
+    influence = F.col("weight") / F.cosh(BORDER_FOCUS * error) ** 2
+
+    def force(center: str, factor: Column) -> Column:
+        return F.struct(F.col(f"{center}.id").alias("id"), (influence * factor).alias("pull"))
+
+    forces = contested.select("center", F.inline(F.array(force("friend", 1 - error), force("rival", -1 - error))))
+    totals = forces.groupBy("id").agg(
+        (SHARPENING_RATE / (F.sum(F.abs("pull")) + INERTIA)).alias("rate"),
+        F.sum("pull").alias("net"),
+        F.array(*[F.expr(f"sum(pull * center[{axis}])") for axis in range(width)]).alias("towards"),
+    )
+    moved = F.zip_with("center", "towards", lambda at, towards: at + F.col("rate") * (towards - F.col("net") * at))
+    return numbered.join(totals, "id", "left").withColumn("center", F.coalesce(moved, "center")).select(*centers.columns)

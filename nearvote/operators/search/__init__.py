@@ -6,6 +6,7 @@ from nearvote.operators.search.distances import (
     EUCLIDEAN,
     MANHATTAN,
     Distance,
+    OverKnownFeatures,
     RotatedEuclidean,
     WithCategory,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "NEAREST",
     "Distance",
     "NeighborIndex",
+    "OverKnownFeatures",
     "RotatedEuclidean",
     "WithCategory",
     "answered",

@@ -165,10 +165,11 @@ class Cells:
     def _through(self, split: Lookup, rows: DataFrame) -> DataFrame:
         """Walk each row down its cell's cuts, if the cell has any, and add the final slot to its path."""
         value, cut = f"get({POINT}, get(_axis, _slot))", "get(_cut, _slot)"
-        step = {"_slot": F.expr(f"get(_next, _slot) + int({value} > {cut})")}
+        step = {"_slot": F.expr(f"get(_next, _slot) + int(({value} > {cut}) IS TRUE)")}
         if MARGIN in rows.columns:
-            # A cut along a coordinate that is no part of the position keeps nothing at a distance.
-            step[MARGIN] = F.expr(f"least({MARGIN}, if(get(_axis, _slot) >= {self.axes}, 0, abs({value} - {cut})))")
+            # A cut along a coordinate that is unknown, or no part of the position, keeps nothing at a distance.
+            is_open = f"get(_axis, _slot) >= {self.axes} OR ({value} IS NULL AND {cut} < double('inf'))"
+            step[MARGIN] = F.expr(f"least({MARGIN}, if({is_open}, 0, abs({value} - {cut})))")
         walk = split.join(rows, self.keys, "left").withColumn("_slot", F.lit(0))
         for _ in range(split.stats["steps"] or 1):
             walk = walk.withColumns(step)
@@ -195,6 +196,7 @@ def _at_root(rows: DataFrame) -> DataFrame:
 
 
 def _gap_to_box(axes: int, order: float) -> str:
+    """`greatest` passes over nulls, so an unknown coordinate adds nothing to the gap."""
     sides = [f"greatest(_low_{axis} - _at_{axis}, _at_{axis} - _high_{axis}, 0D)" for axis in range(axes)]
     if order == 2:
         return f"sqrt({' + '.join(f'{side} * {side}' for side in sides)})"

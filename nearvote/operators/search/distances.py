@@ -81,6 +81,11 @@ class Minkowski(Distance):
         return widened(radius) - self.offset
 
 
+@dataclass(frozen=True)
+class OverKnownFeatures(Minkowski):
+    """`Minkowski` without the features that are null in the query. One index serves every such pattern."""
+
+
 @dataclass(frozen=True)
 class Cosine(Distance):
     """One minus the cosine of the angle between two vectors. A zero vector has no neighbours.

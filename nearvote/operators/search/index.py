@@ -13,7 +13,8 @@ and so independent that no region can be ruled out.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import warnings
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -28,7 +29,7 @@ from nearvote.functions.columns import unique
 from nearvote.functions.vectors import to_matrix
 from nearvote.operators.ordering import first_rows
 from nearvote.operators.search.cells import CELL, MARGIN, POINT, REACH, Cells
-from nearvote.operators.search.distances import EUCLIDEAN, Distance
+from nearvote.operators.search.distances import EUCLIDEAN, Distance, OverKnownFeatures
 from nearvote.operators.search.tiles import TileSearch
 from nearvote.roles import Roles
 from nearvote.workspace import materialize
@@ -62,6 +63,8 @@ class NeighborIndex:
     ) -> NeighborIndex:
         """Index rows with finite features. A query sees only the rows that equal it in the `by` columns."""
         check_neighbor_count(k)
+        if type(distance).reach is Distance.reach:
+            warnings.warn(f"{type(distance).__name__} has no `reach`, so all pairs will be compared", stacklevel=2)
         return cls(roles, k, distance, Cells.of(_candidates(training, roles, k, distance, by), by, distance))
 
     def extended(self, training: DataFrame) -> tuple[NeighborIndex, DataFrame]:
@@ -75,11 +78,13 @@ class NeighborIndex:
         queries: DataFrame,
         query_id: str | None = None,
         keep: Sequence[str] | None = None,
-        tolerance: float | Column = 0.0,
+        tolerance: float = 0.0,
     ) -> DataFrame:
         """One row per query: its `keep` columns (all by default) and `NEAREST`, empty without training rows.
 
-        With a `tolerance`, the search may return neighbours up to 1 + tolerance times too far away.
+        With a `tolerance`, the search passes over cells, and boxes inside them, that could improve a query's
+        k-th distance by no more than a factor of 1 + tolerance (Arya, Mount, Netanyahu, Silverman and Wu, 1998).
+        The distances that it returns are always true.
         """
         keep, query_id, by = list(keep or queries.columns), query_id or self.roles.id, self.cells.by
         probes = queries.select(
@@ -139,15 +144,18 @@ def _candidates(training: DataFrame, roles: Roles, k: int, distance: Distance, b
 def _search_tile(probes: pa.Table, points: pa.Table, k: int, distance: Distance, keep: list[str]) -> pa.Table:
     # With the points in id order, a tie that goes to the earlier point goes to the lower id.
     points = points.sort_by("_id")
-    query, point, length = np.empty(0, int), np.empty(0, int), np.empty(0)
-    radius = reach = np.full(len(probes), np.inf)
-    if len(probes) and len(points):
-        width = len(points[POINT][0].as_py() or [])
-        targets, tolerance = _coordinates(probes, width), probes["_tolerance"].to_numpy()
-        search = TileSearch(_coordinates(points, width), targets, probes["_radius"].to_numpy(), k, distance)
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    radius, reach = np.full((2, len(probes)), np.inf)
+    for asking, targets, offered, positions in _comparable_parts(probes, points, k, distance):
+        tolerance = probes["_tolerance"].to_numpy()[asking]
+        search = TileSearch(positions, targets, probes["_radius"].to_numpy()[asking], k, distance)
         with np.errstate(all="ignore"):
             query, point, length = search.run(tolerance)
-            radius, reach = search.radius, distance.reach(search.radius, targets) / (1 + tolerance)
+            radius[asking], reach[asking] = search.radius, distance.reach(search.radius, targets) / (1 + tolerance)
+        found.append((asking[query], offered[point], length))
+    query, point, length = map(np.concatenate, zip(*found))
+    by_query = query.argsort(kind="stable")
+    query, point, length = query[by_query], point[by_query], length[by_query]
 
     details = {name[1:]: points[name].take(point) for name in ("_id", "_label") if name in points.column_names}
     neighbors = pa.table({"distance": length, **details})
@@ -156,10 +164,33 @@ def _search_tile(probes: pa.Table, points: pa.Table, k: int, distance: Distance,
     return pa.table({**{name: probes[name] for name in keep}, NEAREST: lists, "_radius": radius, REACH: reach})
 
 
+def _comparable_parts(probes: pa.Table, points: pa.Table, k: int, distance: Distance) -> Iterator[tuple]:
+    """For each pattern of known features: the rows of its probes and their coordinates, then the points' likewise."""
+    if not len(probes) or not len(points):
+        return
+    width = len(points[POINT][0].as_py() or [])
+    targets, positions = _coordinates(probes, width), _coordinates(points, width)
+    is_known = ~np.isnan(targets)
+    if np.isnan(positions).any() or not (is_known.all() or isinstance(distance, OverKnownFeatures)):
+        raise ValueError("a feature is null or NaN; filter such rows out before searching")
+    if is_known.all():
+        yield np.arange(len(probes)), targets, np.arange(len(points)), positions
+        return
+    patterns, pattern_of = np.unique(is_known.T, axis=0, return_inverse=True)
+    for number in np.flatnonzero(patterns.any(axis=1)):
+        axes, asking = patterns[number], np.flatnonzero(pattern_of == number)
+        offered = _first_at_each_position(positions[axes], k)
+        yield asking, targets[axes].take(asking, axis=1), offered, positions[axes].take(offered, axis=1)
+
+
+def _first_at_each_position(positions: np.ndarray, k: int) -> np.ndarray:
+    """Points that differ only in the features left out become equal, and only the first `k` of them can be chosen."""
+    order = np.lexsort(positions)
+    is_surplus = (positions[:, order[k:]] == positions[:, order[:-k]]).all(axis=0)
+    return np.sort(np.append(order[:k], order[k:][~is_surplus]))
+
+
 def _coordinates(rows: pa.Table, width: int) -> np.ndarray:
     if (pc.list_value_length(rows[POINT]).to_numpy() != width).any():
         raise ValueError("feature arrays differ in length; filter such rows out before searching")
-    matrix = to_matrix(rows[POINT])
-    if np.isnan(matrix).any():
-        raise ValueError("a feature is null or NaN; filter such rows out before searching")
-    return matrix
+    return to_matrix(rows[POINT])

@@ -107,6 +107,26 @@ def class_balanced_vote(found: DataFrame, query_id: str, training: DataFrame, la
     return winners.select(query_id, F.col("winner.label").alias(PREDICTION), "winner.votes")
 
 
+def voter_influence(found: DataFrame, label: str, k: int) -> DataFrame:
+    """Per `voter` among `k` neighbours: its `n_votes`, and the predictions that it made right or wrong.
+
+    `found` lists `k + 1` neighbours, so that the next one moves up when a voter is left out.
+    """
+    labels, place = F.col(LABELS), F.col("place")
+
+    def is_right(voting: Column) -> Column:
+        return winner(voting)["label"].eqNullSafe(F.col(label))
+
+    judged = found.withColumn("with_it", is_right(F.slice(labels, 1, k)))
+    votes = judged.select("*", F.posexplode(F.slice(f"{NEAREST}.id", 1, k)).alias("place", "voter"))
+    votes = votes.withColumn("without_it", is_right(F.concat(F.slice(labels, 1, place), F.slice(labels, place + 2, k))))
+    return votes.groupBy("voter").agg(
+        F.count("*").alias("n_votes"),
+        F.expr("count_if(with_it AND NOT without_it) AS n_helped"),
+        F.expr("count_if(without_it AND NOT with_it) AS n_harmed"),
+    )
+
+
 def mean_label() -> Column:
     """The plain mean of the neighbours' numeric labels: regression instead of a vote."""
     return F.try_divide(_added_in_order(F.col(LABELS)), F.size(NEAREST))

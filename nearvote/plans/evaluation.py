@@ -16,12 +16,13 @@ from nearvote.functions.hashing import is_drawn
 from nearvote.functions.numbers import mean_score
 from nearvote.operators import selection
 from nearvote.operators.baseline import forest_predictions
+from nearvote.operators.editing import edit
 from nearvote.operators.metrics import CLASS_METRICS, accuracy, accuracy_by_setting, class_scores, vote_auc
 from nearvote.operators.sampling import FOLD, IS_TEST, hash_folds, holdout
 from nearvote.operators.scaling import GroupScaler, fit_scaler
 from nearvote.operators.search import CHEBYSHEV, EUCLIDEAN, MANHATTAN, NEAREST, NeighborIndex, answered, nearest_others
 from nearvote.operators.validation import ONE_TO_TEN, cross_validate, scale_trials, search_trials
-from nearvote.operators.voting import NEIGHBORS, PREDICTION, majority_vote, votes_by_count
+from nearvote.operators.voting import NEIGHBORS, PREDICTION, majority_vote, voter_influence, votes_by_count
 from nearvote.plans.inputs import training_companies
 from nearvote.sources.catalog import COMPANY, FUNDING_FEATURES, WIDE_COMPANY
 from nearvote.workspace import small_table
@@ -170,3 +171,17 @@ def yearly_backtest(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBO
 def holdout_roc_auc(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """How well vote counts rank each status against the rest, whatever the class sizes."""
     return vote_auc(answered(search_trials(_halves(spark, data_dir), COMPANY, k)), "status")
+
+
+def training_row_influence(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
+    """How often each training company votes on a held-out one, and how many right and wrong answers hang on it."""
+    halves = _halves(spark, data_dir)
+    influence = voter_influence(search_trials(halves, COMPANY, k + 1), "status", k)
+    voters = halves.where(~F.col(IS_TEST)).select("company_id", "status")
+    return voters.join(influence.withColumnRenamed("voter", "company_id"), "company_id", "left").fillna(0)
+
+
+def edited_classifier(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
+    """Remove the companies that their own neighbours outvote, again and again, and list them for review."""
+    companies = training_companies(spark, data_dir)
+    return edit(fit_scaler(companies, FUNDING_FEATURES).transform(companies), COMPANY, k)

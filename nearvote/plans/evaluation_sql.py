@@ -151,3 +151,23 @@ HOLDOUT_ROC_AUC = statement(
     """SELECT status, count(*) FILTER (is_positive) AS n_positive, count(*) FILTER (NOT is_positive) AS n_negative, auc
     FROM scored LEFT JOIN areas USING (status) GROUP BY ALL""",
 )
+
+TRAINING_ROW_INFLUENCE = statement(
+    COMPANIES,
+    HALVES,
+    scaled(),
+    neighbors(6),
+    votes(),
+    """revotes AS (
+        SELECT gone.id, gone.neighbor_id AS company_id, rest.neighbor_label AS guess,
+            count(*) AS n, min(rest.rank) AS best
+        FROM near gone LEFT JOIN near rest ON rest.id = gone.id AND rest.rank != gone.rank
+        WHERE gone.rank <= 5 GROUP BY ALL)""",
+    """outcomes AS (
+        SELECT company_id, prediction = label AS with_it, guess IS NOT DISTINCT FROM label AS without_it
+        FROM revotes JOIN voted USING (id)
+        QUALIFY row_number() OVER (PARTITION BY id, company_id ORDER BY n DESC, best) = 1)""",
+    """SELECT company_id, status, count(with_it) AS n_votes, count(*) FILTER (with_it > without_it) AS n_helped,
+        count(*) FILTER (with_it < without_it) AS n_harmed
+    FROM training LEFT JOIN outcomes USING (company_id) GROUP BY ALL""",
+)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from nearvote.classifier import DEFAULT_NEIGHBORS, Classifier, classify
 from nearvote.functions.numbers import all_finite, euclidean, finite_or_null
 from nearvote.operators import voting
+from nearvote.operators.conformal import p_values
 from nearvote.operators.joins import repeat_for_each
 from nearvote.operators.ordering import with_ordinals
+from nearvote.operators.sampling import IS_TEST, holdout
 from nearvote.operators.scaling import GroupScaler, fit_scaler
 from nearvote.operators.search import MANHATTAN, NEAREST, Distance, WithCategory, answered, nearest, ranked_neighbors
+from nearvote.operators.search.distances import OverKnownFeatures
 from nearvote.operators.search.index import check_neighbor_count
-from nearvote.operators.search.partial import nearest_by_known_features
 from nearvote.operators.voting import PREDICTION, majority_vote
 from nearvote.plans.inputs import companies_with_status, distinct_requests, scorable_requests, training_companies
 from nearvote.roles import Roles
@@ -120,6 +122,14 @@ def nearest_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_neighbors(found, *keep).selectExpr(*keep, "neighbor.id AS company_id", "neighbor.distance")
 
 
+def request_prediction_sets(spark: SparkSession, data_dir: str, error_rate: float = 0.1) -> DataFrame:
+    """The statuses that cannot be ruled out for each request, calibrated on the held-out companies."""
+    halves = holdout(training_companies(spark, data_dir), "company_id")
+    parts = [halves.where(~F.col(IS_TEST)), halves.where(IS_TEST), scorable_requests(spark, data_dir)]
+    judged = p_values(*map(fit_scaler(parts[0], FUNDING_FEATURES).transform, parts), COMPANY, "request_id")
+    return judged.withColumn("in_set", F.col("p_value") > error_rate)
+
+
 def incomplete_request_classification(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """Classify the requests that ordinary scoring rejects, by the features they do have."""
     training = training_companies(spark, data_dir)
@@ -131,9 +141,8 @@ def incomplete_request_classification(spark: SparkSession, data_dir: str, k: int
         .where("n_features > 0")
     )
     keep = ["request_id", "n_features"]
-    found = nearest_by_known_features(
-        scaler.transform(training), scaler.transform(requests), COMPANY, k, query_id="request_id", keep=keep
-    )
+    sides = scaler.transform(training), materialize(scaler.transform(requests))
+    found = nearest(*sides, COMPANY, k, OverKnownFeatures(), query_id="request_id", keep=keep)
     return majority_vote(answered(found)).select(*keep, PREDICTION)
 
 

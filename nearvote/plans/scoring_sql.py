@@ -8,6 +8,7 @@ from nearvote.plans.inputs_sql import (
     UNSCALED,
     euclidean,
     finite,
+    held_out,
     labelled_companies,
     neighbors,
     scaled,
@@ -151,3 +152,26 @@ PAIRS_BY_DISTANCE = statement(*_WATCHLIST, "SELECT * FROM pairs ORDER BY distanc
 WATCHLIST_PAIR_RANKING = statement(
     *_WATCHLIST, "SELECT *, row_number() OVER (ORDER BY distance, watch_id, company_id) AS position FROM pairs"
 )
+
+REQUEST_PREDICTION_SETS = statement(
+    COMPANIES,
+    f"training AS (SELECT *, 0 AS trial FROM examples WHERE NOT {held_out()})",
+    f"""queries AS (
+        SELECT 0 AS trial, id, label, {SIX} FROM examples WHERE {held_out()}
+        UNION SELECT 0, request_id, NULL, {SIX} FROM scoring_requests WHERE {finite()})""",
+    scaled(),
+    f"closest AS (SELECT q.id, q.label, t.status, min({euclidean()}) AS distance FROM q, t GROUP BY ALL)",
+    """scores AS (
+        SELECT a.id, a.label, a.status, coalesce(a.distance / nullif(a.distance + min(b.distance), 0), 0.5) AS score
+        FROM closest a JOIN closest b ON a.id = b.id AND a.label IS NOT DISTINCT FROM b.label AND a.status != b.status
+        GROUP BY a.id, a.label, a.status, a.distance)""",
+    """calibration AS (
+        SELECT coalesce(score, 1) AS score FROM q LEFT JOIN (FROM scores WHERE label = status) USING (id)
+        WHERE q.label IS NOT NULL)""",
+    """judged AS (
+        SELECT id AS request_id, status,
+            (SELECT 1 + count(*) FROM calibration WHERE score >= s.score) / (SELECT 1 + count(*) FROM calibration)
+            AS p_value
+        FROM scores s WHERE label IS NULL)""",
+    "SELECT *, p_value > 0.1 AS in_set FROM judged",
+)

@@ -16,7 +16,6 @@ from nearvote.operators.graphs import spread_labels
 from nearvote.operators.projection import PrincipalAxes
 from nearvote.operators.sampling import IS_TEST, holdout
 from nearvote.operators.search import COSINE, NEAREST, Distance, NeighborIndex, answered, ranked_neighbors
-from nearvote.operators.search.approximate import search_approximately
 from nearvote.operators.search.exact import without_self
 from nearvote.operators.validation import search_trials
 from nearvote.operators.voting import PREDICTION, majority_vote
@@ -25,6 +24,9 @@ from nearvote.sources.catalog import EMBEDDING, EMBEDDING_WIDTH, VECTOR, VECTOR_
 from nearvote.sources.indexes import StoredIndex
 from nearvote.sources.tables import Output
 
+# An approximate search skips what could shorten a query's k-th distance by no more than a factor of 1 + this.
+TOLERANCE = 1.0
+
 
 def _labelled_and_unlabelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = complete_vectors(spark, data_dir)
@@ -56,22 +58,28 @@ def vector_classification(spark: SparkSession, data_dir: str, k: int = DEFAULT_N
     )
 
 
-def approx_vector_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def approx_vector_neighbors(spark: SparkSession, data_dir: str, k: int = 10, tolerance: float = TOLERANCE) -> DataFrame:
     """Near labelled vectors for every unlabelled one, trading a little recall for much less work."""
-    return _as_links(search_approximately(*_index_and_queries(spark, data_dir, k), keep=["vector_id"]))
+    index, queries = _index_and_queries(spark, data_dir, k)
+    return _as_links(index.search(queries, keep=["vector_id"], tolerance=tolerance))
 
 
-def approx_vector_classification(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
+def approx_vector_classification(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Classify the unlabelled vectors by the vote of approximate neighbours."""
-    found = search_approximately(*_index_and_queries(spark, data_dir, k), keep=["vector_id"], recall=0.98)
+    index, queries = _index_and_queries(spark, data_dir, k)
+    found = index.search(queries, keep=["vector_id"], tolerance=tolerance)
     return majority_vote(answered(found)).select("vector_id", PREDICTION, F.col(f"{NEAREST}.id").alias("neighbor_ids"))
 
 
-def approx_neighbor_graph(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
+def approx_neighbor_graph(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Link every vector to near others, approximately."""
     rows = complete_vectors(spark, data_dir)
     index = NeighborIndex.build(rows, replace(VECTOR, label=None), k + 1, _euclidean_for(rows))
-    return _as_links(without_self(search_approximately(index, rows, keep=["vector_id"]), "vector_id", k))
+    return _as_links(without_self(index.search(rows, keep=["vector_id"], tolerance=tolerance), "vector_id", k))
 
 
 def neighbor_index_build(

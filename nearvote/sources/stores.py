@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearvote.operators.search import NEAREST, nearest
+from nearvote.operators.joins import Lookup
+from nearvote.operators.search import NEAREST, answered, nearest
 from nearvote.operators.voting import PREDICTION, majority_vote
 from nearvote.roles import Roles
 from nearvote.sources.catalog import FUNDING_FEATURES, UPDATE_ORDER
 from nearvote.sources.tables import KeyedTable, Table
-from nearvote.workspace import measure
+from nearvote.workspace import materialize, measure
 
 RECORD_COLUMNS = ["company_id", "name", *FUNDING_FEATURES, "status"]
 
@@ -34,31 +35,66 @@ class CompanyStore:
 
 
 class PredictionStore:
-    """Each query's features, `prediction` and ranked `neighbor_ids`, from unscaled features."""
+    """Each query's features, `prediction` and ranked `neighbor_ids`, from unscaled features.
+
+    The examples that the answers rest on are kept beside them, so that a refresh can tell what has changed.
+    """
 
     def __init__(self, table: Table, roles: Roles, query_id: str, k: int):
         self._table, self._roles, self._query_id, self._k = table, roles, query_id, k
         self._answers = KeyedTable(table, [query_id], ["revision"])
+        self._examples = Table(table.spark, f"{table.path}/examples")
 
     def write(self, records: DataFrame, queries: DataFrame) -> DataFrame:
         """Replace the content with the answers that the usable `records` give."""
-        return self._table.replace(self._answer(records, queries, revision=0))
+        examples = self._remember(records)
+        return self._table.replace(self._answer(examples, queries), self._tag())
 
     def refresh(self, records: DataFrame) -> int:
-        """Answer the stored queries from new `records`, upsert the answers that differ, and count them."""
-        stored, revision = self.read(), len(self._table.commits())
-        answer = F.struct(PREDICTION, "neighbor_ids")
-        queries = stored.select(self._query_id, *self._roles.feature_columns, answer.alias("_stored"))
-        differing = self._answer(records, queries, revision).where(answer != F.col("_stored"))
+        """Answer the queries that new `records` can affect again, upsert the answers that differ, and count them."""
+        earlier = self._answered_from()
+        examples, stored = self._remember(records), self.read()
+        answer = F.struct(PREDICTION, "neighbor_ids", "radius")
+        affected = materialize(self._affected(stored, earlier, examples))
+        queries = affected.select(self._query_id, *self._roles.feature_columns, answer.alias("_stored"))
+        differing = self._answer(examples, queries).where(answer != F.col("_stored"))
         changed, seen = measure(differing.select(*stored.columns), rows=F.count("*"))
         if seen["rows"]:
-            self._answers.merge(changed, f"revision{revision}")
+            self._answers.merge(changed, self._tag())
         return seen["rows"]
 
     def read(self) -> DataFrame:
         return self._answers.read()
 
-    def _answer(self, records: DataFrame, queries: DataFrame, revision: int) -> DataFrame:
-        found = nearest(self._roles.examples(records), queries, self._roles, self._k, query_id=self._query_id)
-        details = [F.col(f"{NEAREST}.id").alias("neighbor_ids"), F.lit(revision).alias("revision")]
-        return majority_vote(found).select(*queries.columns, PREDICTION, *details)
+    def _tag(self) -> str:
+        return f"revision{len(self._table.commits())}"
+
+    def _remember(self, records: DataFrame) -> DataFrame:
+        """Store the examples ahead of the answers that will carry the same tag."""
+        return self._examples.replace(self._roles.examples(records), self._tag())
+
+    def _answered_from(self) -> DataFrame:
+        """The examples behind the last stored answers, also if a later refresh was stopped or changed nothing."""
+        tags = {commit.tag for commit in self._table.commits()}
+        return self._examples.read([commit for commit in self._examples.commits() if commit.tag in tags][-1:])
+
+    def _affected(self, stored: DataFrame, earlier: DataFrame, examples: DataFrame) -> DataFrame:
+        """The stored queries that lost a neighbour, or that have a new example that outranks their k-th."""
+        roles, query_id = self._roles, self._query_id
+        gone = Lookup.of(earlier.join(examples, roles.columns, "left_anti").select(F.col(roles.id).alias("_neighbor")))
+        bereft = gone.join(stored.select(query_id, F.explode("neighbor_ids").alias("_neighbor")), ["_neighbor"])
+        added = examples.join(earlier, roles.columns, "left_anti")
+        closest = answered(nearest(added, stored, roles, 1, query_id=query_id))
+        newcomer = F.struct(F.get(f"{NEAREST}.distance", 0), F.get(f"{NEAREST}.id", 0))
+        approached = closest.where(newcomer <= F.struct("radius", F.get("neighbor_ids", self._k - 1)))
+        return stored.join(bereft.select(query_id).union(approached.select(query_id)), query_id, "left_semi")
+
+    def _answer(self, examples: DataFrame, queries: DataFrame) -> DataFrame:
+        found = nearest(examples, queries, self._roles, self._k, query_id=self._query_id)
+        return majority_vote(found).select(
+            *queries.columns,
+            PREDICTION,
+            F.col(f"{NEAREST}.id").alias("neighbor_ids"),
+            F.coalesce(F.get(f"{NEAREST}.distance", self._k - 1), F.lit(float("inf"))).alias("radius"),
+            F.lit(len(self._table.commits())).alias("revision"),
+        )

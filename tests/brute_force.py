@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -35,8 +36,25 @@ def predictions(points, ids, labels, queries, k=5):
     return np.array([vote(labels[ranked(euclidean(query, points), ids, k)]) for query in queries])
 
 
+def draws(purpose, ids):
+    return np.array([int(hashlib.md5(f"{purpose}:42:{value}".encode()).hexdigest()[:8], 16) for value in ids])
+
+
 def trains(ids):
-    return np.array([hashlib.md5(f"split:42:{value}".encode()).hexdigest()[0] < "8" for value in ids])
+    return draws("split", ids) < 2**31
+
+
+def cross_validation(ids, points, labels, k):
+    """Each class's mean precision, recall and F1 over those of five folds that test it."""
+    scores = defaultdict(list)
+    for test in (draws("fold", ids) % 5 == fold for fold in range(5)):
+        seen = scaled(points, points[~test])
+        truth, guess = labels[test], predictions(seen[~test], ids[~test], labels[~test], seen[test], k)
+        for label in set(truth):
+            is_true, is_guessed = truth == label, guess == label
+            hits, support, guessed = (is_true & is_guessed).sum(), is_true.sum(), is_guessed.sum()
+            scores[label].append((hits / max(guessed, 1), hits / support, 2 * hits / (support + guessed)))
+    return {label: np.mean(values, axis=0) for label, values in scores.items()}
 
 
 def scaled(points, training):

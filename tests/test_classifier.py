@@ -145,11 +145,10 @@ def test_dates_are_utc_in_any_session_time_zone(spark):
     assert dates == ["1969-12-31", "1970-01-01", "1970-01-01"]
 
 
-def test_a_class_larger_than_a_shard_is_clustered_in_stages(spark, limits):
-    limits(shard_rows=100)
+def test_a_class_larger_than_a_shard_is_clustered_in_stages(spark):
     columns = ["id", "array(id % 2 * 100 + id / 1000) AS point", "if(id = 0, 'lone', 'many') AS label"]
     rows = spark.range(900).selectExpr(*columns)
-    centers = class_prototypes(rows, Roles("id", "point", "label"), 2).collect()
+    centers = class_prototypes(rows, Roles("id", "point", "label"), 2, shard_rows=100).collect()
     summary = sorted((row.label, round(row.center[0]), row.n_members) for row in centers)
     assert summary == [("lone", 0, 1), ("many", 0, 449), ("many", 100, 450)]
 

@@ -153,6 +153,21 @@ def test_label_spreading_matches_brute_force(spark, data):
     assert sorted(map(tuple, vectors.label_spreading(spark, data).collect())) == sorted(expected)
 
 
+def test_editing_matches_brute_force(spark, data):
+    ids, points, statuses = brute.companies(data, FUNDING_FEATURES)
+    points, left, verdicts = brute.scaled(points, points), np.arange(len(ids)), {}
+    for round_no in range(1, len(ids)):
+        for own, places in zip(left, brute.others(points[left], ids[left], 5)):
+            votes = list(statuses[left[places]])
+            if votes.count(brute.vote(votes)) > votes.count(statuses[own]):
+                verdicts[own] = (round_no, brute.vote(votes))
+        if verdicts.keys().isdisjoint(left):
+            break
+        left = np.setdiff1d(left, list(verdicts))
+    expected = [(key, statuses[own], *verdicts.get(own, (None, None))) for own, key in enumerate(ids)]
+    assert sorted(map(tuple, evaluation.edited_classifier(spark, data).collect())) == sorted(expected)
+
+
 def _recall(lists, data_dir, k, among_labelled):
     """Check that each list holds `k` allowed vectors in true order, and return the share that are truly nearest."""
     ids, points, labels = brute.vectors(data_dir)
