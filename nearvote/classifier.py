@@ -68,6 +68,7 @@ class Classifier:
         StoredIndex.save(self.index, path, bounds=self.scaler.bounds)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Classifier:
-        stored = StoredIndex.open(spark, path)
+    def load(cls, spark: SparkSession, path: str, distance: Distance | None = None) -> Classifier:
+        """Reopen a stored classifier. One that was fitted with a distance of the caller's own needs it again."""
+        stored = StoredIndex.open(spark, path, distance)
         return cls(MinMaxScaler(stored.notes["bounds"]), stored.index)

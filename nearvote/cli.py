@@ -6,19 +6,24 @@ import argparse
 import ast
 import inspect
 import logging
+import pkgutil
 from collections.abc import Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
 from nearvote.experiment import Experiment, Settings
+from nearvote.operators.search import CHEBYSHEV, COSINE, EUCLIDEAN, MANHATTAN, Distance
+from nearvote.operators.validation import FOLD_SCHEMES
 from nearvote.plans.registry import JOBS
+from nearvote.roles import Roles
 from nearvote.session import build_session
 from nearvote.sources.curves import CurveFiles, read_curve_folder
 from nearvote.sources.export import INVESTMENTS, Export, Layout, refuse_malformed
 from nearvote.sources.tables import Output
 
 SHOWN_ROWS = 100
+DISTANCES = {"euclidean": EUCLIDEAN, "manhattan": MANHATTAN, "chebyshev": CHEBYSHEV, "cosine": COSINE}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -35,11 +40,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _experiment(arguments: argparse.Namespace) -> DataFrame:
-    """Evaluate the classifier on an export: a hold-out split, then a cross-validated sweep."""
+    """Evaluate the classifier on an export or a table: a hold-out split, then a cross-validated sweep."""
     settings = Settings(**{field.name: getattr(arguments, field.name) for field in fields(Settings)})
-    layout = _layout(arguments)
-    scores = Experiment(build_session(), arguments.input, arguments.output, settings, layout).run()
-    return scores.orderBy("stage", "neighbors", layout.label)
+    layout = _roles(arguments) or _layout(arguments)
+    experiment = Experiment(build_session(), arguments.input, arguments.output, settings, layout)
+    return experiment.run().orderBy("stage", "neighbors", experiment.roles.label)
 
 
 def _load(arguments: argparse.Namespace) -> DataFrame:
@@ -90,6 +95,21 @@ def _layout(arguments: argparse.Namespace) -> Layout:
     return Layout(numbers, texts={"label": arguments.label_field}, label="label")
 
 
+def _roles(arguments: argparse.Namespace) -> Roles | None:
+    names = (arguments.id_column, arguments.feature_columns, arguments.label_column)
+    if any(names) and not all(names):
+        raise ValueError("give all of --id-column, --feature-columns and --label-column, or none")
+    return Roles(*names) if all(names) else None
+
+
+def _distance(name: str) -> Distance:
+    try:
+        distance = DISTANCES.get(name) or pkgutil.resolve_name(name)
+    except (ImportError, AttributeError, ValueError):
+        raise argparse.ArgumentTypeError(f"{name!r} is neither one of {', '.join(DISTANCES)} nor importable") from None
+    return distance() if isinstance(distance, type) else distance
+
+
 def _option(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:
@@ -118,7 +138,13 @@ def _parser() -> argparse.ArgumentParser:
         other.add_argument("--label-field", type=int, metavar="N")
         return added
 
-    option = export_command(_experiment).add_argument
+    experiment = export_command(_experiment)
+    option = experiment.add_argument_group("for a Parquet table of typed rows as the input").add_argument
+    option("--id-column", metavar="NAME")
+    option("--feature-columns", nargs="+", metavar="NAME")
+    option("--label-column", metavar="NAME")
+
+    option = experiment.add_argument
     option("--sample-fraction", type=float, default=Settings.sample_fraction, help="the share of records to use")
     option("--train-share", type=float, default=Settings.train_share, help="the hold-out split's training share")
     option("--holdout-neighbors", type=int, default=Settings.holdout_neighbors, metavar="K")
@@ -126,6 +152,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--folds", type=int, default=Settings.folds)
     option("--metrics", nargs="+", default=Settings.metrics, metavar="NAME", help="the metrics that get a chart file")
     option("--seed", type=int, default=Settings.seed)
+    option("--distance", type=_distance, default=EUCLIDEAN, help=f"{', '.join(DISTANCES)}, or your own as MODULE:NAME")
+    option("--fold-scheme", choices=FOLD_SCHEMES, default=Settings.fold_scheme)
+    option("--scaled-metrics", nargs="*", default=Settings.scaled_metrics, help="the others are swept on raw features")
+    option("--f1-undefined", type=float, default=Settings.f1_undefined, help="F1 without a true positive, such as nan")
+    option("--store-classifier", action="store_true", help="keep the hold-out classifier, and predict from that copy")
 
     export_command(_load)
     command(_curves, "a folder of .txt score files, with a subfolder per experiment")

@@ -36,17 +36,30 @@ def check_metrics(names: Sequence[str]) -> None:
 
 
 def align_predictions(predictions: DataFrame, truth: DataFrame, id_column: str) -> DataFrame:
-    """Pair each prediction with its true label. Raises unless every id occurs exactly once on each side."""
-    predicted = predictions.select(id_column, F.lit(1).alias("side"))
-    ids = predicted.unionByName(truth.select(id_column, F.lit(-1).alias("side")))
-    unmatched = ids.groupBy(id_column).agg(((F.count("*") != 2) | (F.sum("side") != 0)).alias("odd")).where("odd")
-    refuse_unmatched(unmatched, id_column)
-    return predictions.join(truth, id_column)
+    """Pair each prediction with its true label. Raises unless every id occurs exactly once on each side.
+
+    One grouping both pairs and checks the rows.
+    """
+    both = predictions.withColumn("_side", F.lit(1)).unionByName(
+        truth.withColumn("_side", F.lit(-1)), allowMissingColumns=True
+    )
+    values = [F.first(name, ignorenulls=True).alias(name) for name in both.drop(id_column, "_side").columns]
+    is_unmatched = (F.count("*") != 2) | (F.sum("_side") != 0)
+    pairs, unmatched = measure(
+        both.groupBy(id_column).agg(*values, is_unmatched.alias("_is_unmatched")),
+        count=F.count_if("_is_unmatched"),
+        lowest=F.min(F.when(F.col("_is_unmatched"), F.col(id_column))),
+    )
+    _refuse(id_column, **unmatched)
+    return pairs.drop("_is_unmatched")
 
 
 def refuse_unmatched(unmatched: DataFrame, id_column: str) -> None:
     """Raise, naming the lowest id, if there are any `unmatched` rows."""
-    ((count, lowest),) = unmatched.agg(F.count("*"), F.min(id_column)).collect()
+    _refuse(id_column, *unmatched.agg(F.count("*"), F.min(id_column)).first())
+
+
+def _refuse(id_column: str, count: int, lowest: object) -> None:
     if count:
         raise UnmatchedIdError(f"{count} predictions or labels do not pair up; the first has {id_column} {lowest}")
 
@@ -80,9 +93,10 @@ def class_scores(
     return counts.withColumns({"precision": ratio("tp", "predicted"), "recall": ratio("tp", "support"), "f1": f1})
 
 
-def class_report(rows: DataFrame, label: str, prediction: str = PREDICTION) -> DataFrame:
+def class_report(rows: DataFrame, label: str, prediction: str = PREDICTION, f1_undefined: float = 0.0) -> DataFrame:
     """`class_scores` of all rows together, with their overall `accuracy` beside each class."""
-    scores, total = measure(class_scores(rows, label, (), prediction), accuracy=ratio(F.sum("tp"), F.sum("support")))
+    scores = class_scores(rows, label, (), prediction, f1_undefined)
+    scores, total = measure(scores, accuracy=ratio(F.sum("tp"), F.sum("support")))
     return scores.withColumn("accuracy", F.lit(total["accuracy"]))
 
 

@@ -7,6 +7,7 @@ nearest are the first k of a longer list.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from nearvote.operators.search import EUCLIDEAN, NEAREST, Distance, answered, ne
 from nearvote.operators.search.index import check_neighbor_count
 from nearvote.operators.voting import NEIGHBORS, majority_vote, votes_by_count
 from nearvote.roles import Roles
-from nearvote.workspace import materialize
+from nearvote.workspace import materialize, small_table
 
 ONE_TO_TEN = tuple(range(1, 11))
+FOLD_SCHEMES = ("hash", "id_range")
 
 
 def scale_trials(trials: DataFrame, roles: Roles, by: Sequence[str] = (), scale: bool | Column = True) -> DataFrame:
@@ -117,7 +119,13 @@ def cross_validate(
     return fold_means(fold_scores(examples, roles, counts, folds, **options), roles.label, [NEIGHBORS], metrics)
 
 
-def metric_curves(sweep: DataFrame, label: str, classes: Sequence, metrics: Sequence[str] = CLASS_METRICS) -> DataFrame:
-    """The result of `cross_validate` as chart series: a row per metric and neighbour count, a column per class."""
-    values = stacked(sweep, [NEIGHBORS, label], metrics)
+def metric_curves(
+    sweep: DataFrame, label: str, classes: Sequence, counts: Sequence[int], metrics: Sequence[str] = CLASS_METRICS
+) -> DataFrame:
+    """The result of `cross_validate` with a row per metric and neighbour count, and a column per one of `classes`.
+
+    A class that no fold tests has nulls, even if no class is tested at all.
+    """
+    grid = small_table(sweep.sparkSession, list(product(metrics, counts)), f"metric string, {NEIGHBORS} int")
+    values = stacked(sweep, [NEIGHBORS, label], metrics).unionByName(grid, allowMissingColumns=True)
     return values.groupBy("metric", NEIGHBORS).pivot(label, list(classes)).agg(F.max("value"))

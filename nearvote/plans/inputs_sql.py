@@ -125,6 +125,24 @@ HALVES = trials("[0]", held_out())
 FOLDS = trials("[0, 1, 2, 3, 4]", f"{draw('fold')} % 5 = trial")
 
 
+def full_run(label: str, features: Sequence[str] = FUNDING_FEATURES, distance: str = euclidean()) -> list[str]:
+    """The rest of a statement, from `examples` to the hold-out scores and the five-fold sweep."""
+    return [
+        trials("[-1, 0, 1, 2, 3, 4]", f"CASE trial WHEN -1 THEN {held_out()} ELSE {draw('fold')} % 5 = trial END"),
+        scaled(features),
+        neighbors(10, distance),
+        votes(1, 10),
+        SCORES,
+        "staged AS (SELECT *, if(trial = -1, 'holdout', 'sweep') AS stage FROM scores WHERE trial >= 0 OR k = 5)",
+        """overall AS (
+            SELECT stage, k, avg(accuracy) AS accuracy FROM (SELECT DISTINCT stage, k, trial, accuracy FROM staged)
+            GROUP BY ALL)""",
+        f"""SELECT stage, k AS neighbors, label AS {label}, count(*)::INT AS n_sets, avg(precision) AS precision,
+            avg(recall) AS recall, avg(f1) AS f1, max(overall.accuracy) AS accuracy
+        FROM staged JOIN overall USING (stage, k) GROUP BY ALL""",
+    ]
+
+
 def labelled_companies(features: Sequence[str] = FUNDING_FEATURES, also: str = "true") -> str:
     return f"""
         examples AS (

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearvote.experiment import Experiment
+from nearvote.experiment import Experiment, Settings
 from nearvote.functions.columns import each_of
 from nearvote.operators.metrics import class_scores, stacked
 from nearvote.operators.sampling import FOLD, range_folds
 from nearvote.operators.validation import ONE_TO_TEN, fold_means, search_trials
 from nearvote.operators.voting import NEIGHBORS, votes_by_count
 from nearvote.plans.inputs import export_path
-from nearvote.sources.export import INVESTMENTS, RECORD_ID, Export, read_fields, refuse_malformed
+from nearvote.sources.export import INVESTMENTS, Export, read_fields, refuse_malformed
+from nearvote.sources.lines import RECORD_ID
 from nearvote.sources.tables import Output
+from nearvote.workspace import side_by_side
 
 
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +35,7 @@ def investments_validation(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """List and store the lines that cannot be loaded. With `strict`, any such line is an error."""
-    malformed = Output(spark, output)["quarantine"].replace(Export.read(spark, export_path(data_dir)).malformed())
+    malformed = Output(spark, output)["quarantine"].replace(Export.scan(spark, export_path(data_dir)).malformed())
     if strict:
         refuse_malformed(malformed)
     return malformed
@@ -53,6 +56,19 @@ def investments_full_run(spark: SparkSession, data_dir: str, output: str | None
     return Experiment(spark, export_path(data_dir), output).run()
 
 
+def investments_sampled_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, percent: int = 1
+) -> DataFrame:
+    """The full run on the whole export and on a sample of it, side by side, each in a subfolder of its own."""
+    folder = Output(spark, output).path
+
+    def run(share: int) -> DataFrame:
+        experiment = Experiment(spark, export_path(data_dir), f"{folder}/{share}_percent", Settings(share / 100))
+        return experiment.run().select(F.lit(share).alias("percent"), "*")
+
+    return reduce(DataFrame.union, side_by_side(spark, *[partial(run, share) for share in {100, percent}]))
+
+
 def investments_range_fold_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sweep under legacy rules: folds by line range, scaling for recall only, and undefined F1 left as NaN."""
     experiment = Experiment(spark, export_path(data_dir), output)

@@ -7,7 +7,7 @@ from nearvote.plans.inputs_sql import (
     SCORES,
     SIX,
     draw,
-    held_out,
+    full_run,
     neighbors,
     scaled,
     statement,
@@ -42,20 +42,14 @@ INVESTMENTS_HOLDOUT_REPORT = statement(
     *_HOLDOUT, SCORES, "SELECT label AS status, support, predicted, tp, precision, recall, f1, accuracy FROM scores"
 )
 
-INVESTMENTS_FULL_RUN = statement(
-    EXPORT,
-    trials("[-1, 0, 1, 2, 3, 4]", f"CASE trial WHEN -1 THEN {held_out()} ELSE {draw('fold')} % 5 = trial END"),
-    scaled(),
-    neighbors(10),
-    votes(1, 10),
-    SCORES,
-    "staged AS (SELECT *, if(trial = -1, 'holdout', 'sweep') AS stage FROM scores WHERE trial >= 0 OR k = 5)",
-    """overall AS (
-        SELECT stage, k, avg(accuracy) AS accuracy FROM (SELECT DISTINCT stage, k, trial, accuracy FROM staged)
-        GROUP BY ALL)""",
-    """SELECT stage, k AS neighbors, label AS status, count(*)::INT AS n_sets, avg(precision) AS precision,
-        avg(recall) AS recall, avg(f1) AS f1, max(overall.accuracy) AS accuracy
-    FROM staged JOIN overall USING (stage, k) GROUP BY ALL""",
+INVESTMENTS_FULL_RUN = statement(EXPORT, *full_run("status"))
+
+_SAMPLE = f"examples AS (FROM records WHERE {draw('sample')} < 0.01 * 4294967296)"
+
+INVESTMENTS_SAMPLED_RUN = statement(
+    f"records AS ({statement(EXPORT, 'FROM examples')})",
+    f"""SELECT 100 AS percent, * FROM ({statement("examples AS (FROM records)", *full_run("status"))})
+    UNION ALL SELECT 1, * FROM ({statement(_SAMPLE, *full_run("status"))})""",
 )
 
 INVESTMENTS_RANGE_FOLD_SWEEP = statement(

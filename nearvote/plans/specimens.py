@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearvote.classifier import DEFAULT_NEIGHBORS, classify
+from nearvote.experiment import Experiment, Settings
 from nearvote.functions.numbers import all_finite
 from nearvote.operators.metrics import CLASS_METRICS
 from nearvote.operators.search import EUCLIDEAN, NEAREST, Distance
@@ -15,8 +17,8 @@ from nearvote.operators.search.distances import norm, widened
 from nearvote.operators.search.radius import vote_within
 from nearvote.operators.validation import ONE_TO_TEN, cross_validate, metric_curves
 from nearvote.operators.voting import NEIGHBORS, PREDICTION
-from nearvote.sources.catalog import MEASURES, SPECIMEN, load
-from nearvote.sources.curves import CurveFiles, read_curve_folder, write_curves
+from nearvote.sources.catalog import MEASURES, SPECIMEN, load, table_path
+from nearvote.sources.curves import CurveFiles, read_curves, write_curves
 from nearvote.sources.tables import Output
 from nearvote.workspace import materialize, spread
 
@@ -35,6 +37,19 @@ class SepalPlusPetal(Distance):
         return widened(radius)
 
 
+@dataclass(frozen=True)
+class Canberra(Distance):
+    """Another custom distance: the sum of the features' relative differences, where 0/0 is 0."""
+
+    def between(self, queries, points):
+        return sum(np.abs(q - p) / np.where(q == p, 1, np.abs(q) + np.abs(p)) for q, p in zip(queries, points))
+
+    def reach(self, radius, queries):
+        # A term of t < 1 keeps a feature within 2t / (1 - t) of the query's own size. A term of 1 allows any value.
+        share = widened(radius)
+        return np.where(share < 1, widened(2 * share / (1 - share) * np.abs(queries).max(axis=0)), np.inf)
+
+
 def _named_and_unnamed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     specimens = materialize(spread(load(spark, data_dir, "specimens")).where(all_finite(MEASURES)))
     return specimens.where("species IS NOT NULL"), specimens.where("species IS NULL").drop("species")
@@ -54,6 +69,12 @@ def custom_distance(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBO
     return classify_specimens(spark, data_dir, k, SepalPlusPetal())
 
 
+def custom_distance_full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The whole workflow with a record, label and distance of the caller's own, from a stored classifier."""
+    settings = Settings(distance=Canberra(), store_classifier=True)
+    return Experiment(spark, table_path(data_dir, "specimens"), output, settings, SPECIMEN).run()
+
+
 def radius_vote(spark: SparkSession, data_dir: str, radius: float = 0.55) -> DataFrame:
     """Name each unnamed specimen by all named ones within a fixed distance, and abstain if there are none."""
     named, unnamed = _named_and_unnamed(spark, data_dir)
@@ -65,15 +86,14 @@ def specimen_metric_curves(spark: SparkSession, data_dir: str, output: str | Non
     named, _ = _named_and_unnamed(spark, data_dir)
     sweep = materialize(cross_validate(named, SPECIMEN, ONE_TO_TEN))
     write_curves(sweep, "species", CLASS_METRICS, Output(spark, output).path)
-    return metric_curves(sweep, "species", CHARTED_SPECIES)
+    return metric_curves(sweep, "species", CHARTED_SPECIES, ONE_TO_TEN)
 
 
 def curve_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the sweep and return what its chart files hold, for every species."""
     folder = Output(spark, output).path
     specimen_metric_curves(spark, data_dir, folder)
-    series = CurveFiles.parse(read_curve_folder(spark, folder)).series()
-    return series.select("file_name", NEIGHBORS, "class_name", "value")
+    return read_curves(spark, folder)
 
 
 def curve_files_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

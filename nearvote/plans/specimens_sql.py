@@ -9,8 +9,10 @@ from nearvote.plans.inputs_sql import (
     UNSCALED,
     euclidean,
     finite,
+    full_run,
     neighbors,
     number,
+    ratio,
     scaled,
     statement,
     stripped,
@@ -38,18 +40,14 @@ def _classified(distance: str) -> str:
     )
 
 
-def series(classes: tuple[str, ...]) -> str:
-    """The final SELECT that turns `means` into a row per metric and neighbour count, and a column per class."""
-    columns = ", ".join(f"max(value) FILTER (label = '{name}') AS {name}" for name in classes)
-    return f"""SELECT metric, k AS neighbors, {columns}
-    FROM (SELECT *, {METRIC_AND_VALUE} FROM means)
-    GROUP BY ALL"""
-
-
 CLASSIFY_SPECIMENS = _classified(euclidean(MEASURES))
 
 CUSTOM_DISTANCE = _classified(f"{euclidean(MEASURES[:2])} + {euclidean(MEASURES[2:])}")
 
+_CANBERRA = " + ".join(ratio(f"abs(q.{name} - t.{name})", f"abs(q.{name}) + abs(t.{name})") for name in MEASURES)
+
+CUSTOM_DISTANCE_FULL_RUN = statement(_NAMED, *full_run("species", MEASURES, _CANBERRA))
+
 RADIUS_VOTE = statement(
     _NAMED,
     _UNNAMED,
@@ -63,7 +61,16 @@ RADIUS_VOTE = statement(
 
 _SWEEP = (_NAMED, FOLDS, scaled(MEASURES), neighbors(10, euclidean(MEASURES)), votes(1, 10), SCORES, FOLD_MEANS)
 
-SPECIMEN_METRIC_CURVES = statement(*_SWEEP, series(("velmora", "tarnissa", "quillosa", "ombrelia")))
+_SERIES = ", ".join(
+    f"max(value) FILTER (label = '{name}') AS {name}" for name in ("velmora", "tarnissa", "quillosa", "ombrelia")
+)
+
+SPECIMEN_METRIC_CURVES = statement(
+    *_SWEEP,
+    "grid AS (SELECT k::INT AS k, unnest(['precision', 'recall', 'f1']) AS metric FROM range(1, 11) counts(k))",
+    f"""SELECT metric, k AS neighbors, {_SERIES}
+    FROM grid LEFT JOIN (SELECT *, {METRIC_AND_VALUE} FROM means) USING (k, metric) GROUP BY ALL""",
+)
 
 CURVE_SCAN = statement(
     *_SWEEP,

@@ -16,12 +16,11 @@ from nearvote.operators.sampling import FOLD, IS_TEST
 from nearvote.operators.voting import NEIGHBORS, PREDICTION
 from nearvote.plans.inputs import companies_with_status, export_path, export_records, training_companies
 from nearvote.sources.catalog import COMPANY, FUNDING_FEATURES, load
-from nearvote.sources.export import INVESTMENTS, PLACE, RECORD_ID, read_lines
+from nearvote.sources.export import INVESTMENTS, Export
+from nearvote.sources.lines import PLACE, RECORD_ID, read_lines
 from nearvote.sources.tables import Output
 from nearvote.workspace import materialize
 
-CHARTED_STATUSES = ("operating", "acquired", "closed", "ipo")
-
 
 def row_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the export's lines from 0 in file order, without reading their text."""
@@ -35,19 +34,23 @@ def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.withColumn("amount", parse_money(F.col("written")))
 
 
+def _records_for_one_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Export.scan(spark, export_path(data_dir)).records()
+
+
 def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and six numeric features of every well-formed line."""
-    return export_records(spark, data_dir).drop("status")
+    return _records_for_one_use(spark, data_dir).drop("status")
 
 
 def project_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every well-formed line."""
-    return export_records(spark, data_dir).select(RECORD_ID, "status")
+    return _records_for_one_use(spark, data_dir).select(RECORD_ID, "status")
 
 
 def extreme_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's records that hold each feature's lowest and highest value."""
-    return scaling.extreme_rows(export_records(spark, data_dir), FUNDING_FEATURES, RECORD_ID)
+    return scaling.extreme_rows(_records_for_one_use(spark, data_dir), FUNDING_FEATURES, RECORD_ID)
 
 
 def fold_slices(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
@@ -193,5 +196,6 @@ def sweep_k(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
 
 
 def metric_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sweep as chart series, one for each of the main statuses."""
-    return validation.metric_curves(sweep_k(spark, data_dir), "status", CHARTED_STATUSES)
+    """The sweep as chart series in long form: one for each metric and every status."""
+    series = metrics.stacked(sweep_k(spark, data_dir), ["status", NEIGHBORS])
+    return series.select("metric", "status", NEIGHBORS, "value")

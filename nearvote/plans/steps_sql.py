@@ -21,7 +21,6 @@ from nearvote.plans.inputs_sql import (
     votes,
 )
 from nearvote.plans.preparation_sql import extremes
-from nearvote.plans.specimens_sql import series
 from nearvote.sources.catalog import FUNDING_FEATURES
 
 ROW_ORDINALS = """
@@ -141,4 +140,6 @@ SWEEP_K = statement(
     *_SWEEP, "SELECT k AS neighbors, label AS status, n_folds, support, precision, recall, f1 FROM means"
 )
 
-METRIC_CURVES = statement(*_SWEEP, series(("operating", "acquired", "closed", "ipo")))
+METRIC_CURVES = statement(
+    *_SWEEP, f"SELECT metric, label AS status, k AS neighbors, value FROM (SELECT *, {METRIC_AND_VALUE} FROM means)"
+)

@@ -1,4 +1,4 @@
-"""Size limits that decide how work is cut into tasks. They affect speed and memory, never results."""
+"""Size limits that decide how work is cut into tasks. They affect speed and memory, never an exact result."""
 
 from __future__ import annotations
 
@@ -28,6 +28,9 @@ class Limits:
     broadcast_bytes: int = 32 << 20
     """The largest measured size at which a table is broadcast instead of shuffled."""
 
+    batch_bytes: int = 16 << 30
+    """About the most bytes of input files that a streaming batch takes."""
+
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
         return cls(**{f.name: int(spark.conf.get(PREFIX + f.name, str(f.default))) for f in fields(cls)})

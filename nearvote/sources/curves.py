@@ -2,38 +2,58 @@
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearvote.functions import delimited
 from nearvote.functions.numbers import parse_decimal
+from nearvote.operators.metrics import stacked
 from nearvote.operators.voting import NEIGHBORS
 from nearvote.sources import files
-from nearvote.workspace import materialize
+from nearvote.workspace import materialize, small_table
 
-# A file with more scores than this is no chart, and is refused rather than built in memory.
-MOST_CHART_SCORES = 1_000_000
+# A line of a chart file. It may run over several lines of text, since a class name can hold a line feed.
+QUOTED_LINE = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 
 def write_curves(sweep: DataFrame, label: str, metrics: Sequence[str], folder: str) -> None:
-    """Write `<metric>.txt` for each metric, from a table with one row per neighbour count and class."""
-    rows = sweep.select(NEIGHBORS, label, *metrics).take(MOST_CHART_SCORES + 1)
-    if len(rows) > MOST_CHART_SCORES:
-        raise ValueError(f"more than {MOST_CHART_SCORES} scores per metric are too many for a chart file")
-    scores = {(row[NEIGHBORS], row[label]): row for row in rows}
-    classes = sorted({name for _, name in scores})
-    for metric in metrics:
-        text = io.StringIO()
-        lines = csv.writer(text, lineterminator="\n")
-        lines.writerow([NEIGHBORS, *classes])
-        for k in sorted({k for k, _ in scores}):
-            lines.writerow([k, *(scores[k, name][metric] if (k, name) in scores else "" for name in classes)])
-        files.write_text(sweep.sparkSession, f"{folder}/{metric}.txt", text.getvalue())
+    """Write `<metric>.txt` for each metric, from a table with one row per neighbour count and class.
+
+    Spark builds the lines, and they are streamed to their file. `read_curves` gives every class back unchanged.
+    """
+    spark = sweep.sparkSession
+    classes = sweep.agg(F.sort_array(F.collect_set(label))).scalar()
+    headers = small_table(spark, [(metric,) for metric in metrics], "metric string")
+    scores = F.map_from_entries(F.collect_list(F.struct(label, "value"))).alias("scores")
+    rows = stacked(sweep, [NEIGHBORS, label], metrics).groupBy("metric", NEIGHBORS).agg(scores)
+    rows = rows.unionByName(headers, allowMissingColumns=True).withColumn("classes", classes)
+
+    by_class = F.map_zip_with(F.map_from_arrays("classes", "classes"), "scores", lambda name, _, score: score)
+    header = F.array_prepend(F.transform(F.col("classes").cast("array<string>"), _as_cell), NEIGHBORS)
+    values = F.array_prepend(F.map_values(by_class).cast("array<string>"), F.col(NEIGHBORS).cast("string"))
+    lines = rows.select("metric", NEIGHBORS, F.array_join(F.coalesce(values, header), ",", "").alias("line"))
+    in_order = lines.repartition("metric").sortWithinPartitions("metric", NEIGHBORS)
+    for metric, own in groupby(in_order.toLocalIterator(), lambda row: row.metric):
+        files.write_lines(spark, f"{folder}/{metric}.txt", (row.line for row in own))
+
+
+def _as_cell(name: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(name.rlike(r'[",\r\n]'), quoted).otherwise(name)
+
+
+def read_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """What `write_curves` wrote to `folder`: `file_name`, `neighbors`, `class_name` and `value`."""
+    lines = F.transform(F.regexp_extract_all("content", F.lit(QUOTED_LINE), 1), delimited.fields)
+    tables = read_curve_folder(spark, folder).select("file_name", lines.alias("lines"))
+    rows = tables.selectExpr("file_name", "get(lines, 0) AS header", "explode(slice(lines, 2, size(lines))) AS cells")
+    cells = rows.select("*", F.posexplode("header").alias("place", "class_name")).where("place > 0")
+    columns = [f"int(cells[0]) AS {NEIGHBORS}", "class_name", "try_cast(get(cells, place) AS double) AS value"]
+    return cells.selectExpr("file_name", *columns).where("value IS NOT NULL")
 
 
 def read_curve_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +72,7 @@ def read_curve_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class CurveFiles:
-    """Score files split into lines, each with the `reason` it is skipped for, if any."""
+    """Other tools' score files, which pad cells and do not quote, as lines with the `reason` for skipping any."""
 
     lines: DataFrame
     file: list[str]

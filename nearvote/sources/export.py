@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearvote.functions import delimited
 from nearvote.functions.columns import evaluated_once
 from nearvote.functions.numbers import parse_decimal, parse_money
-from nearvote.operators.joins import Lookup
-from nearvote.operators.ordering import running_totals, with_ordinals
 from nearvote.roles import Roles
-from nearvote.sources import files
-from nearvote.sources.catalog import SCHEMAS
+from nearvote.sources.lines import PLACE, RECORD_ID, is_table, read_lines, text_files
 from nearvote.sources.tables import Output
-from nearvote.workspace import materialize, side_by_side, spread
-
-RECORD_ID = "record_id"
-PLACE = ["file_name", "byte_offset"]
+from nearvote.workspace import materialize, side_by_side
 
 
 class MalformedLineError(ValueError):
@@ -81,84 +75,62 @@ INVESTMENTS = Layout(
 )
 
 
-def read_lines(
-    spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
-) -> DataFrame:
-    """Every line with its `file_name`, `byte_offset` and `RECORD_ID`, its position in that order from 0.
-
-    `prepare` is applied to the lines before they are numbered, so that what it drops is never stored or shuffled.
-    """
-    if not path.rstrip("/").endswith(".parquet"):
-        return _read_text_lines(spark, path, prepare)
-    lines = spread(spark.read.schema(SCHEMAS["investment_lines"]).parquet(path))
-    return with_ordinals(materialize(prepare(lines)), PLACE, RECORD_ID)
-
-
 def read_fields(spark: SparkSession, path: str) -> DataFrame:
     """Every line's id and place, with its `fields` and `n_fields`; both are null if a quote is left open."""
     records = read_lines(spark, path).withColumn("fields", delimited.fields(F.col("line")))
     return records.select(RECORD_ID, *PLACE, F.array_size("fields").alias("n_fields"), "fields")
 
 
-def _read_text_lines(spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Spark reads a large file in blocks, each in order. Where a block starts follows from the sizes of those before.
-
-    Numbering needs no shuffle of the lines. Offsets do, but Spark computes them only if they are used.
-    """
-    scan = spark.read.text(path, lineSep="\n").select(
-        files.decoded(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        (F.octet_length("value") + 1).alias("_bytes"),
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line"),
-    )
-    lines, block = materialize(prepare(scan)), ["file_name", "_path", "_block"]
-    sizes = lines.groupBy(*block).agg(*map(F.expr, ["count(*) AS n", "sum(_bytes) AS size", "min(_row) AS row"]))
-    earlier_blocks = Window.partitionBy("_path").orderBy("_block")
-    starts = running_totals(materialize(sizes), [], block, through="n").select(
-        *block,
-        F.expr("through - n - row AS _id_shift"),
-        (F.sum("size").over(earlier_blocks) - F.col("size")).alias("_block_offset"),
-    )
-    earlier_lines = Window.partitionBy(*block).orderBy("_row")
-    offset = F.col("_block_offset") + F.sum("_bytes").over(earlier_lines) - F.col("_bytes")
-    kept = [name for name in lines.columns if not name.startswith("_")]
-    placed = Lookup.of(starts).join(lines, block)
-    return placed.select(*kept, offset.alias("byte_offset"), F.expr("_row + _id_shift").alias(RECORD_ID))
-
-
 @dataclass(frozen=True)
 class Export:
-    """An export that has been parsed and numbered once. Each line is in `records` or in `malformed`."""
+    """The parsed and numbered lines of an export. Each is in `records` or in `malformed`."""
 
-    lines: DataFrame
+    path: str
     layout: Layout
+    lines: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str, layout: Layout = INVESTMENTS) -> Export:
-        return cls(read_lines(spark, path, layout.parse), layout)
+    def scan(cls, spark: SparkSession, path: str, layout: Layout = INVESTMENTS) -> Export:
+        """For one use. A table of lines is not stored, and only the columns in use are shuffled."""
+        return cls(path, layout, read_lines(spark, path, layout.parse))
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, layout: Layout = INVESTMENTS, wanted: Column | bool = True) -> Export:
+        """For several uses. The malformed lines and the `wanted` records are parsed and stored once."""
+        export = cls.scan(spark, path, layout)
+        lines = export.lines.where(F.col("reason").isNotNull() | F.lit(wanted))
+        # The lines of text files were stored in order to number them.
+        return replace(export, lines=materialize(lines) if is_table(path) else lines)
 
     def records(self) -> DataFrame:
         return self.lines.where("reason IS NULL").select(RECORD_ID, *self.layout.columns)
 
     def malformed(self) -> DataFrame:
         """The lines that cannot be loaded, with their `line_number` in their file and the `reason`."""
-        starts = Lookup.of(self.lines.groupBy("file_name").agg(F.min(RECORD_ID).alias("_first")))
-        line_number = (F.col(RECORD_ID) - F.col("_first") + 1).alias("line_number")
-        rejected = starts.join(self.lines.where("reason IS NOT NULL"), ["file_name"])
-        return rejected.select(*PLACE, line_number, "reason", "bad_field", "line")
+        return self.lines.where("reason IS NOT NULL").select(*PLACE, "line_number", "reason", "bad_field", "line")
+
+    def line_counts(self) -> DataFrame:
+        """Per file, empty text files too: its `n_lines`, `n_loaded`, `n_quarantined` and `first_record_id`."""
+        lines = self.lines.select("file_name", RECORD_ID, "reason")
+        if not is_table(self.path):
+            lines = lines.unionByName(text_files(lines.sparkSession, self.path), allowMissingColumns=True)
+        return lines.groupBy("file_name").agg(
+            F.count(RECORD_ID).alias("n_lines"),
+            F.count_if(F.col(RECORD_ID).isNotNull() & F.col("reason").isNull()).alias("n_loaded"),
+            F.count("reason").alias("n_quarantined"),
+            F.min(RECORD_ID).alias("first_record_id"),
+        )
 
     def store(self, output: Output) -> DataFrame:
-        """Replace the tables `features`, `labels` and `quarantine`, and return the records as stored."""
+        """Replace the tables `features`, `labels` and `quarantine`, and return the records."""
         records, label = self.records(), self.layout.label
-        features, labels, _ = side_by_side(
+        side_by_side(
             output.spark,
             lambda: output["features"].replace(records.drop(label)),
             lambda: output["labels"].replace(records.select(RECORD_ID, label)),
             lambda: output["quarantine"].replace(self.malformed()),
         )
-        return features.join(labels, RECORD_ID)
+        return records
 
 
 def refuse_malformed(malformed: DataFrame) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small file under exactly this name, which Spark's writers cannot do."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in and below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write one file under exactly this name, which Spark's writers cannot do. Only one line is held at a time."""
     system, location = locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(text.encode())
+        for line in lines:
+            stream.write(f"{line}\n".encode())
     finally:
         stream.close()
 
@@ -36,3 +45,13 @@ def fingerprint(spark: SparkSession, path: str) -> int:
 def decoded(uri_part: Column) -> Column:
     """A file name or path from Spark's `_metadata` column, without its percent-encoding."""
     return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+
+
+def relative_path(spark: SparkSession, uri_column: str, path: str) -> Column:
+    """The paths of files read from `path`, below that folder, or below the one that holds this file or pattern."""
+    system, location = locate(spark, path)
+    folder = system.makeQualified(location)
+    while not system.isDirectory(folder):
+        folder = folder.getParent()
+    without_scheme = decoded(F.regexp_replace(uri_column, r"^[^:/]+:(//[^/]*)?", ""))
+    return F.substr(without_scheme, F.lit(len(folder.toUri().getPath().rstrip("/")) + 2))

@@ -18,12 +18,12 @@ from pyspark.sql.types import StructType
 
 from nearvote.operators.search import NeighborIndex
 from nearvote.operators.search.cells import CELL, FILED_UNDER, Cells, as_split
-from nearvote.operators.search.distances import Cosine, Minkowski, RotatedEuclidean
+from nearvote.operators.search.distances import Cosine, Distance, Minkowski, RotatedEuclidean
 from nearvote.roles import Roles
 from nearvote.sources.tables import Table
 from nearvote.workspace import small_table
 
-STORABLE_DISTANCES = {kind.__name__: kind for kind in (Minkowski, Cosine, RotatedEuclidean)}
+BUILT_IN_DISTANCES = {kind.__name__: kind for kind in (Minkowski, Cosine, RotatedEuclidean)}
 
 
 @dataclass(frozen=True)
@@ -43,14 +43,11 @@ class StoredIndex:
 
     @staticmethod
     def save(index: NeighborIndex, path: str, **notes: Any) -> None:
-        kind = type(index.distance).__name__
-        if STORABLE_DISTANCES.get(kind) is not type(index.distance):
-            raise ValueError(f"an index with the custom distance {kind} cannot be stored")
         manifest = {
             "roles": asdict(index.roles),
             "k": index.k,
             "by": index.cells.by,
-            "distance": {"kind": kind, "settings": asdict(index.distance)},
+            "distance": _described(index.distance),
             "notes": notes,
             "points": [],
             "extensions": [],
@@ -58,8 +55,14 @@ class StoredIndex:
         _commit(path, manifest, index.cells, index.cells.points)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> StoredIndex:
+    def open(cls, spark: SparkSession, path: str, distance: Distance | None = None) -> StoredIndex:
+        """No code is stored, so an index built with a distance of the caller's own needs that `distance` again."""
         manifest = json.loads(_manifests(spark, path).read().first().manifest)
+        kind, settings = manifest["distance"]["kind"], manifest["distance"]["settings"]
+        if distance is None and kind in BUILT_IN_DISTANCES:
+            distance = BUILT_IN_DISTANCES[kind](**settings)
+        if distance is None or _described(distance) != manifest["distance"]:
+            raise ValueError(f"{path} must be opened with the distance it was built with: {kind} {settings}")
         points = spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(
             *[f"{path}/{folder}" for folder in manifest["points"]]
         )
@@ -71,7 +74,6 @@ class StoredIndex:
             cells = replace(cells, boxes=spark.read.parquet(f"{path}/{manifest['boxes']}"), splits=splits)
             filed = points.withColumn(FILED_UNDER, F.col(CELL))
             cells = replace(cells, points=cells.descend(filed) if manifest["extensions"] else filed)
-        distance = STORABLE_DISTANCES[manifest["distance"]["kind"]](**manifest["distance"]["settings"])
         return cls(path, NeighborIndex(Roles(**manifest["roles"]), manifest["k"], distance, cells), manifest)
 
     def extend(self, training: DataFrame, tag: str) -> StoredIndex:
@@ -83,6 +85,10 @@ class StoredIndex:
         return self.open(training.sparkSession, self.path)
 
 
+def _described(distance: Distance) -> dict[str, Any]:
+    return json.loads(json.dumps({"kind": type(distance).__name__, "settings": vars(distance)}, default=repr))
+
+
 def _manifests(spark: SparkSession, path: str) -> Table:
     return Table(spark, f"{path}/manifest")
 

@@ -70,21 +70,23 @@ class Table:
         """Make `rows` the table's content, and return them as stored."""
         return self._commit(rows, FULL, tag)
 
-    def append(self, rows: DataFrame, tag: str) -> DataFrame:
+    def append(self, rows: DataFrame, tag: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `rows` unless a commit has this tag already. Returns that commit's rows either way."""
         earlier = [commit for commit in self.commits() if commit.tag == tag]
-        return self.read(earlier[:1]) if earlier else self._commit(rows, APPENDED, tag)
+        if earlier:
+            return self.spark.read.schema(rows.schema).parquet(earlier[0].folder)
+        return self._commit(rows, APPENDED, tag, *partition_by)
 
     def resume(self, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows if they were last written under `tag`; otherwise replace them with `build()`."""
         current = self.current()
         return self.read(current) if current and current[-1].tag == tag else self.replace(build(), tag)
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, kind: str, tag: str, *partition_by: str) -> DataFrame:
         earlier, self._commits = self.commits(), None
         number = earlier[-1].number + 1 if earlier else 1
         commit = Commit(number, kind, tag, f"{self.path}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{tag}")
-        rows.write.options(**self._write_options).parquet(commit.folder)
+        rows.write.options(**self._write_options).parquet(commit.folder, partitionBy=list(partition_by) or None)
         log.info("committed %s", commit.folder)
         self._schema, self._commits = rows.schema, [*earlier, commit]
         return self.read([commit])
@@ -130,6 +132,8 @@ class Output:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark, self.path = spark, str(path or fresh_folder(spark)).rstrip("/")
         self._tables: dict[str, Table] = {}
+        if not path:
+            log.info("no output folder was given, so tables go to %s", self.path)
 
     def __getitem__(self, name: str) -> Table:
         return self._tables.setdefault(name, Table(self.spark, f"{self.path}/{name}"))

@@ -16,7 +16,8 @@ from nearvote.operators.scaling import bounds_by_feature
 from nearvote.operators.search import NEAREST, answered
 from nearvote.operators.voting import PREDICTION
 from nearvote.sources.catalog import COMPANY, FUNDING_FEATURES
-from nearvote.sources.export import INVESTMENTS, PLACE, Layout
+from nearvote.sources.export import INVESTMENTS, Layout
+from nearvote.sources.lines import PLACE, number_text_lines
 from nearvote.sources.stores import CompanyStore
 from nearvote.sources.tables import KeyedTable, Output
 from nearvote.streaming.job import StreamJob
@@ -32,17 +33,24 @@ class LineIngest(StreamJob):
         self._layout, self._records = layout, output["records"]
 
     def process(self, batch, tag):
-        parsed = self._layout.parse(batch).persist()
-        try:
-            malformed = parsed.where("reason IS NOT NULL").select(*PLACE, "reason", "bad_field", "line")
-            self.output["quarantine"].append(malformed, tag)
-            self._records.append(parsed.where("reason IS NULL").select(*PLACE, *self._layout.columns), tag)
-        finally:
-            parsed.unpersist()
+        parsed = materialize(self._parse(batch))
+        malformed = parsed.where("reason IS NOT NULL").select(*PLACE, "reason", "bad_field", "line")
+        self.output["quarantine"].append(malformed, tag)
+        self._records.append(parsed.where("reason IS NULL").select(*PLACE, *self._layout.columns), tag)
 
     def result(self):
         return self._records.read()
 
+    def _parse(self, batch: DataFrame) -> DataFrame:
+        return self._layout.parse(batch)
+
+
+class TextIngest(LineIngest):
+    """`LineIngest` for the text files of `watch_text`."""
+
+    def _parse(self, batch):
+        return number_text_lines(batch, self._layout.parse)
+
 
 class RequestScoring(StreamJob):
     """Each request is answered once in the table `predictions`, or goes to `quarantine` if a feature is not finite."""

@@ -2,49 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import re
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearvote.sources import files
 from nearvote.sources.tables import Table
 
-# Event time as a plain number, which Parquet's statistics can prune by, unlike Spark's default timestamps.
-MICROS = "_micros"
-MICROSECOND = timedelta(microseconds=1)
+# Events are filed by the period that they happened in, so a late row costs a batch only its own period.
+PERIOD = timedelta(days=7)
+# A period that lies in this many folders is written as one by the next batch that adds to it.
+MOST_FOLDERS = 4
 
 
 class Admission(NamedTuple):
-    """A batch's `new` events, the `history` of earlier batches, and the batch's first and last event time."""
+    """A batch's `new` events, the `periods` that it touches, and each period's `folders` from earlier batches."""
 
     new: DataFrame
-    history: DataFrame
-    first: int
-    last: int
+    periods: set[int]
+    folders: dict[int, list[str]]
+
+    def earlier_in(self, periods: Iterable[int]) -> DataFrame:
+        folders = [folder for period in periods for folder in self.folders.get(period, [])]
+        return self.new.sparkSession.read.schema(self.new.schema).parquet(*folders) if folders else self.new.limit(0)
 
     def earlier_near(
         self, other: Admission, before: timedelta = timedelta(), after: timedelta = timedelta()
     ) -> DataFrame:
-        """The events in `history` from `before` the first of the `other` batch until `after` its last."""
-        is_near = F.col(MICROS).between(other.first - before // MICROSECOND, other.last + after // MICROSECOND)
-        return self.history.where(is_near).drop(MICROS)
+        """Earlier batches' events, at least all from `before` until `after` any event of the `other` batch."""
+        shifts = range(-math.ceil(before / PERIOD), math.ceil(after / PERIOD) + 1)
+        return self.earlier_in({period + shift for period in other.periods for shift in shifts})
 
 
 class Ledger:
     """Every distinct event so far. Rows with equal `keys` must be copies, and so have the same `time`."""
 
     def __init__(self, table: Table, keys: Sequence[str], time: str):
-        self._table, self._keys, self._time = table, list(keys), time
+        self._table, self._keys = table, list(keys)
+        self._period = F.floor(F.unix_seconds(time) / PERIOD.total_seconds())
+        self._list = cache(lambda commit: files.glob(table.spark, f"{commit}/period=*/is_whole=*"))
 
     def admit(self, batch: DataFrame, tag: str) -> Admission:
         """Record the batch's events that no earlier batch had. A repeated batch gets the same answer."""
-        events = batch.withColumn(MICROS, F.unix_micros(self._time))
-        ((first, last),) = events.agg(F.min(MICROS), F.max(MICROS)).collect()
-        commits = self._table.current(before=tag)
-        history = self._table.read(commits) if commits else events.limit(0)
-        possible_copies = history.where(F.col(MICROS).between(first, last))
-        new = events.dropDuplicates(self._keys).join(possible_copies, self._keys, "left_anti")
-        stored = self._table.append(new.sortWithinPartitions(MICROS), tag)
-        return Admission(stored.drop(MICROS), history, first or 0, last or 0)
+        periods = {period for (period,) in batch.select(self._period).distinct().collect()}
+        admission = Admission(batch, periods, self._folders(before=tag))
+        new = batch.dropDuplicates(self._keys).join(admission.earlier_in(periods), self._keys, "left_anti")
+        crowded = [period for period in periods if len(admission.folders.get(period, [])) >= MOST_FOLDERS]
+        rows = (
+            new.withColumn("is_new", F.lit(True))
+            .unionByName(admission.earlier_in(crowded).withColumn("is_new", F.lit(False)))
+            .withColumns({"period": self._period, "is_whole": self._period.isin(crowded)})
+        )
+        stored = self._table.append(rows.hint("rebalance", "period"), tag, partition_by=["period", "is_whole"])
+        return admission._replace(new=stored.where("is_new").select(*batch.columns))
+
+    def _folders(self, before: str) -> dict[int, list[str]]:
+        folders: dict[int, list[str]] = {}
+        for folder in (folder for commit in self._table.current(before) for folder in self._list(commit.folder)):
+            period, is_whole = re.search(r"period=(-?\d+)/is_whole=(\w+)$", folder).groups()
+            folders[int(period)] = [folder] if is_whole == "true" else [*folders.get(int(period), []), folder]
+        return folders

@@ -1,31 +1,41 @@
-"""Input tables as streams, with their declared schemas."""
+"""Input tables and text files as streams, in batches of bounded size."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
+from nearvote.settings import Limits
+from nearvote.sources import files
 from nearvote.sources.catalog import SCHEMAS, load, table_path
+from nearvote.sources.lines import text_lines
 from nearvote.sources.tables import Output, Table
 
+# A backfill takes at most this share of its table in one batch, so that a stop never loses all its progress.
+LARGEST_REPLAYED_SHARE = 2 / 3
+
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def watch(spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream with the schema of the named input table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes or Limits.of(spark).batch_bytes)
+    return reader.schema(SCHEMAS[table]).parquet(folder)
+
+
+def watch_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files that arrive in and below `folder`, as a stream for `TextIngest`."""
+    reader = spark.readStream.option("maxBytesPerTrigger", Limits.of(spark).batch_bytes)
+    return text_lines(reader.text(folder, recursiveFileLookup=True), folder)
 
 
-def replay(data_dir: str, table: str, output: Output, batches: int = 2) -> DataFrame:
+def replay(data_dir: str, table: str, output: Output) -> DataFrame:
     """A stored input table as a stream of several batches, to backfill a streaming job.
 
-    A file is the smallest unit that Spark streams, so a table of too few files is first laid out as more.
+    A file is the smallest unit that Spark streams, so a table of a single file is first laid out as more.
     """
     spark, folder = output.spark, table_path(data_dir, table)
-    rows = load(spark, data_dir, table)
-    if len(rows.inputFiles()) < batches:
-        rows_per_file = max(1, rows.count() // (batches * spark.sparkContext.defaultParallelism))
-        landing = Table(spark, f"{output.path}/landing/{table}", maxRecordsPerFile=rows_per_file)
-        rows = landing.resume("all", lambda: rows)
+    rows, batch_bytes = load(spark, data_dir, table), Limits.of(spark).batch_bytes
+    if len(rows.inputFiles()) < 2:
+        n_files = (files.size(spark, folder) // batch_bytes + 2) * spark.sparkContext.defaultParallelism
+        landing = Table(spark, f"{output.path}/landing/{table}", maxRecordsPerFile=rows.count() // n_files + 1)
+        landing.resume("all", lambda: rows)
         folder = landing.current()[0].folder
-    return watch(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return watch(spark, folder, table, min(batch_bytes, int(LARGEST_REPLAYED_SHARE * files.size(spark, folder)) + 1))

@@ -1,6 +1,8 @@
 """Reading exports and score files, and storing tables. All lines here, broken ones too, are made up for the tests."""
 
 import gzip
+from itertools import groupby
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 
 from nearvote.functions import delimited
 from nearvote.functions.numbers import parse_decimal, parse_money
-from nearvote.sources.curves import CurveFiles, read_curve_folder, write_curves
-from nearvote.sources.export import Export, Layout, MalformedLineError, read_lines, refuse_malformed
+from nearvote.sources.curves import CurveFiles, read_curve_folder, read_curves, write_curves
+from nearvote.sources.export import Export, Layout, MalformedLineError, refuse_malformed
+from nearvote.sources.lines import read_lines
 from nearvote.sources.tables import KeyedTable, Output, Table
-from nearvote.workspace import shared_folder, small_table
+from nearvote.workspace import LoopState, shared_folder, small_table
 
 LAYOUT = Layout(numbers={"amount": 1, "size": 2}, texts={"name": 0, "kind": 3}, label="kind", money=("amount",))
 
@@ -85,6 +88,38 @@ def test_a_file_read_in_many_blocks_keeps_its_order_and_offsets(spark, tmp_path)
     assert all(content.startswith(row.line.encode(), row.byte_offset) for row in rows)
 
 
+def test_nested_folders_and_all_line_ends_are_accounted_for(spark, tmp_path):
+    contents = {
+        "a.csv": b"one,1,1,a\rbroken\r\r",
+        "2025/a.csv": b"two,2,2,a\r\nthree,3,3,a\n",
+        "2025/q=1/a.csv.gz": gzip.compress(b"broken\rfour,4,4,a"),
+        "empty.csv": b"",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    export = Export.read(spark, str(tmp_path), LAYOUT)
+    assert sorted(export.line_counts().collect()) == [
+        ("2025/a.csv", 2, 2, 0, 0),
+        ("2025/q=1/a.csv.gz", 2, 1, 1, 2),
+        ("a.csv", 3, 1, 2, 4),
+        ("empty.csv", 0, 0, 0, None),
+    ]
+    places = export.malformed().select("file_name", "line_number", "byte_offset")
+    assert sorted(places.collect()) == [("2025/q=1/a.csv.gz", 1, 0), ("a.csv", 2, 10), ("a.csv", 3, 17)]
+
+
+@pytest.mark.parametrize("size", [0, 1, 3000])
+def test_a_table_of_lines_is_numbered_across_slices_with_one_large_file(spark, tmp_path, size):
+    names = "if(id % 2 = 0, 'large', element_at(array('a', 'é', '🚀', 'ｚ'), int(id % 7 % 4 + 1)) || id % 11)"
+    lines = spark.range(size).selectExpr(f"{names} AS file_name", "xxhash64(id) AS byte_offset", "'' AS line")
+    lines.write.parquet(str(tmp_path / "lines.parquet"))
+    rows = sorted(read_lines(spark, str(tmp_path / "lines.parquet")).collect())
+    assert [row.record_id for row in rows] == list(range(size))
+    by_file = groupby(rows, lambda row: row.file_name)
+    assert all(row.line_number == number for _, own in by_file for number, row in enumerate(own, start=1))
+
+
 def test_score_files_and_what_is_skipped(spark, tmp_path):
     (tmp_path / "7").mkdir()
     contents = {
@@ -111,6 +146,20 @@ def test_chart_files_have_a_column_for_every_class(spark, tmp_path):
     assert (tmp_path / "f1.txt").read_text() == 'neighbors,A,a,"x,y"\n1,1.0,0.25,\n2,,0.5,0.0\n'
 
 
+def test_every_class_reads_back_from_its_chart_file(spark, tmp_path):
+    classes = ["", "closed", "closed ", "Operating", "operating", "x,y", '"', "two\r\nlines", "neighbors"]
+    rows = [(k, name, 1 / (k + 3e4 * place)) for place, name in enumerate(classes) for k in (1, 10) if k != place]
+    write_curves(small_table(spark, rows, "neighbors int, label string, f1 double"), "label", ["f1"], str(tmp_path))
+    assert sorted(read_curves(spark, str(tmp_path)).drop("file_name").collect()) == sorted(rows)
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    keep = LoopState()
+    first = keep(spark.range(3))
+    folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+    assert folder.exists() and keep(first.union(first)).count() == 6 and not folder.exists()
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

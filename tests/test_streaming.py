@@ -10,8 +10,9 @@ from nearvote.plans.inputs import training_companies
 from nearvote.plans.registry import JOBS
 from nearvote.sources.catalog import COMPANY, SCHEMAS, load
 from nearvote.sources.tables import Output, Table
-from nearvote.streaming.jobs import DailyAccuracy, LineIngest, OutcomeMatch, RequestScoring
-from nearvote.streaming.sources import watch
+from nearvote.streaming.jobs import DailyAccuracy, LineIngest, OutcomeMatch, RequestScoring, TextIngest
+from nearvote.streaming.ledger import MOST_FOLDERS, Ledger
+from nearvote.streaming.sources import watch, watch_text
 from nearvote.workspace import small_table
 from tests.brute_force import read
 from tests.comparison import STATEMENTS, assert_matches_sql
@@ -21,8 +22,8 @@ from tests.comparison import STATEMENTS, assert_matches_sql
 def test_a_stop_after_any_commit_of_a_batch_loses_and_repeats_nothing(spark, small_data, tmp_path, monkeypatch, name):
     commit, stops = Table._commit, []
 
-    def commit_then_stop(table, rows, kind, tag):
-        stored = commit(table, rows, kind, tag)
+    def commit_then_stop(table, rows, kind, tag, *partition_by):
+        stored = commit(table, rows, kind, tag, *partition_by)
         if tag == "batch1":
             stops.append(table.path)
             raise InterruptedError("stopped on purpose")
@@ -90,3 +91,26 @@ def test_matches_at_the_edges_of_the_week_whichever_side_comes_first(spark, tmp_
     assert deliver(logged_predictions=guesses[:1], company_updates=[]) == []
     assert deliver(logged_predictions=[], company_updates=reports[2:]) == [(10, 2)]
     assert deliver(logged_predictions=guesses * 2, company_updates=reports) == [(10, 1), (10, 2), (11, 1), (11, 2)]
+
+
+def test_twenty_batches_with_late_rows_read_a_level_number_of_files(spark, tmp_path):
+    start, admitted, files_read = datetime(2025, 1, 2, tzinfo=UTC), [], []
+    ledger = Ledger(Table(spark, str(tmp_path)), ["id"], "at")
+    for number in range(20):
+        on_time, late, repeat = (number, start + timedelta(days=3 * number)), (100 + number, start), (100, start)
+        admission = ledger.admit(small_table(spark, [on_time, late, repeat], "id int, at timestamp"), f"batch{number}")
+        admitted += [row.id for row in admission.new.collect()]
+        files_read.append(len(admission.earlier_in(admission.periods).inputFiles()))
+    assert sorted(admitted) == [*range(20), *range(100, 120)]
+    assert max(files_read[10:]) <= max(files_read[:10]) + 1 <= 2 * MOST_FOLDERS
+
+
+def test_text_files_are_ingested_as_they_arrive(spark, tmp_path):
+    folder, line = tmp_path / "in", ",".join(["1"] * 34)
+    job = TextIngest(Output(spark, str(tmp_path / "out")))
+    for day in ("monday", "tuesday"):
+        (folder / day).mkdir(parents=True)
+        (folder / day / "a.csv").write_text(f"header\n{line}\n")
+        result = job.catch_up(watch_text(spark, str(folder)))
+    assert sorted(result.select("file_name", "byte_offset").collect()) == [("monday/a.csv", 7), ("tuesday/a.csv", 7)]
+    assert job.output["quarantine"].read().count() == 2

@@ -3,7 +3,8 @@
 import pytest
 
 from nearvote import cli, experiment
-from nearvote.operators.metrics import UnmatchedIdError
+from nearvote.classifier import Classifier
+from nearvote.operators.metrics import UnmatchedIdError, stacked
 from nearvote.plans import investments, runs, updates
 from nearvote.roles import Roles
 from nearvote.sources.export import MalformedLineError
@@ -54,6 +55,23 @@ def test_experiment_command(spark, text_export, tmp_path, capsys):
     assert [path.name for path in (tmp_path / "out").glob("*.txt")] == ["f1.txt"]
 
 
+def test_experiment_command_under_the_older_sweep_rules(spark, small_data, text_export, tmp_path):
+    rules = "--fold-scheme id_range --scaled-metrics recall --f1-undefined nan".split()
+    cli.main(["experiment", "--input", str(text_export), "--output", str(tmp_path / "out"), *rules])
+    values = stacked(Output(spark, str(tmp_path / "out"))["sweep"].read(), ["neighbors", "status", "n_folds"])
+    sweep = values.select("metric", "neighbors", "status", "n_folds", "value")
+    assert_matches_sql(sweep, STATEMENTS["investments_range_fold_sweep"], small_data)
+
+
+def test_experiment_command_on_a_table_with_a_distance_of_ones_own(spark, small_data, tmp_path):
+    columns = "--id-column specimen_id --feature-columns petal_length petal_width --label-column species".split()
+    options = "--distance nearvote.plans.specimens:Canberra --store-classifier --sweep-neighbors 1".split()
+    cli.main(["experiment", "--input", f"{small_data}/specimens.parquet", "--output", str(tmp_path), *columns, *options])
+    assert Output(spark, str(tmp_path))["holdout_report"].read().first().accuracy > 0.7
+    with pytest.raises(ValueError, match="Canberra"):
+        Classifier.load(spark, str(tmp_path / "classifier"))
+
+
 def test_load_command_with_another_layout(spark, tmp_path):
     (tmp_path / "flowers.csv").write_text("5.1,3.5,short\n6.0,2.2,tall\n")
     paths = ["--input", str(tmp_path / "flowers.csv"), "--output", str(tmp_path / "out")]
@@ -73,6 +91,8 @@ def test_run_command(spark, small_data, tmp_path):
         ("experiment --metrics loss", "unknown metric"),
         ("experiment --folds 1", "two folds"),
         ("experiment --train-share 2", "between 0 and 1"),
+        ("experiment --distance nowhere:Distance", "nor importable"),
+        ("experiment --id-column id", "give all of"),
         ("load --label-field 4", "both"),
         ("run nothing", "no job"),
         ("run accuracy --set depth=1", "no option"),
