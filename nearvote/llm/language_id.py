@@ -130,13 +130,12 @@ class LanguageModel:
         The score is the cosine, or 0 if that is negative. A tie goes to the language that sorts first. A text
         that is null or has no letter is `und` with score 0, and so is every text if nothing was learned.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
         blanked = F.struct("*").withField("text", F.substring("text", 1, 0))
         rows = docs.select(blanked.alias("row"), whole_text())
 
         def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
-                names, scores = model.value.identify(chunk["text"])
+                names, scores = self.identify(chunk["text"])
                 yield chunk.append_column("lang_pred", pa.array(names)).append_column("score", pa.array(scores))
 
         judged = rows.mapInArrow(identify, rows.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema)
