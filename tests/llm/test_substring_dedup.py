@@ -3,10 +3,13 @@
 import hashlib
 import random
 
+import duckdb
 import numpy as np
 import pytest
 
 from nearvote.llm import jobs
+from nearvote.llm.__main__ import main
+from nearvote.llm.jobs_sql import REPEATED_PASSAGES
 from nearvote.llm.substring_dedup import count_min_estimates, remove_repeats
 from tests.llm.brute_force import without_repeats, words
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, given_texts, prose
@@ -41,3 +44,10 @@ def test_the_job_equals_brute_force(spark, medium_data):
     digests = [hashlib.sha256(" ".join(kept).encode()) for kept in without_repeats(given_texts(medium_data), 20)]
     rows = by_id(jobs.repeated_passages(spark, medium_data))
     assert [row.kept_sha256 for row in rows] == [digest.hexdigest() for digest in digests]
+
+
+def test_the_command_writes_what_the_statement_says(spark, small_data, tmp_path):
+    main(["repeated_passages", "--input", small_data, "--output", str(tmp_path / "out")])
+    with duckdb.connect() as database:
+        database.read_parquet(f"{small_data}/documents.parquet").create_view("documents")
+        assert by_id(spark.read.parquet(str(tmp_path / "out"))) == sorted(database.sql(REPEATED_PASSAGES).fetchall())
