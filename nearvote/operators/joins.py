@@ -48,8 +48,7 @@ class Lookup:
         """Join the table to `rows`: by broadcast if it is small enough, else with hot keys salted."""
         if self.is_small:
             return rows.join(F.broadcast(self.frame), list(keys), how)
-        salt = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-        rows, table, _ = shard_hot_keys(rows, self.frame, keys, salt)
+        rows, table, _ = shard_hot_keys(rows, self.frame, keys, _hashable(rows))
         return rows.join(table.hint("merge"), [*keys, SHARD], how).drop(SHARD)
 
 
@@ -71,7 +70,7 @@ def shard_hot_keys(
         """As many as the size limit demands, or one for each core's worth of rows."""
         return F.greatest(F.ceil(load / limits.shard_rows), F.floor(load / max(SMALLEST_SHARD, total // cores)))
 
-    # Fewer than n keys can each hold over 1/n of the rows, which bounds the broadcast. The rest stay whole.
+    # Fewer than n keys can each hold over 1/n of the rows, which bounds the broadcast.
     most_keys = max(1, limits.broadcast_bytes // LOAD_BYTES)
     all_listed = seen["keys"] <= most_keys
     listed = loads if all_listed else loads.where(F.col("count") > total / most_keys)
@@ -81,12 +80,28 @@ def shard_hot_keys(
 
     first = F.pmod(F.coalesce("_start", "_key"), F.lit(SHARD_NUMBERS)).cast("int")
     count = F.coalesce("_shards", F.lit(1)).cast("int")
-    rows = rows.join(plan, "_key", "left").withColumn(SHARD, first + F.pmod(F.xxhash64(*salt), count).cast("int"))
-    partners = partners.join(plan, "_key", "inner" if all_listed else "left")
+    rows, partners = rows.join(plan, "_key", "left"), partners.join(plan, "_key", "inner" if all_listed else "left")
+    if not all_listed and total / most_keys > limits.shard_rows:
+        # The other keys are too small to upset a shuffle, so they learn by one whether they exceed a shard.
+        crowded = loads.where(F.col("count").between(limits.shard_rows, total / most_keys))
+        crowded = crowded.select(F.col("_key").alias("_unlisted"), shards_for(F.col("count")).alias("_more"))
+        rows, partners = _with_unlisted(rows, crowded, salt), _with_unlisted(partners, crowded, _hashable(partners))
+    rows = rows.withColumn(SHARD, first + F.pmod(F.xxhash64(*salt), count).cast("int"))
     partners = partners.withColumn(SHARD, F.explode(F.sequence(first, first + count - 1)))
     return rows.drop(*plan.columns), partners.drop(*plan.columns), total
 
 
+def _with_unlisted(side: DataFrame, crowded: DataFrame, salt: Sequence[str]) -> DataFrame:
+    """Fill in `_shards` from `crowded`. The rows of listed keys have theirs, and are scattered to pass the shuffle."""
+    unlisted = F.when(F.col("_shards").isNull(), F.col("_key")).otherwise(F.xxhash64(*salt))
+    joined = side.withColumn("_unlisted", unlisted).join(crowded, "_unlisted", "left")
+    return joined.withColumn("_shards", F.coalesce("_shards", "_more")).drop(*crowded.columns)
+
+
+def _hashable(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
+
+
 def apply_to_tiles(
     rows: DataFrame,
     partners: DataFrame,

@@ -132,4 +132,5 @@ def _sharpened(centers: DataFrame, points: DataFrame, per_class: int, width: int
         F.array(*[F.expr(f"sum(pull * center[{axis}])") for axis in range(width)]).alias("towards"),
     )
     moved = F.zip_with("center", "towards", lambda at, towards: at + F.col("rate") * (towards - F.col("net") * at))
-    return numbered.join(totals, "id", "left").withColumn("center", F.coalesce(moved, "center")).select(*centers.columns)
+    pulled = numbered.join(totals, "id", "left")
+    return pulled.withColumn("center", F.coalesce(moved, "center")).select(*centers.columns)

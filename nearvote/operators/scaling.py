@@ -20,6 +20,17 @@ def feature_bounds(training: DataFrame, features: Sequence[str], by: Sequence[st
 
 def bounds_by_feature(training: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """`feature_bounds` with one row per feature: `feature`, `n_rows`, `min_value`, `max_value`."""
+    return _by_feature(feature_bounds(training, features, by), features, by)
+
+
+def merged_bounds(bounds: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`bounds_by_feature` of a whole table, from the `feature_bounds` of its parts."""
+    ends = [(end, f"{end}_{name}") for name in features for end in ("min", "max")]
+    merged = [F.call_function(end, F.col(column)).alias(column) for end, column in ends]
+    return _by_feature(bounds.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), *merged), features, ())
+
+
+def _by_feature(bounds: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     rows = [
         F.struct(
             F.lit(name).alias("feature"),
@@ -29,7 +40,7 @@ def bounds_by_feature(training: DataFrame, features: Sequence[str], by: Sequence
         )
         for name in features
     ]
-    return feature_bounds(training, features, by).select(*by, F.inline(F.array(*rows)))
+    return bounds.select(*by, F.inline(F.array(*rows)))
 
 
 def extreme_rows(training: DataFrame, features: Sequence[str], id_column: str) -> DataFrame:

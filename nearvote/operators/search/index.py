@@ -3,7 +3,7 @@
 1. Of training rows with equal features only the `k` lowest ids can ever be chosen, so the others are
    left out. This defuses the largest source of skew before any search starts.
 2. The remaining points are divided into cells of bounded size.
-3. Each query searches the cell it falls in. Its k-th distance there bounds the true one.
+3. Each distinct query searches the cell it falls in. Its k-th distance there bounds the true one.
 4. It then visits only the other cells whose box lies within that bound, and the lists are merged.
 
 Work grows with queries plus training rows, not with their product, unless the features are so many
@@ -143,7 +143,8 @@ def _candidates(training: DataFrame, roles: Roles, k: int, distance: Distance, b
 
 def _search_tile(probes: pa.Table, points: pa.Table, k: int, distance: Distance, keep: list[str]) -> pa.Table:
     # With the points in id order, a tie that goes to the earlier point goes to the lower id.
-    points = points.sort_by("_id")
+    points, visitors = points.sort_by("_id"), probes
+    probes, probe_of = _distinct_probes(visitors)
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     radius, reach = np.full((2, len(probes)), np.inf)
     for asking, targets, offered, positions in _comparable_parts(probes, points, k, distance):
@@ -161,7 +162,19 @@ def _search_tile(probes: pa.Table, points: pa.Table, k: int, distance: Distance,
     neighbors = pa.table({"distance": length, **details})
     entries = pa.StructArray.from_arrays([values.combine_chunks() for values in neighbors], neighbors.column_names)
     lists = pa.ListArray.from_arrays(query.searchsorted(np.arange(len(probes) + 1)).astype(np.int32), entries)
-    return pa.table({**{name: probes[name] for name in keep}, NEAREST: lists, "_radius": radius, REACH: reach})
+    answers = {NEAREST: lists.take(probe_of), "_radius": radius[probe_of], REACH: reach[probe_of]}
+    return pa.table({**{name: visitors[name] for name in keep}, **answers})
+
+
+def _distinct_probes(visitors: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """One of the visitors at each point, which all have the same radius, and for every visitor the row of its own."""
+    if not len(visitors):
+        return visitors, np.empty(0, int)
+    rows = np.ascontiguousarray(_coordinates(visitors, len(visitors[POINT][0].as_py() or [])).T)
+    as_bytes = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)])
+    probe_of = as_bytes.dictionary_encode().indices.to_numpy()
+    firsts = np.flatnonzero(np.diff(np.maximum.accumulate(probe_of), prepend=-1))
+    return visitors.select([POINT, "_radius", "_tolerance"]).take(firsts), probe_of
 
 
 def _comparable_parts(probes: pa.Table, points: pa.Table, k: int, distance: Distance) -> Iterator[tuple]:

@@ -16,8 +16,8 @@ from nearvote.operators.graphs import spread_labels
 from nearvote.operators.projection import PrincipalAxes
 from nearvote.operators.sampling import IS_TEST, holdout
 from nearvote.operators.search import COSINE, NEAREST, Distance, NeighborIndex, answered, ranked_neighbors
+from nearvote.operators.search.blocks import nearest_by_blocks
 from nearvote.operators.search.exact import without_self
-from nearvote.operators.validation import search_trials
 from nearvote.operators.voting import PREDICTION, majority_vote
 from nearvote.plans.inputs import complete_vectors
 from nearvote.sources.catalog import EMBEDDING, EMBEDDING_WIDTH, VECTOR, VECTOR_WIDTH
@@ -114,9 +114,9 @@ def projected_vector_classification(
 def embedding_cosine_classification(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """Predict one half of the embeddings from the other by cosine distance."""
     complete = complete_vectors(spark, data_dir, "embeddings", EMBEDDING, EMBEDDING_WIDTH)
-    rows = EMBEDDING.examples(complete).where(~vectors.is_zero(F.col("embedding")))
-    found = search_trials(holdout(rows, "vec_id"), EMBEDDING, k, scale=False, distance=COSINE, keep=["vec_id"])
-    return majority_vote(answered(found)).drop(NEAREST)
+    rows = holdout(EMBEDDING.examples(complete).where(~vectors.is_zero(F.col("embedding"))), "vec_id")
+    found = nearest_by_blocks(rows.where(~F.col(IS_TEST)), rows.where(IS_TEST), EMBEDDING, k, COSINE, keep=["label"])
+    return majority_vote(found).drop(NEAREST)
 
 
 def label_spreading(spark: SparkSession, data_dir: str, k: int = DEFAULT_NEIGHBORS) -> DataFrame:

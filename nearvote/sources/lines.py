@@ -65,7 +65,8 @@ def number_text_lines(scan: DataFrame, prepare: Prepare) -> DataFrame:
     Numbering needs no shuffle of the lines. Offsets do, but Spark computes them only if they are used. It does
     not tell how a line ended, so an end counts as one byte unless the file's size shows that all took two.
     """
-    lines, block = materialize(prepare(scan.withColumn("_row", F.monotonically_increasing_id()))), ["file_name", "_block"]
+    lines = materialize(prepare(scan.withColumn("_row", F.monotonically_increasing_id())))
+    block = ["file_name", "_block"]
     measures = ["count(*) AS n", "sum(_bytes) AS size", "min(_row) AS row", "max(_file_bytes) AS file_bytes"]
     sizes = materialize(lines.groupBy(*block).agg(*map(F.expr, measures)))
     file = Window.partitionBy("file_name")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearvote.operators.joins import Lookup
@@ -14,24 +14,37 @@ from nearvote.sources.tables import KeyedTable, Table
 from nearvote.workspace import materialize, measure
 
 RECORD_COLUMNS = ["company_id", "name", *FUNDING_FEATURES, "status"]
+# Companies are filed in this many buckets by a hash of their id, so that some can be read without the rest.
+BUCKET, BUCKETS = "bucket", 4096
+
+
+def company_bucket() -> Column:
+    return F.pmod(F.hash("company_id"), F.lit(BUCKETS)).alias(BUCKET)
+
+
+def is_in_buckets(buckets: list[int]) -> Column:
+    return F.expr(f"{BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})")
 
 
 class CompanyStore:
     """Each company's latest record. Deletes stay as hidden rows, so a late, older update cannot undo one."""
 
     def __init__(self, table: Table):
-        self._records = KeyedTable(table, ["company_id"], UPDATE_ORDER)
+        self._records = KeyedTable(table, [BUCKET, "company_id"], UPDATE_ORDER)
 
     def start_from(self, companies: DataFrame) -> None:
         """Store companies with their status, unless the store exists already."""
-        never_updated = ["bigint(NULL) AS update_id", "timestamp(NULL) AS updated_at", "false AS is_delete"]
-        self._records.start_from(lambda: companies.selectExpr(*RECORD_COLUMNS, *never_updated))
+        unchanged = ["bigint(NULL) AS update_id", "timestamp(NULL) AS updated_at", "false AS is_delete"]
+        self._records.start_from(lambda: companies.select(*RECORD_COLUMNS, *map(F.expr, unchanged), company_bucket()))
 
     def merge(self, updates: DataFrame, tag: str) -> None:
-        self._records.merge(updates.select(*RECORD_COLUMNS, "update_id", "updated_at", "is_delete"), tag)
+        changes = updates.select(*RECORD_COLUMNS, "update_id", "updated_at", "is_delete", company_bucket())
+        self._records.merge(changes, tag)
 
-    def read(self) -> DataFrame:
-        return self._records.read().where(~F.col("is_delete")).select(*RECORD_COLUMNS, "update_id")
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current records, of all companies or of those in the given `buckets`."""
+        is_wanted = F.lit(True) if buckets is None else is_in_buckets(buckets)
+        return self._records.read().where(is_wanted & ~F.col("is_delete")).select(*RECORD_COLUMNS, "update_id")
 
 
 class PredictionStore:

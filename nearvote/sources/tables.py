@@ -96,7 +96,8 @@ class KeyedTable:
     """A table with one row per key: of all rows ever merged in, the highest by `order`.
 
     A merge writes only its own rows, and their order of arrival does not matter. Reading resolves the
-    keys that merges have touched; after `compact_after` merges the result is written out in full.
+    keys that merges have touched; after `compact_after` merges the result is written out in full, in key
+    order, so that a filter on the first key skips most files.
     """
 
     def __init__(self, table: Table, keys: Sequence[str], order: Sequence[str], compact_after: int = 16):
@@ -105,13 +106,13 @@ class KeyedTable:
     def start_from(self, build: Callable[[], DataFrame]) -> None:
         """Store `build()`, which has one row per key, unless the table exists already."""
         if not self.table.commits():
-            self.table.replace(build(), "start")
+            self._write_in_full(build(), "start")
 
     def merge(self, rows: DataFrame, tag: str) -> None:
         """Upsert `rows`. Repeating a merge changes nothing."""
         self.table.append(self._latest(rows), tag)
         if len(self.table.current()) > self.compact_after:
-            self.table.replace(self.read(), "compacted")
+            self._write_in_full(self.read(), "compacted")
 
     def read(self) -> DataFrame:
         commits = self.table.current()
@@ -122,6 +123,9 @@ class KeyedTable:
         touched = base.join(merged, self.keys, "left_semi").unionByName(merged)
         return base.join(merged, self.keys, "left_anti").unionByName(self._latest(touched)).select(*base.columns)
 
+    def _write_in_full(self, rows: DataFrame, tag: str) -> None:
+        self.table.replace(rows.hint("rebalance", self.keys[0]).sortWithinPartitions(*self.keys), tag)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_rows(rows, self.keys, [F.desc_nulls_last(name) for name in self.order])
 

@@ -12,13 +12,13 @@ from nearvote.functions.columns import utc_date
 from nearvote.functions.numbers import all_finite
 from nearvote.operators.changes import join_following
 from nearvote.operators.metrics import with_accuracy
-from nearvote.operators.scaling import bounds_by_feature
+from nearvote.operators.scaling import feature_bounds, merged_bounds
 from nearvote.operators.search import NEAREST, answered
 from nearvote.operators.voting import PREDICTION
 from nearvote.sources.catalog import COMPANY, FUNDING_FEATURES
 from nearvote.sources.export import INVESTMENTS, Layout
 from nearvote.sources.lines import PLACE, number_text_lines
-from nearvote.sources.stores import CompanyStore
+from nearvote.sources.stores import BUCKET, CompanyStore, company_bucket, is_in_buckets
 from nearvote.sources.tables import KeyedTable, Output
 from nearvote.streaming.job import StreamJob
 from nearvote.streaming.ledger import Ledger
@@ -75,7 +75,8 @@ class RequestScoring(StreamJob):
 class ScalerBounds(StreamJob):
     """Updates are merged into the table `companies`, and the table `bounds` is published after every batch.
 
-    A bound can shrink when the record that holds it changes, so bounds are taken from the current records.
+    A bound can shrink when the record that holds it changes, so bounds are kept for each bucket of companies,
+    and a batch measures again only the buckets that it touches.
     """
 
     def __init__(self, output: Output, companies: DataFrame):
@@ -85,11 +86,23 @@ class ScalerBounds(StreamJob):
 
     def process(self, batch, tag):
         self._companies.merge(batch, tag)
-        self._bounds.resume(tag, lambda: bounds_by_feature(COMPANY.examples(self._companies.read()), FUNDING_FEATURES))
+        by_bucket = self.output["bucket_bounds"].resume(tag, lambda: self._bucket_bounds(batch))
+        self._bounds.resume(tag, lambda: merged_bounds(by_bucket, FUNDING_FEATURES))
 
     def result(self):
         return self._bounds.read()
 
+    def _bucket_bounds(self, batch: DataFrame) -> DataFrame:
+        def measured(buckets: list[int] | None) -> DataFrame:
+            examples = COMPANY.examples(self._companies.read(buckets)).withColumn(BUCKET, company_bucket())
+            return feature_bounds(examples, FUNDING_FEATURES, [BUCKET])
+
+        earlier = self.output["bucket_bounds"]
+        if not earlier.commits():
+            return measured(None)
+        touched = [bucket for (bucket,) in batch.select(company_bucket()).distinct().collect()]
+        return earlier.read().where(~is_in_buckets(touched)).unionByName(measured(touched))
+
 
 class DailyAccuracy(StreamJob):
     """The table `daily` holds each run's accuracy per UTC day. A batch upserts only the days it adds to."""

@@ -2,13 +2,12 @@
 
 import importlib
 import math
-import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 from nearvote.plans.registry import JOBS
-from nearvote.sources.catalog import SCHEMAS, table_path
 
 STATEMENTS = {
     name: statement
@@ -19,9 +18,8 @@ STATEMENTS = {
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            if os.path.exists(table_path(data_dir, name)):
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         return database.sql(statement).to_arrow_table()
 
 

@@ -27,6 +27,7 @@ EXACT_JOBS = [
     "request_prediction_sets",
     "training_row_influence",
     "vector_classification",
+    "embedding_cosine_classification",
 ]
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from nearvote.plans import evaluation, peers, preparation, runs, vectors
+from nearvote.settings import Limits
 from nearvote.sources.catalog import ALL_FUNDING_FEATURES, FUNDING_FEATURES
 from tests import brute_force as brute
 from tests.comparison import STATEMENTS, run_sql
@@ -31,9 +32,9 @@ def log_data(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
-def several_cells(limits):
-    limits(cell_bytes=120_000)
+@pytest.fixture(params=[Limits.cell_bytes, 120_000], ids=["one cell", "several cells"])
+def cells(request, limits):
+    limits(cell_bytes=request.param)
 
 
 def test_stratified_folds_are_even_and_repeatable(spark, data):
@@ -185,7 +186,7 @@ def _recall(lists, data_dir, k, among_labelled):
 @pytest.mark.parametrize(
     "job, k, among_labelled", [(vectors.approx_vector_neighbors, 10, True), (vectors.approx_neighbor_graph, 5, False)]
 )
-def test_approximate_links_reach_their_recall(spark, data, several_cells, job, k, among_labelled):
+def test_approximate_links_reach_their_recall(spark, data, cells, job, k, among_labelled):
     point = dict(zip(*brute.vectors(data)[:2]))
     lists = defaultdict(list)
     for row in sorted(job(spark, data).collect()):
@@ -195,7 +196,7 @@ def test_approximate_links_reach_their_recall(spark, data, several_cells, job, k
     assert _recall(lists, data, k, among_labelled) >= 0.93
 
 
-def test_approximate_classification_mostly_agrees_with_the_exact_one(spark, data, several_cells):
+def test_approximate_classification_mostly_agrees_with_the_exact_one(spark, data, cells):
     rows = {row.vector_id: row for row in vectors.approx_vector_classification(spark, data).collect()}
     assert _recall({key: row.neighbor_ids for key, row in rows.items()}, data, 5, True) >= 0.95
     ids, points, labels = brute.vectors(data)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearvote.operators.graphs import connected_components, spread_labels
-from nearvote.operators.joins import Lookup, apply_to_tiles, repeat_for_each
+from nearvote.operators.joins import SHARD, Lookup, apply_to_tiles, repeat_for_each, shard_hot_keys
 from nearvote.operators.ordering import running_totals, with_ordinals, with_rank, with_successor
 from nearvote.roles import Roles
 from nearvote.workspace import small_table
@@ -96,3 +96,11 @@ def test_labels_spread_along_a_chain_but_not_to_an_island(spark, monkeypatch):
     rows = small_table(spark, [*chain, (20, 900.0, None), (21, 901.0, None)], "id long, x double, label string")
     spread = sorted(map(tuple, spread_labels(rows, Roles("id", ["x"], "label"), 1).collect()))
     assert spread == [*((n, "seed", n) for n in range(7)), (20, None, None), (21, None, None)]
+
+
+def test_keys_too_rare_for_the_broadcast_are_still_cut_into_shards(spark, limits):
+    limits(broadcast_bytes=100, shard_rows=50)
+    rows = spark.range(4000).selectExpr("id", "if(id < 2000, 0, id % 10) AS key")
+    left, right, _ = shard_hot_keys(rows, spark.range(10).toDF("key"), ["key"], ["id"])
+    sizes = [size for *_, size in left.join(right, ["key", SHARD]).groupBy("key", SHARD).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 80

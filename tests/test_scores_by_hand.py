@@ -17,7 +17,8 @@ from tests import brute_force as brute
 def neighbor_lists(spark, *rows):
     """Queries from (true label, the labels of its neighbours as one string). A neighbour's id is its rank."""
     listed = [(key, own, [(0.0, *voter) for voter in enumerate(labels)]) for key, (own, labels) in enumerate(rows)]
-    return small_table(spark, listed, "id int, truth string, nearest array<struct<distance double, id int, label string>>")
+    neighbor = "struct<distance double, id int, label string>"
+    return small_table(spark, listed, f"id int, truth string, nearest array<{neighbor}>")
 
 
 def assert_cross_validated(rows, ids, points, labels, k):
@@ -49,7 +50,8 @@ def test_the_sampled_run_equals_brute_force(spark, medium_data):
 
 
 def test_pairs_come_in_order_of_distance(spark, small_data):
-    order = [(row.distance, row.watch_id, row.company_id) for row in scoring.pairs_by_distance(spark, small_data).collect()]
+    pairs = scoring.pairs_by_distance(spark, small_data).collect()
+    order = [(row.distance, row.watch_id, row.company_id) for row in pairs]
     assert order and order == sorted(order)
 
 

@@ -66,7 +66,8 @@ def test_experiment_command_under_the_older_sweep_rules(spark, small_data, text_
 def test_experiment_command_on_a_table_with_a_distance_of_ones_own(spark, small_data, tmp_path):
     columns = "--id-column specimen_id --feature-columns petal_length petal_width --label-column species".split()
     options = "--distance nearvote.plans.specimens:Canberra --store-classifier --sweep-neighbors 1".split()
-    cli.main(["experiment", "--input", f"{small_data}/specimens.parquet", "--output", str(tmp_path), *columns, *options])
+    paths = ["--input", f"{small_data}/specimens.parquet", "--output", str(tmp_path)]
+    cli.main(["experiment", *paths, *columns, *options])
     assert Output(spark, str(tmp_path))["holdout_report"].read().first().accuracy > 0.7
     with pytest.raises(ValueError, match="Canberra"):
         Classifier.load(spark, str(tmp_path / "classifier"))
