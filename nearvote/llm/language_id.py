@@ -108,7 +108,8 @@ class LanguageModel:
                 cells = np.flatnonzero(profiles)
                 yield pa.record_batch({"cell": cells, "value": profiles[cells]})
 
-        counts = examples.mapInArrow(count, "gram bigint, language bigint, n bigint").groupBy("gram", "language").sum("n")
+        by_chunk = examples.mapInArrow(count, "gram bigint, language bigint, n bigint")
+        counts = by_chunk.groupBy("gram", "language").sum("n")
         sums = counts.mapInArrow(bundle, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
         prototypes = np.zeros((len(languages), space.dimensions))
         prototypes.flat[sums[0].to_numpy()] = sums[1].to_numpy()

@@ -30,7 +30,7 @@ def test_equals_brute_force_over_many_blocks_and_shards(spark, window, block_byt
     texts += [f"{prose(seed, seed % 7)}\t{passage}\n{prose(-seed, 5)}" for seed in range(1, 40)]
     rows = by_id(remove_repeats(corpus(spark, texts), window, block_bytes, shard_blocks=2))
     for row, text, kept in zip(rows, texts, without_repeats(texts, window), strict=True):
-        assert (row.text, row.n_words, row.n_removed) == (" ".join(kept), len(words(text)), len(words(text)) - len(kept))
+        assert row.text == " ".join(kept) and row.n_words == len(words(text)) == row.n_removed + len(kept)
 
 
 def test_repeated_rows_null_ids_and_no_words(spark):

@@ -16,7 +16,7 @@ def rude(seed, ending="ish"):
 def model(spark):
     unlabelled = [rude(seed) if seed % 5 == 0 else prose(seed, 60) for seed in range(100, 500)]
     training = Training(max_positives=25, max_unlabelled=300)
-    return ToxicityModel.fit(corpus(spark, [rude(seed) for seed in range(30)]), corpus(spark, unlabelled), 0.2, training)
+    return ToxicityModel.fit(corpus(spark, map(rude, range(30))), corpus(spark, unlabelled), 0.2, training)
 
 
 def test_new_texts_and_new_endings_are_recognized_without_a_clean_label(spark, model):
@@ -48,7 +48,8 @@ def test_the_estimated_clean_risk_stays_near_zero_when_examples_could_be_memoriz
 def test_held_out_accuracy_and_that_held_out_labels_are_not_learned(spark, medium_data, tmp_path):
     rows = by_id(jobs.toxicity_scores(spark, medium_data))
     toxic = {row["doc_id"]: row["toxic"] for row in given(medium_data, "labels")}
-    truth, guess = np.array([(toxic[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in toxic]).T
+    tested = [row for row in rows if row.held_out and row.doc_id in toxic]
+    truth, guess = np.array([(toxic[row.doc_id], row.predicted) for row in tested]).T
     assert (truth == guess).mean() >= 0.9 and guess[truth == 1].mean() >= 0.6
 
     jobs.read_table(spark, medium_data, "documents").write.parquet(str(tmp_path / "documents.parquet"))
