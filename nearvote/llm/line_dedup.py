@@ -11,22 +11,16 @@ compared, so the components are the same as if every pair of every bucket had be
 
 from __future__ import annotations
 
-import random
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearvote.functions.columns import evaluated_once, let
 from nearvote.llm.arrays import indexes
 from nearvote.llm.corpus import WORD_CHARACTER, boxed, document_key
+from nearvote.llm.minhash import MinHash
 from nearvote.llm.shuffles import lookup, screen, store
 from nearvote.llm.union_find import find_roots
 
-# Shingles are cut from this encoding, in constant time each. A character beyond U+FFFF counts as two.
-ENCODING, CHARACTER_BYTES = "UTF-16LE", 2
-# Shingles that share one lookup in the aggregation's hash table.
-SHINGLES_PER_ROW = 8
+PLACE = ["document", "line_no"]
 # About the most lines on either side of a tile, when a bucket's remaining pairs are listed.
 TILE_LINES = 128
 # The 64-bit words of a line's parity bitmap.
@@ -35,54 +29,6 @@ PARITY_WORDS = 16
 RARITY_SHIFT = 56
 
 
-@dataclass(frozen=True)
-class MinHash:
-    """When two lines count as alike, and how such pairs are looked for."""
-
-    shingle_chars: int = 10
-    threshold: float = 0.8
-    bands: int = 8
-    rows_per_band: int = 4
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        if min(self.shingle_chars, self.bands, self.rows_per_band) < 1 or not 0 < self.threshold <= 1:
-            raise ValueError(f"sizes must be positive and the threshold in (0, 1], got {self}")
-
-    def recall(self, similarity: float) -> float:
-        """The chance that two lines of this similarity share a bucket."""
-        return 1 - (1 - similarity**self.rows_per_band) ** self.bands
-
-    def last_start(self, encoded: Column) -> Column:
-        """The byte, counted from 1, where a line's last shingle starts. A shorter line is its own only shingle."""
-        return F.greatest(F.length(encoded) - self.shingle_chars * CHARACTER_BYTES + 1, F.lit(1))
-
-    def shingle(self, encoded: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(encoded, start, self.shingle_chars * CHARACTER_BYTES))
-
-    def shingles(self, line: str) -> Column:
-        def all_of(encoded: Column) -> Column:
-            starts = F.sequence(F.lit(1), self.last_start(encoded), F.lit(CHARACTER_BYTES))
-            return F.transform(starts, lambda start: self.shingle(encoded, start))
-
-        return let(F.encode(line, ENCODING), all_of)
-
-    def buckets(self, shingles: list[str]) -> Column:
-        """An aggregate over a line's `shingles` columns: one hash for each band of its signature.
-
-        Each permutation shifts and masks the shingle's hash in its own way, which cannot overflow.
-        """
-        masks = random.Random(self.seed)
-
-        def minimum(permutation: int) -> str:
-            mask = masks.getrandbits(64) - 2**63
-            return f"min(least({', '.join(f'({name} << {permutation % 40}) ^ {mask}L' for name in shingles)}))"
-
-        signature = [minimum(permutation) for permutation in range(self.bands * self.rows_per_band)]
-        bands = [", ".join(signature[band :: self.bands]) for band in range(self.bands)]
-        return F.array(*[F.expr(f"xxhash64({number}, {band})") for number, band in enumerate(bands)])
-
-
 def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Every row of `docs`, with `text` cut down to the lines that are the earliest of their component.
 
@@ -90,58 +36,62 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     feeds, and ordered by `doc_id` and then by place. Lines without a word always stay and are not counted.
     A null text stays null. Repeated rows are one document, so each keeps the same lines.
     """
-    kept = _kept_places(docs, minhash).groupBy("document").agg(F.collect_list("line_no").alias("kept"))
-    rows = boxed(docs).join(kept.hint("shuffle_hash"), "document", "left")
-    rows = rows.select("row", F.coalesce("kept", F.array()).alias("kept"), F.split("row.text", "\n").alias("lines"))
-    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~line.rlike(WORD_CHARACTER), number)))
-    rows = rows.withColumn("blank", blank)
-    numbers = F.sort_array(F.concat("kept", "blank"))
-    text = let(F.col("lines"), lambda lines: F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n"))
-    n_lines = F.coalesce(F.array_size("lines") - F.array_size("blank"), F.lit(0)).cast("long")
-    row = F.col("row").withField("text", text).withField("n_lines", n_lines)
-    return rows.select(row.withField("n_lines_removed", n_lines - F.size("kept")).alias("row")).select("row.*")
-
-
-def _kept_places(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """The `document` and `line_no` of the earliest line of each component."""
+    rows = boxed(docs).join(_kept_lines(docs, minhash).hint("shuffle_hash"), "document", "left")
+
+    def is_kept(line: Column, number: Column) -> Column:
+        bit = F.getbit(F.try_element_at("kept", F.shiftright(number, 6)), number.bitwiseAND(63))
+        return bit.eqNullSafe(1) | ~line.rlike(WORD_CHARACTER)
+
+    rows = rows.withColumn("lines", F.split("row.text", "\n")).withColumn("kept", F.filter("lines", is_kept))
+    counts = {
+        "n_lines": F.array_size(F.filter("lines", lambda line: line.rlike(WORD_CHARACTER))),
+        "n_lines_removed": F.array_size("lines") - F.array_size("kept"),
+    }
+    row = F.col("row").withField("text", F.array_join("kept", "\n"))
+    for name, count in counts.items():
+        row = row.withField(name, F.coalesce(count, F.lit(0)).cast("long"))
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def _kept_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each `document` that holds the earliest line of a component, with those lines as a map `kept` of bitmaps."""
     occurrences = docs.select(document_key(), F.split("text", "\n").alias("lines"))
     occurrences = occurrences.select("document", F.posexplode_outer("lines").alias("line_no", "text"))
     occurrences = occurrences.where(F.col("text").rlike(WORD_CHARACTER))
     lines = store(_signed_lines(occurrences, minhash))
     members = store(_bucket_members(lines))
-    texts = store(_member_texts(occurrences, lines, members))
+    candidates = store(_candidate_lines(occurrences, lines, members))
+    texts = candidates.select("line", "text")
 
     to_pivots = members.where("line != pivot").select("line", F.col("pivot").alias("other"))
     roots = find_roots(_verified(to_pivots, texts, minhash))
     links = _verified(_unsettled_pairs(members, roots, texts, minhash), texts, minhash)
     roots = find_roots(links.union(roots)).withColumnRenamed("node", "line")
 
-    components = lines.join(roots, "line", "left").groupBy(F.coalesce("root", "line"))
-    return components.agg(F.min(F.struct("document", "line_no")).alias("earliest")).select("earliest.*")
+    components = candidates.join(roots, "line", "left").groupBy(F.coalesce("root", "line"))
+    earliest = components.agg(F.min(F.struct(*PLACE)).alias("place")).select("place.*")
+    # Each place flips its bit: on for a distinct line, off again for a candidate, and on for a component's earliest.
+    flips = lines.select(*PLACE).union(candidates.select(*PLACE)).union(earliest)
+    bitmaps = flips.groupBy("document.id", "document.version", F.expr("line_no >> 6 AS word")).agg(
+        F.expr("bit_xor(1L << (line_no & 63)) AS bits")
+    )
+    kept = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("kept")
+    return bitmaps.groupBy(F.struct("id", "version").alias("document")).agg(kept)
 
 
 def _signed_lines(occurrences: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each distinct line's number `line`, its earliest `document` and `line_no`, and its `buckets`.
+    """Each distinct line's number `line`, its earliest `PLACE`, and its `buckets`.
 
     Frequent lines get low numbers, so that the original of a family of near copies tends to be its pivot.
     """
     digest = [F.xxhash64("text").alias("high"), F.xxhash64(F.lit(0), "text").alias("low")]
     distinct = occurrences.groupBy(*digest).agg(
-        F.min(F.struct("document.*", "line_no", "text")).alias("earliest"), F.count("*").alias("copies")
+        F.min(F.struct("document.*", "line_no")).alias("earliest"),
+        F.count("*").alias("copies"),
+        F.first("text").alias("text"),
     )
-    # The second grouping includes the first one's keys, so shingles are made and reduced without a shuffle.
-    identity = ["high", "low", "copies", "id", "version", "line_no"]
-    encoded = distinct.select("*", "earliest.*").select(*identity, F.encode("text", ENCODING).alias("encoded"))
-    encoded = encoded.withColumn("last", minhash.last_start(F.col("encoded")))
-    shingles = {
-        f"shingle_{step}": minhash.shingle(F.col("encoded"), F.least(F.col("start") + step * CHARACTER_BYTES, "last"))
-        for step in range(SHINGLES_PER_ROW)
-    }
-    starts = F.explode(F.sequence(F.lit(1), "last", F.lit(SHINGLES_PER_ROW * CHARACTER_BYTES)))
-    shingled = encoded.withColumn("start", starts).withColumns(shingles)
-    signed = shingled.groupBy(*identity).agg(minhash.buckets(list(shingles)).alias("buckets"))
     rarity = 63 - F.floor(F.log2("copies"))
-    return signed.select(
+    return minhash.signed(distinct.select("*", "earliest.*").drop("earliest")).select(
         (F.shiftleft(rarity, RARITY_SHIFT) + F.monotonically_increasing_id()).alias("line"),
         F.struct("id", "version").alias("document"),
         "line_no",
@@ -157,24 +107,20 @@ def _bucket_members(lines: DataFrame) -> DataFrame:
     return lookup(screen(entries, shared, "bucket"), shared, "bucket", ["line"])
 
 
-def _member_texts(occurrences: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
-    """The `text` of each `line` that shares a bucket, read again from its document."""
-    place = F.xxhash64("document", "line_no")
-    wanted = store(lines.join(members.select("line"), "line", "left_semi").select("line", "document", "line_no"))
-    likely = screen(occurrences.withColumn("place", place), wanted.withColumn("place", place), "place")
-    return likely.dropDuplicates(["document", "line_no"]).join(wanted, ["document", "line_no"]).select("line", "text")
+def _candidate_lines(occurrences: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Each `line` that shares a bucket, with its `PLACE` and the `text` that is read again from there."""
+    lot = F.xxhash64(*PLACE)
+    wanted = store(lines.select("line", *PLACE).join(members, "line", "left_semi"))
+    likely = screen(occurrences.withColumn("lot", lot), wanted.withColumn("lot", lot), "lot").drop("lot")
+    return likely.dropDuplicates(PLACE).join(wanted, PLACE)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The distinct pairs of a `line` and an `other` whose shingle sets are alike enough."""
-    pairs = store(pairs.distinct())
-    pairs = lookup(pairs, texts, "line", ["other"]).join(
-        lookup(pairs, texts.toDF("other", "other_text"), "other", ["line"]), ["line", "other"]
-    )
-    pairs = pairs.select("line", "other", minhash.shingles("text").alias("a"), minhash.shingles("other_text").alias("b"))
-    similarity = evaluated_once(F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b")))
-    scored = pairs.select("line", "other", similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= minhash.threshold).drop("similarity")
+    ends = store(pairs.distinct()).withColumn("end", F.explode(F.array("line", "other")))
+    sides = [F.expr(f"max(if(end = {name}, text, NULL)) AS {side}") for side, name in zip("ab", pairs.columns)]
+    both = lookup(ends, texts.toDF("end", "text"), "end", pairs.columns).groupBy(*pairs.columns).agg(*sides)
+    return minhash.compared(both).where(F.col("similarity") >= minhash.threshold).drop("similarity")
 
 
 def _unsettled_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nearvote.settings import Limits
 from nearvote.workspace import write_out
 
+SALT = "_salt"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # What one word of a Bloom filter costs in a broadcast, and where a hash holds the numbers of its bits in that word.
 FILTER_WORD_BYTES = 64
@@ -28,16 +29,21 @@ def store(frame: DataFrame, write: Callable[[DataFrame], DataFrame] = write_out)
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def salt_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """One of as many values as there are shuffle partitions. It is a hash, so a retried task draws the same."""
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*columns), F.lit(salts)).alias(SALT)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, salt: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `table` to `rows`, of which any share may have one `key`. `rows` is read twice.
 
     The `salt` columns deal a key's rows over all partitions, and its `table` rows are copied to just the
     salts in use. So rare keys cost no copies, and nothing has to be counted or broadcast first.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt), F.lit(salts)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    salted = rows.select("*", salt_of(rows, salt))
+    copies = salted.select(key, SALT).distinct().join(table, key)
+    return salted.join(copies, [key, SALT], how).drop(SALT)
 
 
 def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

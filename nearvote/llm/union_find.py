@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearvote.llm.shuffles import lookup, store
+from nearvote.llm.shuffles import SALT, salt_of, store
 from nearvote.workspace import LoopState, measure
 
 
@@ -32,14 +32,15 @@ def _ordered(a: Column, b: Column) -> list[Column]:
 
 def _moved_up(links: DataFrame) -> DataFrame:
     node, parent = F.col("node"), F.col("parent")
-    hooks = links.groupBy(node.alias("end")).agg(F.min(parent).alias("hook"))
-    ends = links.select(node, parent, F.explode(F.array(node, parent)).alias("end"))
+    ends = links.select(node, parent, F.explode(F.array(node, parent)).alias("end"), salt_of(links, ["node", "parent"]))
+    # A node's hook is the lowest of itself and its neighbours. Its links are salted, and only their minima meet.
+    lowest = F.min(F.min(parent)).over(Window.partitionBy("end"))
     hooked = (
-        lookup(ends, hooks, "end", ["node", "parent"])
+        ends.join(ends.groupBy("end", SALT).agg(lowest.alias("hook")), ["end", SALT])
         .groupBy(node, parent)
         .agg(
             F.min(F.when(F.col("end") == node, F.col("hook"))).alias("hook"),
-            F.coalesce(F.min(F.when(F.col("end") == parent, F.col("hook"))), parent).alias("grandparent"),
+            F.min(F.when(F.col("end") == parent, F.col("hook"))).alias("grandparent"),
         )
     )
     is_hook = F.col("hook") == parent

@@ -3,7 +3,8 @@
 import random
 
 from nearvote.llm import jobs
-from nearvote.llm.line_dedup import MinHash, dedup_lines
+from nearvote.llm.line_dedup import dedup_lines
+from nearvote.llm.minhash import MinHash
 from tests.llm.brute_force import shingles, without_similar_lines, words
 from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, corpus, edited, given_texts, prose
 
