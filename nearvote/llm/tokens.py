@@ -3,73 +3,80 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import batched, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from nearvote.llm.batches import offsets, split_words, text_chunks
+from nearvote.llm.batches import text_chunks
 from nearvote.llm.corpus import texts_of
 
-ID_TYPE = np.dtype("<u4")
+ID_BYTES = 4
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-CHUNK_BYTES = 2 << 20
-# The most words whose ids a worker remembers, and how many new ones go to the tokenizer in one call.
-REMEMBERED_WORDS = 650_000
-WORDS_PER_CALL = 128
+# The most words whose ids a worker remembers, and the longest such word.
+REMEMBERED_WORDS, REMEMBERED_BYTES = 1_000_000, 40
 SPACING_PROBE = " One  two,\tthree's\n\n4 5 (Él) ... six\r\n"
+# A plain word has only Latin, Greek and Cyrillic letters, and perhaps these marks after them.
+PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
+CLOSING_MARKS = ".,!?:;"
 
 
-class Encoder:
-    """A `tokenizers` file that travels with the job. Ids come as little-endian unsigned 32-bit integers.
+class Encoder(dict[bytes, bytes]):
+    """Encodes texts by a `tokenizers` definition, as little-endian unsigned 32-bit ids.
 
-    If the tokenizer drops white space, a text's ids are those of its words. Each distinct word is then
-    encoded once, which is several times faster and gives the same ids.
+    If the tokenizer drops white space, a text's ids are those of its words, and this dictionary remembers them.
+    A plain word goes straight to the tokenizer's model, spelled letter by letter as its slower first steps
+    would spell it. Both short cuts are tried on the tokenizer first, and taken only if they change nothing.
     """
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            self._definition = file.read()
-        self._known: dict[str, bytes] = {}
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _drops_white_space(self) -> bool:
-        return self._encode(SPACING_PROBE) == b"".join(map(self._encode, SPACING_PROBE.split()))
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._drops_white_space = self._is_joined(SPACING_PROBE, SPACING_PROBE.split())
+        self._spelling = {ord(letter): "".join(self._prepared(letter)) for letter in PLAIN_LETTERS}
+        is_letterwise = self._prepared(PLAIN_LETTERS) == [PLAIN_LETTERS.translate(self._spelling)]
+        marks_stand_apart = all(self._is_joined(f"word{mark}", ["word", mark]) for mark in CLOSING_MARKS)
+        self._plain = frozenset(PLAIN_LETTERS if is_letterwise and marks_stand_apart else "")
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._drops_white_space:
             return [self._encode(text) for text in texts.to_pylist()]
-        words, counts = split_words(texts)
-        distinct = np.array(words.dictionary.to_pylist(), dtype=object)
-        ids = np.fromiter(map(self._known.get, distinct), dtype=object, count=len(distinct))
-        new = np.flatnonzero([known is None for known in ids])
-        ids[new] = np.fromiter(self._encode_words(distinct[new]), dtype=object, count=len(new))
-        remembered = new[: REMEMBERED_WORDS - len(self._known)]
-        self._known.update(zip(distinct[remembered], ids[remembered]))
-        in_order = ids[words.indices.to_numpy()].tolist()
-        return [b"".join(in_order[start:end]) for start, end in pairwise(offsets(counts))]
+        return [b"".join(map(self.__getitem__, text.split())) for text in texts.cast(pa.binary()).to_pylist()]
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        letters = text.rstrip(CLOSING_MARKS)
+        if not letters or not self._plain.issuperset(letters):
+            ids = self._encode(text)
+        elif letters != text:
+            ids = self[letters.encode()] + self[text[len(letters) :].encode()]
+        else:
+            ids = _packed([token.id for token in self._model.tokenize(text.translate(self._spelling))])
+        if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_BYTES:
+            self[word] = ids
+        return ids
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _is_joined(self, text: str, parts: list[str]) -> bool:
+        return self._encode(text) == b"".join(map(self._encode, parts))
+
+    def _prepared(self, text: str) -> list[str]:
+        """The strings that the tokenizer hands to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
 
-    def _encode_words(self, words: np.ndarray) -> Iterator[bytes]:
-        for group in batched(words, WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(" ".join(group), add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            word_starts = offsets([len(word) + 1 for word in group])
-            cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_TYPE.itemsize
-            yield from (ids[start:end] for start, end in pairwise(cuts.tolist()))
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -83,12 +90,15 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`. A null or
     empty text is one piece of just `end_id`. A null id stays null, and a repeated row gives its pieces again.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
-    ending, piece_bytes = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+    ending, piece_bytes = _packed([end_id]), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            documents = [ids + ending for ids in encoder.value(chunk["text"])]
+        # A worker keeps a broadcast value between tasks, and with it the words that its encoder has learned.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        for chunk in text_chunks(batches):
+            documents = [ids + ending for ids in shared.value["encoder"](chunk["text"])]
             starts = [(row, at) for row, ids in enumerate(documents) for at in range(0, len(ids), piece_bytes)]
             pieces = [documents[row][at : at + piece_bytes] for row, at in starts]
             rows, at = np.array(starts).T
@@ -96,8 +106,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
                 {
                     "doc_id": chunk["doc_id"].take(rows),
                     "piece": (at // piece_bytes).astype(np.int32),
-                    "start": at // ID_TYPE.itemsize,
-                    "length": [len(piece) // ID_TYPE.itemsize for piece in pieces],
+                    "start": at // ID_BYTES,
+                    "length": [len(piece) // ID_BYTES for piece in pieces],
                     "ids": pieces,
                 }
             )

@@ -1,8 +1,10 @@
 """Tokenizing, cutting and best-fit packing."""
 
 import math
+import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 
 from nearvote.llm import jobs
 from nearvote.llm.packing import OpenBins, assemble_sequences, pack
-from nearvote.llm.tokens import Encoder, cut_pieces, tokenizer_file
+from nearvote.llm.tokens import PLAIN_LETTERS, Encoder, cut_pieces, tokenizer_file
 from nearvote.workspace import small_table
 from tests.llm.corpora import ODD_TEXTS, corpus, given_texts
 
@@ -48,7 +50,9 @@ def test_the_bitset_does_what_a_list_of_bins_does(lengths, limit):
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_are_the_tokenizers_own(name):
     texts = [*ODD_TEXTS[1:], "It's  é ́x ΟΔΟΣ İ <|endoftext|>a   \x1c 2024's\x85b", "ab one"]
-    encoder = Encoder(tokenizer_file(name))
+    draw = random.Random(0)
+    texts += ["".join(draw.choices(PLAIN_LETTERS + "etaSIN \n.,!?:;'-1\u0301" * 60, k=50_000))]
+    encoder = Encoder(Path(tokenizer_file(name)).read_text("utf-8"))
     for _ in range(2):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(pa.array(texts))] == ids_of(texts, name)
 
