@@ -25,7 +25,7 @@ from nearvote.sources.indexes import StoredIndex
 from nearvote.sources.tables import Output
 
 # An approximate search skips what could shorten a query's k-th distance by no more than a factor of 1 + this.
-TOLERANCE = 1.0
+TOLERANCE = 0.5
 
 
 def _labelled_and_unlabelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
