@@ -9,6 +9,7 @@ from nearvote.llm.chat_template import learned_text, parse
 from nearvote.llm.decontamination import find_contamination
 from nearvote.llm.language_id import LanguageModel
 from nearvote.llm.line_dedup import dedup_lines
+from nearvote.llm.minhash_arrow import ArrowMinHash
 from nearvote.llm.packing import pack
 from nearvote.llm.quality import clean_documents
 from nearvote.llm.reply_trees import chain_turns, format_branches
@@ -110,7 +111,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document's text without the lines that repeat or nearly repeat an earlier one."""
-    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), ArrowMinHash())
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 
 from nearvote.llm.arrays import indexes
 from nearvote.llm.corpus import WORD_CHARACTER, boxed, document_key
-from nearvote.llm.minhash import MinHash
+from nearvote.llm.minhash import PARITY_WORDS, MinHash
 from nearvote.llm.shuffles import lookup, screen, store
 from nearvote.llm.union_find import find_roots
 
 PLACE = ["document", "line_no"]
 # About the most lines on either side of a tile, when a bucket's remaining pairs are listed.
 TILE_LINES = 128
-# The 64-bit words of a line's parity bitmap.
-PARITY_WORDS = 16
 # A line's number holds its rarity above this bit, clear of Spark's row numbers.
 RARITY_SHIFT = 56
 
@@ -104,7 +102,7 @@ def _bucket_members(lines: DataFrame) -> DataFrame:
     entries = lines.select("line", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("line").alias("pivot"), F.count("*").alias("size"))
     shared = store(buckets.where("size > 1").drop("size"))
-    return lookup(screen(entries, shared, "bucket"), shared, "bucket", ["line"])
+    return lookup(store(screen(entries, shared, "bucket")), shared, "bucket", ["line"])
 
 
 def _candidate_lines(occurrences: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
@@ -127,7 +125,8 @@ def _unsettled_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, min
     """Pairs of a `line` and an `other` that share a bucket but no component yet, and may be alike.
 
     Each has a stray at one end: a line outside the bucket's largest component. Strays and lines are cut
-    into slices, and each pair of slices is a tile with a join key of its own.
+    into slices, and each pair of slices is a tile with a join key of its own. There, parity bitmaps rule out
+    most pairs without their texts, and never a similar one.
     """
     rooted = members.where("line != pivot").join(roots.withColumnRenamed("node", "line"), "line", "left")
     rooted = store(rooted.select("bucket", "line", F.coalesce("root", "line").alias("root")))
@@ -143,32 +142,22 @@ def _unsettled_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, min
         .where("stray_slices > 0")
     )
     unsettled = store(lookup(rooted, mixed, "bucket", ["line"]))
-    unsettled = unsettled.join(store(_parities(texts.join(unsettled, "line", "left_semi"), minhash)), "line")
+    words = {f"parity_{word}": F.col("parity")[word] for word in range(PARITY_WORDS)}
+    parities = minhash.parities(texts.join(unsettled, "line", "left_semi")).withColumns(words).drop("parity")
+    unsettled = unsettled.join(store(parities), "line")
 
     def tiled(rows: DataFrame, own: str, opposite: str) -> DataFrame:
         sliced = rows.withColumn(own, F.pmod(F.xxhash64("line"), own))
         return sliced.withColumn(opposite, F.explode(indexes(F.col(opposite))))
 
     strays = tiled(unsettled.where("root != largest"), "stray_slices", "line_slices").drop("largest")
-    renamed = {"line": "other", "root": "other_root", "size": "other_size", "parity": "other_parity"}
+    renamed = {"line": "other"} | {name: f"other_{name}" for name in ("root", "size", *words)}
     others = tiled(unsettled, "line_slices", "stray_slices").withColumnsRenamed(renamed)
-    flipped = F.expr(" + ".join(f"bit_count(parity[{word}] ^ other_parity[{word}])" for word in range(PARITY_WORDS)))
-    unshared, total = F.greatest(flipped, F.expr("abs(size - other_size)")), F.expr("size + other_size")
+    flipped = F.expr(" + ".join(f"bit_count({word} ^ other_{word})" for word in words))
+    allowed = minhash.most_unshared(F.expr("size + other_size"))
     return (
         strays.join(others, ["bucket", "stray_slices", "line_slices"])
         .where("other_root = largest OR other_root < root")
-        .where((total - unshared) / (total + unshared) >= minhash.threshold)
+        .where((F.expr("abs(size - other_size)") <= allowed) & (flipped <= allowed))
         .select(F.greatest("line", "other").alias("line"), F.least("line", "other").alias("other"))
     )
-
-
-def _parities(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each `line` with the `size` of its shingle set, and a `parity` bitmap in which each shingle flips one bit.
-
-    Two bitmaps differ in no more bits than the sets do in shingles, which rules out most pairs without
-    their texts and never a similar one (Sandes, Teodoro and Melo, 2020).
-    """
-    shingles = texts.select("line", F.explode(F.array_distinct(minhash.shingles("text"))).alias("shingle"))
-    flips = shingles.selectExpr("line", f"pmod(shingle >> 6, {PARITY_WORDS}) AS word", "1L << int(shingle & 63) AS bit")
-    words = [F.expr(f"bit_xor(if(word = {word}, bit, 0))") for word in range(PARITY_WORDS)]
-    return flips.groupBy("line").agg(F.count("*").alias("size"), F.array(*words).alias("parity"))

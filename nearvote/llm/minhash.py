@@ -14,6 +14,8 @@ from nearvote.functions.columns import evaluated_once, let
 ENCODING, CHARACTER_BYTES = "UTF-16LE", 2
 # Shingles that share one lookup in the aggregation's hash table.
 SHINGLES_PER_ROW = 16
+# The 64-bit words of a line's parity bitmap.
+PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,24 @@ class MinHash:
     def compared(self, pairs: DataFrame) -> DataFrame:
         """`pairs` with the exact Jaccard `similarity` of their texts `a` and `b`, in place of these."""
         similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-        shingled = pairs.withColumns({side: self.shingles(side) for side in "ab"})
+        shingled = pairs.withColumns({side: self._shingles(side) for side in "ab"})
         return shingled.withColumn("similarity", evaluated_once(similarity)).drop("a", "b")
 
-    def shingles(self, text: str) -> Column:
+    def parities(self, lines: DataFrame) -> DataFrame:
+        """Each `line` with the `size` of its `text`'s shingle set, and a `parity` bitmap where each flips one bit.
+
+        Two bitmaps differ in no more bits than the sets do in shingles (Sandes, Teodoro and Melo, 2020).
+        """
+        shingles = lines.select("line", F.explode(F.array_distinct(self._shingles("text"))).alias("hash"))
+        flips = shingles.selectExpr("line", f"pmod(hash >> 6, {PARITY_WORDS}) AS word", "1L << int(hash & 63) AS bit")
+        words = [F.expr(f"bit_xor(if(word = {word}, bit, 0))") for word in range(PARITY_WORDS)]
+        return flips.groupBy("line").agg(F.count("*").alias("size"), F.array(*words).alias("parity"))
+
+    def most_unshared(self, both_sizes: Column) -> Column:
+        """No fewer than the shingles that only one of two similar lines can have."""
+        return F.ceil(both_sizes * ((1 - self.threshold) / (1 + self.threshold)))
+
+    def _shingles(self, text: str) -> Column:
         def all_of(encoded: Column) -> Column:
             starts = F.sequence(F.lit(1), self._last_start(encoded), F.lit(CHARACTER_BYTES))
             return F.transform(starts, lambda start: self._shingle(encoded, start))

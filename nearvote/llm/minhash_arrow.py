@@ -1,0 +1,108 @@
+"""`MinHash` with its work per character done by NumPy, which takes a fraction of the CPU time."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from nearvote.llm.batches import offsets, text_chunks
+from nearvote.llm.minhash import CHARACTER_BYTES, ENCODING, PARITY_WORDS, MinHash
+
+# Small chunks keep the arrays of hashes in the processor's cache.
+CHUNK_BYTES = 1 << 16
+# An odd multiplier, and the bytes of the non-character that fills a short line up to one shingle.
+MIXER = np.uint64(0xD6E8FEB86659FD93)
+FILLER = b"\xff"
+EMPTY = np.uint32(2**32 - 1)
+
+
+class ArrowMinHash(MinHash):
+    """The same shingles, bands and threshold, with densified one-permutation hashing (Shrivastava, 2017).
+
+    Its recall is the same, but the few pairs that its bands miss are others.
+    """
+
+    def signed(self, lines: DataFrame) -> DataFrame:
+        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                buckets = [self._band_hashes(chunk["text"]) for chunk in text_chunks([batch], CHUNK_BYTES)]
+                yield batch.drop_columns("text").append_column("buckets", pa.concat_arrays(buckets))
+
+        return lines.mapInArrow(sign, f"{lines.drop('text').schema.toDDL()}, buckets array<bigint>")
+
+    def compared(self, pairs: DataFrame) -> DataFrame:
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                similarities = np.fromiter(map(_jaccard, *(self._shingle_sets(batch[side]) for side in "ab")), float)
+                yield batch.drop_columns(["a", "b"]).append_column("similarity", pa.array(similarities))
+
+        return pairs.mapInArrow(compare, f"{pairs.drop('a', 'b').schema.toDDL()}, similarity double")
+
+    def parities(self, lines: DataFrame) -> DataFrame:
+        def flip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in text_chunks(batches):
+                sets = list(self._shingle_sets(chunk["text"]))
+                flips = [np.bincount(own.view(np.int64) % (64 * PARITY_WORDS), None, 64 * PARITY_WORDS) for own in sets]
+                bitmaps = [np.packbits(counts & 1).view(np.int64) for counts in flips]
+                yield pa.record_batch({"line": chunk["line"], "size": list(map(len, sets)), "parity": bitmaps})
+
+        return lines.mapInArrow(flip, "line bigint, size bigint, parity array<bigint>")
+
+    def _hashed(self, texts: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all shingles of `texts` in a row, and where each text's begin."""
+        width = self.shingle_chars
+        encoded = [text.encode(ENCODING).ljust(width * CHARACTER_BYTES, FILLER) for text in texts.to_pylist()]
+        hashes, covered = np.frombuffer(b"".join(encoded), "<u2").astype(kind), 1
+        # Each pass joins the hashes of two runs of characters into that of a run up to twice as long.
+        while covered < width:
+            step = min(covered, width - covered)
+            joined = _mixed(hashes + covered)
+            joined[:-step] += hashes[step:]
+            hashes, covered = joined, covered + step
+        lengths = np.array([len(text) // CHARACTER_BYTES for text in encoded])
+        is_inside = np.ones(len(hashes), bool)
+        is_inside[np.cumsum(lengths)[:, None] - np.arange(1, width)] = False
+        return _mixed(hashes[is_inside]), offsets(lengths - width + 1)
+
+    def _band_hashes(self, texts: pa.Array) -> pa.ListArray:
+        """One permutation cut into bins gives all minima at once. An empty bin borrows from others in its own order."""
+        hashes, starts = self._hashed(texts, np.uint32)
+        size = self.bands * self.rows_per_band
+        bins = (hashes >> 16) * size >> 16
+        minima = np.full((len(texts), size), EMPTY)
+        np.minimum.at(minima.ravel(), np.repeat(np.arange(len(texts)) * size, np.diff(starts)) + bins, hashes)
+        rows, empty = np.nonzero(minima == EMPTY)
+        lenders = np.random.default_rng(self.seed).permuted(np.tile(np.arange(size), (size, 1)), axis=1)
+        offered = minima[rows[:, None], lenders[empty]]
+        minima[rows, empty] = offered[np.arange(len(rows)), (offered != EMPTY).argmax(axis=1)]
+
+        buckets = np.arange(self.bands, dtype=np.uint64) * MIXER
+        for row in np.hsplit(minima, self.rows_per_band):
+            buckets = _mixed(buckets + row)
+        return pa.ListArray.from_arrays(np.arange(len(starts)) * self.bands, buckets.ravel().view(np.int64))
+
+    def _shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for chunk in text_chunks([pa.record_batch({"text": texts})], CHUNK_BYTES):
+            hashes, starts = self._hashed(chunk["text"], np.uint64)
+            yield from (_distinct(hashes[start:end]) for start, end in pairwise(starts))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    product = values * MIXER.astype(values.dtype)
+    product ^= product >> 4 * values.itemsize
+    return product
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered, is_first = np.sort(hashes), np.ones(len(hashes), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    return ordered[is_first]
+
+
+def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    shared = np.count_nonzero(a.take(a.searchsorted(b), mode="clip") == b)
+    return shared / (len(a) + len(b) - shared)
