@@ -11,6 +11,7 @@ from nearvote.classifier import Classifier
 from nearvote.functions.columns import utc_date
 from nearvote.functions.numbers import all_finite
 from nearvote.operators.changes import join_following
+from nearvote.operators.joins import Lookup
 from nearvote.operators.metrics import with_accuracy
 from nearvote.operators.scaling import feature_bounds, merged_bounds
 from nearvote.operators.search import NEAREST, answered
@@ -118,8 +119,10 @@ class DailyAccuracy(StreamJob):
 
     def process(self, batch, tag):
         guesses = self._guesses.admit(_guesses(batch), tag).new
+        guessed = Lookup.of(guesses.select("company_id").distinct())
+        labels = Lookup.of(guessed.join(self._labels, ["company_id"], "left_semi"))
         counts = (
-            guesses.join(self._labels, "company_id")
+            labels.join(guesses, ["company_id"])
             .groupBy("run_id", utc_date("logged_at").alias("day"))
             .agg(F.count("*").alias("n_pairs"), F.count_if(F.col("guess") == F.col("status")).alias("n_correct"))
         )
