@@ -70,13 +70,14 @@ def number_text_lines(scan: DataFrame, prepare: Prepare) -> DataFrame:
     measures = ["count(*) AS n", "sum(_bytes) AS size", "min(_row) AS row", "max(_file_bytes) AS file_bytes"]
     sizes = materialize(lines.groupBy(*block).agg(*map(F.expr, measures)))
     file = Window.partitionBy("file_name")
-    has_long_ends = F.col("file_bytes") >= F.sum(F.expr("size + 2 * n")).over(file) - 2
+    n_lines, end_bytes = F.sum("n").over(file), F.col("file_bytes") - F.sum("size").over(file)
+    has_long_ends = (end_bytes > n_lines) & end_bytes.between(2 * n_lines - 2, 2 * n_lines)
     starts = running_totals(sizes, [], block, through="n").select(
         *block,
         F.expr("through - n - row AS _id_shift"),
         (F.sum("n").over(file.orderBy("_block")) - F.expr("n + row - 1")).alias("_line_shift"),
         (F.sum("size").over(file.orderBy("_block")) - F.col("size")).alias("_block_bytes"),
-        (has_long_ends & (F.col("file_bytes") != F.sum(F.expr("size + n")).over(file))).alias("_has_long_ends"),
+        has_long_ends.alias("_has_long_ends"),
     )
     text_before = F.expr("_block_bytes - _bytes") + F.sum("_bytes").over(Window.partitionBy(*block).orderBy("_row"))
     ends_before = F.expr("(_row + _line_shift - 1) * if(_has_long_ends, 2, 1)")
