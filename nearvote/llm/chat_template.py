@@ -24,7 +24,7 @@ def _any_of(strings) -> str:
     return "|".join(map(re.escape, dict.fromkeys(strings)))
 
 
-_CONTROL_START = f"({_any_of(control[0] for control in CONTROLS)})"
+_CONTROL_START = r"([<\[])"
 _CONTROL_REST = rf"(?=\\*(?:{_any_of(control[1:] for control in CONTROLS)}))"
 _TURN = (
     f"(?s)({_any_of(OPENINGS.values())}|{re.escape(ROLE_OPENING)}.*?{re.escape(ROLE_CLOSING)})"

@@ -61,7 +61,8 @@ def _nodes(messages: DataFrame) -> DataFrame:
     node, parent = (F.struct("conv_id", F.col(name).cast(id_type).alias("id")) for name in ("message_id", "parent_id"))
     score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
     content = F.struct(score, F.when(F.col("parent_id").isNotNull(), parent).alias("parent"), "role", "text")
-    return messages.groupBy(node.alias("node")).agg(F.max(content).alias("content")).select("node", "content.*")
+    best = messages.groupBy("conv_id", "message_id").agg(F.max(content).alias("content"))
+    return best.select(node.alias("node"), "content.*")
 
 
 def _paths(nodes: DataFrame) -> DataFrame:
