@@ -1,6 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return the same columns.
+
+Extra columns pass through whatever their names, and an empty corpus stays empty. A null or empty text goes in the
+first stage, and a null `lang` only keeps a text from being learned from. Of repeated rows, near-dedup leaves one.
+Ties go to the lower id, and a null id counts as the largest.
 """
 
 from __future__ import annotations
@@ -20,8 +24,14 @@ MIN_LANGUAGE_SCORE = 0.05
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that resemble none of the languages that `lang` names."""
-    judged = LanguageModel.fit(docs.where(~is_held_out())).predict(_wrapped(docs))
+    """Drop the documents that have no letter, or that resemble none of the languages that `lang` names.
+
+    If no language can be learned there is nothing to resemble, and every document with a letter stays.
+    """
+    model = LanguageModel.fit(docs.where(~is_held_out()))
+    if not model.prototypes.any():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = model.predict(_wrapped(docs))
     return _unwrapped(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
