@@ -1,9 +1,11 @@
 """Each stage of the pipeline removes what it should, and leaves the rest alone."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from nearvote.llm.shuffles import store
 from nearvote.workspace import small_table
-from tests.llm.corpora import edited, prose
+from tests.llm.corpora import CLASHING, ODD_TEXTS, corpus, edited, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, score string, n_chars long"
 
@@ -37,6 +39,26 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [*clean, 23]
 
 
+def test_every_stage_takes_odd_rows_as_its_own_input(spark, tmp_path):
+    write_tables(spark, tmp_path, {}, None)
+    rows = [*ODD_TEXTS, (20, prose(1, 50)), (20, prose(1, 50)), (None, prose(2, 50))]
+    extra = {"lang": F.when(F.col("doc_id").isNull(), "north"), "original": F.lit(1), "n_lines": F.lit("mine")}
+    docs = store(corpus(spark, rows).withColumns(extra))
+    results = [stage(spark, docs, str(tmp_path)).collect() for _, stage in corpus_pipeline.STAGES]
+    languages, lines, distinct, clean, pieces = (sorted((row.doc_id for row in own), key=str) for own in results)
+
+    everything = [0, 1, 2, 20, 20, 3, 4, 5, 6, 7, None]
+    assert {7, 20, None} <= set(languages) and not {0, 1, 2, 4} & set(languages)
+    assert lines == clean == everything and set(pieces) == set(everything)
+    assert distinct == [0, 20, 3, 4, 5, 6, 7, None]
+    assert all(row[2:-3] + row[-2:] == (*CLASHING, 1, "mine") for own in results[:-1] for row in own)
+
+
+def test_without_a_language_to_learn_only_texts_without_letters_go(spark):
+    docs = corpus(spark, [None, "12 !", "one", "два"]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [2, 3]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_tables(spark, tmp_path, {}, None)
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
