@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearvote.llm.shuffles import store
+from nearvote.llm.shuffles import grouped, store
 from nearvote.workspace import measure
 
 # A sequence's number within its shard takes this many bits of its id.
@@ -85,8 +85,8 @@ def pack(pieces: DataFrame, capacity: int, open_bins: int = 1024, shard_sequence
         return pa.table({"row": shard["row"], "sequence_id": sequences, "offset": places[:, 1]})
 
     schema = rows.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    dealt = rows.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
-    placed = dealt.groupBy("shard").applyInArrow(pack_shard, schema)
+    dealt = rows.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
+    placed = grouped(dealt, "shard", shards).applyInArrow(pack_shard, schema)
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return placed.select(row.alias("row")).select("row.*")
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from nearvote.settings import Limits
 from nearvote.workspace import write_out
 
 SALT = "_salt"
+TASKS_PER_CORE = 16
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # What one word of a Bloom filter costs in a broadcast, and where a hash holds the numbers of its bits in that word.
 FILTER_WORD_BYTES = 64
@@ -29,10 +30,20 @@ def store(frame: DataFrame, write: Callable[[DataFrame], DataFrame] = write_out)
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def grouped(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """`rows` grouped by a `number` below `count`. Groups go to tasks in turn, where a hash would pile some up."""
+    spark = rows.sparkSession
+    tasks = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, _partitions(rows))
+    return rows.repartitionById(min(count, tasks), number).groupBy(number)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt_of(rows: DataFrame, columns: Sequence[str]) -> Column:
     """One of as many values as there are shuffle partitions. It is a hash, so a retried task draws the same."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*columns), F.lit(salts)).alias(SALT)
+    return F.pmod(F.xxhash64(*columns), F.lit(_partitions(rows))).alias(SALT)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, salt: Sequence[str], how: str = "inner") -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from nearvote.llm.batches import offsets, split_words
 from nearvote.llm.corpus import LARGEST_ID, texts_of
+from nearvote.llm.shuffles import grouped
 
 # What a row takes in a block besides its text.
 ROW_BYTES = 32
@@ -46,30 +47,30 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = 4 << 20
     id, or further up in its own. Runs are judged on the input. A text of fewer words, or a null one, loses
     nothing. Rows that share an id are taken in a fixed order, so of repeated rows only one keeps its text.
 
-    `block_bytes` of text make a block, and a shard takes the windows of `shard_blocks` blocks.
+    `block_bytes` of text make a block, and a shard takes the windows of `shard_blocks` blocks. They bound
+    a task's memory. Beyond a terabyte, raise both, or a block's messages shrink to a few windows each.
     """
     texts = texts_of(docs)
     size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     n_blocks = size // block_bytes + 1
     n_shards = n_blocks // shard_blocks + 1
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    blocks = texts.withColumn("block", block).repartitionById(n_blocks, "block")
+    blocks = texts.withColumn("block", block)
+    by_block = partial(grouped, number="block", count=n_blocks)
 
     def in_shards(messages: DataFrame, answer: Callable[[pa.Table], list[np.ndarray]]) -> DataFrame:
         def reply(received: pa.Table) -> pa.Table:
             answers = pa.array([part.tobytes() for part in answer(received)], pa.binary())
             return received.select(["block", "shard"]).append_column("answer", answers)
 
-        shards = messages.repartitionById(n_shards, "shard").groupBy("shard")
-        return shards.applyInArrow(reply, _message_schema(["answer"]))
+        return grouped(messages, "shard", n_shards).applyInArrow(reply, _message_schema(["answer"]))
 
     def in_blocks(replies: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Spark reuses the one shuffle of the texts for every pass over them."""
-        returned = replies.repartitionById(n_blocks, "block").groupBy("block")
-        return blocks.toDF(*blocks.columns).groupBy("block").cogroup(returned).applyInArrow(work, schema)
+        return by_block(blocks.toDF(*blocks.columns)).cogroup(by_block(replies)).applyInArrow(work, schema)
 
     opened = partial(Block, window=window, n_shards=n_shards)
-    sketches = blocks.groupBy("block").applyInArrow(lambda rows: opened(rows).sketch(), _message_schema(SKETCH_PARTS))
+    sketches = by_block(blocks).applyInArrow(lambda rows: opened(rows).sketch(), _message_schema(SKETCH_PARTS))
     estimates = in_shards(sketches, _estimated_repeats)
     suspects = in_blocks(estimates, lambda rows, told: opened(rows).suspects(told), _message_schema(SUSPECT_PARTS))
     return in_blocks(in_shards(suspects, _later_places), lambda rows, told: opened(rows).cleaned(told), CLEANED)
