@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
+def has_word(text: Column) -> Column:
+    """Unlike a search for `WORD_CHARACTER`, trimming need not decode the whole text first."""
+    return F.ltrim(text, F.lit(string.whitespace)) != ""
+
+
 def ordering_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LARGEST_ID))
 

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearvote.functions.columns import evaluated_once
 from nearvote.llm.arrays import indexes
-from nearvote.llm.corpus import WORD_CHARACTER, boxed, document_key
+from nearvote.llm.corpus import boxed, document_key, has_word
 from nearvote.llm.minhash import PARITY_WORDS, MinHash
 from nearvote.llm.shuffles import lookup, screen, store
 from nearvote.llm.union_find import find_roots
@@ -38,11 +39,11 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
     def is_kept(line: Column, number: Column) -> Column:
         bit = F.getbit(F.try_element_at("kept", F.shiftright(number, 6)), number.bitwiseAND(63))
-        return bit.eqNullSafe(1) | ~line.rlike(WORD_CHARACTER)
+        return bit.eqNullSafe(1) | ~has_word(line)
 
     rows = rows.withColumn("lines", F.split("row.text", "\n")).withColumn("kept", F.filter("lines", is_kept))
     counts = {
-        "n_lines": F.array_size(F.filter("lines", lambda line: line.rlike(WORD_CHARACTER))),
+        "n_lines": F.array_size(F.filter("lines", has_word)),
         "n_lines_removed": F.array_size("lines") - F.array_size("kept"),
     }
     row = F.col("row").withField("text", F.array_join("kept", "\n"))
@@ -53,9 +54,9 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
 def _kept_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each `document` that holds the earliest line of a component, with those lines as a map `kept` of bitmaps."""
-    occurrences = docs.select(document_key(), F.split("text", "\n").alias("lines"))
-    occurrences = occurrences.select("document", F.posexplode_outer("lines").alias("line_no", "text"))
-    occurrences = occurrences.where(F.col("text").rlike(WORD_CHARACTER))
+    occurrences = docs.select(evaluated_once(document_key()).alias("document"), "text")
+    occurrences = occurrences.select("document", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
+    occurrences = occurrences.where(has_word(F.col("text")))
     lines = store(_signed_lines(occurrences, minhash))
     members = store(_bucket_members(lines))
     candidates = store(_candidate_lines(occurrences, lines, members))
@@ -118,7 +119,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame
     ends = store(pairs.distinct()).withColumn("end", F.explode(F.array("line", "other")))
     sides = [F.expr(f"max(if(end = {name}, text, NULL)) AS {side}") for side, name in zip("ab", pairs.columns)]
     both = lookup(ends, texts.toDF("end", "text"), "end", pairs.columns).groupBy(*pairs.columns).agg(*sides)
-    return minhash.compared(both).where(F.col("similarity") >= minhash.threshold).drop("similarity")
+    return minhash.alike(both)
 
 
 def _unsettled_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -59,18 +59,27 @@ class MinHash:
             .agg(self._buckets(list(shingles)).alias("buckets"))
         )
 
-    def compared(self, pairs: DataFrame) -> DataFrame:
-        """`pairs` with the exact Jaccard `similarity` of their texts `a` and `b`, in place of these."""
-        similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-        shingled = pairs.withColumns({side: self._shingles(side) for side in "ab"})
-        return shingled.withColumn("similarity", evaluated_once(similarity)).drop("a", "b")
+    def alike(self, pairs: DataFrame) -> DataFrame:
+        """The `pairs` whose texts `a` and `b` reach the threshold in exact Jaccard similarity, without the texts.
+
+        Two lines share no more shingles than they have beyond their union, which rules many out without intersecting.
+        """
+        most_shared = F.size("a") + F.size("b") - F.col("union")
+        shared = F.size(F.array_intersect("a", "b"))
+        return (
+            pairs.withColumns({side: self._shingles(side) for side in "ab"})
+            .withColumn("union", evaluated_once(F.size(F.array_union("a", "b"))))
+            .where((most_shared / F.col("union") >= self.threshold) & (shared / F.col("union") >= self.threshold))
+            .drop("a", "b", "union")
+        )
 
     def parities(self, lines: DataFrame) -> DataFrame:
         """Each `line` with the `size` of its `text`'s shingle set, and a `parity` bitmap where each flips one bit.
 
         Two bitmaps differ in no more bits than the sets do in shingles (Sandes, Teodoro and Melo, 2020).
         """
-        shingles = lines.select("line", F.explode(F.array_distinct(self._shingles("text"))).alias("hash"))
+        sets = lines.select("line", self._shingles("text").alias("shingles"))
+        shingles = sets.select("line", F.explode(F.array_distinct("shingles")).alias("hash"))
         flips = shingles.selectExpr("line", f"pmod(hash >> 6, {PARITY_WORDS}) AS word", "1L << int(hash & 63) AS bit")
         words = [F.expr(f"bit_xor(if(word = {word}, bit, 0))") for word in range(PARITY_WORDS)]
         return flips.groupBy("line").agg(F.count("*").alias("size"), F.array(*words).alias("parity"))

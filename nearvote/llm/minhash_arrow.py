@@ -34,13 +34,14 @@ class ArrowMinHash(MinHash):
 
         return lines.mapInArrow(sign, f"{lines.drop('text').schema.toDDL()}, buckets array<bigint>")
 
-    def compared(self, pairs: DataFrame) -> DataFrame:
+    def alike(self, pairs: DataFrame) -> DataFrame:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 similarities = np.fromiter(map(_jaccard, *(self._shingle_sets(batch[side]) for side in "ab")), float)
                 yield batch.drop_columns(["a", "b"]).append_column("similarity", pa.array(similarities))
 
-        return pairs.mapInArrow(compare, f"{pairs.drop('a', 'b').schema.toDDL()}, similarity double")
+        compared = pairs.mapInArrow(compare, f"{pairs.drop('a', 'b').schema.toDDL()}, similarity double")
+        return compared.where(compared.similarity >= self.threshold).drop("similarity")
 
     def parities(self, lines: DataFrame) -> DataFrame:
         def flip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
