@@ -1,43 +1,47 @@
 """Fuzzy line deduplication."""
 
 import random
-
-import pytest
+from itertools import combinations
 
 from nearvote.llm import jobs
 from nearvote.llm.line_dedup import dedup_lines
 from nearvote.llm.minhash import MinHash
-from nearvote.llm.minhash_arrow import ArrowMinHash
+from nearvote.workspace import small_table
 from tests.llm.brute_force import shingles, without_similar_lines, words
 from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, corpus, edited, given_texts, prose
 
 
-@pytest.fixture(params=[MinHash, ArrowMinHash])
-def minhash(request):
-    return request.param
+def test_verification_is_exact_also_where_shingles_repeat(spark):
+    line = prose(0, 30)
+    lines = [line, line * 2, line * 5, "ab " * 5, "ab " * 90, "ab", *(line[:-cut] for cut in range(5, 60, 3))]
+    pairs = list(enumerate(combinations(lines, 2)))
+    found = MinHash().alike(small_table(spark, [(n, a, b) for n, (a, b) in pairs], "n int, a string, b string"))
+    sets = {text: set(shingles(text, 10)) for text in lines}
+    expected = [n for n, (a, b) in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8]
+    assert sorted(row.n for row in found.collect()) == expected
 
 
-def test_a_large_loose_family_and_a_chain_equal_brute_force(spark, minhash):
+def test_a_large_loose_family_and_a_chain_equal_brute_force(spark):
     draw, original = random.Random(0), prose(0, 40)
     family = [edited(original, *draw.sample(range(0, 40, 3), draw.randint(2, 4))) for _ in range(400)]
     chain = [prose(1, 200)[start : start + 300] for start in range(0, 300, 25)]
     lines = [*family, *chain, *[prose(2, 5)] * 200, *(prose(seed, 12) for seed in range(10, 100))]
     draw.shuffle(lines)
     texts = ["\n".join(lines[start::100]) for start in range(100)]
-    rows = by_id(dedup_lines(corpus(spark, texts), minhash(bands=12, rows_per_band=1)))
+    rows = by_id(dedup_lines(corpus(spark, texts), MinHash(bands=12, rows_per_band=1)))
     assert [row.text for row in rows] == without_similar_lines(texts, 10, 0.8)
 
 
-def test_recall_at_the_threshold_and_no_link_just_below_it(spark, minhash):
+def test_recall_at_the_threshold_and_no_link_just_below_it(spark):
     lines = [line for seed in range(700) if len(shingles(line := prose(seed, 30)[:109], 10)) == 100][:600]
     texts = [f"{line}\n{line[: 89 - number % 2]}" for number, line in enumerate(lines)]
-    removed = [row.n_lines_removed for row in by_id(dedup_lines(corpus(spark, texts), minhash()))]
-    assert sum(removed[::2]) / 300 >= minhash().recall(0.8) - 0.02 > 0.96 and not any(removed[1::2])
+    removed = [row.n_lines_removed for row in by_id(dedup_lines(corpus(spark, texts), MinHash()))]
+    assert sum(removed[::2]) / 300 >= MinHash().recall(0.8) - 0.02 > 0.96 and not any(removed[1::2])
 
 
-def test_odd_rows(spark, minhash):
+def test_odd_rows(spark):
     extra = [(20, "x\n\nx\n \ny"), (20, "x\n\nx\n \ny"), (21, "z\nw"), (21, "x\nv"), (None, "y\none\n🚀")]
-    rows = by_id(dedup_lines(corpus(spark, [*ODD_TEXTS, "ab " * 10, *extra]), minhash()))
+    rows = by_id(dedup_lines(corpus(spark, [*ODD_TEXTS, "ab " * 10, *extra]), MinHash()))
     assert [row.text for row in rows[:11]] == [*ODD_TEXTS, "", "x\n\n \ny", "x\n\n \ny"]
     assert sorted((row.text, row.n_lines, row.n_lines_removed) for row in rows[11:]) == [
         ("v", 2, 1),
@@ -45,7 +49,7 @@ def test_odd_rows(spark, minhash):
         ("🚀", 3, 2),
     ]
     assert [rows[0][name] for name in CLASHING] == CLASHING and rows[0].n_lines == 0
-    assert dedup_lines(corpus(spark, []), minhash()).isEmpty()
+    assert dedup_lines(corpus(spark, []), MinHash()).isEmpty()
 
 
 def test_the_job_equals_brute_force(spark, small_data):
