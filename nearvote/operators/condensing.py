@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearvote.operators.joins import Lookup
 from nearvote.operators.ordering import first_rows
 from nearvote.operators.search import EUCLIDEAN, NEAREST, Distance, nearest
 from nearvote.operators.voting import LABELS
@@ -28,8 +29,8 @@ def condense(training: DataFrame, roles: Roles, distance: Distance = EUCLIDEAN,
     # The second pass favours the rows picked most in the first, which lets rarely picked ones go.
     picks = options
     for _ in range(2):
-        demand = picks.groupBy("_guard").agg(F.count("*").alias("_demand"))
+        demand = Lookup.of(picks.groupBy("_guard").agg(F.count("*").alias("_demand")))
         best = F.max(F.struct("_demand", "_guard"))["_guard"]
-        picks = options.join(demand, "_guard").groupBy(roles.id).agg(best.alias("_guard"))
+        picks = demand.join(options, ["_guard"]).groupBy(roles.id).agg(best.alias("_guard"))
     kept = picks.select(F.col("_guard").alias(roles.id), F.lit(True).alias("kept")).distinct()
     return training.select(roles.id, roles.label).join(kept, roles.id, "left").fillna(False, ["kept"])

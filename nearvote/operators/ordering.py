@@ -31,15 +31,6 @@ def with_ordinals(frame: DataFrame, order: Sequence[str | Column], name: str) ->
     return marked.withColumn(name, start + F.col(name).bitwiseAND((1 << ROW_BITS) - 1))
 
 
-def with_rank(frame: DataFrame, score: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows with a higher `score`, so that ties share a rank."""
-    frame = materialize(frame)
-    ties = frame.groupBy(score).agg(F.count("*").alias("_ties"))
-    levels = running_totals(ties, [], [F.desc(score)], _through="_ties")
-    ranks = levels.select(score, (F.col("_through") - F.col("_ties") + 1).alias(name))
-    return frame.join(ranks, score).select(*frame.columns, name)
-
-
 def running_totals(frame: DataFrame, by: Sequence[str], order: Sequence[str | Column], **totals: str) -> DataFrame:
     """Add, for each `name=column`, the column's sum over the group's rows up to and including this one."""
     ranged = frame.repartitionByRange(*by, *order)

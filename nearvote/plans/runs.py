@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from nearvote.functions.numbers import mean_score, ratio
 from nearvote.operators import metrics
 from nearvote.operators.bootstrap import with_f1_interval
-from nearvote.operators.ordering import with_rank
+from nearvote.operators.joins import Lookup
+from nearvote.operators.ranking import with_rank
 from nearvote.sources.catalog import load
 from nearvote.workspace import materialize
 
@@ -17,7 +18,7 @@ SLICE_LEVELS = ("run_market", "run", "market", "all")
 
 def _judged(log: DataFrame, labels: DataFrame) -> DataFrame:
     """The log's guesses that can be judged: each is not null, and has its company's `status` beside it."""
-    return log.where("guess IS NOT NULL").join(labels.where("status IS NOT NULL"), "company_id")
+    return Lookup.of(labels.where("status IS NOT NULL")).join(log.where("guess IS NOT NULL"), ["company_id"])
 
 
 def _log(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
@@ -43,8 +44,8 @@ def prediction_alignment(spark: SparkSession, data_dir: str, strict: bool = Fals
     labels = load(spark, data_dir, "company_labels")
     logged = load(spark, data_dir, "logged_predictions").select("company_id").distinct()
     aligned = (
-        _log(spark, data_dir)
-        .join(labels, "company_id", "left")
+        Lookup.of(labels)
+        .join(_log(spark, data_dir), ["company_id"], "left")
         .unionByName(labels.join(logged, "company_id", "left_anti"), allowMissingColumns=True)
         .select("run_id", "company_id", "guess", "status", outcome.alias("outcome"))
     )
@@ -104,8 +105,8 @@ def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline_run = F.lit(largest and largest.run_id).cast("long")
     baseline = pairs.where(F.col("run_id") == baseline_run).selectExpr("company_id", "is_right AS baseline_is_right")
     counts = (
-        pairs.where(F.col("run_id") != baseline_run)
-        .join(baseline, "company_id")
+        Lookup.of(baseline)
+        .join(pairs.where(F.col("run_id") != baseline_run), ["company_id"])
         .groupBy("run_id", baseline_run.alias("baseline_run"))
         .agg(
             F.count("*").alias("n_shared"),
@@ -119,7 +120,7 @@ def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_slice_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy by run and market, with totals over either and both, to find where classifiers fail."""
     markets = load(spark, data_dir, "companies").select("company_id", "market")
-    truth = materialize(load(spark, data_dir, "company_labels").join(markets, "company_id", "left"))
+    truth = load(spark, data_dir, "company_labels").join(markets, "company_id", "left")
     finest = metrics.accuracy(_judged(_log(spark, data_dir), truth), "status", ["run_id", "market"], "guess")
     slices = finest.cube("run_id", "market").agg(
         F.lit(list(SLICE_LEVELS))[F.grouping_id().cast("int")].alias("level"),

@@ -12,6 +12,7 @@ from nearvote.classifier import DEFAULT_NEIGHBORS
 from nearvote.functions import delimited
 from nearvote.functions.numbers import all_finite, euclidean, parse_money, ratio
 from nearvote.operators import metrics, sampling, scaling, validation
+from nearvote.operators.joins import Lookup
 from nearvote.operators.sampling import FOLD, IS_TEST
 from nearvote.operators.voting import NEIGHBORS, PREDICTION
 from nearvote.plans.inputs import companies_with_status, export_path, export_records, training_companies
@@ -108,8 +109,9 @@ def euclidean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = load(spark, data_dir, "company_updates").where(~F.col("is_delete") & all_finite(FUNDING_FEATURES))
     new = updates.select("update_id", "company_id", *FUNDING_FEATURES).distinct()
     old = _features(spark, data_dir).where(all_finite(FUNDING_FEATURES))
-    distance = euclidean([new[name] for name in FUNDING_FEATURES], [old[name] for name in FUNDING_FEATURES])
-    return new.join(old, "company_id").select("update_id", "company_id", distance.alias("distance"))
+    stored = Lookup.of(old.select("company_id", F.struct(*FUNDING_FEATURES).alias("old")))
+    distance = euclidean([new[name] for name in FUNDING_FEATURES], [F.col("old")[name] for name in FUNDING_FEATURES])
+    return stored.join(new, ["company_id"]).select("update_id", "company_id", distance.alias("distance"))
 
 
 def safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

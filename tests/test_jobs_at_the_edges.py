@@ -29,13 +29,19 @@ EXACT_JOBS = [
     "vector_classification",
     "embedding_cosine_classification",
 ]
+LOOKUP_JOBS = ["prediction_alignment", "run_leaderboard", "run_comparison", "euclidean_distance"]
 
 
-def assert_jobs_match_their_statements(spark, data_dir):
-    results = side_by_side(spark, *[lambda job=JOBS[name]: job(spark, data_dir).toArrow() for name in EXACT_JOBS])
-    for name, result in zip(EXACT_JOBS, results):
+def assert_jobs_match_their_statements(spark, data_dir, names=EXACT_JOBS):
+    results = side_by_side(spark, *[lambda job=JOBS[name]: job(spark, data_dir).toArrow() for name in names])
+    for name, result in zip(names, results):
         assert_same_table(result, run_sql(STATEMENTS[name], data_dir))
-    return dict(zip(EXACT_JOBS, results))
+    return dict(zip(names, results))
+
+
+def test_company_lookups_too_large_to_broadcast(spark, small_data, limits):
+    limits(broadcast_bytes=200, shard_rows=3)
+    assert_jobs_match_their_statements(spark, small_data, LOOKUP_JOBS)
 
 
 def test_exact_jobs_over_many_cells(spark, small_data, limits):

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from nearvote.operators.graphs import connected_components, spread_labels
 from nearvote.operators.joins import SHARD, Lookup, apply_to_tiles, repeat_for_each, shard_hot_keys
-from nearvote.operators.ordering import running_totals, with_ordinals, with_rank, with_successor
+from nearvote.operators.ordering import running_totals, with_ordinals, with_successor
+from nearvote.operators.ranking import with_rank
 from nearvote.roles import Roles
 from nearvote.workspace import small_table
 
@@ -39,7 +40,9 @@ def test_running_totals_equal_a_single_window(rows, by):
     assert same(running_totals(rows, by, [F.desc("id")], total="value"), expected)
 
 
-def test_ranks_equal_a_single_window(rows):
+@pytest.mark.parametrize("broadcast_bytes", [100, 1 << 20])
+def test_ranks_equal_a_single_window(rows, limits, broadcast_bytes):
+    limits(broadcast_bytes=broadcast_bytes, shard_rows=20)
     expected = rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("value"))))
     assert same(with_rank(rows, "value", "rank"), expected)
 
