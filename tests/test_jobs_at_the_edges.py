@@ -44,6 +44,14 @@ def test_company_lookups_too_large_to_broadcast(spark, small_data, limits):
     assert_jobs_match_their_statements(spark, small_data, LOOKUP_JOBS)
 
 
+def test_company_lookups_in_empty_tables(spark, small_data, tmp_path):
+    for name in ("companies", "company_labels", "company_updates", "logged_predictions"):
+        table = pq.read_table(table_path(small_data, name))
+        is_looked_up = name in ("companies", "company_labels")
+        pq.write_table(table[:0] if is_looked_up else table, table_path(str(tmp_path), name))
+    assert_jobs_match_their_statements(spark, str(tmp_path), LOOKUP_JOBS)
+
+
 def test_exact_jobs_over_many_cells(spark, small_data, limits):
     limits(cell_bytes=5000, shard_rows=200)
     assert_jobs_match_their_statements(spark, small_data)
