@@ -30,6 +30,11 @@ def document_key() -> Column:
     return F.struct(ordering_id().alias("id"), F.xxhash64("text").alias("version")).alias("document")
 
 
+def text_digest() -> Column:
+    """128 bits that stand for a text where only equality matters. A null text equals the empty one."""
+    return F.struct(F.xxhash64(whole_text()), F.xxhash64(F.lit(0), whole_text())).alias("digest")
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """Just `doc_id` and a `text` that is never null, so that no other column of `docs` can get in the way."""
     return docs.select(F.col("doc_id").cast("long"), whole_text(), *more)

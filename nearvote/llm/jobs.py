@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearvote.llm.chat_template import learned_text, parse
+from nearvote.llm.corpus import text_digest
 from nearvote.llm.decontamination import find_contamination
 from nearvote.llm.language_id import LanguageModel
 from nearvote.llm.line_dedup import dedup_lines
@@ -36,10 +37,11 @@ def is_held_out() -> Column:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity. Labels give the confirmed toxic examples and the share of toxic texts."""
+    """Score every document for toxicity. Labels give the confirmed toxic examples and their share of distinct texts."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    by_text = docs.select("doc_id", text_digest()).join(labels.select("doc_id", "toxic"), "doc_id").groupBy("digest")
+    prior = by_text.agg(F.max(F.col("toxic") == 1).cast("int").alias("toxic")).agg(F.avg("toxic")).first()[0] or 0.0
     confirmed = labels.where("toxic = 1").select("doc_id", F.xxhash64("doc_id").alias("lot"))
     likely = screen(docs.withColumn("lot", F.xxhash64("doc_id")), confirmed, "lot")
     positives = store(likely.join(confirmed, "doc_id", "left_semi"))

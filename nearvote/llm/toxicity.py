@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearvote.llm.batches import letter_stream, offsets, text_chunks
-from nearvote.llm.corpus import texts_of
+from nearvote.llm.corpus import text_digest, texts_of, whole_text
+from nearvote.llm.shuffles import store
 
 FEATURE_BITS = 20
 PREFIX_LETTERS = (3, 4, 5, 6)
@@ -29,15 +30,18 @@ PLACE_FACTORS = np.cumprod(np.full(64, 0xD6E8FEB86659FD93, np.uint64))
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # A feature's value is the root of its count per this many words, with as many words added to every text.
 RATE_WORDS = 100
+# Matrix entries that are multiplied at a time, so that working memory does not grow with the sample.
+BLOCK_ENTRIES = 1 << 18
+# About the most sampled texts that are collected at a time, so that the JVM never holds the whole sample.
+FETCH_ROWS = 4096
 
 
 @dataclass(frozen=True)
 class Training:
-    """Features are chosen by counts over all texts. The weights are then fitted on a sample of bounded size."""
+    """Features are chosen by counts over all distinct texts. The weights are then fitted on a bounded sample."""
 
     max_positives: int = 10_000
     max_unlabelled: int = 30_000
-    max_features: int = 1024
     min_evidence: float = 10.0
     """The least log-likelihood ratio statistic at which a feature counts as commoner in toxic texts."""
 
@@ -56,15 +60,23 @@ class Entries(NamedTuple):
 
     def probabilities(self, weights: np.ndarray) -> np.ndarray:
         """The logistic scores. The last weight is the bias."""
-        margins = np.bincount(self.rows, self.values * weights[self.columns], self.n_rows) + weights[-1]
+        margins = np.full(self.n_rows, weights[-1])
+        for rows, columns, values in self._blocks():
+            margins += np.bincount(rows, values * weights.take(columns), self.n_rows)
         return 0.5 + 0.5 * np.tanh(margins / 2)
 
     def mean_gradient(self, probabilities: np.ndarray, n_features: int) -> np.ndarray:
         """The gradient of the mean of the rows' `probabilities`."""
         slopes = probabilities * (1 - probabilities)
-        by_feature = np.bincount(self.columns, self.values * slopes[self.rows], n_features)
+        by_feature = np.zeros(n_features)
+        for rows, columns, values in self._blocks():
+            by_feature += np.bincount(columns, values * slopes.take(rows), n_features)
         return np.append(by_feature, slopes.sum()) / self.n_rows
 
+    def _blocks(self) -> Iterator[list[np.ndarray]]:
+        for start in range(0, len(self.rows), BLOCK_ENTRIES):
+            yield [part[start : start + BLOCK_ENTRIES] for part in (self.rows, self.columns, self.values)]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -77,14 +89,15 @@ class ToxicityModel:
     def fit(
         cls, positives: DataFrame, unlabelled: DataFrame, prior: float, training: Training = Training()
     ) -> ToxicityModel:
-        """Learn from two corpora, where `prior` is the share of toxic texts among the `unlabelled`.
+        """Learn from two corpora, where `prior` is the share of toxic texts among the distinct `unlabelled` ones.
 
-        A repeated row counts again. If either corpus is empty, every text scores `prior`.
+        Equal texts count once in each corpus, so that the ordinary words of a much copied text are no evidence.
+        If either corpus is empty, every text scores `prior`.
         """
         if not 0 <= prior <= 1:
             raise ValueError(f"the prior must lie between 0 and 1, got {prior}")
         corpora, bounds = (positives, unlabelled), (training.max_positives, training.max_unlabelled)
-        sizes = [corpus.count() for corpus in corpora]
+        sizes = [corpus.select(text_digest()).distinct().count() for corpus in corpora]
         if not all(sizes):
             return cls(np.empty(0, np.int64), np.array([_log_odds(prior)]))
         features = _telling_features(corpora, sizes, training)
@@ -128,6 +141,10 @@ def _log_odds(share: float) -> float:
     return float(np.log(max(share, 1e-9) / max(1 - share, 1e-9)))
 
 
+def _distinct_texts(corpus: DataFrame) -> DataFrame:
+    return corpus.select(whole_text()).distinct()
+
+
 def _hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text and the feature of every word and word beginning, and each text's number of words."""
     codes, owners = letter_stream(texts)
@@ -163,10 +180,10 @@ def _texts_per_feature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _telling_features(corpora: tuple[DataFrame, ...], sizes: list[int], training: Training) -> np.ndarray:
-    """The features that are most surely commoner in toxic texts than in unlabelled ones."""
+    """All features that are surely commoner in toxic texts than in unlabelled ones. The hash space bounds them."""
     toxic, mixed = (
-        texts_of(corpus).mapInArrow(_texts_per_feature, "feature bigint, texts bigint").groupBy("feature").sum("texts")
-        for corpus in corpora
+        texts.mapInArrow(_texts_per_feature, "feature bigint, texts bigint").groupBy("feature").sum("texts")
+        for texts in map(_distinct_texts, corpora)
     )
     counts = toxic.toDF("feature", "toxic").join(mixed.toDF("feature", "mixed"), "feature", "left").fillna(0)
     rate = (F.col("toxic") + F.col("mixed")) / sum(sizes)
@@ -177,27 +194,28 @@ def _telling_features(corpora: tuple[DataFrame, ...], sizes: list[int], training
     chosen = (
         counts.withColumn("evidence", surprise(F.col("toxic"), sizes[0]) + surprise(F.col("mixed"), sizes[1]))
         .where((F.col("toxic") > rate * sizes[0]) & (F.col("evidence") >= training.min_evidence))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(training.max_features)
+        .select("feature")
     )
-    return np.array([row.feature for row in chosen.collect()], np.int64)
+    return np.sort(store(chosen).toArrow()["feature"].to_numpy())
 
 
 def _sample(corpus: DataFrame, size: int, bound: int, features: np.ndarray) -> Entries:
-    """The `bound` rows with the lowest hashes. Only their chosen features are collected."""
+    """The `bound` distinct texts with the lowest hashes. Only their chosen features are collected."""
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             entries = _entries(chunk["text"], features)
             starts = offsets(np.bincount(entries.rows, minlength=len(chunk)))
-            columns, values = (pa.ListArray.from_arrays(starts, part) for part in (entries.columns, entries.values))
+            narrow = (entries.columns.astype(np.int32), entries.values.astype(np.float32))
+            columns, values = (pa.ListArray.from_arrays(starts, part) for part in narrow)
             yield pa.record_batch({"draw": chunk["draw"], "columns": columns, "values": values})
 
-    drawn = texts_of(corpus, F.pmod(F.xxhash64("doc_id", "text"), F.lit(size << 16)).alias("draw"))
+    drawn = _distinct_texts(corpus).withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(size << 16)))
     rows = drawn.where(F.col("draw") < 2 * bound << 16).mapInArrow(
-        as_rows, "draw bigint, columns array<bigint>, values array<double>"
+        as_rows, "draw bigint, columns array<int>, values array<float>"
     )
-    table = rows.orderBy("draw").limit(bound).toArrow()
+    sample, fetches = store(rows.orderBy("draw").limit(bound)), min(size, bound) // FETCH_ROWS + 1
+    table = pa.concat_tables(sample.where(F.col("draw") % fetches == fetch).toArrow() for fetch in range(fetches))
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    parts = (pc.list_parent_indices(columns), columns.flatten(), values.flatten())
+    parts = (pc.list_parent_indices(columns).cast(pa.int32()), columns.flatten(), values.flatten())
     return Entries(max(len(table), 1), *(part.to_numpy() for part in parts))

@@ -5,6 +5,7 @@ import pytest
 
 from nearvote.llm import jobs
 from nearvote.llm.toxicity import Entries, ToxicityModel, Training, minimize_risk
+from nearvote.workspace import small_table
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, given, prose
 
 
@@ -38,6 +39,29 @@ def test_without_examples_every_text_scores_the_prior(spark):
     assert blank.score(nothing).isEmpty()
 
 
+def test_every_feature_with_enough_evidence_is_kept(spark):
+    insults = prose(1, 2000, "south")
+    positives = corpus(spark, [f"{insults} {prose(seed, 5)}" for seed in range(10)])
+    unlabelled = corpus(spark, [prose(seed, 20) for seed in range(100, 200)])
+    assert len(ToxicityModel.fit(positives, unlabelled, 0.1).features) > len(set(insults.split())) > 1024
+
+
+def test_copies_of_one_long_toxic_text_change_no_score(spark, tmp_path):
+    def scores(folder, texts):
+        rows = [(key, text, int("Grumblot" in text)) for key, text in enumerate(texts)]
+        table = small_table(spark, rows, "doc_id bigint, text string, toxic int")
+        table.drop("toxic").write.parquet(str(folder / "documents.parquet"))
+        table.drop("text").write.parquet(str(folder / "labels.parquet"))
+        return by_id(jobs.toxicity_scores(spark, str(folder)))
+
+    texts = [rude(seed) if seed % 5 == 0 else prose(seed, 60) for seed in range(400)]
+    texts[0] = f"{rude(0)} {prose(1, 2000, 'south')}"
+    copied = scores(tmp_path / "copied", texts + texts[:1] * 200)[:400]
+    tested = [row for row in copied if row.held_out]
+    assert [row.doc_id for row in tested if row.predicted] == [row.doc_id for row in tested if row.doc_id % 5 == 0]
+    assert [row.score for row in copied] == pytest.approx([row.score for row in scores(tmp_path / "once", texts)])
+
+
 def test_the_estimated_clean_risk_stays_near_zero_when_examples_could_be_memorized():
     toxic = Entries(20, np.arange(20), np.arange(20), np.ones(20))
     mixed = Entries(200, np.empty(0, int), np.empty(0, int), np.empty(0))
