@@ -23,9 +23,11 @@ class MinHash:
     """When two lines count as alike, and how such pairs are looked for. All is computed by column expressions.
 
     A shingle is known by its 64-bit hash, and a line shorter than a shingle is its own only one.
+    A changed character alters up to `shingle_chars` shingles, so longer ones lose the near copies of short lines.
+    With the defaults, a line of 79 characters without repeated shingles stays alike wherever one is changed.
     """
 
-    shingle_chars: int = 10
+    shingle_chars: int = 8
     threshold: float = 0.8
     bands: int = 8
     rows_per_band: int = 4

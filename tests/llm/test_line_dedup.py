@@ -16,7 +16,7 @@ def test_verification_is_exact_also_where_shingles_repeat(spark):
     lines = [line, line * 2, line * 5, "ab " * 5, "ab " * 90, "ab", *(line[:-cut] for cut in range(5, 60, 3))]
     pairs = list(enumerate(combinations(lines, 2)))
     found = MinHash().alike(small_table(spark, [(n, a, b) for n, (a, b) in pairs], "n int, a string, b string"))
-    sets = {text: set(shingles(text, 10)) for text in lines}
+    sets = {text: set(shingles(text, 8)) for text in lines}
     expected = [n for n, (a, b) in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8]
     assert sorted(row.n for row in found.collect()) == expected
 
@@ -29,16 +29,26 @@ def test_a_large_loose_family_and_a_chain_equal_brute_force(spark):
     draw.shuffle(lines)
     texts = ["\n".join(lines[start::100]) for start in range(100)]
     rows = by_id(dedup_lines(corpus(spark, texts), MinHash(bands=12, rows_per_band=1)))
-    assert [row.text for row in rows] == without_similar_lines(texts, 10, 0.8)
+    assert [row.text for row in rows] == without_similar_lines(texts, 8, 0.8)
 
 
 def test_recall_at_the_threshold_and_no_link_just_below_it(spark):
-    lines = [line for seed in range(700) if len(shingles(line := prose(seed, 30)[:109], 10)) == 100][:600]
-    texts = [f"{line}\n{line[: 89 - number % 2]}" for number, line in enumerate(lines)]
+    lines = [line for seed in range(1200) if len(shingles(line := prose(seed, 30)[:107], 8)) == 100][:600]
+    assert len(lines) == 600
+    texts = [f"{line}\n{line[: 87 - number % 2]}" for number, line in enumerate(lines)]
     removed = [row.n_lines_removed for row in by_id(dedup_lines(corpus(spark, texts), MinHash()))]
     assert sum(removed[::2]) / 300 >= MinHash().recall(0.8) - 0.02 > 0.96 and not any(removed[1::2])
 
 
+def test_short_lines_with_one_changed_character_are_linked(spark):
+    lines = [prose(seed, 30)[: 79 + seed % 20] for seed in range(300)]
+    lines = [line for line in lines if len(shingles(line, 8)) == len(line) - 7][:200]
+    pairs = [(line, f"{line[:40]}#{line[41:]}") for line in lines]
+    assert MinHash().alike(small_table(spark, pairs, "a string, b string")).count() == 200
+    rows = dedup_lines(corpus(spark, map("\n".join, pairs))).collect()
+    assert sum(row.text in lines for row in rows) / 200 >= MinHash().recall(0.8) - 0.02
+
+
 def test_odd_rows(spark):
     extra = [(20, "x\n\nx\n \ny"), (20, "x\n\nx\n \ny"), (21, "z\nw"), (21, "x\nv"), (None, "y\none\n🚀")]
     rows = by_id(dedup_lines(corpus(spark, [*ODD_TEXTS, "ab " * 10, *extra]), MinHash()))
@@ -54,5 +64,5 @@ def test_odd_rows(spark):
 
 def test_the_job_equals_brute_force(spark, small_data):
     texts, rows = given_texts(small_data), by_id(jobs.deduplicated_lines(spark, small_data))
-    assert [row.text for row in rows] == without_similar_lines(texts, 10, 0.8)
+    assert [row.text for row in rows] == without_similar_lines(texts, 8, 0.8)
     assert [row.n_lines for row in rows] == [sum(bool(words(line)) for line in text.split("\n")) for text in texts]
