@@ -2,6 +2,7 @@
 
 A seed is the hash of the tokens under the ones of a mask, so a substituted token under a zero does not
 change it. Wherever a document and a benchmark item share a seed, the tokens around it are compared.
+An item that no mask fits has one seed, the hash of all its tokens.
 """
 
 from __future__ import annotations
@@ -41,10 +42,14 @@ class Overlap:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"the masks {self.masks} would miss substitutions at {changed}")
 
+    @property
+    def shortest_mask(self) -> int:
+        return min(map(len, self.masks))
+
     @property
     def lead(self) -> int:
         """How far before a seed its window can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest_mask
 
 
 def _ones(mask: str) -> list[int]:
@@ -57,7 +62,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     Returns `doc_id`, `contaminated`, the `item_ids` it overlaps, `n_overlap_tokens`, and these tokens'
     `spans` (`start`, `end`; counted in tokens from 0, the end exclusive). Tokens are runs of letters and
     digits in lower case, so spacing, case and punctuation do not hide a passage. An item too short for an
-    overlap must occur whole and unchanged, and one shorter than the masks, or null, matches nothing.
+    overlap must occur whole and unchanged, even if it is a single token. One without tokens, or null, matches nothing.
     An item without an id contaminates, but is not listed.
     """
     places = _overlaps(docs, benchmark, overlap).select("document", "item_id", F.explode("places").alias("place"))
@@ -108,7 +113,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
 def _seeds(texts: DataFrame, key: str, overlap: Overlap, among: DataFrame | None = None) -> DataFrame:
     """Each `seed` of each text with its `key`, `n_tokens`, `place` and the `context` of token hashes around it.
 
-    Most seeds that are not `among` the given ones are dropped in the scan, before their context is cut out.
+    Items are seeded on their own, and documents `among` the items' seeds: most others are dropped in the scan,
+    before their context is cut out. For each length of item that no mask fits, every run of that length is a seed.
     """
     margins = [F.array_repeat(F.lit(None).cast("long"), size) for size in (overlap.lead, overlap.window)]
     tokens = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0), lambda token: F.xxhash64(token))
@@ -120,7 +126,12 @@ def _seeds(texts: DataFrame, key: str, overlap: Overlap, among: DataFrame | None
         under_ones = [F.get("padded", F.col("place") + (overlap.lead + offset)) for offset in _ones(mask)]
         return F.when(F.col("place") + len(mask) <= F.col("n_tokens"), F.xxhash64(F.lit(int(mask, 2)), *under_ones))
 
-    rows = rows.withColumn("seed", F.explode(F.array(*map(seed, overlap.masks)))).where("seed IS NOT NULL")
+    if among is None:
+        whole = [F.when(F.col("n_tokens") == size, seed("1" * size)) for size in range(1, overlap.shortest_mask)]
+    else:
+        sizes = among.where(F.col("n_tokens") < overlap.shortest_mask).select("n_tokens").distinct().collect()
+        whole = [seed("1" * row.n_tokens) for row in sorted(sizes)]
+    rows = rows.withColumn("seed", F.explode(F.array(*map(seed, overlap.masks), *whole))).where("seed IS NOT NULL")
     rows = rows if among is None else screen(rows, among, "seed")
     context = F.slice("padded", F.col("place") + 1, overlap.lead + overlap.window)
     return rows.select(key, "n_tokens", "place", "seed", context.alias("context"))

@@ -34,6 +34,7 @@ def test_spans_short_items_and_odd_rows(spark):
     docs = corpus(spark, [*ODD_TEXTS, (20, quoting), (20, quoting), (21, edited(short, 2)), (None, short)])
     rows = by_id(find_contamination(docs, items))
     assert [(row.doc_id, row.item_ids, row.n_overlap_tokens, row.spans) for row in rows if row.contaminated] == [
+        (3, [4], 1, [(0, 1)]),
         (6, [5], 20_000, [(0, 20_000)]),
         *[(20, [1, 2], 80, [(4, 44), (64, 104)])] * 2,
         (None, [], 9, [(0, 9)]),
@@ -41,6 +42,23 @@ def test_spans_short_items_and_odd_rows(spark):
     assert by_id(decontaminate(docs, items)) == [doc for doc, row in zip(by_id(docs), rows) if not row.contaminated]
 
 
+def test_short_items_of_every_length_are_found_only_whole_and_unchanged(spark):
+    short = {size: " ".join(f"item{size}word{place}" for place in range(size)) for size in range(1, 11)}
+    cases = [("?!", [], [])]
+    for size, item in short.items():
+        cases += [
+            (item, [size], [(0, size)]),
+            (f"{prose(2, 3)} {item.upper().replace(' ', ', ')}? {prose(3, 20)}", [size], [(3, 3 + size)]),
+            (f"{item} {prose(2, 2)} {item}", [size], [(0, size), (size + 2, 2 * size + 2)]),
+            (f"{prose(2, 3)} {edited(item, size // 2)} {prose(3, 20)}", [], []),
+            (f"{prose(2, 20)} {item.rpartition(' ')[0]}", [], []),
+        ]
+    docs, items = corpus(spark, [text for text, _, _ in cases]), benchmark(spark, *short.items(), (0, "?!"))
+    rows = by_id(find_contamination(docs, items))
+    assert [(row.item_ids, row.spans) for row in rows] == [case[1:] for case in cases]
+    assert [row.text for row in by_id(decontaminate(docs, items))] == [text for text, ids, _ in cases if not ids]
+
+
 def test_empty_tables(spark):
     assert find_contamination(corpus(spark, []), benchmark(spark, (1, ITEM))).isEmpty()
     assert find_contamination(corpus(spark, [ITEM]), benchmark(spark)).collect() == [(0, False, [], 0, [])]
