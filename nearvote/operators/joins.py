@@ -53,30 +53,39 @@ class Lookup:
 
 
 def shard_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], salt: Sequence[str]
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], salt: Sequence[str], match_partners: bool = False
 ) -> tuple[DataFrame, DataFrame, int]:
     """Spread each key's `rows` over shards of bounded size, and copy its `partners` to each of them.
 
     Returns both sides with a `SHARD` column, and the number of rows. A row's shard follows from its
     `salt` columns, so a retried task sends it to the same place. `rows` is read twice, first to count.
+
+    With `match_partners`, the partners are counted too, and a shard may take as many rows as its key has partners.
+    Their copies then grow with the sum of both sides, where shards of a fixed size make them grow with the product.
     """
     limits, cores = Limits.of(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
     rows, partners = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, partners))
-    loads = rows.groupBy("_key").count().withColumn("number", F.monotonically_increasing_id())
-    loads, seen = measure(loads, keys=F.count("*"), rows=F.sum("count"))
+    counted = rows.select("_key", F.lit(True).alias("is_row"))
+    if match_partners:
+        counted = counted.union(partners.select("_key", F.lit(False)))
+    room = F.greatest(F.count_if(~F.col("is_row")), F.lit(limits.shard_rows))
+    loads = counted.groupBy("_key").agg(F.count_if("is_row").alias("count"), room.alias("room")).where("count > 0")
+    loads = loads.withColumn("number", F.monotonically_increasing_id())
+    loads, seen = measure(loads, keys=F.count("*"), rows=F.sum("count"), room=F.avg("room"))
     total = seen["rows"] or 0
 
-    def shards_for(load: Column) -> Column:
-        """As many as the size limit demands, or one for each core's worth of rows."""
-        return F.greatest(F.ceil(load / limits.shard_rows), F.floor(load / max(SMALLEST_SHARD, total // cores)))
+    def shards_for(load: Column, room: Column) -> Column:
+        """As many as the `room` in a shard demands, or one for each core's worth of rows."""
+        return F.greatest(F.ceil(load / room), F.floor(load / max(SMALLEST_SHARD, total // cores)))
 
     # Fewer than n keys can each hold over 1/n of the rows, which bounds the broadcast.
     most_keys = max(1, limits.broadcast_bytes // LOAD_BYTES)
     all_listed = seen["keys"] <= most_keys
     listed = loads if all_listed else loads.where(F.col("count") > total / most_keys)
     # Each key's shard numbers start about where the previous key's end, so they deal out evenly over tasks.
-    start = F.col("number") % SHARD_NUMBERS * shards_for(F.lit(total / max(seen["keys"], 1)))
-    plan = F.broadcast(listed.select("_key", start.alias("_start"), shards_for(F.col("count")).alias("_shards")))
+    usual = shards_for(F.lit(total / max(seen["keys"], 1)), F.lit(seen["room"] or limits.shard_rows))
+    start, shards = F.col("number") % SHARD_NUMBERS * usual, shards_for(F.col("count"), F.col("room"))
+    plan = F.broadcast(listed.select("_key", start.alias("_start"), shards.alias("_shards")))
 
     first = F.pmod(F.coalesce("_start", "_key"), F.lit(SHARD_NUMBERS)).cast("int")
     count = F.coalesce("_shards", F.lit(1)).cast("int")
@@ -84,7 +93,7 @@ def shard_hot_keys(
     if not all_listed and total / most_keys > limits.shard_rows:
         # The other keys are too small to upset a shuffle, so they learn by one whether they exceed a shard.
         crowded = loads.where(F.col("count").between(limits.shard_rows, total / most_keys))
-        crowded = crowded.select(F.col("_key").alias("_unlisted"), shards_for(F.col("count")).alias("_more"))
+        crowded = crowded.select(F.col("_key").alias("_unlisted"), shards.alias("_more"))
         rows, partners = _with_unlisted(rows, crowded, salt), _with_unlisted(partners, crowded, _hashable(partners))
     rows = rows.withColumn(SHARD, first + F.pmod(F.xxhash64(*salt), count).cast("int"))
     partners = partners.withColumn(SHARD, F.explode(F.sequence(first, first + count - 1)))
@@ -110,12 +119,14 @@ def apply_to_tiles(
     salt: Sequence[str],
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
+    match_partners: bool = False,
 ) -> DataFrame:
     """Call `function` on each shard of a key's `rows`, together with all of that key's `partners`.
 
-    The caller bounds the partners per key.
+    The caller bounds the partners per key. With `match_partners`, a shard may be as long as its partners.
     """
-    rows, partners, n_rows = shard_hot_keys(rows, partners, keys, salt)
+    can_exceed_a_shard = n_partners > Limits.of(rows.sparkSession).shard_rows
+    rows, partners, n_rows = shard_hot_keys(rows, partners, keys, salt, match_partners and can_exceed_a_shard)
     tasks = _task_count(rows.sparkSession, n_rows + n_partners)
     # Renaming gives each side columns of its own, even where both come from the same table.
     sides = [side.toDF(*side.columns) for side in (rows, partners)]

@@ -112,8 +112,12 @@ class Cells:
     def scan(
         self, rows: DataFrame, row_id: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:
-        """Call `function(rows, points)` for every cell, on bounded shards of the rows that visit it."""
-        return apply_to_tiles(rows, self._points_for(rows), self.n_points, self.keys, [row_id], function, schema)
+        """Call `function(rows, points)` for every cell, on bounded shards of the rows that visit it.
+
+        Every shard gets a copy of the cell, so a larger cell has larger shards.
+        """
+        points = self._points_for(rows)
+        return apply_to_tiles(rows, points, self.n_points, self.keys, [row_id], function, schema, match_partners=True)
 
     def _points_for(self, rows: DataFrame) -> DataFrame:
         """The points, with a filter that spares a small search from reading all of a stored index."""

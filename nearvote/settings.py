@@ -20,7 +20,7 @@ class Limits:
     """About the most parts that a cell is split into at once."""
 
     shard_rows: int = 65_536
-    """About the most rows of one key that are handed to a task together."""
+    """About the most rows of one key that are handed to a task together. A larger search cell takes its own size."""
 
     slab_changes: int = 2048
     """How many consecutive changes share a slab in a point-in-time search."""

@@ -4,9 +4,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearvote.operators.projection import PrincipalAxes
 from nearvote.operators.search import (
@@ -129,6 +131,21 @@ def test_more_neighbors_than_a_cell_holds(spark, limits):
     assert_exact(nearest(training, queries, ROLES, 70), training, queries, 70)
 
 
+@pytest.mark.parametrize("count", [300, 1200])
+def test_the_copies_of_a_cell_grow_no_faster_than_its_queries(spark, limits, count):
+    limits(shard_rows=50)
+    training = spark.range(count).selectExpr("id", "array(double(id)) AS point")
+    cells = NeighborIndex.build(training, Roles("id", "point"), 1).cells
+    tiles = cells.scan(
+        cells.place(spark.range(3 * count)),
+        "id",
+        lambda queries, points: pa.table({"queries": [len(queries)], "points": [len(points)]}),
+        StructType.fromDDL("queries long, points long"),
+    ).collect()
+    assert [tile.points for tile in tiles] == [count] * 3
+    assert sum(tile.queries for tile in tiles) == 3 * count and max(tile.queries for tile in tiles) < 1.2 * count
+
+
 def test_copies_of_a_point_are_thinned_to_k(spark):
     index = NeighborIndex.build(skewed(spark, 300, 1).where("id % 3 = 0"), ROLES, 4)
     assert sorted(row["_id"] for row in index.cells.points.collect()) == [0, 3, 6, 9]
