@@ -18,6 +18,8 @@ from nearvote.workspace import LoopState, materialize, measure
 # A shard is summed up by this many times the final number of centres.
 SUMMARY_FACTOR = 10
 LLOYD_STEPS = 20
+# A step compares this many rows with the centres at a time.
+LLOYD_ROWS = 1024
 
 SHARPENING_PASSES = 3
 SHARPENING_RATE = 0.6
@@ -97,8 +99,10 @@ def _k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tupl
         gaps = np.minimum(gaps, np.square(points - points[:, picks[-1:]]).sum(axis=0))
         odds = weights * gaps
     centers = points[:, picks]
+    blocks = np.split(points.T, range(LLOYD_ROWS, len(weights), LLOYD_ROWS))
     for _ in range(LLOYD_STEPS):
-        owner = (np.square(centers).sum(axis=0) - 2 * points.T @ centers).argmin(axis=1)
+        squares = np.square(centers).sum(axis=0)
+        owner = np.concatenate([(squares - 2 * block @ centers).argmin(axis=1) for block in blocks])
         mass = np.bincount(owner, weights, k)
         sums = np.array([np.bincount(owner, weights * values, k) for values in points])
         centers = np.where(mass > 0, sums / np.maximum(mass, 1), centers)

@@ -16,7 +16,7 @@ import math
 import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +30,18 @@ from nearvote.functions.vectors import to_matrix
 from nearvote.operators.ordering import first_rows
 from nearvote.operators.search.cells import CELL, MARGIN, POINT, REACH, Cells
 from nearvote.operators.search.distances import EUCLIDEAN, Distance, OverKnownFeatures
-from nearvote.operators.search.tiles import TileSearch
+from nearvote.operators.search.tiles import Box, TileSearch, search_tree
 from nearvote.roles import Roles
 from nearvote.workspace import materialize
 
 NEAREST = "nearest"
 """The column a search adds: an array of (distance, id, label) in rank order."""
 
+# A tile's queries are answered in slices of this many coordinates, or neighbours if those are more.
+SLICE_VALUES = 1 << 18
+# Every slice walks all of the cell's boxes, so in a large cell it takes one query for every so many points.
+POINTS_PER_QUERY = 8
+
 
 def check_neighbor_count(k: int) -> None:
     if k < 1:
@@ -141,18 +146,40 @@ def _candidates(training: DataFrame, roles: Roles, k: int, distance: Distance, b
     return points.withColumn(POINT, distance.encode(F.col(POINT)))
 
 
+class _SortedCell:
+    """A cell's points in id order, so that a tie that goes to the earlier point goes to the lower id."""
+
+    def __init__(self, points: pa.Table, k: int, distance: Distance):
+        self.points, self.k, self.distance = points.sort_by("_id"), k, distance
+
+    @cached_property
+    def positions(self) -> np.ndarray:
+        return _coordinates(self.points, _width(self.points))
+
+    @cached_property
+    def tree(self) -> Box:
+        return search_tree(self.positions, self.k, self.distance)
+
+
 def _search_tile(probes: pa.Table, points: pa.Table, k: int, distance: Distance, keep: list[str]) -> pa.Table:
-    # With the points in id order, a tie that goes to the earlier point goes to the lower id.
-    points, visitors = points.sort_by("_id"), probes
+    """Answer the probes slice by slice, so that the working memory does not grow with their number."""
+    cell = _SortedCell(points, k, distance)
+    step = max(1, SLICE_VALUES // max(_width(probes), k), len(points) // POINTS_PER_QUERY)
+    slices = [probes.slice(start, step) for start in range(0, max(len(probes), 1), step)]
+    with np.errstate(all="ignore"):
+        return pa.concat_tables(_search_slice(visitors, cell, keep) for visitors in slices)
+
+
+def _search_slice(visitors: pa.Table, cell: _SortedCell, keep: list[str]) -> pa.Table:
+    points, distance = cell.points, cell.distance
     probes, probe_of = _distinct_probes(visitors)
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     radius, reach = np.full((2, len(probes)), np.inf)
-    for asking, targets, offered, positions in _comparable_parts(probes, points, k, distance):
+    for asking, targets, offered, positions, tree in _comparable_parts(probes, cell):
         tolerance = probes["_tolerance"].to_numpy()[asking]
-        search = TileSearch(positions, targets, probes["_radius"].to_numpy()[asking], k, distance)
-        with np.errstate(all="ignore"):
-            query, point, length = search.run(tolerance)
-            radius[asking], reach[asking] = search.radius, distance.reach(search.radius, targets) / (1 + tolerance)
+        search = TileSearch(positions, targets, probes["_radius"].to_numpy()[asking], cell.k, distance)
+        query, point, length = search.run(tolerance, tree)
+        radius[asking], reach[asking] = search.radius, distance.reach(search.radius, targets) / (1 + tolerance)
         found.append((asking[query], offered[point], length))
     query, point, length = map(np.concatenate, zip(*found))
     by_query = query.argsort(kind="stable")
@@ -170,30 +197,31 @@ def _distinct_probes(visitors: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """One of the visitors at each point, which all have the same radius, and for every visitor the row of its own."""
     if not len(visitors):
         return visitors, np.empty(0, int)
-    rows = np.ascontiguousarray(_coordinates(visitors, len(visitors[POINT][0].as_py() or [])).T)
+    rows = np.ascontiguousarray(_coordinates(visitors, _width(visitors)).T)
     as_bytes = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)])
     probe_of = as_bytes.dictionary_encode().indices.to_numpy()
     firsts = np.flatnonzero(np.diff(np.maximum.accumulate(probe_of), prepend=-1))
     return visitors.select([POINT, "_radius", "_tolerance"]).take(firsts), probe_of
 
 
-def _comparable_parts(probes: pa.Table, points: pa.Table, k: int, distance: Distance) -> Iterator[tuple]:
-    """For each pattern of known features: the rows of its probes and their coordinates, then the points' likewise."""
-    if not len(probes) or not len(points):
+def _comparable_parts(probes: pa.Table, cell: _SortedCell) -> Iterator[tuple]:
+    """For each pattern of known features: its probes' rows and coordinates, the points' likewise, and their tree."""
+    if not len(probes) or not len(cell.points):
         return
-    width = len(points[POINT][0].as_py() or [])
-    targets, positions = _coordinates(probes, width), _coordinates(points, width)
+    positions, k, distance = cell.positions, cell.k, cell.distance
+    targets = _coordinates(probes, len(positions))
     is_known = ~np.isnan(targets)
     if np.isnan(positions).any() or not (is_known.all() or isinstance(distance, OverKnownFeatures)):
         raise ValueError("a feature is null or NaN; filter such rows out before searching")
     if is_known.all():
-        yield np.arange(len(probes)), targets, np.arange(len(points)), positions
+        yield np.arange(len(probes)), targets, np.arange(len(cell.points)), positions, cell.tree
         return
     patterns, pattern_of = np.unique(is_known.T, axis=0, return_inverse=True)
     for number in np.flatnonzero(patterns.any(axis=1)):
         axes, asking = patterns[number], np.flatnonzero(pattern_of == number)
         offered = _first_at_each_position(positions[axes], k)
-        yield asking, targets[axes].take(asking, axis=1), offered, positions[axes].take(offered, axis=1)
+        narrowed = positions[axes].take(offered, axis=1)
+        yield asking, targets[axes].take(asking, axis=1), offered, narrowed, search_tree(narrowed, k, distance)
 
 
 def _first_at_each_position(positions: np.ndarray, k: int) -> np.ndarray:
@@ -203,6 +231,10 @@ def _first_at_each_position(positions: np.ndarray, k: int) -> np.ndarray:
     return np.sort(np.append(order[:k], order[k:][~is_surplus]))
 
 
+def _width(rows: pa.Table) -> int:
+    return len(rows[POINT][0].as_py() or []) if len(rows) else 0
+
+
 def _coordinates(rows: pa.Table, width: int) -> np.ndarray:
     if (pc.list_value_length(rows[POINT]).to_numpy() != width).any():
         raise ValueError("feature arrays differ in length; filter such rows out before searching")

@@ -70,6 +70,14 @@ def _lower_half(values: np.ndarray) -> np.ndarray:
     return min(values < median, values <= median, key=lambda side: abs(2 * np.count_nonzero(side) - len(values)))
 
 
+def search_tree(points: np.ndarray, k: int, distance: Distance) -> Box:
+    """The boxes that a `TileSearch` goes through. They serve any number of searches among the same points."""
+    axes = distance.axes(len(points))
+    # Boxes rule out less the more axes there are, so fewer and larger ones serve better.
+    leaf_points = LEAF_POINTS * np.clip(axes**2 // 32, 1, 16)
+    return divide(points[:axes], max(leaf_points, 4 * k), least=k)
+
+
 class TileSearch:
     """Each query's `k` nearest points within its `radius`, which shrinks to the k-th distance as they are found."""
 
@@ -79,14 +87,15 @@ class TileSearch:
         self._found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         self._unranked = 0
 
-    def run(self, tolerance: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def run(
+        self, tolerance: np.ndarray | float = 0.0, root: Box | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs as (query, point, distance), by query and rank. Ties go to the earlier point.
 
         A query with a `tolerance` passes over boxes beyond 1 / (1 + tolerance) of its reach.
+        `root` is the points' `search_tree`, if the caller has it already.
         """
-        # Boxes rule out less the more axes there are, so fewer and larger ones serve better.
-        leaf_points = LEAF_POINTS * np.clip(self._axes**2 // 32, 1, 16)
-        root = divide(self.points[: self._axes], max(leaf_points, 4 * self.k), least=self.k)
+        root = root or search_tree(self.points, self.k, self.distance)
         home = np.full(len(self.radius), -1)
         for box, rows in self._home_boxes(root, np.flatnonzero(np.isinf(self.radius))):
             home[rows] = box.members[0]
