@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long lists as a matrix with one list per column."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    return np.ascontiguousarray(values.reshape(len(lists), -1).T, dtype=float)
+    """Equally long lists as a new matrix with one list per column. The values are copied only once."""
+    chunks = lists.chunks if isinstance(lists, pa.ChunkedArray) else [lists]
+    parts = [chunk.flatten().to_numpy(zero_copy_only=False).reshape(len(chunk), -1).T for chunk in chunks if len(chunk)]
+    return np.concatenate(parts, axis=1, out=np.empty((len(parts[0]), len(lists))))
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearvote.functions.columns import unique
+from nearvote.operators.joins import SMALLEST_SHARD
 from nearvote.operators.ordering import first_rows
 from nearvote.operators.search.cells import ROW_OVERHEAD_BYTES
 from nearvote.operators.search.distances import Distance
@@ -28,10 +30,20 @@ def nearest_by_blocks(
     The training rows are dealt by hash into blocks of one cell each, and every shard of queries meets every
     block once. All pairs are compared, but there are no cuts to choose, no boxes and no second pass.
     """
-    size = training.agg(F.sum(ROW_OVERHEAD_BYTES + FEATURE_BYTES * F.size(roles.point()))).first()[0] or 0
-    n_blocks, keep = size // Limits.of(training.sparkSession).cell_bytes + 1, unique([roles.id, *keep])
+    n_blocks, keep = _block_count(training, roles), unique([roles.id, *keep])
     dealt = training.withColumn("_block", F.pmod(F.hash(roles.id), F.lit(n_blocks)))
     visits = queries.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     found = nearest(dealt, visits, roles, k, distance, by=["_block"], keep=keep)
     best = first_rows(found.select(*keep, F.explode(NEAREST).alias("_one")), [roles.id], ["_one"], k)
     return best.groupBy(*keep).agg(F.sort_array(F.collect_list("_one")).alias(NEAREST))
+
+
+def _block_count(training: DataFrame, roles: Roles) -> int:
+    """As many as the size limit demands, or enough that the tiles which fill the cores are about square.
+
+    Square tiles hold the fewest rows for the pairs that they compare.
+    """
+    spark, row_bytes = training.sparkSession, ROW_OVERHEAD_BYTES + FEATURE_BYTES * F.size(roles.point())
+    count, size = training.agg(F.count("*"), F.sum(row_bytes)).first()
+    for_square_tiles = min(math.ceil(math.sqrt(spark.sparkContext.defaultParallelism)), count // SMALLEST_SHARD)
+    return max((size or 0) // Limits.of(spark).cell_bytes + 1, for_square_tiles)

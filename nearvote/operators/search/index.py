@@ -150,11 +150,21 @@ class _SortedCell:
     """A cell's points in id order, so that a tie that goes to the earlier point goes to the lower id."""
 
     def __init__(self, points: pa.Table, k: int, distance: Distance):
-        self.points, self.k, self.distance = points.sort_by("_id"), k, distance
+        self._points, self._order, self.k, self.distance = points, pc.sort_indices(points["_id"]), k, distance
+        self.details = {
+            name[1:]: points[name].take(self._order) for name in ("_id", "_label") if name in points.column_names
+        }
+
+    def __len__(self) -> int:
+        return len(self._points)
 
     @cached_property
     def positions(self) -> np.ndarray:
-        return _coordinates(self.points, _width(self.points))
+        """The coordinates, sorted one axis at a time, which takes no second copy of them."""
+        positions, order = _coordinates(self._points, _width(self._points)), self._order.to_numpy().astype(np.intp)
+        for values in positions:
+            values[:] = values[order]
+        return positions
 
     @cached_property
     def tree(self) -> Box:
@@ -171,7 +181,7 @@ def _search_tile(probes: pa.Table, points: pa.Table, k: int, distance: Distance,
 
 
 def _search_slice(visitors: pa.Table, cell: _SortedCell, keep: list[str]) -> pa.Table:
-    points, distance = cell.points, cell.distance
+    distance = cell.distance
     probes, probe_of = _distinct_probes(visitors)
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     radius, reach = np.full((2, len(probes)), np.inf)
@@ -185,8 +195,7 @@ def _search_slice(visitors: pa.Table, cell: _SortedCell, keep: list[str]) -> pa.
     by_query = query.argsort(kind="stable")
     query, point, length = query[by_query], point[by_query], length[by_query]
 
-    details = {name[1:]: points[name].take(point) for name in ("_id", "_label") if name in points.column_names}
-    neighbors = pa.table({"distance": length, **details})
+    neighbors = pa.table({"distance": length, **{name: values.take(point) for name, values in cell.details.items()}})
     entries = pa.StructArray.from_arrays([values.combine_chunks() for values in neighbors], neighbors.column_names)
     lists = pa.ListArray.from_arrays(query.searchsorted(np.arange(len(probes) + 1)).astype(np.int32), entries)
     answers = {NEAREST: lists.take(probe_of), "_radius": radius[probe_of], REACH: reach[probe_of]}
@@ -206,15 +215,15 @@ def _distinct_probes(visitors: pa.Table) -> tuple[pa.Table, np.ndarray]:
 
 def _comparable_parts(probes: pa.Table, cell: _SortedCell) -> Iterator[tuple]:
     """For each pattern of known features: its probes' rows and coordinates, the points' likewise, and their tree."""
-    if not len(probes) or not len(cell.points):
+    if not len(probes) or not len(cell):
         return
     positions, k, distance = cell.positions, cell.k, cell.distance
     targets = _coordinates(probes, len(positions))
     is_known = ~np.isnan(targets)
-    if np.isnan(positions).any() or not (is_known.all() or isinstance(distance, OverKnownFeatures)):
+    if np.isnan(positions.min()) or not (is_known.all() or isinstance(distance, OverKnownFeatures)):
         raise ValueError("a feature is null or NaN; filter such rows out before searching")
     if is_known.all():
-        yield np.arange(len(probes)), targets, np.arange(len(cell.points)), positions, cell.tree
+        yield np.arange(len(probes)), targets, np.arange(len(cell)), positions, cell.tree
         return
     patterns, pattern_of = np.unique(is_known.T, axis=0, return_inverse=True)
     for number in np.flatnonzero(patterns.any(axis=1)):

@@ -41,25 +41,36 @@ class Box:
 
 
 def divide(positions: np.ndarray, most: int, least: int = 1, max_depth: float = np.inf) -> Box:
-    """Halve the points again and again, down to boxes of at most `most` and at least `least`."""
+    """Halve the points again and again, down to boxes of at most `most` and at least `least`.
+
+    A large box is measured a few axes at a time, and all boxes' `members` are stretches of one array.
+    """
 
     def enclose(members, depth):
-        values = positions.take(members, axis=1)
-        box = Box(members, values.min(axis=1, keepdims=True), values.max(axis=1, keepdims=True))
-        if len(members) > most and depth < max_depth:
-            open_boxes.append((box, values, depth))
+        is_open, step = len(members) > most and depth < max_depth, max(1, BLOCK_VALUES // len(members))
+        (low, high), spread = np.empty((2, len(positions), 1)), np.empty(len(positions))
+        for axes in (slice(start, start + step) for start in range(0, len(positions), step)):
+            values = positions[axes].take(members, axis=1)
+            low[axes, 0], high[axes, 0] = values.min(axis=1), values.max(axis=1)
+            if is_open:
+                spread[axes] = values.var(axis=1)
+        box = Box(members, low, high)
+        if is_open:
+            open_boxes.append((box, spread, depth))
         return box
 
     open_boxes = []
     root = enclose(np.arange(positions.shape[1]), 0)
     while open_boxes:
-        box, values, depth = open_boxes.pop()
-        for axis in np.argsort(-values.var(axis=1)):
-            lower = _lower_half(values[axis])
-            if least <= lower.sum() <= len(lower) - least:
-                below, above = values[axis][lower].max(), values[axis][~lower].min()
+        box, spread, depth = open_boxes.pop()
+        for axis in np.argsort(-spread):
+            values = positions[axis, box.members]
+            lower = _lower_half(values)
+            if least <= (n_lower := lower.sum()) <= len(lower) - least:
+                below, above = values[lower].max(), values[~lower].min()
                 box.axis, box.cut = int(axis), float(np.clip(below / 2 + above / 2, below, np.nextafter(above, below)))
-                box.halves = (enclose(box.members[lower], depth + 1), enclose(box.members[~lower], depth + 1))
+                box.members[:] = np.append(box.members[lower], box.members[~lower])
+                box.halves = (enclose(box.members[:n_lower], depth + 1), enclose(box.members[n_lower:], depth + 1))
                 break
     return root
 

@@ -20,6 +20,7 @@ from nearvote.operators.search import (
     NeighborIndex,
     RotatedEuclidean,
     WithCategory,
+    blocks,
     nearest,
     nearest_others,
 )
@@ -117,6 +118,14 @@ def test_parallel_vectors_are_parted_into_cells_and_still_found(spark, limits):
     assert_exact(index.search(rows), rows, rows, 2, cosine)
 
 
+def test_blocks_that_only_fill_the_cores_give_exact_neighbors(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "SMALLEST_SHARD", 50)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 9)
+    training, queries = skewed(spark, 400, 1), skewed(spark, 60, 2)
+    assert blocks._block_count(training, ROLES) == 3
+    assert_exact(blocks.nearest_by_blocks(training, queries, ROLES, 4, COSINE), training, queries, 4, cosine)
+
+
 def test_one_wild_vector_does_not_hide_the_other_directions(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(300, 10)) @ np.linalg.qr(random.normal(size=(32, 10)))[0].T

@@ -8,7 +8,7 @@ import pytest
 
 from nearvote.functions.vectors import to_lists
 from nearvote.operators import prototypes
-from nearvote.operators.search import EUCLIDEAN, NEAREST, OverKnownFeatures, index
+from nearvote.operators.search import COSINE, EUCLIDEAN, NEAREST, OverKnownFeatures, index
 from nearvote.operators.search.cells import POINT
 
 
@@ -47,6 +47,16 @@ def test_four_times_the_queries_need_no_more_working_memory():
     assert peaks[1] < 1.25 * peaks[0]
 
 
+def test_a_cell_of_wide_vectors_is_copied_only_once():
+    random = np.random.default_rng(3)
+    vectors, ids = random.normal(size=(64, 30_020)), random.permutation(30_000)
+    queries, points = np.split(np.vstack([vectors / np.linalg.norm(vectors, axis=0), vectors]), [20], axis=1)
+    found, peak = with_peak_bytes(index._search_tile, *tile(queries, points, ids), 5, COSINE, ["row"])
+    for row in range(20):
+        assert neighbor_ids(found, row) == ids[COSINE.between(queries[:, [row]], points).argsort()[:5]].tolist()
+    assert peak < 1.5 * points.nbytes
+
+
 @pytest.mark.parametrize("unknown_share", [0.0, 0.3])
 def test_slices_give_the_answers_of_one_search(monkeypatch, unknown_share):
     random = np.random.default_rng(1)
