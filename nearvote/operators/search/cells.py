point_in_time_scoring: file most versions once and search them first

Symptom: Scoring 96,694 requests from 14 MB of input wrote 181 MB of shuffle and read 184 MB.
Evidence: Each request went to 8 nodes of the time tree (24 MB) and their neighbour lists were merged afterwards (69 MB); the versions' copies took another 48 MB.
Fix: Most versions stay in the root with their lifetimes. The root is searched first, and a shallower tree of short-lived or crowded versions returns only what is as near as the root's k-th neighbour.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1102 -> 734 s, shuffle 2.51 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 237 -> 148 MB; at 6 GB of input CPU 4793 -> 2076 s, shuffle 20.08 -> 6.68 GB, spill 0.06 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 40 -> 9 s, peak JVM execution memory of a task 1216 -> 445 MB; with hot keys, at 1 GB of input CPU 1055 -> 816 s, shuffle 2.51 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 237 -> 148 MB.

@@ -90,6 +90,12 @@ class Cells:
             cells = cells._uncrowded(cells._boxes_of(points), most_rows)
         return cells, added
 
+    def divided(self, most_rows: int) -> Cells:
+        """Split at a size below the usual limit. Cells that have been split already stay as they are."""
+        if self.splits or self.n_points <= most_rows:
+            return self
+        return self._uncrowded(self._boxes_of(self.points), most_rows)
+
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the `CELL` that each `POINT` falls in. A `MARGIN` column is lowered to its distance from the edge."""
         return self.descend(_at_root(rows))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearvote.functions.columns import unique
@@ -25,21 +26,23 @@ def nearest(
     by: Sequence[str] = (),
     query_id: str | None = None,
     keep: Sequence[str] | None = None,
+    within: Column | float = math.inf,
 ) -> DataFrame:
     """The queries' `keep` columns (all by default), with their `k` nearest training rows as `NEAREST`.
 
     Both sides need finite features under the same names. `query_id` names the queries' id column
     where it differs from the training rows'. A query sees only rows that equal it in `by`.
+    Neighbours beyond the distance `within` are left out. It must be the same for equal queries of a group.
     """
     if not isinstance(distance, WithCategory):
-        return NeighborIndex.build(training, roles, k, distance, by).search(queries, query_id, keep)
+        return NeighborIndex.build(training, roles, k, distance, by).search(queries, query_id, keep, within=within)
 
     # A true neighbour is among the nearest of its own category, or among the nearest when all are penalized.
-    keep = list(keep or queries.columns)
-    own = nearest(training, queries, roles, k, distance.numeric, by=[*by, distance.column], query_id=query_id)
+    keep, options = list(keep or queries.columns), {"query_id": query_id, "within": within}
+    own = nearest(training, queries, roles, k, distance.numeric, by=[*by, distance.column], **options)
     own = materialize(own.withColumnRenamed(NEAREST, "_own"))
     penalized = replace(distance.numeric, offset=distance.numeric.offset + distance.penalty)
-    both = nearest(training, own, roles, k, penalized, by=by, query_id=query_id, keep=[*keep, "_own"])
+    both = nearest(training, own, roles, k, penalized, by=by, keep=[*keep, "_own"], **options)
     foreign = F.filter(NEAREST, lambda neighbor: ~F.array_contains("_own.id", neighbor["id"]))
     return both.select(*keep, best_of(F.concat("_own", foreign), k).alias(NEAREST))
 

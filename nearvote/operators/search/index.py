@@ -84,18 +84,21 @@ class NeighborIndex:
         query_id: str | None = None,
         keep: Sequence[str] | None = None,
         tolerance: float = 0.0,
+        within: Column | float = math.inf,
     ) -> DataFrame:
         """One row per query: its `keep` columns (all by default) and `NEAREST`, empty without training rows.
 
         With a `tolerance`, the search passes over cells, and boxes inside them, that could improve a query's
         k-th distance by no more than a factor of 1 + tolerance (Arya, Mount, Netanyahu, Silverman and Wu, 1998).
         The distances that it returns are always true.
+
+        Neighbours beyond the distance `within` are left out. It must be the same for equal queries of a group.
         """
         keep, query_id, by = list(keep or queries.columns), query_id or self.roles.id, self.cells.by
         probes = queries.select(
             *unique([*keep, *by, query_id]),
             self.distance.encode(self.roles.point()).alias(POINT),
-            F.lit(math.inf).alias("_radius"),
+            F.lit(within).cast("double").alias("_radius"),
             F.lit(tolerance).cast("double").alias("_tolerance"),
         )
         if not self.cells.splits:
@@ -184,7 +187,7 @@ def _search_slice(visitors: pa.Table, cell: _SortedCell, keep: list[str]) -> pa.
     distance = cell.distance
     probes, probe_of = _distinct_probes(visitors)
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    radius, reach = np.full((2, len(probes)), np.inf)
+    radius, reach = probes["_radius"].to_numpy().copy(), np.full(len(probes), np.inf)
     for asking, targets, offered, positions, tree in _comparable_parts(probes, cell):
         tolerance = probes["_tolerance"].to_numpy()[asking]
         search = TileSearch(positions, targets, probes["_radius"].to_numpy()[asking], cell.k, distance)

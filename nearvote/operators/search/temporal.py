@@ -1,10 +1,13 @@
 """Exact neighbours in a training set that changes over time.
 
-Changes are numbered in time order and cut into slabs of equal size, and a binary tree is laid over the
-slabs. A version of a record is filed under the few tree nodes that its lifetime covers completely, and
-under the at most two slabs that it covers in part. A query searches its own slab and that slab's
-ancestors, where it meets every version alive at its time exactly once. So each row is copied a
-logarithmic number of times, however long the history and however often one record changes.
+Changes are numbered in time order and cut into slabs of equal size, and a tree is laid over the slabs.
+A version of a record is filed, with its lifetime, under the widest nodes that will take it. A query searches
+its own slab and that slab's ancestors, where it meets every version alive at its time exactly once.
+
+A node takes a version that is alive throughout it. It takes one that is alive for a part of it as long as that
+leaves a query few dead versions to pass over. Unless the changes outnumber the unchanged records, most versions are
+thus filed once, under the root. The root is searched first, and the other nodes return only what is as near as its
+k-th neighbour. No row is copied more than a logarithmic number of times, however often one record changes.
 """
 
 from __future__ import annotations
@@ -17,13 +20,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearvote.functions.columns import each_of
+from nearvote.operators.joins import Lookup
 from nearvote.operators.ordering import running_totals, with_successor
 from nearvote.operators.search.distances import EUCLIDEAN, Distance, Minkowski
-from nearvote.operators.search.exact import nearest
-from nearvote.operators.search.index import NEAREST, best_of
+from nearvote.operators.search.exact import answered, nearest
+from nearvote.operators.search.index import NEAREST, NeighborIndex, best_of
 from nearvote.roles import Roles
 from nearvote.settings import Limits
-from nearvote.workspace import measure
+from nearvote.workspace import materialize, measure
+
+# The most children of a node.
+FANOUT = 8
+# About the most versions of one record, or with the same features, that a node above the slabs takes in part.
+CROWD = 64
 
 
 @dataclass(frozen=True)
@@ -77,43 +87,102 @@ def nearest_as_of(
     # An event's moment is the number of changes up to it. Initial records date from moment 0.
     events = running_totals(events, [], [change_time, F.desc("_is_change"), *tie_breaks], _from="_is_change")
     events, seen = measure(events, changes=F.sum("_is_change"))
-    slab = Limits.of(events.sparkSession).slab_changes
-    height = ((seen["changes"] or 0) // slab).bit_length()
+    end = (seen["changes"] or 0) + 1
 
     history = initial.select(*roles.columns, F.lit(0).alias("_from")).unionByName(
         events.where("_is_change = 1").select(*roles.columns, "_from")
     )
-    versions = with_successor(history, roles.id, "_from", "_until").where(roles.usable())
-    filed = versions.fillna(slab << height, ["_until"]).withColumn("_node", F.explode(_lifetime_nodes(slab, height)))
-    # Under a tree node every version is alive throughout, so versions with equal features become equal points.
-    in_part = F.col("_node") < 0
-    filed = filed.withColumns(
-        {
-            "_from": F.when(in_part, F.col("_from")).otherwise(0.0),
-            "_until": F.when(in_part, F.col("_until")).otherwise(math.inf),
-        }
-    )
-    probes = events.where("_is_change = 0").select(
-        "_query", *roles.features, "_from", F.col("_from").alias("_until"), _moment_nodes(slab, height).alias("_node")
-    )
-    timed = replace(roles, features=[*roles.features, "_from", "_until"])
-    found = nearest(filed, probes, timed, k, _WhileAlive(distance), by=["_node"], query_id="_query", keep=["_query"])
+    versions = with_successor(history, roles.id, "_from", "_until").fillna(end, ["_until"])
+    is_unchanged = F.col("_until") - F.col("_from") == end
+    versions, seen = measure(versions.where(roles.usable()).where("_from < _until"), unchanged=F.count_if(is_unchanged))
+    limits = Limits.of(events.sparkSession)
+    tree = _TimeTree(limits.slab_changes, end, seen["unchanged"])
+    versions = tree.with_widest(versions, roles.features)
+    in_root = is_unchanged | (F.col("_widest") >= end)
+
+    timed, while_alive = replace(roles, features=[*roles.features, "_from", "_until"]), _WhileAlive(distance)
+    probes = events.where("_is_change = 0").select("_query", *roles.features, "_from", F.col("_from").alias("_until"))
+    # Every query visits the root, so as one large cell it would be copied whole to each shard of them.
+    root = NeighborIndex.build(versions.where(in_root), timed, k, while_alive)
+    root = replace(root, cells=root.cells.divided(2 * limits.shard_rows))
+    first = materialize(root.search(probes, "_query"))
+    found = first.select("_query", NEAREST)
+    if tree.widths:
+        radius = F.coalesce(F.get(NEAREST, k - 1)["distance"], F.lit(math.inf))
+        sides = tree.filed(versions.where(~in_root)), first.withColumn("_node", tree.nodes_at("_from"))
+        below = nearest(*sides, timed, k, while_alive, by=["_node"], query_id="_query", keep=["_query"], within=radius)
+        found = found.unionByName(answered(below))
     merged = best_of(F.flatten(F.collect_list(NEAREST)), k)
     return found.groupBy(F.col("_query").alias(query_id)).agg(merged.alias(NEAREST))
 
 
-def _lifetime_nodes(slab: int, height: int) -> Column:
-    """Where [_from, _until) is filed. Tree nodes are numbered from the root, 1; slab s in part is -1 - s."""
-    nodes = [f"if({end} % {slab} > 0, -1 - {end} div {slab}, NULL)" for end in ("_from", "_until")]
-    for level in range(height + 1):
-        width, first_node = slab << level, 1 << (height - level)
-        start, stop = f"((_from + {width - 1}) div {width})", f"(_until div {width})"
-        # A covered node is needed only if its sibling is not covered; otherwise their parent stands for both.
-        nodes.append(f"if({start} < {stop} AND {start} % 2 = 1, {first_node} + {start}, NULL)")
-        nodes.append(f"if({start} < {stop} AND {stop} % 2 = 1, {first_node} + {stop} - 1, NULL)")
-    return F.expr(f"array_distinct(array_compact(array({', '.join(nodes)})))")
+@dataclass(frozen=True)
+class _TimeTree:
+    """The nodes over the moments before `end`, during all of which `n_unchanged` records stay as they are."""
 
+    slab: int
+    end: int
+    n_unchanged: int
 
-def _moment_nodes(slab: int, height: int) -> Column:
-    ancestors = [f"{1 << (height - level)} + _from div {slab << level}" for level in range(height + 1)]
-    return F.explode(F.expr(f"array(-1 - _from div {slab}, {', '.join(ancestors)})"))
+    @property
+    def widths(self) -> list[int]:
+        """The moments in a node of each level below the root, from the slabs up.
+
+        Nodes that are too wide to take any version in part have only two children, which keeps the copies few.
+        """
+        widths, width = [], self.slab
+        while width < self.end:
+            widths.append(width)
+            width *= FANOUT if min(width * FANOUT, self.end) <= self.n_unchanged else 2
+        return widths
+
+    def with_widest(self, versions: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Add `_widest`, the most moments that a node may have to take the version in part.
+
+        A change leaves at most one version dead at any moment, so the dead in a node never outnumber the unchanged.
+        """
+        lifetime = F.col("_until") - F.col("_from")
+        placed = versions.withColumn("_position", F.xxhash64(*features))
+        sizes = placed.where(lifetime < self.end).groupBy("_position").agg(F.count("*").alias("_versions"))
+        crowded = Lookup.of(sizes.where(F.col("_versions") > CROWD))
+        widest = F.least(F.lit(self.n_unchanged), CROWD * lifetime, CROWD * self.end / F.col("_versions"))
+        widest = F.greatest(widest, F.lit(self.slab))
+        return crowded.join(placed, ["_position"], "left").select(*versions.columns, widest.alias("_widest"))
+
+    def filed(self, versions: DataFrame) -> DataFrame:
+        """Each version that the root does not take, under every `_node` that takes it while its parent does not."""
+        level, index = F.col("_level"), F.col("_index")
+        widths = F.lit([*self.widths, self.end])
+        rows = versions.withColumn("_level", each_of(range(len(self.widths))))
+        rows = rows.withColumns({"_width": widths[level], "_parent_width": widths[level + 1]})
+        rows = rows.where("_parent_width > _widest")
+
+        # Only nodes near either end of a lifetime can have a parent that the lifetime does not cover.
+        first, last = F.expr("_from div _width"), F.expr("(_until - 1) div _width")
+        leading = F.sequence(first, F.least(last, first + FANOUT - 1))
+        trailing = F.sequence(F.greatest(first, last - FANOUT + 1), last)
+        rows = rows.withColumn("_index", F.explode(F.array_union(leading, trailing)))
+        from_start, until_stop = self._covered_ends(index * F.col("_width"), F.col("_width"))
+        from_parent_start, until_parent_stop = self._covered_ends(index * F.col("_width"), F.col("_parent_width"))
+        is_taken = (from_start & until_stop) | F.expr("_width <= _widest")
+        # Without the ends that lie outside a node, versions with equal features become equal points.
+        return rows.where(is_taken & ~(from_parent_start & until_parent_stop)).withColumns(
+            {
+                "_node": self._node(level, index),
+                "_from": F.when(from_start, 0).otherwise(F.col("_from")),
+                "_until": F.when(until_stop, self.end).otherwise(F.col("_until")),
+            }
+        )
+
+    def nodes_at(self, moment: str) -> Column:
+        """One row for each node below the root that holds the moment."""
+        indexes = [F.expr(f"{moment} div {width}") for width in self.widths]
+        return F.explode(F.array(*[self._node(level, index) for level, index in enumerate(indexes)]))
+
+    def _node(self, level: Column | int, index: Column) -> Column:
+        return index * len(self.widths) + level
+
+    def _covered_ends(self, moment: Column, width: Column) -> tuple[Column, Column]:
+        """Whether a lifetime reaches the start, and the stop, of the node of that width around the moment."""
+        start = moment - moment % width
+        return F.col("_from") <= start, F.col("_until") >= F.least(start + width, F.lit(self.end))

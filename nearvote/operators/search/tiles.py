@@ -111,6 +111,9 @@ class TileSearch:
         for box, rows in self._home_boxes(root, np.flatnonzero(np.isinf(self.radius))):
             home[rows] = box.members[0]
             self._search_box(box, rows, sets_radius=len(box.members) >= self.k)
+        if np.isinf(self.radius).any():
+            # A query that may not use its closest points gets a radius from the rest of its box.
+            self._rank()
 
         inner = np.full(len(home), -1.0)
         for share in RINGS:
