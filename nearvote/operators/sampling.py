investments_range_fold_sweep: thin equal rows before copying them

Symptom: Sweeping 300,000 lines, 25 MB of input, wrote and read 194 MB of shuffle.
Evidence: 93 MB of it were 1,888,882 copies of the records, one per fold and scaling, sorted and shuffled only to keep the ten lowest ids among equal rows.
Fix: range_folds can now make that cut for all folds on one copy of the records, and the search skips its own cut for such trials. The same 1,732,910 points are searched.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1476 -> 1366 s, shuffle 2.55 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.47 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 570 -> 138 MB; at 6 GB of input CPU 5509 -> 4596 s, shuffle 16.09 -> 10.16 GB, spill 4.62 -> 0.00 GB, read 3.05 -> 2.70 GB, longest task 74 -> 23 s, peak JVM execution memory of a task 940 -> 302 MB; with hot keys, at 1 GB of input CPU 1432 -> 1367 s, shuffle 2.55 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.47 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 570 -> 138 MB.

@@ -6,14 +6,16 @@ add `IS_TEST`, and repeat each row per trial where there are several, so that on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearvote.functions.columns import each_of
 from nearvote.functions.hashing import DEFAULT_SEED, draw, is_drawn
-from nearvote.operators.ordering import with_ordinals
+from nearvote.operators.ordering import first_rows, with_ordinals
+from nearvote.workspace import materialize
 
 IS_TEST = "is_test"
 FOLD = "fold"
@@ -86,17 +88,38 @@ def hash_folds(rows: DataFrame, id_column: str, folds: int = 5, seed: int = DEFA
     return trials.withColumn(IS_TEST, F.col("_own_fold") == F.col(FOLD)).drop("_own_fold")
 
 
-def range_folds(rows: DataFrame, id_column: str, folds: int = 5) -> DataFrame:
+def range_folds(
+    rows: DataFrame, id_column: str, folds: int = 5, *, features: Sequence[str] = (), thin_to: int | None = None
+) -> DataFrame:
     """One trial per `FOLD`, testing ids from `width * fold` to `width * (fold + 1)`, both included.
 
     `width` is the row count divided by `folds`. Boundary ids are tested twice and high ids never, so
     prefer `hash_folds` unless scores must be comparable with ones computed this way.
+
+    With `thin_to`, a trial trains on only that many rows with equal `features`, those of the lowest ids. A search
+    for that many neighbours can choose no others, and here they are found before each row is copied per trial.
     """
     check_fold_count(folds)
     width = rows.count() // folds
-    start = F.col(FOLD).cast("long") * width
-    trials = rows.withColumn(FOLD, each_of(range(folds)))
-    return trials.withColumn(IS_TEST, F.col(id_column).between(start, start + width))
+
+    def is_tested(fold: Column) -> Column:
+        start = fold.cast("long") * width
+        return F.col(id_column).between(start, start + width)
+
+    def trials(part: DataFrame) -> DataFrame:
+        return part.withColumn(FOLD, each_of(range(folds))).withColumn(IS_TEST, is_tested(F.col(FOLD)))
+
+    if thin_to is None:
+        return trials(rows)
+    trains = [~is_tested(F.lit(fold)) for fold in range(folds)]
+    # Cutting among rows that train in the same folds leaves the second window only small groups.
+    candidates = first_rows(rows, [*features, *trains], [id_column], thin_to)
+    so_far = Window.partitionBy(*features).orderBy(id_column).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = materialize(candidates.withColumn("_ranks", F.array(*[F.count_if(one).over(so_far) for one in trains])))
+    training = trials(ranked).where(~F.col(IS_TEST) & (F.get("_ranks", FOLD) <= thin_to)).drop("_ranks")
+    tested = trials(rows).where(IS_TEST)
+    # With `IS_TEST` constant in each part, a filter on it reads only that part.
+    return training.withColumn(IS_TEST, F.lit(False)).unionByName(tested.withColumn(IS_TEST, F.lit(True)))
 
 
 def stratified_folds(

@@ -27,18 +27,21 @@ def nearest(
     query_id: str | None = None,
     keep: Sequence[str] | None = None,
     within: Column | float = math.inf,
+    thinned: bool = False,
 ) -> DataFrame:
     """The queries' `keep` columns (all by default), with their `k` nearest training rows as `NEAREST`.
 
     Both sides need finite features under the same names. `query_id` names the queries' id column
     where it differs from the training rows'. A query sees only rows that equal it in `by`.
     Neighbours beyond the distance `within` are left out. It must be the same for equal queries of a group.
+    `thinned` says that no group has over `k` training rows with equal features, which saves a shuffle.
     """
     if not isinstance(distance, WithCategory):
-        return NeighborIndex.build(training, roles, k, distance, by).search(queries, query_id, keep, within=within)
+        index = NeighborIndex.build(training, roles, k, distance, by, thinned)
+        return index.search(queries, query_id, keep, within=within)
 
     # A true neighbour is among the nearest of its own category, or among the nearest when all are penalized.
-    keep, options = list(keep or queries.columns), {"query_id": query_id, "within": within}
+    keep, options = list(keep or queries.columns), {"query_id": query_id, "within": within, "thinned": thinned}
     own = nearest(training, queries, roles, k, distance.numeric, by=[*by, distance.column], **options)
     own = materialize(own.withColumnRenamed(NEAREST, "_own"))
     penalized = replace(distance.numeric, offset=distance.numeric.offset + distance.penalty)

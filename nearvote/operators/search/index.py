@@ -64,13 +64,22 @@ class NeighborIndex:
 
     @classmethod
     def build(
-        cls, training: DataFrame, roles: Roles, k: int, distance: Distance = EUCLIDEAN, by: Sequence[str] = ()
+        cls,
+        training: DataFrame,
+        roles: Roles,
+        k: int,
+        distance: Distance = EUCLIDEAN,
+        by: Sequence[str] = (),
+        thinned: bool = False,
     ) -> NeighborIndex:
-        """Index rows with finite features. A query sees only the rows that equal it in the `by` columns."""
+        """Index rows with finite features. A query sees only the rows that equal it in the `by` columns.
+
+        Rows that are `thinned` already, to `k` with equal features per group, are spared the shuffle that does it.
+        """
         check_neighbor_count(k)
         if type(distance).reach is Distance.reach:
             warnings.warn(f"{type(distance).__name__} has no `reach`, so all pairs will be compared", stacklevel=2)
-        return cls(roles, k, distance, Cells.of(_candidates(training, roles, k, distance, by), by, distance))
+        return cls(roles, k, distance, Cells.of(_candidates(training, roles, k, distance, by, thinned), by, distance))
 
     def extended(self, training: DataFrame) -> tuple[NeighborIndex, DataFrame]:
         """The index with rows of new ids added, and those rows as it keeps them."""
@@ -138,14 +147,17 @@ class NeighborIndex:
         return self.cells.scan(probes, probe_id, search_tile, schema)
 
 
-def _candidates(training: DataFrame, roles: Roles, k: int, distance: Distance, by: Sequence[str]) -> DataFrame:
+def _candidates(
+    training: DataFrame, roles: Roles, k: int, distance: Distance, by: Sequence[str], thinned: bool = False
+) -> DataFrame:
     """The training rows that can be a neighbour at all: the `k` lowest ids at each point of each group."""
     label = [F.col(roles.label).alias("_label")] if roles.label else []
     points = training.select(*by, roles.point().alias(POINT), F.col(roles.id).alias("_id"), *label)
     if by:
         points = points.dropna(subset=list(by))
-    # Leading with a hash lets the sort compare one number instead of whole arrays.
-    points = first_rows(points, [F.xxhash64(*by, POINT), *by, POINT], ["_id"], k)
+    if not thinned:
+        # Leading with a hash lets the sort compare one number instead of whole arrays.
+        points = first_rows(points, [F.xxhash64(*by, POINT), *by, POINT], ["_id"], k)
     return points.withColumn(POINT, distance.encode(F.col(POINT)))
 
 

@@ -44,11 +44,16 @@ def search_trials(
     scale: bool | Column = True,
     distance: Distance = EUCLIDEAN,
     keep: Sequence[str] = (),
+    thinned: bool = False,
 ) -> DataFrame:
-    """Each tested row's `by`, label and `keep` columns, with its nearest training rows of the same trial."""
+    """Each tested row's `by`, label and `keep` columns, with its nearest training rows of the same trial.
+
+    `thinned` says that no trial trains on over `k` rows with equal features, which saves a shuffle of all trials.
+    """
     trials = scale_trials(trials, roles, by, scale)
     keep = unique([*by, *keep, roles.label])
-    return nearest(trials.where(~F.col(IS_TEST)), trials.where(IS_TEST), roles, k, distance, by=by, keep=keep)
+    sides = trials.where(~F.col(IS_TEST)), trials.where(IS_TEST)
+    return nearest(*sides, roles, k, distance, by=by, keep=keep, thinned=thinned)
 
 
 def holdout_predictions(
