@@ -41,6 +41,8 @@ NEAREST = "nearest"
 SLICE_VALUES = 1 << 18
 # Every slice walks all of the cell's boxes, so in a large cell it takes one query for every so many points.
 POINTS_PER_QUERY = 8
+# For up to this many queries, measuring every point of a cell costs less than sorting them and building their tree.
+FEW_QUERIES = 64
 
 
 def check_neighbor_count(k: int) -> None:
@@ -243,9 +245,22 @@ def _comparable_parts(probes: pa.Table, cell: _SortedCell) -> Iterator[tuple]:
     patterns, pattern_of = np.unique(is_known.T, axis=0, return_inverse=True)
     for number in np.flatnonzero(patterns.any(axis=1)):
         axes, asking = patterns[number], np.flatnonzero(pattern_of == number)
-        offered = _first_at_each_position(positions[axes], k)
-        narrowed = positions[axes].take(offered, axis=1)
-        yield asking, targets[axes].take(asking, axis=1), offered, narrowed, search_tree(narrowed, k, distance)
+        queries = targets[axes].take(asking, axis=1)
+        offered = _shortlist(positions[axes], queries, k, distance)
+        offered = offered[_first_at_each_position(positions[np.ix_(axes, offered)], k)]
+        narrowed = positions[np.ix_(axes, offered)]
+        yield asking, queries, offered, narrowed, search_tree(narrowed, k, distance, len(asking))
+
+
+def _shortlist(positions: np.ndarray, queries: np.ndarray, k: int, distance: Distance) -> np.ndarray:
+    """The points to build a tree of. For a few queries, only those as near as some query's k-th nearest."""
+    if queries.shape[1] > FEW_QUERIES or positions.shape[1] <= k:
+        return np.arange(positions.shape[1])
+    is_near = np.zeros(positions.shape[1], bool)
+    for query in queries.T:
+        lengths = distance.between(query[:, None], positions)
+        is_near |= lengths <= np.partition(lengths, k - 1)[k - 1]
+    return np.flatnonzero(is_near)
 
 
 def _first_at_each_position(positions: np.ndarray, k: int) -> np.ndarray:

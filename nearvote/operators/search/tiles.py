@@ -81,11 +81,14 @@ def _lower_half(values: np.ndarray) -> np.ndarray:
     return min(values < median, values <= median, key=lambda side: abs(2 * np.count_nonzero(side) - len(values)))
 
 
-def search_tree(points: np.ndarray, k: int, distance: Distance) -> Box:
-    """The boxes that a `TileSearch` goes through. They serve any number of searches among the same points."""
+def search_tree(points: np.ndarray, k: int, distance: Distance, n_queries: float = np.inf) -> Box:
+    """The boxes that a `TileSearch` goes through. They serve any number of searches among the same points.
+
+    Small boxes repay their cost only over many queries, so a tree that will serve just `n_queries` has larger ones.
+    """
     axes = distance.axes(len(points))
     # Boxes rule out less the more axes there are, so fewer and larger ones serve better.
-    leaf_points = LEAF_POINTS * np.clip(axes**2 // 32, 1, 16)
+    leaf_points = LEAF_POINTS * np.clip(max(axes**2 // 32, np.sqrt(points.shape[1] / n_queries) // 2), 1, 16)
     return divide(points[:axes], max(leaf_points, 4 * k), least=k)
 
 
