@@ -43,6 +43,8 @@ SLICE_VALUES = 1 << 18
 POINTS_PER_QUERY = 8
 # For up to this many queries, measuring every point of a cell costs less than sorting them and building their tree.
 FEW_QUERIES = 64
+# One in so many points is searched for a first bound on the k-th distance of a query that lacks features.
+BOUNDING_STEP = 16
 
 
 def check_neighbor_count(k: int) -> None:
@@ -116,13 +118,31 @@ class NeighborIndex:
             return self._scan(self.cells.place(probes), query_id, keep).select(*keep, NEAREST)
 
         placed = self.cells.place(probes.withColumn(MARGIN, F.lit(math.inf)))
-        home = self._scan(placed, query_id, unique([*keep, *by, POINT, CELL, MARGIN, "_tolerance"]))
+        carried = unique([*keep, *by, POINT, CELL, MARGIN, "_tolerance"])
+        if isinstance(self.distance, OverKnownFeatures) and not tolerance and self._outweighs(queries):
+            return self._improve(self._bounded(placed, query_id, carried)).select(*keep, NEAREST)
+
+        home = self._scan(placed, query_id, carried)
         # Most queries cannot reach the edge of their cell. They are finished, and need their point no longer.
         is_finished = F.col(REACH) < F.col(MARGIN)
         home = materialize(home.withColumn(POINT, F.when(~is_finished, F.col(POINT))))
         improved = self._improve(home.where(~is_finished))
         return home.where(is_finished).select(*keep, NEAREST).unionByName(improved.select(*keep, NEAREST))
 
+    def _outweighs(self, queries: DataFrame) -> bool:
+        """Whether the points are more rows to shuffle than the neighbours of all queries, from two cells each."""
+        return self.cells.n_points > 2 * self.k * queries.count()
+
+    def _bounded(self, placed: DataFrame, query_id: str, keep: list[str]) -> DataFrame:
+        """The probes with a bound on their k-th distance, but no cell searched yet and no neighbours.
+
+        A query that lacks features lies across cells, so a second pass over all points is due in any case. The first
+        then has only the bound to give, and any `k` points give one that holds.
+        """
+        some = self.cells.points.where(F.xxhash64("_id") % BOUNDING_STEP == 0)
+        sparse = replace(self, cells=replace(self.cells, points=some, n_points=self.cells.n_points // BOUNDING_STEP))
+        return sparse._scan(placed, query_id, keep).withColumns({CELL: F.lit(""), NEAREST: F.slice(NEAREST, 1, 0)})
+
     def _improve(self, unfinished: DataFrame) -> DataFrame:
         """Merge into each query's `NEAREST` what the other cells within its reach have to offer."""
         unfinished = materialize(unfinished.withColumn("_row", F.monotonically_increasing_id()))
@@ -130,7 +150,9 @@ class NeighborIndex:
         leaving = unfinished.select(*probe, REACH, F.col(CELL).alias("_home"))
         reached = self.cells.within_reach(leaving, self.distance.order)
         visits = reached.where(F.col(CELL) != F.col("_home")).select(*probe, CELL)
-        found = self._scan(visits, "_row", ["_row"]).select("_row", F.explode(NEAREST).alias("_one"))
+        # A tile has cut its lists to `k` already, so they are shuffled whole and its task need not sort them.
+        lists = self._scan(visits, "_row", ["_row"]).where(F.size(NEAREST) > 0).repartition("_row")
+        found = lists.select("_row", F.explode(NEAREST).alias("_one"))
         away = first_rows(found, ["_row"], ["_one"], self.k).groupBy("_row").agg(F.collect_list("_one").alias("_away"))
         merged = F.coalesce(best_of(F.concat(NEAREST, "_away"), self.k), NEAREST)
         return unfinished.join(away, "_row", "left").withColumn(NEAREST, merged)

@@ -5,7 +5,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from nearvote.operators.search import OverKnownFeatures, index, tiles
+from nearvote.operators.search import NEAREST, OverKnownFeatures, cells, index, nearest, tiles
+from nearvote.roles import Roles
+from nearvote.workspace import small_table
 from tests import brute_force as brute
 from tests.test_worker_memory import neighbor_ids, tile
 
@@ -52,3 +54,23 @@ def test_a_shortlist_loses_no_neighbor_among_ties_and_extreme_values(order, unit
     found = index._search_tile(*tile(queries, points, ids), 4, distance, ["row"])
     for row, query in enumerate(queries.T):
         assert neighbor_ids(found, row) == nearest_ids(points, ids, query, 4, distance)
+
+
+@pytest.mark.usefixtures("scalable_plans")
+def test_a_few_queries_across_cells_shuffle_the_points_about_once(spark, limits, monkeypatch):
+    limits(cell_bytes=30_000)
+    random, counts, apply = np.random.default_rng(2), [], cells.apply_to_tiles
+    monkeypatch.setattr(cells, "apply_to_tiles", lambda *a, **b: counts.append(a[1].count()) or apply(*a, **b))
+    points, ids = random.integers(40, size=(3, 3000)) * (random.random(3000) > 0.2) / 4, random.permutation(3000)
+    queries = with_gaps(random.integers(40, size=(3, 64)) / 4)
+    asked = [*enumerate(queries.T), (1, queries[:, 1]), (None, queries[:, 2])]
+
+    def table(rows):
+        rows = [(key, *[None if np.isnan(value) else value for value in point]) for key, point in rows]
+        return small_table(spark, rows, "id long, x double, y double, z double")
+
+    sides = table(zip(ids.tolist(), points.T)), table(asked)
+    found = nearest(*sides, Roles("id", ["x", "y", "z"]), 4, OverKnownFeatures()).select("id", f"{NEAREST}.id")
+    expected = [(key, nearest_ids(points, ids, query, 4)) for key, query in asked]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+    assert sum(counts) < 1.2 * max(counts)
